@@ -41,12 +41,19 @@ def connected_components(edges: DataFrame, *, chunk_edges: int = EDGES_PER_CHUNK
     return labels
 
 
-def label_members(members: DataFrame, edges: DataFrame, node: str, identity: str) -> DataFrame:
+def label_members(
+    members: DataFrame,
+    edges: DataFrame,
+    node: str,
+    identity: str,
+    *,
+    chunk_edges: int = EDGES_PER_CHUNK,
+) -> DataFrame:
     """Add to each member its component's `smallest` identity and its `size` in members.
 
     `node` names a member's node in the graph; several members may share one.
     """
-    labels = connected_components(edges).toDF(node, "_component")
+    labels = connected_components(edges, chunk_edges=chunk_edges).toDF(node, "_component")
     found = join_lookup(members, labels, [node], "left")
     labelled = found.withColumn("_component", F.coalesce("_component", node))
     totals = labelled.groupBy("_component").agg(

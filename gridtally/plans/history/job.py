@@ -188,7 +188,8 @@ def _carry_out(
         pending = pending.unionByName(stored, allowMissingColumns=True)
     labelled = label(pending, work.calendar)
     history.widen(labelled.schema)
-    written = history.replace_partitions(labelled, covering=work.remove)
+    withdrawn = [(release, state) for state, release in work.remove]
+    written = history.replace_partitions(labelled, covering=withdrawn)
 
     kept = _log_counts(written, store.counts, run_at)
     if shrunk := {d for d in work.compare if kept[d] < work.ledger[d].row_count}:
@@ -212,7 +213,8 @@ def _log_counts(written: DataFrame, log: Table, run_at: datetime) -> Counter[Del
     for state, release, kind, count in counts:
         logger.info("state %s, release %s: %d %s", state, release, count, kind)
         totals[state, release] += count
-    log.append(local_frame(log.spark, counts, _COUNTS_DDL).withColumn("run_at", moment(run_at)))
+    entries = local_frame(log.spark, counts, _COUNTS_DDL).withColumn("run_at", moment(run_at))
+    log.append_missing(entries, entries.columns)
     return totals
 
 

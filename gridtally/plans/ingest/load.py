@@ -59,6 +59,8 @@ class IngestStore:
 
     def initialise(self, checkpoint: DataFrame, rows: DataFrame | None = None) -> None:
         """Set the store up with the states' checkpoint and any rows loaded elsewhere before."""
+        if self.checkpoint.exists():
+            raise ValueError(f"{self.checkpoint.identifier} is set up already")
         self.coverage.create(_COVERAGE_DDL)
         self.put_deliveries(self.coverage.read().limit(0) if rows is None else rows)
         self.checkpoint.replace(checkpoint)
@@ -95,9 +97,11 @@ def ingest(
     _advance_checkpoint(store.checkpoint, store.loaded_links.read().where(F.col("run") == run))
 
 
-def historize_loaded(store: IngestStore, history: HistoryStore, run_at: datetime) -> PendingWork:
+def historize_loaded(
+    store: IngestStore, history: HistoryStore, run_at: datetime, rule: HistoryRule = HistoryRule()
+) -> PendingWork:
     """Historise whatever the ingest has stored since the last time."""
-    return historize(store.coverage.read(), history, run_at, deliveries=store.deliveries.read())
+    return historize(store.coverage.read(), history, run_at, rule, store.deliveries.read())
 
 
 def refresh(

@@ -11,9 +11,12 @@ from gridtally.plans.models import funding, rollout
 from gridtally.plans.queue.queries import read_queue
 from gridtally.plans.uploads.queries import read_snapshots
 
+# Entries uploaded before this time have had a month to be imported or to fail.
+TRAIN_BEFORE = datetime(2025, 9, 10)
+
 
 def predict_import_error(
-    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 9, 10)
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """The risk that recent and waiting queue entries fail at import."""
     return funding.import_risk(read_queue(spark, data_dir), train_before)

@@ -11,7 +11,6 @@ from gridtally.plans.queue import reports, sync, upkeep
 from gridtally.plans.queue.sync import ENTRY_KEY
 from gridtally.plans.uploads.queries import RUN_AT, read_snapshots, read_uploads
 from gridtally.plans.uploads.report import REPORT_COLUMNS, build_report
-from gridtally.schemas import QUEUE_DDL
 from gridtally.sources.datasets import read_dataset
 from gridtally.sources.tables import Database, Table
 
@@ -40,7 +39,7 @@ def queue_sync_by_key(spark: SparkSession, data_dir: str, run_at: datetime = RUN
 
 def queue_rebuild(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Recreate a lost queue from the uploads, with the text 'None' for missing values."""
-    queue, quarantine = _scratch_tables(spark)
+    queue, quarantine = sync.queue_tables(Database.scratch(spark, "queue"))
     sync.sync_queue(*_read_sources(spark, data_dir), queue, quarantine, run_at, sync.REBUILD)
     return queue.read()
 
@@ -111,13 +110,7 @@ def _read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_uploads(spark, data_dir), read_snapshots(spark, data_dir)
 
 
-def _scratch_tables(spark: SparkSession) -> tuple[Table, Table]:
-    database = Database.scratch(spark, "queue")
-    return database.table("upload_queue"), database.table("upload_queue_set_aside")
-
-
 def _working_copy(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
-    queue, set_aside = _scratch_tables(spark)
-    queue.create(QUEUE_DDL)
+    queue, set_aside = sync.queue_tables(Database.scratch(spark, "queue"))
     queue.replace(read_queue(spark, data_dir))
     return queue, set_aside

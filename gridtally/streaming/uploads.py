@@ -13,7 +13,7 @@ from gridtally.operators.joins import join_null_safe
 from gridtally.plans.queue import sync
 from gridtally.plans.uploads import report
 from gridtally.plans.uploads.projects import latest_snapshots
-from gridtally.schemas import QUEUE_DDL, SCHEMAS
+from gridtally.schemas import SCHEMAS
 from gridtally.sources.scratch import pin
 from gridtally.streaming.sinks import StreamTarget
 
@@ -40,10 +40,8 @@ def feed_queue(
     Groups that a batch does not touch cannot have become new, so only the others are summarised
     again. The look-back month is counted from `run_at` throughout.
     """
-    queue = target.database.table("upload_queue")
-    quarantine = target.database.table("upload_queue_set_aside")
+    queue, quarantine = sync.queue_tables(target.database)
     layers_seen = target.batch_log(f"{rule.job}_layers")
-    queue.create(QUEUE_DDL)
 
     def handle(batch: DataFrame, number: int) -> None:
         layers = batch.groupBy(*report.UPLOAD_GROUP, "layer").agg(F.max("time").alias("time"))
