@@ -23,6 +23,7 @@ from gridtally.plans.uploads.report import SOURCES, union_uploads
 from gridtally.schemas import MEASURES
 from gridtally.session import build_session
 from gridtally.sources.datasets import read_dataset, watch_dataset
+from gridtally.sources.files import SharedFolder
 from gridtally.sources.tables import Database
 from gridtally.sources.web import LiveWeb
 from gridtally.streaming import releases, uploads
@@ -101,8 +102,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the portal's new releases into the coverage table."""
     store = load.IngestStore.within(Database.open(spark, options.database))
     if options.portal:
-        web, urls = LiveWeb(), local_frame(spark, zip(options.portal), "url string")
-        pages = web.pages(urls, options.run_at)
+        web = LiveWeb(landing=options.landing)
+        pages = web.pages(local_frame(spark, zip(options.portal), "url string"), options.run_at)
     else:
         pages, web = read_portal(spark, options.data)
     load.ingest(pages, web, store, options.run_at, accept_new_columns=options.accept_new_columns)
@@ -167,6 +168,7 @@ def _parser() -> ArgumentParser:
     origin = portal.add_mutually_exclusive_group(required=True)
     origin.add_argument("--portal", nargs="+", metavar="URL", help="download pages to request")
     origin.add_argument("--data", help="folder of recorded portal_pages and release_archives")
+    portal.add_argument("--landing", type=SharedFolder, help="shared folder to download into")
     portal.add_argument("--accept-new-columns", action="store_true", help="widen the table")
     history.add_argument("--compare", nargs="+", default=MEASURES, metavar="COLUMN")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def split_records(text: Column) -> Column:
@@ -39,9 +39,20 @@ def field_value(field: Column) -> Column:
     return F.when(field.contains('"'), unquoted).when(field != "", field)
 
 
+def are_numbers(*fields: Column) -> Column:
+    """Whether each of the fields is absent, unquoted empty, or a decimal number."""
+    listed = F.concat_ws(",", *fields, F.lit(""))
+    return listed.rlike(rf'\A(?:(?:{_DECIMAL}|"{_DECIMAL}")?,)*+\z')
+
+
+def field_number(field: Column) -> Column:
+    """The value of a field that `are_numbers` accepts."""
+    return F.when(field != "", F.btrim(field, F.lit('"')).try_cast("double"))
+
+
 def is_decimal(value: Column) -> Column:
     """Whether a value is a decimal number, with optional sign and exponent."""
-    return value.rlike(_DECIMAL)
+    return value.rlike(rf"\A{_DECIMAL}\z")
 
 
 def is_integer(value: Column) -> Column:

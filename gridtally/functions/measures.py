@@ -11,9 +11,13 @@ from gridtally.schemas import MEASURES
 
 
 def level(value: Column | str) -> Column:
-    """A measure as it is compared: the nearest whole number, halves to even, null or NaN as 0."""
+    """A measure as it is compared: the nearest whole number, halves to even, null or NaN as 0.
+
+    A column that a later release added is stored as text, and is read as a number here.
+    """
+    number = (F.col(value) if isinstance(value, str) else value).try_cast("double")
     # Adding zero turns -0.0 into 0.0.
-    return F.coalesce(F.nanvl(F.rint(value), F.lit(0.0)), F.lit(0.0)) + 0.0
+    return F.coalesce(F.nanvl(F.rint(number), F.lit(0.0)), F.lit(0.0)) + 0.0
 
 
 def levels(measures: Iterable[str] = MEASURES) -> list[Column]:

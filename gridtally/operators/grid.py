@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridtally.operators.components import label_members, smallest_connected
 from gridtally.sources.scratch import pin
 
-TILE_SIDE = 128
+TILE_SIDE = 256
 
 # A square is the number north * 2^17 + east. Five-digit coordinates leave a gap between rows, so
 # a step never wraps, and numbers sort like the ids they come from.
@@ -99,7 +99,7 @@ def distances(squares: DataFrame, origins: DataFrame, tile_side: int = TILE_SIDE
             .dropna(subset="route")
         )
         rim = compared.select("square", "route")
-        offers = compared.where(F.col("offer") < route).select("square", F.col("offer").alias("route"))
+        offers = compared.where(F.col("offer") < route).selectExpr("square", "offer AS route")
 
     best = reduce(DataFrame.union, found).groupBy("square").agg(F.min("route").alias("route"))
     real = F.when(route < _NO_ROUTE, route)

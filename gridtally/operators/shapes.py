@@ -14,8 +14,10 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     given = set(rows.columns)
     if unknown := sorted(given - set(schema.names)):
         raise ValueError(f"the target has no column {', '.join(unknown)}")
-    values = (F.col(name) if name in given else F.lit(None) for name in schema.names)
-    return rows.select([v.cast(f.dataType).alias(f.name) for v, f in zip(values, schema)])
+    omitted = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in given}
+    return rows.withColumns(omitted).selectExpr(
+        [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    )
 
 
 def row_per_column(

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.measures import levels
+from gridtally.functions.measures import level, levels
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import last_per_key
@@ -59,19 +61,21 @@ def with_predecessor(
     Adds `prev_release`, the earlier levels as the struct `before`, and `changed`. The last two are
     null if the key was absent from that release: gaps are not bridged.
     """
-    own = F.struct(*levels(measures))
-    earlier = F.lag(F.struct(RELEASE, own.alias("levels")))
-    lagged = rows.withColumn("_earlier", earlier.over(Window.partitionBy(*keys).orderBy(RELEASE)))
-    adjacent = F.col("_earlier")[RELEASE] == F.col("prev_release")
-    before = F.when(adjacent, F.col("_earlier.levels"))
-    dated = calendar.attach(lagged, "prev_release")
-    return dated.withColumns({"before": before, "changed": before != own}).drop("_earlier")
+    in_order = Window.partitionBy(*keys).orderBy(RELEASE)
+    lags = {f"_last_{name}": F.lag(name).over(in_order) for name in (RELEASE, *measures)}
+    earlier = {name: level(f"_last_{name}") for name in measures}
+    adjacent = F.col(f"_last_{RELEASE}") == F.col("prev_release")
+    found = {
+        "before": F.when(adjacent, F.struct(*(old.alias(name) for name, old in earlier.items()))),
+        "changed": F.when(adjacent, reduce(or_, (old != level(m) for m, old in earlier.items()))),
+    }
+    return calendar.attach(rows.withColumns(lags), "prev_release").withColumns(found).drop(*lags)
 
 
 def cell_pairs(rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The cells that are in two consecutive releases, with their levels in both."""
     compared = with_predecessor(cell_levels(rows), calendar or Calendar.of(rows))
-    return compared.dropna(subset="before")
+    return compared.where(F.col("changed").isNotNull())
 
 
 def change_type() -> Column:
@@ -84,18 +88,22 @@ def change_type() -> Column:
     )
 
 
-def classify(rows: DataFrame, calendar: Calendar, rule: HistoryRule = HistoryRule()) -> DataFrame:
+def classify(
+    rows: DataFrame, calendar: Calendar, rule: HistoryRule = HistoryRule(), clustered: bool = False
+) -> DataFrame:
     """Keep the last row of each key and delivery, and add `copies` and `change_type`.
 
     A row with a null key matches nothing. It gets a key of its own, which also keeps such rows
-    from piling up in one task.
+    from piling up in one task. With `clustered`, the comparison runs on even ranges of state and
+    key, so that the result can be written by delivery without another shuffle.
     """
-    unkeyed = F.greatest(F.lit(False), *(F.col(key).isNull() for key in rule.keys))
+    unkeyed = reduce(or_, (F.col(key).isNull() for key in rule.keys))
     alone = {f"_alone_{name}": F.when(unkeyed, F.col(name)) for name in (RELEASE, *rule.order)}
     keys = [STATE, *rule.keys, *alone]
     copies = F.count("*").alias("copies")
     kept = last_per_key(rows.withColumns(alone), [*keys, RELEASE], rule.order, copies)
-    compared = with_predecessor(kept, calendar, rule.compared, keys)
+    arranged = kept.repartitionByRange(*keys) if clustered else kept
+    compared = with_predecessor(arranged, calendar, rule.compared, keys)
     return compared.select(*rows.columns, "copies", change_type().alias("change_type"))
 
 

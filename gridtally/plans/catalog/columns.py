@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.joins import join_lookup
+from gridtally.operators.keyed import first_per_key
 from gridtally.schemas import MEASURES, UNCOPIED_COLUMNS
 
 HISTORY_COLUMNS = (
@@ -49,6 +51,18 @@ def check_columns(columns: DataFrame, expected: Sequence[str] = HISTORY_COLUMNS)
     )
 
 
+def deviating_types(columns: DataFrame) -> DataFrame:
+    """The columns of one schema whose type is not the one that most tables give that name."""
+    uses = columns.groupBy("column_name", F.col("data_type").alias("usual_type"))
+    counted = uses.agg(F.count("*").alias("usual_tables"))
+    usual = first_per_key(counted, ["column_name"], [F.desc("usual_tables"), "usual_type"])
+    return (
+        join_lookup(columns, usual, ["column_name"])
+        .where(F.col("data_type") != F.col("usual_type"))
+        .select("table_name", "column_name", "data_type", "usual_type", "usual_tables")
+    )
+
+
 def insert_lists(columns: DataFrame, without: Sequence[str] = UNCOPIED_COLUMNS) -> DataFrame:
     """Each table's column names in table order, between double quotes and joined by commas.
 

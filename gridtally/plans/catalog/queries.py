@@ -6,7 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.plans.catalog.columns import check_columns, insert_lists, matching_tables
+from gridtally.plans.catalog.columns import (
+    check_columns,
+    deviating_types,
+    insert_lists,
+    matching_tables,
+)
 from gridtally.plans.catalog.metadata import register_tables
 from gridtally.sources.datasets import read_dataset
 from gridtally.sources.tables import Database
@@ -27,6 +32,11 @@ def discover_state_tables(
     return check_columns(matching_tables(columns, schema, like, unlike))
 
 
+def retyped_state_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose type differs from the other state tables', which breaks reading them as one."""
+    return deviating_types(matching_tables(read_dataset(spark, data_dir, "catalog_columns")))
+
+
 def table_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's column list for an insert into the coverage table."""
     return insert_lists(read_dataset(spark, data_dir, "catalog_columns"))

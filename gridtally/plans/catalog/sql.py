@@ -2,6 +2,12 @@
 
 from gridtally.plans.catalog.columns import HISTORY_COLUMNS
 
+_STATE_COLUMNS = """
+SELECT * FROM catalog_columns
+WHERE table_schema = 'roh' AND contains(lower(table_name), 'coverage_')
+  AND NOT contains(lower(table_name), 'bridge')
+"""
+
 DISCOVER_STATE_TABLES = f"""
 SELECT table_name, len(own) AS column_count,
        coalesce(array_to_string([c FOR c IN expected IF NOT list_contains(own, c)], '|'), '')
@@ -11,10 +17,17 @@ SELECT table_name, len(own) AS column_count,
        list_has_all(own, expected) AS ready
 FROM (SELECT table_name, list(column_name ORDER BY column_name) AS own,
              {sorted(HISTORY_COLUMNS)} AS expected
-      FROM catalog_columns
-      WHERE table_schema = 'roh' AND contains(lower(table_name), 'coverage_')
-        AND NOT contains(lower(table_name), 'bridge')
-      GROUP BY table_name)
+      FROM ({_STATE_COLUMNS}) GROUP BY table_name)
+"""
+
+RETYPED_STATE_COLUMNS = f"""
+SELECT table_name, column_name, data_type, usual_type, usual_tables
+FROM ({_STATE_COLUMNS})
+JOIN (SELECT column_name, data_type AS usual_type, count(*) AS usual_tables
+      FROM ({_STATE_COLUMNS}) GROUP BY column_name, data_type
+      QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, data_type) = 1)
+USING (column_name)
+WHERE data_type <> usual_type
 """
 
 TABLE_COLUMN_LISTS = """

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.measures import level, names_where
 from gridtally.operators.calendar import Calendar
+from gridtally.operators.grid import square_number
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.shapes import row_per_column
 from gridtally.operators.snapshots import cell_levels, cell_pairs
@@ -145,6 +148,46 @@ def change_rate_outliers(rows: DataFrame, spreads: float = 5.0) -> DataFrame:
     )
 
 
+def swapped_columns(rows: DataFrame) -> DataFrame:
+    """The deliveries and pairs of measures that seem to have traded places since the last release.
+
+    Only cells whose two levels differed can tell. A pair is listed if most of those cells now show
+    the two levels the other way around. The delivery that puts a swap right is listed too.
+    """
+    pairs = {f"{a},{b}": (a, b) for a, b in combinations(MEASURES, 2)}
+
+    def evidence(pair: str) -> dict[str, Column]:
+        (old_a, a), (old_b, b) = ((F.col("before")[name], F.col(name)) for name in pairs[pair])
+        return {"telling": old_a != old_b, "traded": (a == old_b) & (b == old_a)}
+
+    moves = cell_pairs(rows).groupBy(*DELIVERY, "before", *MEASURES).count()
+    traded_cells = F.when(F.col("traded"), F.col("count"))
+    return (
+        row_per_column(moves, [*DELIVERY, "count"], "measures", pairs, evidence)
+        .where("telling")
+        .groupBy(*DELIVERY, "measures")
+        .agg(F.sum("count").alias("telling_cells"), F.sum(traded_cells).alias("swapped_cells"))
+        .where(2 * F.col("swapped_cells") > F.col("telling_cells"))
+    )
+
+
+def misspelled_ids(rows: DataFrame) -> DataFrame:
+    """The ids that only padding or case keeps from being a grid id, with that `grid_id`.
+
+    Historisation compares ids exactly. Each of these shows as a new cell, and unless the delivery
+    holds the grid id as well (`also_delivered`), the real cell shows as vanished.
+    """
+    written = F.col("id")
+    grid_id = F.translate(F.btrim(written, F.lit(" \t\r\n")), "Mne", "mNE")
+    odd = rows.where((written != grid_id) & square_number(grid_id).isNotNull())
+    found = pin(odd.groupBy(*DELIVERY, "id", grid_id.alias("grid_id")).count())
+    key = [*DELIVERY, "grid_id"]
+    delivered = rows.select(*DELIVERY, written.alias("grid_id"))
+    twins = join_lookup(delivered, found.select(*key), key, "left_semi").distinct()
+    flagged = found.join(twins.withColumn("also_delivered", F.lit(True)), key, "left").fillna(False)
+    return flagged.withColumnRenamed("count", "row_count")
+
+
 def count_state_tables(
     database: Database, like: str = "coverage_", unlike: str = "bridge"
 ) -> DataFrame:

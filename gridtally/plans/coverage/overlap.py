@@ -23,7 +23,9 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     calendar = Calendar.of(sketches)
     later = F.slice(calendar.codes(), F.col("pos") + 1, len(calendar.releases))
     firsts = calendar.attach(sketches, "pos").select(
-        F.col(RELEASE).alias("release_a"), F.col("sketch").alias("a"), F.explode(later).alias(RELEASE)
+        F.col(RELEASE).alias("release_a"),
+        F.col("sketch").alias("a"),
+        F.explode(later).alias(RELEASE),
     )
     sets = {
         "cells_a": F.col("a"),

@@ -70,6 +70,16 @@ def unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.change_rate_outliers(read_coverage(spark, data_dir))
 
 
+def swapped_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries in which two measure columns seem to have been mixed up."""
+    return deliveries.swapped_columns(read_coverage(spark, data_dir))
+
+
+def misspelled_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded or wrongly cased cell ids, which historisation mistakes for new cells."""
+    return deliveries.misspelled_ids(read_coverage(spark, data_dir))
+
+
 def dead_zone_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas without 4G or 5G in the newest release."""
     return dead_zones.zones(read_coverage(spark, data_dir))

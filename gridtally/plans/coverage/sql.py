@@ -121,6 +121,26 @@ SELECT *, median(abs(change_rate - median_rate)) OVER (PARTITION BY change_from)
 FROM centred
 """
 
+SWAPPED_MEASURE_COLUMNS = f"""
+SELECT partitioned, change_from, a.measure || ',' || b.measure AS measures,
+       count(*) AS telling_cells,
+       count(*) FILTER (a.new_level = b.old_level AND b.new_level = a.old_level) AS swapped_cells
+FROM ({LEVEL_PAIRS}) a JOIN ({LEVEL_PAIRS}) b USING (partitioned, id, change_from)
+WHERE a.place < b.place AND a.old_level <> b.old_level
+GROUP BY ALL HAVING swapped_cells > telling_cells / 2
+"""
+
+MISSPELLED_CELL_IDS = r"""
+WITH repaired AS (
+    SELECT *, regexp_replace(id, '(?i)^[ \t\r\n]*100mN(\d{5})E(\d{5})[ \t\r\n]*$', '100mN\1E\2')
+              AS grid_id
+    FROM coverage_rows
+)
+SELECT partitioned, change_from, grid_id, id, count(*) AS row_count,
+       bool_or(id = grid_id) OVER (PARTITION BY partitioned, change_from, grid_id) AS also_delivered
+FROM repaired GROUP BY partitioned, change_from, grid_id, id QUALIFY id <> grid_id
+"""
+
 FUNDING_VERSUS_COVERAGE = f"""
 WITH newest AS (SELECT partitioned, max(change_from) AS change_from FROM coverage_rows GROUP BY ALL)
 SELECT kennung, bundesland, n.change_from AS "release", count(id) AS cells,

@@ -87,8 +87,8 @@ def count_changes(rows: DataFrame) -> DataFrame:
     Cells that vanished need no rows of their own: they are those of the release before, less the
     ones that were compared.
     """
-    calendar, keyed = Calendar.of(rows), F.col("id").isNotNull()
-    per_type = (F.count_if(keyed & (F.col("change_type") == t)).alias(f"n_{t}") for t in _CHANGE_TYPES)
+    calendar, keyed, kind = Calendar.of(rows), F.col("id").isNotNull(), F.col("change_type")
+    per_type = (F.count_if(keyed & (kind == name)).alias(f"n_{name}") for name in _CHANGE_TYPES)
     counted = pin(
         classify(rows, calendar)
         .groupBy(*DELIVERY)
@@ -107,7 +107,7 @@ def count_changes(rows: DataFrame) -> DataFrame:
         .fillna(0)
         .select(
             *DELIVERY,
-            *(f"n_{kind}" for kind in _CHANGE_TYPES),
+            *(f"n_{name}" for name in _CHANGE_TYPES),
             vanished.alias("n_vanished"),
             "n_null_id",
             "n_superseded",

@@ -14,6 +14,7 @@ from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import last_per_key
 from gridtally.operators.snapshots import cell_levels, newest_deliveries
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
+from gridtally.sources.scratch import pin
 from gridtally.sources.tables import Table
 
 CURRENT_DDL = (
@@ -43,10 +44,9 @@ def upsert_load(load: DataFrame, current: Table, quarantine: Table) -> None:
         *CELL, RELEASE, "row_id", F.col(RELEASE).alias("first_release"), *levels()
     )
     candidates = current.read().drop("retired").unionByName(arrived)
-    merged = last_per_key(
-        candidates, CELL, [RELEASE, "row_id"], F.min("first_release").alias("earliest")
-    )
-    deliveries = candidates.select(*DELIVERY).union(quarantine.read().select(*DELIVERY)).distinct()
+    earliest = F.min("first_release").alias("earliest")
+    merged = pin(last_per_key(candidates, CELL, [RELEASE, "row_id"], earliest))
+    deliveries = merged.select(*DELIVERY).union(quarantine.read().select(*DELIVERY)).distinct()
     newest = deliveries.groupBy(STATE).agg(F.max(RELEASE).alias("newest"))
     derived = {"first_release": F.col("earliest"), "retired": F.col(RELEASE) < F.col("newest")}
     updated = join_lookup(merged, newest, [STATE]).withColumns(derived)

@@ -181,7 +181,7 @@ def _carry_out(
 
     predecessors = {(state, work.calendar.previous[release]) for state, release in work.compare}
     needed = rows.where(in_deliveries(work.compare | (predecessors & work.ledger.keys())))
-    classified = classify(needed.drop(*LABELS), work.calendar, rule)
+    classified = classify(needed.drop(*LABELS), work.calendar, rule, clustered=True)
     pending = classified.where(in_deliveries(work.compare))
     if work.relabel:
         stored = history.read().where(in_deliveries(work.relabel))
@@ -189,7 +189,7 @@ def _carry_out(
     labelled = label(pending, work.calendar)
     history.widen(labelled.schema)
     withdrawn = [(release, state) for state, release in work.remove]
-    written = history.replace_partitions(labelled, covering=withdrawn)
+    written = history.replace_partitions(labelled, covering=withdrawn, clustered=True)
 
     kept = _log_counts(written, store.counts, run_at)
     if shrunk := {d for d in work.compare if kept[d] < work.ledger[d].row_count}:

@@ -84,8 +84,8 @@ JOIN ({history_of("(SELECT * REPLACE (0::DOUBLE AS nr_sa) FROM coverage_rows)")}
 
 RELEASE_CALENDAR = f"""
 SELECT change_from AS "release", pos, prev_release, next_release,
-       concat_ws(',', change_from, next_release) AS pair, pos >= count(*) OVER () - 1 AS in_last_two,
-       valid_from, valid_to, states
+       concat_ws(',', change_from, next_release) AS pair,
+       pos >= count(*) OVER () - 1 AS in_last_two, valid_from, valid_to, states
 FROM ({CALENDAR})
 JOIN (SELECT change_from, count(DISTINCT partitioned) AS states FROM coverage_rows GROUP BY ALL)
 USING (change_from)

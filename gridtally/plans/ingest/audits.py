@@ -10,11 +10,11 @@ from gridtally.functions.releases import is_release
 from gridtally.operators.bounded import collect_bounded
 from gridtally.operators.calendar import in_deliveries
 from gridtally.plans.history.job import MAX_DELIVERIES
-from gridtally.plans.ingest.portal import with_delivery
+from gridtally.plans.ingest.portal import listings, with_delivery
 from gridtally.schemas import DELIVERY, MEASURES, RELEASE, STATE
 from gridtally.sources.archives import judge_archives, read_records, records_of
 from gridtally.sources.scratch import pin
-from gridtally.sources.web import recorded_web
+from gridtally.sources.web import HTTP_OK, recorded_web
 
 
 def audit_checkpoint(checkpoint: DataFrame, rows: DataFrame, matches: DataFrame) -> DataFrame:
@@ -43,6 +43,24 @@ def audit_checkpoint(checkpoint: DataFrame, rows: DataFrame, matches: DataFrame)
     return states.fillna({"releases_to_load": 0}).withColumn("verdict", verdict)
 
 
+def unmatched_links(fetches: DataFrame, archives: DataFrame) -> DataFrame:
+    """The links without a response ('dead') or with an error ('failing'), and 'unlinked' archives.
+
+    Each of them is a map sheet that the ingest will never load.
+    """
+    listed = listings(fetches).groupBy(F.col("link").alias("url"))
+    spans = listed.agg(
+        F.min("fetched_at").alias("first_listed"), F.max("fetched_at").alias("last_listed")
+    )
+    problem = (
+        F.when(F.col("fetched_at").isNull(), "dead")
+        .when(F.col("first_listed").isNull(), "unlinked")
+        .when(~F.col("status").eqNullSafe(HTTP_OK), "failing")
+    )
+    both = spans.join(archives.select("url", "status", "fetched_at"), "url", "full")
+    return both.withColumn("problem", problem).dropna(subset="problem").drop("fetched_at")
+
+
 def reconcile(archives: DataFrame, states: DataFrame, rows: DataFrame) -> DataFrame:
     """The cells on which published archives and the loaded rows of the same delivery differ.
 

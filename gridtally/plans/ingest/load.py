@@ -62,13 +62,14 @@ class IngestStore:
         if self.checkpoint.exists():
             raise ValueError(f"{self.checkpoint.identifier} is set up already")
         self.coverage.create(_COVERAGE_DDL)
-        self.put_deliveries(self.coverage.read().limit(0) if rows is None else rows)
+        earlier = self.coverage.read() if rows is None else rows
+        self.put_deliveries(earlier.repartitionByRange(RELEASE, STATE, "row_id"))
         self.checkpoint.replace(checkpoint)
 
-    def put_deliveries(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Let `rows` replace the deliveries that they belong to, and note that in `deliveries`."""
+    def put_deliveries(self, rows: DataFrame) -> None:
+        """Let `rows`, arranged by release and state, replace the deliveries they belong to."""
         self.coverage.widen(rows.schema)
-        written = self.coverage.replace_partitions(rows, clustered=clustered)
+        written = self.coverage.replace_partitions(rows, clustered=True)
         listed = list_deliveries(written, HistoryRule(), F.max("row_id").alias("last_row_id"))
         self.deliveries.merge(pin(listed), DELIVERY)
 
@@ -159,7 +160,7 @@ def _load(
         added = _new_columns(records, loaded) if accept_new_columns else []
         last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
         rows = _as_rows(archives.records_of(records, loaded), added, last_row_id + 1, run_at)
-        store.put_deliveries(rows, clustered=True)
+        store.put_deliveries(rows)
     return loaded
 
 

@@ -69,7 +69,7 @@ def download_links(pattern: LinkPattern = LinkPattern()) -> Column:
 
 
 def read_fetches(pages: DataFrame, pattern: LinkPattern = LinkPattern()) -> DataFrame:
-    """Each fetch with its number of `links`, their distinct addresses (`offered`) and a `verdict`."""
+    """Each fetch with its number of `links`, the distinct ones (`offered`) and a `verdict`."""
     found = F.col("found")
     verdict = (
         F.when(~F.col("status").eqNullSafe(HTTP_OK), "unreachable")

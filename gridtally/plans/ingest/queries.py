@@ -20,6 +20,7 @@ from gridtally.plans.ingest.staging import staged_releases
 from gridtally.schemas import DELIVERY, MEASURES
 from gridtally.sources import archives, landing
 from gridtally.sources.datasets import read_dataset
+from gridtally.sources.files import SharedFolder
 from gridtally.sources.scratch import pin, scratch_path
 from gridtally.sources.tables import Database
 from gridtally.sources.web import Web, recorded_web
@@ -60,19 +61,19 @@ def match_release_links(spark: SparkSession, data_dir: str, prefix: str = "stage
 def download_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save every new archive once in a landing folder, and list what became of each link."""
     new = match_release_links(spark, data_dir).where("is_new").select(F.col("link").alias("url"))
-    target = landing.SharedFolder(folder or scratch_path(spark, "landing"))
+    target = SharedFolder(folder or scratch_path(spark, "landing"))
     manifest = landing.download(new, recorded_web(_archives(spark, data_dir)), target)
     return manifest.select(F.col("url").alias("link"), "outcome", "size_bytes", "sha256")
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Unpack the data members of all archives, note the unreadable ones, and list the members."""
-    target = landing.SharedFolder(folder or scratch_path(spark, "unpacked"))
+    target = SharedFolder(folder or scratch_path(spark, "unpacked"))
     members = landing.unpack(_archives(spark, data_dir), target)
     unreadable = F.col("role") == "unreadable"
     report = Database.scratch(spark, "ingest").table("unreadable_archives")
     report.append(members.where(unreadable).select("url"))
-    return members.where(~unreadable).drop("file")
+    return members.where(~unreadable).drop("path")
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,12 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_checkpoint(states, rows, match_release_links(spark, data_dir))
 
 
+def archive_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that lead nowhere and archives that no page links, so the publisher can be told."""
+    fetches = portal.read_fetches(_pages(spark, data_dir))
+    return audits.unmatched_links(fetches, _archives(spark, data_dir))
+
+
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells whose loaded rows differ from the archives now published for their delivery."""
     states, rows = _states(spark, data_dir), read_coverage(spark, data_dir)

@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.sources.scratch import pin
+
 _HASH_SLOTS = 1 << 12
 
 # The strength of the prior towards zero, in training rows; it fades as the data grows.
@@ -23,28 +25,29 @@ def predict(
 
     Text features are categories and numbers should be of the order of one. Hashing needs no
     vocabulary, so null and unseen values simply add nothing. Without both outcomes to learn from,
-    every row gets the smoothed base rate.
+    every row gets the smoothed base rate. Equal examples are folded into one with a weight, so the
+    optimiser's passes grow with the variety of the data and not with its size.
     """
-    labelled = training.dropna(subset=label)
-    total, positive = labelled.agg(F.count("*"), F.count_if(label)).first()
-    if positive in (0, total):
-        return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-
     inputs = {f"_{feature}": value for feature, value in features.items()}
+    labelled = training.dropna(subset=label).withColumns(inputs)
+    examples = pin(labelled.groupBy(*inputs, F.col(label).cast("int").alias("_label")).count())
+    outcomes = dict(examples.groupBy("_label").sum("count").collect())
+    total = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return rows.withColumn(name, F.lit((outcomes.get(1, 0) + 1) / (total + 2)))
+
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_HASH_SLOTS)
-    learner = LogisticRegression(
+    model = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
+        weightCol="count",
         probabilityCol="_probability",
         regParam=_PRIOR_ROWS / total,
         standardization=False,
         maxIter=40,
         tol=1e-4,
-    )
-    examples = labelled.withColumns({**inputs, "_label": F.col(label).cast("double")})
-    scored = learner.fit(hasher.transform(examples)).transform(
-        hasher.transform(rows.withColumns(inputs))
-    )
+    ).fit(hasher.transform(examples))
+    scored = model.transform(hasher.transform(rows.withColumns(inputs)))
     return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(name))
 
 

@@ -69,7 +69,8 @@ def _weighted_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
     ranked = points.withColumn("priority", F.col("weight") / uniform)
     drawn = ranked.orderBy(F.desc("priority"), "point").take(size + 1)
     floor = drawn.pop().priority if len(drawn) > size else 0
-    return np.array([r.point for r in drawn], float), np.array([max(r.weight, floor) for r in drawn])
+    weights = np.array([max(row.weight, floor) for row in drawn])
+    return np.array([row.point for row in drawn], float), weights
 
 
 def _seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

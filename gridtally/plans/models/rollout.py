@@ -49,8 +49,9 @@ def arrival_chances(rows: DataFrame) -> DataFrame:
         **{name: F.col(name).cast("double") for name in ("had_5g", "time_with_4g", "nearby_5g")},
         "any_nearby_5g": F.signum("nearby_5g"),
     }
-    past, now = (examples.where(step) for step in (F.col("pos") < scored_pos, F.col("pos") == scored_pos))
-    return predict(past, now, "gained", features, "probability").select(*CELL, "probability", "gained")
+    past = F.col("pos") < scored_pos
+    scored = predict(examples.where(past), examples.where(~past), "gained", features, "probability")
+    return scored.select(*CELL, "probability", "gained")
 
 
 def path_clusters(rows: DataFrame, clusters: int = 6) -> DataFrame:

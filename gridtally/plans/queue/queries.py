@@ -91,6 +91,11 @@ def queue_backlog(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     return reports.backlog(read_queue(spark, data_dir), run_at)
 
 
+def queue_stage_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries whose publication, check and import were skipped or came out of order."""
+    return reports.stage_faults(read_queue(spark, data_dir))
+
+
 def approx_import_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst waits from upload to import per funding phase, in seconds."""
     return reports.import_latency(read_queue(spark, data_dir))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.projects import without_null_token
 from gridtally.functions.timestamps import moment, parse_uploaded, seconds_between
 from gridtally.operators.joins import join_null_safe
+from gridtally.operators.shapes import row_per_column
 from gridtally.plans.queue.sync import ENTRY_KEY
 from gridtally.sources.scratch import pin
 
@@ -61,6 +63,23 @@ def backlog(queue: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
+def stage_faults(queue: DataFrame) -> DataFrame:
+    """The entries that reached a stage without the stage before it, or earlier than that stage."""
+    times = {stage: F.col(STAGES[stage]) for stage in ("published", "checked", "imported")}
+    times = {"uploaded": parse_uploaded(F.col("uploaded")), **times}
+    stage_before = {stage: before for before, stage in pairwise(times)}
+
+    def fault(stage: str) -> dict[str, Column]:
+        before, reached = stage_before[stage], times[stage]
+        # An upload time is overwritten when its plan leaves the source, so it may well be missing.
+        skipped = reached.isNotNull() & times[before].isNull() & F.lit(before != "uploaded")
+        kind = F.when(skipped, "skipped").when(reached < times[before], "out_of_order")
+        return {"prev_stage": F.lit(before), "fault": kind, "reached_at": reached}
+
+    steps = row_per_column(queue, ["gid", "fod_id"], "stage", stage_before, fault)
+    return steps.dropna(subset="fault")
+
+
 def import_latency(queue: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Seconds from upload to import per phase, with quantiles whose rank is off by 1/`accuracy`."""
     uploaded, imported = parse_uploaded(F.col("uploaded")), F.col("imported_at")

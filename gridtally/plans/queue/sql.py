@@ -127,3 +127,14 @@ SELECT phase,
        avg(epoch(TIMESTAMP '2025-10-09 12:00:00') - epoch(upload_time)) / 86400 AS mean_age_days
 FROM ({TIMED_ENTRIES}) GROUP BY ALL
 """
+
+QUEUE_STAGE_FAULTS = f"""
+SELECT gid, fod_id, stage, prev_stage, if(earlier IS NULL, 'skipped', 'out_of_order') AS fault,
+       reached_at
+FROM (SELECT gid, fod_id, unnest(['published', 'checked', 'imported']) AS stage,
+             unnest(['uploaded', 'published', 'checked']) AS prev_stage,
+             unnest([geonode, server3_pruef_prod, imported_at]) AS reached_at,
+             unnest([upload_time, geonode, server3_pruef_prod]) AS earlier
+      FROM ({TIMED_ENTRIES}))
+WHERE reached_at < earlier OR (reached_at IS NOT NULL AND earlier IS NULL AND stage <> 'published')
+"""

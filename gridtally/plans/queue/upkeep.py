@@ -74,10 +74,10 @@ def compact(queue: Table, removed: Table) -> DataFrame:
     stored = queue.read()
     cleaned = stored.replace(NULL_TOKEN, None)
     undated = F.coalesce("uploaded", F.lit(UNKNOWN_UPLOAD)) == UNKNOWN_UPLOAD
-    imported_gid = F.when(F.col("imported_at").isNotNull(), F.col("gid"))
+    first_imported = F.min(F.when(F.col("imported_at").isNotNull(), F.col("gid")))
     kept = pin(
         cleaned.groupBy(*ENTRY_KEY, F.when(undated, F.col("gid")).alias("alone"))
-        .agg(F.coalesce(F.min(imported_gid), F.min("gid")).alias("gid"), F.count("*").alias("copies"))
+        .agg(F.coalesce(first_imported, F.min("gid")).alias("gid"), F.count("*").alias("copies"))
         .select("gid", "copies")
     )
     texts = (name for name, kind in QUEUE_COLUMNS.items() if kind == "string")

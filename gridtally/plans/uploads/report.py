@@ -73,8 +73,8 @@ def is_recent(run_at: datetime) -> Column:
 
 def has_reported_version() -> Column:
     """False for network plans with an excluded or missing version."""
-    version = F.col("vs")
-    return (F.col("source") != "np") | (version.isNotNull() & ~version.isin(*EXCLUDED_PLAN_VERSIONS))
+    excluded = F.col("vs").isNull() | F.col("vs").isin(*EXCLUDED_PLAN_VERSIONS)
+    return (F.col("source") != "np") | ~excluded
 
 
 def has_bad_project() -> Column:

@@ -159,7 +159,8 @@ paired AS (
 )
 SELECT fid, vs, prev_vs, len(own) AS layers,
        CASE WHEN prev_vs IS NOT NULL THEN coalesce(
-           array_to_string([x FOR x IN own IF NOT list_contains(earlier, x)], '|'), '') END AS added,
+           array_to_string([x FOR x IN own IF NOT list_contains(earlier, x)], '|'), '')
+       END AS added,
        CASE WHEN prev_vs IS NOT NULL THEN coalesce(
            array_to_string([x FOR x IN earlier IF NOT list_contains(own, x)], '|'), '')
        END AS dropped

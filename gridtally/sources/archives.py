@@ -32,19 +32,20 @@ RECORD_PLACE = ("member_no", "block_no", "record_no")
 
 
 def read_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The inflated blocks, spread evenly, with decoded `text` and the `header` as a list of names."""
-    text, header = (F.try_validate_utf8(F.col(name).cast("string")) for name in ("text", "header"))
-    raw_names = csv_text.split_fields(F.get(csv_text.split_records(header), 0))
-    names = F.transform(raw_names, lambda name: F.coalesce(csv_text.field_value(name), F.lit("")))
+    """The inflated blocks, spread evenly, with decoded `text` and the `header` as a name list."""
+    text, header = F.col("text"), F.col("header")
+    decoded = {name: F.try_validate_utf8(F.col(name).cast("string")) for name in ("text", "header")}
+    names = F.transform(
+        csv_text.split_fields(header), lambda name: F.ifnull(csv_text.field_value(name), F.lit(""))
+    )
     fault = F.least(
         "fault",
         _fault_if(text.isNull(), Fault.ENCODING),
-        _fault_if(header == "", Fault.HEADER),
-        _fault_if(csv_text.has_open_quote(header), Fault.HEADER),
+        _fault_if((header == "") | csv_text.has_open_quote(header), Fault.HEADER),
         _fault_if(csv_text.has_open_quote(text), Fault.FIELDS),
     )
     blocks = inflate(archives, block_bytes).hint("rebalance")
-    return blocks.withColumns({"text": text, "header": names, "fault": fault})
+    return blocks.withColumns(decoded).withColumns({"header": names, "fault": fault})
 
 
 def split_blocks(blocks: DataFrame) -> DataFrame:
@@ -88,21 +89,19 @@ def read_records(
             **{f"at_{name}": F.array_position(header, name).cast("int") - 1 for name in wanted},
         }
     )
-    values = {name: csv_text.field_value(F.get("fields", F.col(f"at_{name}"))) for name in wanted}
-    lines = split_blocks(blocks).withColumns(values)
-
-    is_record, sound = F.col("is_record"), F.col("is_record") & F.col("fault").isNull()
-    all_numbers = F.least(*(csv_text.is_decimal(F.col(name)) for name in MEASURES))
-    by_name = F.map_from_arrays(header, "fields")
-    return lines.select(
+    field = {name: F.get("fields", F.col(f"at_{name}")) for name in wanted}
+    sound = F.col("is_record") & F.col("fault").isNull()
+    bad_number = sound & ~csv_text.are_numbers(*(field[name] for name in MEASURES))
+    by_name = F.when(sound & F.col("has_unknown"), F.map_from_arrays(header, "fields"))
+    return split_blocks(blocks).select(
         "url",
         *RECORD_PLACE,
         "is_record",
-        F.least("fault", _fault_if(is_record & ~all_numbers, Fault.NUMBER)).alias("fault"),
+        F.coalesce("fault", _fault_if(bad_number, Fault.NUMBER)).alias("fault"),
         F.when(F.greatest(*RECORD_PLACE) == 0, header).alias("header"),
-        *texts,
-        *(F.when(sound, F.col(name).try_cast("double")).alias(name) for name in MEASURES),
-        F.when(sound & F.col("has_unknown"), by_name).alias("raw_fields"),
+        *(csv_text.field_value(field[name]).alias(name) for name in texts),
+        *(F.when(sound, csv_text.field_number(field[name])).alias(name) for name in MEASURES),
+        *([by_name.alias("raw_fields")] if accept_new_columns else []),
     )
 
 

@@ -1,76 +1,45 @@
-"""Archives and their members as plain files in a shared folder, written by the executors.
+"""Archives and their members as plain files in a shared folder.
 
-File names follow from the address alone, and a file only gets its name once it is complete. A
-retried task or a second run therefore produces the same files.
+The executors write the files, under names that follow from the address alone. A retried task or a
+second run therefore produces the same files.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
 import re
-import shutil
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from typing import IO
-from uuid import uuid4
 from zipfile import ZipFile
 
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gridtally.operators.rowwise import expand_rows
+from gridtally.sources.files import SharedFolder, name_for
 from gridtally.sources.scratch import pin
-from gridtally.sources.web import Web, has_body
-from gridtally.sources.zips import UNREADABLE, member_role
+from gridtally.sources.web import HTTP_OK, Web, bodies, open_body
+from gridtally.sources.zips import UNREADABLE, member_role, verify_member
 
-_DOWNLOAD_DDL = "url string, outcome string, file string, size_bytes bigint, sha256 string"
+_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_DOWNLOAD_DDL = "url string, outcome string, path string, size_bytes bigint, sha256 string"
 _MEMBER_DDL = (
-    "url string, pos int, member string, size_bytes bigint, role string, sha256 string, file string"
+    "url string, pos int, member string, size_bytes bigint, role string, sha256 string, path string"
 )
 
 
-@dataclass(frozen=True)
-class SharedFolder:
-    """A folder that every executor can reach: an absolute path, or an hdfs, s3 or gs address."""
-
-    location: str
-
-    @cached_property
-    def _files(self) -> fs.FileSystem:
-        file_system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.location))
-        return fs.SubTreeFileSystem(path, file_system)
-
-    def save(self, name: str, source: IO[bytes]) -> None:
-        """Write the file `<subfolder>/<file>` completely or not at all."""
-        subfolder = name.rpartition("/")[0]
-        partial = f"{subfolder}/.{uuid4().hex}.partial"
-        self._files.create_dir(subfolder)
-        target = self._files.open_output_stream(partial, compression=None)
-        try:
-            with target:
-                shutil.copyfileobj(source, target)
-        except BaseException:
-            self._files.delete_file(partial)
-            raise
-        self._files.move(partial, name)
-
-    def open(self, name: str) -> IO[bytes]:
-        """A stored file, for reading at any position."""
-        return self._files.open_input_file(name)
-
-    def measure(self, name: str) -> tuple[int, str] | None:
-        """A stored file's size and SHA-256 digest; None if it is not there."""
-        info = self._files.get_file_info(name)
-        if not info.is_file:
-            return None
-        digest = hashlib.sha256()
-        with self.open(name) as stream:
-            while chunk := stream.read(shutil.COPY_BUFSIZE):
-                digest.update(chunk)
-        return info.size, digest.hexdigest()
+def landed_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ZIP files below `folder`, as responses whose `url` is the file's own location.
+
+    `reader` is `spark.read`, or `spark.readStream` to follow the folder. Only the listing is read
+    here, so an archive may be of any size.
+    """
+    wanted = reader.options(pathGlobFilter="*.zip", recursiveFileLookup="true")
+    return wanted.load(folder, "binaryFile", _BINARY_FILE_DDL).select(
+        F.col("path").alias("url"),
+        F.lit(HTTP_OK).alias("status"),
+        F.col("_metadata.file_path").alias("path"),
+    )
 
 
 def download(urls: DataFrame, web: Web, folder: SharedFolder) -> DataFrame:
@@ -80,22 +49,22 @@ def download(urls: DataFrame, web: Web, folder: SharedFolder) -> DataFrame:
     those of the file as read back.
     """
 
-    def look_up(url: str) -> Iterator[tuple]:
-        file = f"{_archive_name(url)}.zip"
-        found = folder.measure(file)
-        yield (url, "saved", file, *found) if found else (url, "missing", None, None, None)
-
-    def save(url: str, content: bytes | None) -> Iterator[tuple]:
-        if content is None:
-            yield url, "failed", None, None, None
+    def look_up(url: str, otherwise: str = "missing") -> Iterator[tuple]:
+        name = name_for(url)
+        if folder.holds(name):
+            yield url, "saved", folder.path(name), *folder.measure(name)
         else:
-            folder.save(f"{_archive_name(url)}.zip", io.BytesIO(content))
-            yield from look_up(url)
+            yield url, otherwise, None, None, None
+
+    def save(url: str, content: bytes | None, path: str | None) -> Iterator[tuple]:
+        if not folder.holds(name_for(url)) and (body := open_body(content, path)):
+            with body:
+                folder.save(name_for(url), body)
+        return look_up(url, "failed")
 
     before = pin(expand_rows(urls.select("url").distinct(), look_up, _DOWNLOAD_DDL))
     responses = web(before.where(F.col("outcome") != "saved").select("url"))
-    bodies = responses.select("url", F.when(has_body(), F.col("content")).alias("content"))
-    answered = pin(expand_rows(bodies, save, _DOWNLOAD_DDL))
+    answered = pin(expand_rows(bodies(responses), save, _DOWNLOAD_DDL))
     return before.join(answered, "url", "left_anti").unionByName(answered)
 
 
@@ -106,39 +75,34 @@ def unpack(archives: DataFrame, folder: SharedFolder) -> DataFrame:
     no file and gives one row with the `role` 'unreadable'.
     """
 
-    def unpack_one(url: str, content: bytes) -> Iterator[tuple]:
-        archive = _open_intact(content)
-        if archive is None:
-            yield url, None, None, None, "unreadable", None, None
-            return
-        for pos, entry in enumerate(archive.infolist()):
-            role, file, digest = member_role(entry.filename), None, None
-            if role == "data":
-                plain_name = re.sub(r"[^A-Za-z0-9._-]", "_", entry.filename)[-100:]
-                file = f"{_archive_name(url)}/{pos}-{plain_name}"
-                with archive.open(entry) as stream:
-                    folder.save(file, stream)
-                _, digest = folder.measure(file)
-            if not entry.filename.endswith("/"):
-                yield url, pos, entry.filename, entry.file_size, role, digest, file
-
-    bodies = archives.where(has_body()).select("url", "content")
-    return pin(expand_rows(bodies, unpack_one, _MEMBER_DDL))
-
-
-def _archive_name(url: str) -> str:
-    """A name that no other address shares, in one of 256 subfolders."""
-    digest = hashlib.sha256(url.encode()).hexdigest()
-    return f"{digest[:2]}/{digest}"
-
-
-def _open_intact(content: bytes) -> ZipFile | None:
+    def unpack_one(url: str, content: bytes | None, path: str | None) -> Iterator[tuple]:
+        if body := open_body(content, path):
+            with body:
+                if archive := _open_intact(body):
+                    yield from _save_members(url, archive, folder)
+                else:
+                    yield url, None, None, None, "unreadable", None, None
+
+    return pin(expand_rows(bodies(archives), unpack_one, _MEMBER_DDL))
+
+
+def _open_intact(body: IO[bytes]) -> ZipFile | None:
     try:
-        archive = ZipFile(io.BytesIO(content))
+        archive = ZipFile(body)
         for entry in archive.infolist():
-            with archive.open(entry) as stream:
-                while stream.read(shutil.COPY_BUFSIZE):
-                    pass
+            verify_member(archive, entry)
     except UNREADABLE:
         return None
     return archive
+
+
+def _save_members(url: str, archive: ZipFile, folder: SharedFolder) -> Iterator[tuple]:
+    for pos, entry in enumerate(archive.infolist()):
+        listed = url, pos, entry.filename, entry.file_size, member_role(entry.filename)
+        if member_role(entry.filename) == "data":
+            name = f"{name_for(url)}/{pos}-{re.sub('[^A-Za-z0-9._-]', '_', entry.filename)[-100:]}"
+            with archive.open(entry) as stream:
+                folder.save(name, stream)
+            yield *listed, folder.measure(name)[1], folder.path(name)
+        elif not entry.filename.endswith("/"):
+            yield *listed, None, None

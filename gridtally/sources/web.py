@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from http.client import HTTPException
-from typing import NamedTuple
+from http.client import HTTPException, HTTPResponse, IncompleteRead
+from typing import IO, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from gridtally.functions.timestamps import moment
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.rowwise import expand_rows
+from gridtally.sources.files import SharedFolder, StoredFile, name_for
 from gridtally.sources.scratch import pin
 
-# Takes distinct `url`s and gives (url, status, content) for those that it has an answer for.
+# Takes distinct `url`s and gives a response for those that it has an answer for: url, status, and
+# the body either as `content` or in a file at `path`.
 Web = Callable[[DataFrame], DataFrame]
 
 HTTP_OK = 200
@@ -28,12 +31,25 @@ HTTP_OK = 200
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _LATIN_CHARSETS = ("iso-8859-1", "latin-1", "latin1", "windows-1252")
-_RESPONSE_DDL = "url string, status int, content binary, charset string, error string"
+_RESPONSE_DDL = "url string, status int, content binary, path string, charset string, error string"
 
 
-def has_body() -> Column:
-    """Whether a response succeeded and brought a body."""
-    return F.col("status").eqNullSafe(HTTP_OK) & F.col("content").isNotNull()
+def bodies(responses: DataFrame) -> DataFrame:
+    """(url, content, path) of each response; the last two are null unless it succeeded."""
+    succeeded = F.col("status") == HTTP_OK
+
+    def part(name: str, kind: str) -> Column:
+        value = F.col(name) if name in responses.columns else F.lit(None).cast(kind)
+        return F.when(succeeded, value).alias(name)
+
+    return responses.select("url", part("content", "binary"), part("path", "string"))
+
+
+def open_body(content: bytes | None, path: str | None) -> IO[bytes] | None:
+    """The body behind a row of `bodies`, for use inside a task; None if there is none."""
+    if content is not None:
+        return io.BytesIO(content)
+    return None if path is None else StoredFile(path)
 
 
 def recorded_web(responses: DataFrame) -> Web:
@@ -46,6 +62,7 @@ class Response(NamedTuple):
 
     status: int | None = None
     content: bytes | None = None
+    path: str | None = None
     charset: str | None = None
     error: str | None = None
 
@@ -57,6 +74,9 @@ class LiveWeb:
     A failed request is a row with an `error`, never a failed job. Requests are sent whenever the
     result is computed, so callers store it once. `opener` works like `urllib.request.urlopen` and
     is the place to add proxies or credentials.
+
+    With a `landing` folder, bodies are streamed into files there instead of into rows. They may
+    then be of any size, and an address whose file exists is not requested again.
     """
 
     connections: int = 16
@@ -64,6 +84,7 @@ class LiveWeb:
     attempts: int = 3
     pause_seconds: float = 1.0
     opener: Callable = urlopen
+    landing: SharedFolder | None = None
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         spread = urls.select("url").repartition(self.connections, "url")
@@ -74,6 +95,8 @@ class LiveWeb:
         # Links come from foreign pages, which must not be able to name an executor's own files.
         if not url.lower().startswith(("http://", "https://")):
             return Response(error="not an HTTP address")
+        if self.landing and self.landing.holds(name_for(url)):
+            return Response(HTTP_OK, path=self.landing.path(name_for(url)))
         response = self._get_once(url)
         for retry in range(self.attempts - 1):
             if response.status not in _WORTH_RETRYING:
@@ -86,7 +109,8 @@ class LiveWeb:
         """Fetch each distinct address now, as rows of the `portal_pages` table plus `error`."""
         content = F.col("content")
         html = F.when(F.col("charset").isin(*_LATIN_CHARSETS), F.decode(content, "ISO-8859-1"))
-        fetched = self(urls.select("url").dropna().distinct()).select(
+        into_rows = replace(self, landing=None)
+        fetched = into_rows(urls.select("url").dropna().distinct()).select(
             F.xxhash64("url", moment(fetched_at)).alias("fetch_id"),
             "url",
             "status",
@@ -103,8 +127,30 @@ class LiveWeb:
             except HTTPError as refusal:
                 answer = refusal
             with answer:
-                error = None if answer.status == HTTP_OK else f"HTTP {answer.status}"
-                charset = answer.headers.get_content_charset()
-                return Response(answer.status, answer.read(), charset, error)
+                return self._receive(url, answer)
         except (OSError, HTTPException, ValueError) as failure:
             return Response(error=f"{type(failure).__name__}: {failure}")
+
+    def _receive(self, url: str, answer: HTTPResponse) -> Response:
+        if self.landing and answer.status == HTTP_OK:
+            self.landing.save(name_for(url), _WholeBody(answer))
+            return Response(HTTP_OK, path=self.landing.path(name_for(url)))
+        return Response(
+            status=answer.status,
+            content=answer.read(),
+            charset=answer.headers.get_content_charset(),
+            error=None if answer.status == HTTP_OK else f"HTTP {answer.status}",
+        )
+
+
+@dataclass(frozen=True)
+class _WholeBody:
+    """A response that fails if it ends early, which `http.client` ignores when read in chunks."""
+
+    answer: HTTPResponse
+
+    def read(self, size: int) -> bytes:
+        chunk = self.answer.read(size)
+        if not chunk and self.answer.length:
+            raise IncompleteRead(chunk, self.answer.length)
+        return chunk

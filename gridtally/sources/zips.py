@@ -8,21 +8,20 @@ cluster for parsing. Memory use does not depend on a member's size.
 from __future__ import annotations
 
 import codecs
-import io
 import lzma
 import re
 import struct
 import zlib
 from collections.abc import Iterator
 from enum import IntEnum
+from functools import partial
 from typing import IO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridtally.operators.rowwise import expand_rows
-from gridtally.sources.web import has_body
+from gridtally.sources.web import bodies, open_body
 
 BLOCK_BYTES = 256 << 10
 
@@ -43,7 +42,7 @@ UNREADABLE = (
 )
 
 _BLOCK_DDL = "url string, member_no int, block_no int, header binary, text binary, fault int"
-_FIRST_RECORD = re.compile(rb'(?:[^"\n]+|"[^"]*"?)*\n?')
+_FIRST_RECORD = re.compile(rb'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))*')
 
 
 class Fault(IntEnum):
@@ -66,21 +65,27 @@ def member_role(name: str) -> str:
     return "data" if is_data else "ignored"
 
 
+def verify_member(archive: ZipFile, entry: ZipInfo) -> None:
+    """Read a member to its end, where `zipfile` compares the checksum."""
+    with archive.open(entry) as stream:
+        while stream.read(BLOCK_BYTES):
+            pass
+
+
 def inflate(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The data members of (url, status, content) rows, as blocks of whole records.
+    """The data members of the responses in `archives`, as blocks of whole records.
 
-    Members are numbered by name. Every block carries the first member's `header`; a member's own
-    header stays in its block 0. Each archive gives at least one row, if only to report a `fault`.
+    Members are numbered by name. Every block carries the first member's `header` line; a member's
+    own header stays in its block 0. Each archive gives at least one row, if only for its `fault`.
     """
-    bodies = archives.select("url", F.when(has_body(), F.col("content")).alias("content"))
-    return expand_rows(bodies, lambda url, body: _blocks(url, body, block_bytes), _BLOCK_DDL)
+    return expand_rows(bodies(archives), partial(_blocks, block_bytes), _BLOCK_DDL)
 
 
-def _blocks(url: str, content: bytes | None, block_bytes: int) -> Iterator[tuple]:
+def _blocks(block_bytes: int, url: str, content: bytes | None, path: str | None) -> Iterator[tuple]:
     fault = Fault.HTTP
-    if content is not None:
+    if body := open_body(content, path):
         try:
-            with ZipFile(io.BytesIO(content)) as archive:
+            with body, ZipFile(body) as archive:
                 fault = Fault.NO_CSV
                 for block in _data_blocks(archive, block_bytes):
                     fault = None
@@ -94,12 +99,10 @@ def _blocks(url: str, content: bytes | None, block_bytes: int) -> Iterator[tuple
 def _data_blocks(archive: ZipFile, block_bytes: int) -> Iterator[tuple]:
     header, member_no = None, 0
     for entry in sorted(archive.infolist(), key=lambda entry: entry.filename):
+        if member_role(entry.filename) != "data":
+            verify_member(archive, entry)
+            continue
         with archive.open(entry) as stream:
-            if member_role(entry.filename) != "data":
-                # Reading to the end verifies the checksum.
-                while stream.read(block_bytes):
-                    pass
-                continue
             for block_no, (text, whole) in enumerate(_cut_between_records(stream, block_bytes)):
                 if header is None:
                     header = _FIRST_RECORD.match(text)[0]

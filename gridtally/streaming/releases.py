@@ -74,7 +74,7 @@ def historize_arrivals(
     """
     store = HistoryStore.within(target.database, "archive_history")
     landed, deliveries = target.batch_log("archive_records", RELEASE), target.batch_log("arrivals")
-    rejected, unkeyed = target.batch_log("rejected_archives"), target.batch_log("records_without_id")
+    rejected, unkeyed = map(target.batch_log, ("rejected_archives", "records_without_id"))
     url = F.col("url")
     verdict = (
         F.when(F.col("verdict") != "ok", F.col("verdict"))
@@ -85,7 +85,7 @@ def historize_arrivals(
 
     def handle(batch: DataFrame, number: int) -> None:
         with staging_area(batch.sparkSession) as staging:
-            lines = staging.write(read_records(batch).drop("raw_fields"))
+            lines = staging.write(read_records(batch))
             judged = pin(judge_archives(lines).select("url", verdict.alias("verdict")))
             rejected.add(judged.where(F.col("verdict") != "ok"), number)
             sound = judged.where(F.col("verdict") == "ok").select("url")
@@ -110,18 +110,18 @@ def alert_on_losses(
     """
     alerts = target.keyed_table("coverage_losses", _ALERT_DDL, CELL)
     cells_seen = target.batch_log("coverage_losses_cells")
+    last_seen = F.lag(F.struct(RELEASE, *measures)).over(Window.partitionBy(*CELL).orderBy(RELEASE))
 
     def counting(frame: DataFrame) -> DataFrame:
         return last_per_key(frame, [*CELL, RELEASE], ["row_id"])
 
     def both_values(measure: str) -> dict[str, Column]:
-        before = F.col("before")
-        return {"prev_release": before[RELEASE], "old_value": before[measure], "now": F.col(measure)}
+        before, now = F.col("before"), F.col(measure)
+        return {"prev_release": before[RELEASE], "old_value": before[measure], "now": now}
 
     def handle(batch: DataFrame, number: int) -> None:
         seen = cells_seen.add_and_recall(counting(batch), number, CELL)
-        before = F.lag(F.struct(RELEASE, *measures)).over(Window.partitionBy(*CELL).orderBy(RELEASE))
-        paired = counting(seen).withColumn("before", before)
+        paired = counting(seen).withColumn("before", last_seen)
         moves = row_per_column(paired, [*CELL, RELEASE], "measure", measures, both_values)
         alerts.upsert(moves.where(is_served("old_value") & ~is_served("now")).drop("now"), seen)
 

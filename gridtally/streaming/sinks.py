@@ -106,22 +106,25 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows in place of an earlier attempt's, and return them as stored."""
-        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        return self.table.replace_partitions(numbered).drop("batch")
+        return self._store(rows.hint("rebalance", *self.table.partition_by[1:]), batch)
 
     def through(self, batch: int) -> DataFrame:
         """The rows of all batches up to `batch`."""
         return self.table.read().where(F.col("batch") <= batch).drop("batch")
 
     def add_and_recall(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
-        """`add` a batch, and return all rows logged so far for the keys that occur in it.
+        """Store a batch's aggregated rows, and return all rows logged so far for their keys.
 
         Keys are matched by hash, which may also bring all rows of some other key. The batch's range
         of the first key is pushed to the scan, so files that lie outside it are skipped.
         """
-        added = self.add(rows.withColumn("key_hash", F.xxhash64(*keys)), batch)
+        added = self._store(rows.withColumn("key_hash", F.xxhash64(*keys)), batch)
         lead, kind = F.col(keys[0]), rows.schema[keys[0]].dataType
         extremes = added.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
         in_range = lead.isNull() | lead.between(*(F.lit(text).cast(kind) for text in extremes))
         nearby, touched = self.through(batch).where(in_range), added.select("key_hash").distinct()
         return pin(join_lookup(nearby, touched, ["key_hash"], "left_semi").drop("key_hash"))
+
+    def _store(self, rows: DataFrame, batch: int) -> DataFrame:
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        return self.table.replace_partitions(numbered, clustered=True).drop("batch")

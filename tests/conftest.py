@@ -10,6 +10,8 @@ from gridtally.sources.tables import Database
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+QUICK_START = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # The inputs are tiny, so start-up costs outweigh everything that these settings give up.
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

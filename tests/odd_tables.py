@@ -14,7 +14,8 @@ DOWNLOAD = "downloadLink Publication FTzip"
 
 PROJECTS = [None, -3, 0, 7, 8, 42, 999_999, 1_000_000, 1_000_001, 2**63 - 1]
 PROJECT_TEXTS = [*map(str, PROJECTS), None, "", "007", " 42 ", "+42", "42.0", "42\n", "٤٢", "55"]
-VERSIONS = [None, "", "5", "101", "111", "121", "131", "191", "531", " 531", "None", "9" * 31, "😀0"]
+VERSIONS = [None, "", "5", "101", "111", "121", "131", "191", "531"]
+VERSIONS += [" 531", "None", "9" * 31, "😀0"]
 LAYERS = [None, "", "a", "A", "a ", "é", "é", "x|y", "😀", "Ａ"]
 TEXTS = [None, "", "None", "NULL", "null", "Amt", "amt ", "O'Neil", "ä" * 30, "😀" * 30]
 TECHNOLOGIES = [None, "", "FTTH", "ftth/FTTB", "Vectoring, FTTC", "vDSL", "Funk", "FTTH/B", "None"]
@@ -82,7 +83,7 @@ BODIES = [
     one_csv("id,lte\n"),
     one_csv('id,lte_innen,url\nA,1,x\nB,,x\nC,"",2024-01-01\n'),
     zipped(("b.csv", "lte,id\nB,2\nA,0\n"), ("a.csv", "id,lte\nA,1"), ("c.csv", "")),
-    zipped(("alt/", ""), ("alt/x.csv", "x"), ("../y.csv", "y"), ("/z.csv", "z"), ("ü.csv", "id\nü")),
+    zipped(("d/", ""), ("d/x.csv", "x"), ("../y.csv", "y"), ("/z.csv", "z"), ("ü.csv", "id\nü")),
     zipped(("KOPIE.CSV", "id\nA"), (".hidden.csv", "id\nA"), ("erläuterung.txt", "-")),
     zipped(("a.csv", "id,lte\nA,1\n"), ("b.csv", "id,lte\nü,1\n".encode("latin-1"))),
     zipped(("a.csv", "id\nA\n"), ("b.txt", "intact"), method=0).replace(b"intact", b"broken"),
@@ -125,7 +126,7 @@ def odd_tables():
     state_columns = ("kennung", "bundesland", "data_format", "last_upload")
     return {
         **{f"{source}_uploads": _features(rng) for source in ("np", "mitt", "vn")},
-        "ads_uploads": _draw(rng, 120, fod_id=PROJECTS, np_version=VERSIONS, created_at=UPLOAD_TIMES),
+        "ads_uploads": _addresses(rng),
         "project_snapshots": _snapshots(rng),
         "upload_queue": _queue(rng),
         "state_bridge": [dict(zip(state_columns, state)) for state in STATES],
@@ -147,6 +148,10 @@ def _features(rng):
     return _draw(rng, 700, feature_id=range(200), properties=maps, timestamp=UPLOAD_TIMES)
 
 
+def _addresses(rng):
+    return _draw(rng, 120, fod_id=PROJECTS, np_version=VERSIONS, created_at=UPLOAD_TIMES)
+
+
 def _snapshots(rng):
     texts = dict.fromkeys(("antragsteller", "foerdergegenstand", "call"), TEXTS)
     return 2 * _draw(
@@ -213,7 +218,8 @@ def _archives(rng):
 def _portal_pages(rng, archive_urls):
     partial_lists = [listing(*rng.sample(archive_urls[:5], 3)) for _ in range(8)]
     bodies = [listing(*archive_urls, "/d/202407_dead_Velmar.zip"), *MARKUP, *partial_lists]
-    answers = [(200, html) for html in bodies] + [(s, listing("error.zip")) for s in (None, 503)] * 3
+    answers = [(200, html) for html in bodies]
+    answers += [(status, listing("error.zip")) for status in (None, 503)] * 3
     rng.shuffle(answers)
     return [
         {
@@ -229,7 +235,7 @@ def _portal_pages(rng, archive_urls):
 
 def _coverage(rng):
     squares = [f"100mN{north:05}E{east:05}" for north in (126, 127, 128) for east in (0, 1, 99_999)]
-    ids = [None, None, "", "A", "B", "a", " A", "100MN00127E00002", *squares]
+    ids = [None, None, "", "A", "B", "a", " A", "100MN00127E00002", f"{squares[0]} ", *squares]
     rows = []
     for state in (-1, 1, 2, 5):
         values = {cell: dict.fromkeys(MEASURES) for cell in ids}
@@ -263,7 +269,7 @@ def _catalog(rng):
             "table_name": table,
             "column_name": column,
             "ordinal_position": rng.randint(1, 12),
-            "data_type": "text",
+            "data_type": rng.choice(["text", "bigint"]),
         }
         for (schema, table), columns in tables.items()
         for column in columns

@@ -53,7 +53,7 @@ def tuples(result):
 
 def assert_same_rows(actual, expected):
     """The same rows equally often, in any order, with floats equal to nine digits."""
-    got, wanted = (Counter(tuple(map(_plain, row)) for row in tuples(r)) for r in (actual, expected))
+    got, wanted = _tally(actual), _tally(expected)
     surplus, lacking = list(got - wanted)[:3], list(wanted - got)[:3]
     assert not surplus and not lacking, f"unexpected: {surplus}, missing: {lacking}"
 
@@ -81,6 +81,10 @@ def stop_before(monkeypatch, owner, method, table):
     monkeypatch.setattr(owner, method, guarded)
 
 
+def _tally(result):
+    return Counter(tuple(map(_plain, row)) for row in tuples(result))
+
+
 def _plain(value):
     if not isinstance(value, float):
         return value

@@ -11,6 +11,7 @@ from gridtally.plans.ingest.portal import LayoutChangedError
 from gridtally.plans.ingest.staging import staged_releases
 from gridtally.sources import archives, landing
 from gridtally.sources.datasets import read_dataset
+from gridtally.sources.files import SharedFolder
 from gridtally.sources.tables import Table
 from gridtally.sources.web import recorded_web
 from tests.odd_tables import PORTAL, listing, one_csv, zipped
@@ -70,13 +71,14 @@ def portal(spark):
 
 @pytest.fixture
 def store(spark, database):
-    store = load.IngestStore.within(database)
-    store.initialise(frame(spark, "state_bridge", STATES), frame(spark, "coverage_rows", EARLIER_ROWS))
+    store, rows = load.IngestStore.within(database), frame(spark, "coverage_rows", EARLIER_ROWS)
+    store.initialise(frame(spark, "state_bridge", STATES), rows)
     return store
 
 
 def test_an_ingest_that_is_stopped_twice_ends_like_one_run(spark, portal, store, monkeypatch):
-    for method, table in (("replace_partitions", store.loaded_links), ("replace", store.checkpoint)):
+    stops = {"replace_partitions": store.loaded_links, "replace": store.checkpoint}
+    for method, table in stops.items():
         stop_before(monkeypatch, Table, method, table.name)
         with pytest.raises(Stopped):
             load.ingest(*portal, store, RUN_AT)
@@ -137,27 +139,37 @@ def test_staging_tables_replace_leftovers_and_are_dropped(spark, database):
 
 
 def test_saved_archives_are_not_requested_again(spark, tmp_path):
-    answers, folder = responses(spark, ARCHIVES), landing.SharedFolder(str(tmp_path))
+    answers, folder = responses(spark, ARCHIVES), SharedFolder(str(tmp_path))
     first = landing.download(answers.union(answers), recorded_web(answers), folder)
     assert_same_rows(landing.download(answers, no_web, folder), first)
     saved = [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()]
     assert sorted(saved) == sorted(ARCHIVES.values())
 
 
+def test_landed_files_are_read_in_place(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    files = {"sub/a b%20ä.zip": one_csv("id\nA\nB"), "cut.zip": b"PK", "notes.txt": b"-"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    records = archives.read_records(landing.landed_archives(spark.read, str(tmp_path)))
+    first, second, _ = (f"file:{tmp_path}/{name}" for name in files)
+    assert_same_rows(archives.judge_archives(records), [(first, "ok", 2), (second, "zip", None)])
+
+
 def test_a_failed_save_leaves_no_file(tmp_path):
     class Torn:
         def read(self, size):
             raise Stopped
 
     with pytest.raises(Stopped):
-        landing.SharedFolder(str(tmp_path)).save("sub/file.zip", Torn())
+        SharedFolder(str(tmp_path)).save("sub/file.zip", Torn())
     assert list(tmp_path.rglob("*")) == [tmp_path / "sub"]
 
 
 def test_unpacking_stays_inside_its_folder_and_repeats(spark, tmp_path):
     # Made-up hostile member names.
     hostile = zipped(("../../x.csv", "x"), (f"{tmp_path}/y.csv", "y"), ("a\\..\\..\\z.csv", "z"))
-    folder = landing.SharedFolder(str(tmp_path / "deep" / "out"))
+    folder = SharedFolder(str(tmp_path / "deep" / "out"))
     for _ in range(2):
         members = landing.unpack(responses(spark, {"hostile": hostile, "cut": b"PK"}), folder)
     assert_same_rows(members.select("role"), zip(["unsafe", "unsafe", "data", "unreadable"]))

@@ -180,6 +180,21 @@ def test_checkpoint_audit(spark, data_dir):
     assert_same_rows(queries.checkpoint_audit(spark, data_dir), expected)
 
 
+def test_link_audit(spark, data_dir):
+    statuses = {row["url"]: row["status"] for row in read_rows(data_dir, "release_archives")}
+    times = defaultdict(list)
+    for page in read_rows(data_dir, "portal_pages"):
+        for link in plain.offered(page):
+            times[link].append(page["fetched_at"])
+    expected = [(url, None, None, statuses[url], "unlinked") for url in statuses.keys() - times]
+    expected += [
+        (link, min(seen), max(seen), statuses.get(link), "failing" if link in statuses else "dead")
+        for link, seen in times.items()
+        if statuses.get(link) != 200
+    ]
+    assert_same_rows(queries.archive_link_audit(spark, data_dir), expected)
+
+
 def test_reconciliation(spark, data_dir):
     sides = plain.table_after([], plain.published(data_dir)), read_rows(data_dir, "coverage_rows")
     shared = set.intersection(*({(r["partitioned"], r["change_from"]) for r in s} for s in sides))

@@ -51,7 +51,8 @@ RFC_EXAMPLES = {
 
 def extract(spark, pages, pattern):
     found = page_links(F.col("html"), F.lit(RFC_BASE), pattern)["href"]
-    return [hrefs for (hrefs,) in tuples(local_frame(spark, zip(pages), "html string").select(found))]
+    table = local_frame(spark, zip(pages), "html string")
+    return [hrefs for (hrefs,) in tuples(table.select(found))]
 
 
 @pytest.mark.parametrize(("href", "link"), RFC_EXAMPLES.items())

@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from gridtally.plans.queue import sync
 from gridtally.plans.uploads.queries import RUN_AT
 from gridtally.plans.uploads.report import union_uploads
+from gridtally.sources.archives import read_records
 from gridtally.sources.datasets import watch_dataset
+from gridtally.sources.landing import landed_archives
 from gridtally.streaming import releases, uploads
 from gridtally.streaming.sinks import StreamTarget
 from tests.odd_tables import PORTAL, listing, one_csv
-from tests.support import Stopped, arrow_table, assert_same_rows, frame
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, tuples
 from tests.test_history_job import stored_files
 
 START = datetime(2025, 10, 1, 8)
@@ -88,11 +90,14 @@ def test_a_late_snapshot_never_replaces_a_higher_one(run, database):
 
 
 @pytest.mark.parametrize(
-    ("rule", "further"), [(sync.BY_KEY, [(7, "101", 3)]), (sync.PER_COLUMN, [])], ids=["key", "column"]
+    ("rule", "further"),
+    [(sync.BY_KEY, [(7, "101", 3)]), (sync.PER_COLUMN, [])],
+    ids=["by_key", "per_column"],
 )
 def test_the_queue_is_fed_from_all_rows_seen_so_far(spark, run, database, rule, further):
     def job(stream, target):
-        return uploads.feed_queue(stream, frame(spark, "project_snapshots", []), target, RUN_AT, rule)
+        no_snapshots = frame(spark, "project_snapshots", [])
+        return uploads.feed_queue(stream, no_snapshots, target, RUN_AT, rule)
 
     first = [feature(10, "7", "101", "a"), feature(10, "seven", "101")]
     second = [feature(0, "7", "101", "b"), feature(20, "7", "101", "c"), feature(30, "8", "111")]
@@ -128,16 +133,31 @@ def test_a_correction_withdraws_an_alert(run, database):
     assert_same_rows(alerts, [(1, "B", "202407", "lte", "202404", 0.6)])
 
 
+def test_zip_files_can_be_followed_as_they_land(spark, database, tmp_path):
+    (tmp_path / "in").mkdir()
+    target, seen = StreamTarget(database, str(tmp_path / "progress")), []
+
+    def note(batch, _):
+        seen.append(tuples(read_records(batch).where("is_record").select("id")))
+
+    for cell in "AB":
+        (tmp_path / "in" / f"{cell}.zip").write_bytes(one_csv(f"id\n{cell}"))
+        stream = landed_archives(spark.readStream, str(tmp_path / "in"))
+        target.start("landed", stream, note).awaitTermination()
+    assert seen == [[("A",)], [("B",)]]
+
+
 def test_a_late_archive_repairs_the_history(spark, run, database):
-    states = frame(spark, "state_bridge", [{"kennung": 1, "bundesland": "V", "data_format": ".zip"}])
+    state = {"kennung": 1, "bundesland": "V", "data_format": ".zip"}
 
     def job(stream, target):
-        return releases.historize_arrivals(stream, states, target)
+        return releases.historize_arrivals(stream, frame(spark, "state_bridge", [state]), target)
 
     def archive(name, records):
         return {"url": f"{name}.zip", "status": 200, "content": one_csv(f"id,lte\n{records}")}
 
-    first = [archive("202401_1_V", "A,1\n,1"), archive("202407_2_V", "A,1"), archive("x_1_V", "A,1")]
+    first = [archive("202401_1_V", "A,1\n,1"), archive("202407_2_V", "A,1")]
+    first.append(archive("undated_1_V", "A,1"))
     second = [archive("202404_1_V", "A,2"), archive("202407_1_V", "A,2"), archive("202407_1_W", "")]
     run(job, "release_archives", first, second)
 

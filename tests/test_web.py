@@ -4,12 +4,14 @@ import io
 import sys
 from datetime import datetime
 from http.client import HTTPResponse
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
 from pyspark import cloudpickle
 
 from gridtally.operators.bounded import local_frame
+from gridtally.sources.files import SharedFolder
 from gridtally.sources.web import LiveWeb
 from tests.support import assert_same_rows
 
@@ -48,9 +50,18 @@ def test_every_address_gets_a_row_whatever_goes_wrong(spark):
     assert_same_rows(fetched.select("url", "status", "html", "error"), expected)
 
 
-def test_a_body_that_breaks_off_is_no_success():
-    response = LiveWeb(attempts=1, opener=answer).get("http://h/torn")
-    assert response.status is None and response.error.startswith("IncompleteRead")
+def test_a_body_that_breaks_off_is_no_success(tmp_path):
+    for landing in (None, SharedFolder(str(tmp_path))):
+        response = LiveWeb(attempts=1, opener=answer, landing=landing).get("http://h/torn")
+        assert response.status is None and response.error.startswith("IncompleteRead")
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+
+def test_landed_bodies_are_requested_once(tmp_path):
+    landing = SharedFolder(str(tmp_path))
+    first = LiveWeb(opener=answer, landing=landing).get("http://h/latin")
+    assert (first.content, Path(first.path).read_bytes()) == (None, b"\xe4")
+    assert LiveWeb(opener=None, landing=landing).get("http://h/latin") == first
 
 
 def test_only_passing_failures_are_retried():
