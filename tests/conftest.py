@@ -1,6 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -54,11 +55,36 @@ def empty_dir(tmp_path_factory, spark):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
 
 
-@pytest.fixture(scope="session", params=["medium_dir", "odd_dir"])
+@pytest.fixture(params=["medium_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_results(request, spark):
+    """What each selected test's query gives on its tables, by test.
+
+    On small tables a query mostly waits for its own planning, so several run at a time.
+    """
+
+    def run(query, folder):
+        return query(spark, folder).checkpoint()
+
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {
+            test: pool.submit(run, *mark.args, request.getfixturevalue(tables))
+            for test in request.session.items
+            if (mark := test.get_closest_marker("query"))
+            and (tables := test.callspec.params["data_dir"])
+        }
+
+
+@pytest.fixture
+def result(request, query_results, data_dir):
+    """The result on `data_dir` of the query that the test is marked with by `on_result_of`."""
+    return query_results[request.node].result()
+
+
 @pytest.fixture
 def database(spark):
     return Database.scratch(spark, "test")

@@ -7,12 +7,23 @@ from functools import cache
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.schemas import SCHEMAS
 
 
+def on_result_of(query):
+    """The mark that tells the `result` fixture which query to run."""
+    return pytest.mark.query.with_args(query)
+
+
+def case(query, *values):
+    """A parameter set for a test on the result of `query`."""
+    return pytest.param(*values, marks=on_result_of(query), id=query.__name__)
+
+
 def arrow_table(name, rows):
     """Rows of the input table `name`, given as dicts; omitted columns are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

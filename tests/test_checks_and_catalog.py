@@ -9,7 +9,7 @@ from gridtally.plans.catalog.metadata import Description, register_tables
 from gridtally.plans.catalog.queries import register_dataset_metadata
 from gridtally.plans.catalog.sql import DISCOVER_STATE_TABLES
 from gridtally.plans.coverage.deliveries import RepeatedKeyError, check_keys
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, on_result_of, run_sql
 
 
 def test_strict_key_check_quarantines_and_then_fails(spark, database):
@@ -21,11 +21,11 @@ def test_strict_key_check_quarantines_and_then_fails(spark, database):
     assert_same_rows(database.table("repeats").read().select("row_id"), [(2,)])
 
 
-def test_every_state_table_gets_a_full_record(spark, data_dir):
-    records = register_dataset_metadata(spark, data_dir)
+@on_result_of(register_dataset_metadata)
+def test_every_state_table_gets_a_full_record(result, data_dir):
     tables = run_sql(data_dir, f"SELECT 'roh', table_name FROM ({DISCOVER_STATE_TABLES})")
-    assert len(records.columns) == 17
-    assert_same_rows(records.dropna().select("schema_name", "tabellen_name"), tables)
+    assert len(result.columns) == 17
+    assert_same_rows(result.dropna().select("schema_name", "tabellen_name"), tables)
 
 
 def test_later_runs_append_and_keep_earlier_records(spark, database):

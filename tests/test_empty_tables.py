@@ -4,15 +4,18 @@ import pytest
 
 from gridtally.cli import named_queries
 from gridtally.plans.ingest.portal import LayoutChangedError
+from tests.support import case
 
-NEED_A_PORTAL = {"release_ingest", "release_ingest_new_columns", "monthly_refresh"}
+NEED_A_PORTAL = ("release_ingest", "release_ingest_new_columns", "monthly_refresh")
+OTHERS = [query for name, query in named_queries().items() if name not in NEED_A_PORTAL]
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    query = named_queries()[name]
-    if name in NEED_A_PORTAL:
-        with pytest.raises(LayoutChangedError):
-            query(spark, empty_dir)
-    else:
-        assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data_dir", [case(query, "empty_dir") for query in OTHERS], indirect=True)
+def test_query_on_empty_tables(result):
+    assert result.isEmpty()
+
+
+@pytest.mark.parametrize("name", NEED_A_PORTAL)
+def test_an_empty_portal_fails_the_ingest(spark, empty_dir, name):
+    with pytest.raises(LayoutChangedError):
+        named_queries()[name](spark, empty_dir)

@@ -8,28 +8,37 @@ from gridtally.plans.history.sql import HISTORIZE_BACKFILL
 from gridtally.plans.ingest import queries
 from gridtally.schemas import MEASURES
 from tests import plain_ingest as plain
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    on_result_of,
+    read_rows,
+    write_tables,
+)
 
 
-def test_download_links(spark, data_dir):
+@on_result_of(queries.extract_download_links)
+def test_download_links(result, data_dir):
     expected = [
         (page["fetch_id"], pos, page["url"], *link)
         for page in read_rows(data_dir, "portal_pages")
         for pos, link in enumerate(plain.links_of(page))
     ]
-    assert_same_rows(queries.extract_download_links(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_page_anchors(spark, data_dir):
+@on_result_of(queries.extract_page_anchors)
+def test_page_anchors(result, data_dir):
     expected = [
         (page["page_id"], *anchor)
         for page in read_rows(data_dir, "pages")
         for anchor in enumerate(plain.hrefs(page["html"], css_class=None))
     ]
-    assert_same_rows(queries.extract_page_anchors(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_layout_check(spark, data_dir):
+@on_result_of(queries.portal_layout_check)
+def test_layout_check(result, data_dir):
     pages = [(page, len(plain.links_of(page))) for page in read_rows(data_dir, "portal_pages")]
     expected = []
     for page, links in pages:
@@ -37,10 +46,11 @@ def test_layout_check(spark, data_dir):
         ok_times = [other["fetched_at"] for other, n in pages if n and other["url"] == page["url"]]
         last_ok = max((time for time in ok_times if time <= page["fetched_at"]), default=None)
         expected.append((page["fetch_id"], page["url"], links, verdict, last_ok))
-    assert_same_rows(queries.portal_layout_check(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_link_changes(spark, data_dir):
+@on_result_of(queries.portal_link_changes)
+def test_link_changes(result, data_dir):
     fetches = sorted(
         (page["url"], page["fetched_at"], page["fetch_id"], links)
         for page in read_rows(data_dir, "portal_pages")
@@ -52,14 +62,16 @@ def test_link_changes(spark, data_dir):
         for link in before ^ now
         if earlier_url == url
     ]
-    assert_same_rows(queries.portal_link_changes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_link_matching(spark, data_dir):
-    assert_same_rows(queries.match_release_links(spark, data_dir), plain.matches(data_dir))
+@on_result_of(queries.match_release_links)
+def test_link_matching(result, data_dir):
+    assert_same_rows(result, plain.matches(data_dir))
 
 
-def test_download(spark, data_dir):
+@on_result_of(queries.download_archives)
+def test_download(result, data_dir):
     web = {response["url"]: response for response in read_rows(data_dir, "release_archives")}
 
     def outcome(link):
@@ -71,10 +83,11 @@ def test_download(spark, data_dir):
         return "saved", len(body), hashlib.sha256(body).hexdigest()
 
     expected = {(link, *outcome(link)) for link, _, new, *_ in plain.matches(data_dir) if new}
-    assert_same_rows(queries.download_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_unpack(spark, data_dir):
+@on_result_of(queries.unpack_archives)
+def test_unpack(result, data_dir):
     def role(name, content):
         if plain.is_data(name):
             return "data", hashlib.sha256(content).hexdigest()
@@ -86,22 +99,25 @@ def test_unpack(spark, data_dir):
         for pos, (name, content) in enumerate(plain.members_of(response) or [])
         if name[-1] != "/"
     ]
-    assert_same_rows(queries.unpack_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_validation(spark, data_dir):
+@on_result_of(queries.validate_archives)
+def test_validation(result, data_dir):
     expected = [
         (url, verdict, len(records) if verdict == "ok" else None)
         for url, (verdict, _, records) in plain.archives(data_dir).items()
     ]
-    assert_same_rows(queries.validate_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_type_inference(spark, data_dir):
-    assert_same_rows(queries.infer_archive_schemas(spark, data_dir), plain.column_types(data_dir))
+@on_result_of(queries.infer_archive_schemas)
+def test_type_inference(result, data_dir):
+    assert_same_rows(result, plain.column_types(data_dir))
 
 
-def test_schema_drift(spark, data_dir):
+@on_result_of(queries.archive_schema_drift)
+def test_schema_drift(result, data_dir):
     types = defaultdict(lambda: defaultdict(dict))
     for url, _, column, sql_type in plain.column_types(data_dir):
         if (release := plain.release_of(url)).isdigit() and len(release) == 6:
@@ -115,10 +131,11 @@ def test_schema_drift(spark, data_dir):
             cases |= {"retyped": new != old, "same": True}
             drift = next(name for name, applies in cases.items() if applies)
             expected.append((release, column, len(now), len(before), new, drift))
-    assert_same_rows(queries.archive_schema_drift(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_staging(spark, data_dir):
+@on_result_of(queries.stage_release_tables)
+def test_staging(result, data_dir):
     tables = defaultdict(dict)
     for url, archive in plain.archives(data_dir).items():
         if archive.verdict == "ok" and plain.stage_name(url):
@@ -128,19 +145,21 @@ def test_staging(spark, data_dir):
         ids = [record["id"] for archive in sources.values() for record in archive.records]
         columns = ",".join(sorted({column for a in sources.values() for column in a.header}))
         expected.append((name, len(sources), len(ids), ids.count(None), columns, min(sources)))
-    assert_same_rows(queries.stage_release_tables(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest(spark, data_dir):
+@on_result_of(queries.release_ingest)
+def test_ingest(result, data_dir):
     expected = [
         (*source, True, record["id"], *(record[name] for name in MEASURES))
         for *source, records in plain.loads(data_dir)
         for record in records
     ]
-    assert_same_rows(queries.release_ingest(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_with_new_columns(spark, data_dir):
+@on_result_of(queries.release_ingest_new_columns)
+def test_ingest_with_new_columns(result, data_dir):
     sizes, values = Counter(), defaultdict(list)
     for state, release, _, records in plain.loads(data_dir, accept_new=True):
         sizes[state, release] += len(records)
@@ -149,10 +168,11 @@ def test_ingest_with_new_columns(spark, data_dir):
                 if record[name] is not None:
                     values[state, release, name].append(record[name])
     expected = [(*key, len(v), len(set(v)), sizes[key[:2]]) for key, v in values.items()]
-    assert_same_rows(queries.release_ingest_new_columns(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_monthly_refresh(spark, data_dir, tmp_path):
+@on_result_of(queries.monthly_refresh)
+def test_monthly_refresh(result, data_dir, tmp_path):
     rows = plain.table_after(read_rows(data_dir, "coverage_rows"), plain.loads(data_dir))
     counts = f"""
         SELECT h.partitioned, h.change_from, change_type, change_to, actual, valid_from, valid_to,
@@ -160,10 +180,11 @@ def test_monthly_refresh(spark, data_dir, tmp_path):
         FROM ({HISTORIZE_BACKFILL}) h JOIN coverage_rows USING (row_id) GROUP BY ALL
     """
     loaded_dir = write_tables(tmp_path, {"coverage_rows": rows})
-    assert_matches_sql(queries.monthly_refresh(spark, data_dir), loaded_dir, counts)
+    assert_matches_sql(result, loaded_dir, counts)
 
 
-def test_checkpoint_audit(spark, data_dir):
+@on_result_of(queries.checkpoint_audit)
+def test_checkpoint_audit(result, data_dir):
     rows, matches = read_rows(data_dir, "coverage_rows"), list(plain.matches(data_dir))
     expected = []
     for state in read_rows(data_dir, "state_bridge"):
@@ -177,10 +198,11 @@ def test_checkpoint_audit(spark, data_dir):
             verdict = "behind" if last is None or (loaded and last < newest) else "ahead"
         offer = max(on_offer, default=None), len(on_offer - loaded)
         expected.append((key, last, newest, *offer, verdict))
-    assert_same_rows(queries.checkpoint_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_link_audit(spark, data_dir):
+@on_result_of(queries.archive_link_audit)
+def test_link_audit(result, data_dir):
     statuses = {row["url"]: row["status"] for row in read_rows(data_dir, "release_archives")}
     times = defaultdict(list)
     for page in read_rows(data_dir, "portal_pages"):
@@ -192,10 +214,11 @@ def test_link_audit(spark, data_dir):
         for link, seen in times.items()
         if statuses.get(link) != 200
     ]
-    assert_same_rows(queries.archive_link_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_reconciliation(spark, data_dir):
+@on_result_of(queries.archive_reconciliation)
+def test_reconciliation(result, data_dir):
     sides = plain.table_after([], plain.published(data_dir)), read_rows(data_dir, "coverage_rows")
     shared = set.intersection(*({(r["partitioned"], r["change_from"]) for r in s} for s in sides))
     cells = defaultdict(lambda: ([], []))
@@ -207,4 +230,4 @@ def test_reconciliation(spark, data_dir):
         for cell, (a, t) in cells.items()
         if cell[:2] in shared and cell[2] is not None and set(a) != set(t)
     ]
-    assert_same_rows(queries.archive_reconciliation(spark, data_dir), expected)
+    assert_same_rows(result, expected)

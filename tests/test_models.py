@@ -13,7 +13,7 @@ from gridtally.plans.queue.queries import read_queue
 from gridtally.plans.queue.sql import TIMED_ENTRIES
 from gridtally.plans.uploads.queries import read_snapshots
 from gridtally.plans.uploads.sql import LATEST_PROJECT_SNAPSHOT
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, case, on_result_of, run_sql, tuples
 
 SCORED_ENTRIES = f"""
 SELECT gid, CASE WHEN import_error IS NOT NULL THEN true WHEN imported_at IS NOT NULL THEN false END
@@ -43,16 +43,14 @@ def scores(result, *columns):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement", "label", "score", "least_area"),
+    ("statement", "label", "score", "least_area"),
     [
-        (queries.predict_import_error, SCORED_ENTRIES, "failed", "risk", 0.62),
-        (queries.impute_project_technology, SCORED_PROJECTS, "is_ftth", "probability", 0.72),
-        (queries.predict_5g_arrival, SCORED_CELLS, "gained", "probability", 0.8),
+        case(queries.predict_import_error, SCORED_ENTRIES, "failed", "risk", 0.62),
+        case(queries.impute_project_technology, SCORED_PROJECTS, "is_ftth", "probability", 0.72),
+        case(queries.predict_5g_arrival, SCORED_CELLS, "gained", "probability", 0.8),
     ],
-    ids=["import_error", "technology", "5g_arrival"],
 )
-def test_held_out_accuracy(spark, data_dir, medium_dir, query, statement, label, score, least_area):
-    result = query(spark, data_dir)
+def test_held_out_accuracy(result, data_dir, medium_dir, statement, label, score, least_area):
     assert_matches_sql(result.drop(score, "filled_ftth"), data_dir, statement)
     labelled_scores = tuples(result.select(label, score))
     assert all(0 <= value <= 1 for _, value in labelled_scores)
@@ -92,11 +90,12 @@ def test_the_newest_release_does_not_reach_the_model(spark, small_dir):
     assert other == pytest.approx(honest)
 
 
-def test_clusters_are_tight_and_their_distances_true(spark, data_dir, medium_dir):
+@on_result_of(queries.cluster_rollout_paths)
+def test_clusters_are_tight_and_their_distances_true(result, data_dir, medium_dir):
     cell = ["partitioned", "id"]
     levels = run_sql(data_dir, f"SELECT partitioned, id, pos, nr FROM ({CELLS})").to_pandas()
     paths = levels.pivot(index=cell, columns="pos", values="nr").fillna(0).clip(0, 3)
-    result = queries.cluster_rollout_paths(spark, data_dir).toArrow().to_pandas().set_index(cell)
+    result = result.toArrow().to_pandas().set_index(cell)
     assert len(result) == len(paths)
     result = result.loc[paths.index]
 

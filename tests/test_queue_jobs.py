@@ -14,7 +14,9 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    case,
     frame,
+    on_result_of,
     read_rows,
     stop_before,
 )
@@ -85,22 +87,20 @@ def test_report_of_the_worked_example(example):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
-    [(queries.queue_sync, sql.NEW_PER_COLUMN), (queries.queue_sync_by_key, sql.NEW_BY_KEY)],
-    ids=["per_column", "by_key"],
+    "statement",
+    [case(queries.queue_sync, sql.NEW_PER_COLUMN), case(queries.queue_sync_by_key, sql.NEW_BY_KEY)],
 )
-def test_sync_appends_what_sql_says(spark, data_dir, query, statement):
-    added = query(spark, data_dir)
-    assert_matches_sql(added.drop("gid"), data_dir, statement)
+def test_sync_appends_what_sql_says(result, data_dir, statement):
+    assert_matches_sql(result.drop("gid"), data_dir, statement)
     first = max(entry["gid"] for entry in read_rows(data_dir, "upload_queue")) + 1
-    assert_same_rows(added.select("gid"), zip(range(first, first + added.count())))
+    assert_same_rows(result.select("gid"), zip(range(first, first + result.count())))
 
 
-def test_rebuild_fills_all_22_columns(spark, data_dir):
-    queue = queries.queue_rebuild(spark, data_dir)
-    assert queue.dtypes == list(QUEUE_COLUMNS.items())
-    assert_matches_sql(queue.select(*REPORT_COLUMNS), data_dir, sql.REBUILT_ENTRIES)
-    assert queue.drop("gid", *REPORT_COLUMNS).dropna(how="all").isEmpty()
+@on_result_of(queries.queue_rebuild)
+def test_rebuild_fills_all_22_columns(result, data_dir):
+    assert result.dtypes == list(QUEUE_COLUMNS.items())
+    assert_matches_sql(result.select(*REPORT_COLUMNS), data_dir, sql.REBUILT_ENTRIES)
+    assert result.drop("gid", *REPORT_COLUMNS).dropna(how="all").isEmpty()
 
 
 def test_a_stopped_sync_is_finished_and_then_does_nothing(example, tables, monkeypatch):

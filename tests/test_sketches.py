@@ -14,7 +14,7 @@ from gridtally.plans.queue.sql import QUEUE_DIFF_REPORT, TIMED_ENTRIES
 from gridtally.plans.uploads.activity import heavy_uploaders
 from gridtally.plans.uploads.queries import approx_active_projects, approx_heavy_uploaders
 from gridtally.plans.uploads.sql import UPLOAD_ROWS
-from tests.support import run_sql, tuples
+from tests.support import on_result_of, run_sql, tuples
 
 
 def grouped(data_dir, statement):
@@ -28,20 +28,22 @@ def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_active_projects(spark, data_dir):
+@on_result_of(approx_active_projects)
+def test_active_projects(result, data_dir):
     dated = f"SELECT ts::DATE, fid FROM ({UPLOAD_ROWS}) WHERE ts IS NOT NULL AND fid IS NOT NULL"
     days = grouped(data_dir, dated)
     expected = []
     for day, projects in sorted(days.items()):
         month = {p for other in days if 0 <= (day - other).days < 30 for p in days[other]}
         expected.append((day, len(projects), about(len(set(projects))), about(len(month))))
-    assert sorted(tuples(approx_active_projects(spark, data_dir))) == expected
+    assert sorted(tuples(result)) == expected
 
 
-def test_heavy_uploaders(spark, data_dir):
+@on_result_of(approx_heavy_uploaders)
+def test_heavy_uploaders(result, data_dir):
     exact = f"""SELECT source, fid, count(*), (sum(count(*)) OVER (PARTITION BY source))::BIGINT
                 FROM ({UPLOAD_ROWS}) WHERE fid IS NOT NULL GROUP BY source, fid"""
-    found = {row[:2]: row[2:] for row in tuples(approx_heavy_uploaders(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in tuples(result)}
     for source, project, rows, total in tuples(run_sql(data_dir, exact)):
         if (source, project) in found:
             assert rows >= 0.004 * total
@@ -57,12 +59,13 @@ def test_heavy_uploaders_among_more_projects_than_counters(spark):
     assert tuples(heavy_uploaders(uploads)) == [("np", "-1", pytest.approx(2000, abs=400), 400_000)]
 
 
-def test_import_latency(spark, data_dir):
+@on_result_of(approx_import_latency)
+def test_import_latency(result, data_dir):
     exact = f"""SELECT phase, (epoch_us(imported_at) - epoch_us(upload_time)) // 1000000
                 FROM ({TIMED_ENTRIES}) WHERE imported_at >= upload_time"""
-    phases, result = grouped(data_dir, exact), tuples(approx_import_latency(spark, data_dir))
-    assert len(result) == len(phases)
-    for phase, entries, longest, *quantiles in result:
+    phases = grouped(data_dir, exact)
+    assert result.count() == len(phases)
+    for phase, entries, longest, *quantiles in tuples(result):
         waits = phases[phase]
         assert (entries, longest) == (len(waits), max(waits))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -71,10 +74,11 @@ def test_import_latency(spark, data_dir):
             assert sum(wait <= estimate for wait in waits) >= (share - 0.005) * entries
 
 
-def test_queue_membership(spark, data_dir):
+@on_result_of(approx_queue_membership)
+def test_queue_membership(result, data_dir):
     exact = run_sql(data_dir, f"SELECT fod_id, vs, uploaded, queue_rows FROM ({QUEUE_DIFF_REPORT})")
     queued = {row[:3]: row[3] > 0 for row in tuples(exact)}
-    flagged = {row[:3]: row[3] for row in tuples(approx_queue_membership(spark, data_dir))}
+    flagged = {row[:3]: row[3] for row in tuples(result)}
     assert flagged.keys() == queued.keys()
     assert all(flagged[key] for key in queued if queued[key])
     false_alarms = [flagged[key] for key in queued if not queued[key]]
@@ -89,14 +93,15 @@ def test_bloom_filter_is_small_and_rarely_wrong(spark):
     assert bloom.count() * 8 < 3 * 60_000
 
 
-def test_release_overlap(spark, data_dir):
+@on_result_of(approx_release_overlap)
+def test_release_overlap(result, data_dir):
     cells = "SELECT change_from, partitioned || ' ' || id FROM coverage_rows WHERE id IS NOT NULL"
     releases = sorted((release, set(ids)) for release, ids in grouped(data_dir, cells).items())
     expected = [
         (first, second, about(len(a)), about(len(b)), about(len(a | b)), about(len(a & b)))
         for (first, a), (second, b) in combinations(releases, 2)
     ]
-    assert sorted(tuples(approx_release_overlap(spark, data_dir))) == expected
+    assert sorted(tuples(result)) == expected
 
 
 def test_release_overlap_beyond_the_sketch_size(spark):

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, case
 
 
 def queries_with_sql():
@@ -13,9 +13,9 @@ def queries_with_sql():
         statements = vars(import_module(f"gridtally.plans.{subject}.sql"))
         for name, query in vars(queries).items():
             if callable(query) and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield case(query, statements[name.upper()])
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize("statement", list(queries_with_sql()))
+def test_query_matches_its_sql(result, data_dir, statement):
+    assert_matches_sql(result, data_dir, statement)
