@@ -48,7 +48,7 @@ def page_links(html: Column, base: Column, pattern: LinkPattern = LinkPattern())
         hrefs = (
             href and decode_entities(href)
             for css_class, href in candidates or ()
-            if classes is None or decode_entities(css_class).split() == classes
+            if classes is None or decode_entities(css_class or "").split() == classes
         )
         return [(href, resolve_link(page, href)) for href in hrefs]
 

@@ -9,6 +9,7 @@ import shutil
 from dataclasses import dataclass
 from functools import cached_property
 from typing import IO
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow import fs
@@ -93,4 +94,6 @@ class SharedFolder:
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a location that may be written the way Hadoop does."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+    if not location.startswith("/"):
+        location = quote(re.sub(r"\As3[an]:", "s3:", location), safe="%/:@")
+    return fs.FileSystem.from_uri(location)

@@ -110,7 +110,7 @@ MARKUP = [
     f"<!-- {listing('comment')} --><script>'{listing('script')}'</script ><STYLE>{listing('s')}",
     f"<img alt='{listing('attribute')}'><abbr class='{DOWNLOAD}' href=no><p>1 < 2 <a href=plain>",
     f'<a class="Publication downloadLink FTzip" href=no><a class="{DOWNLOAD} draft" href=no>',
-    '<a class="downloadlink publication ftzip" href=no>',
+    '<a class="downloadlink publication ftzip" href=no><a href="FTzip"><a title="&#65;">',
     '<a class="downloadLink&#32;Publication FT&#122;ip" href=encoded.zip />',
     listing("", "?v=2", "//other.example/a/b.zip", "http://[broken/x.zip", "same.zip", "same.zip"),
     '<ul><li><a class="downloadLink',

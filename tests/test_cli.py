@@ -4,7 +4,7 @@ import pytest
 
 from gridtally import cli
 from gridtally.plans.queue.sql import QUEUE_VIEW
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -28,8 +28,9 @@ def test_refresh_of_an_empty_coverage_table(command, odd_dir, database):
     place = f"--data {odd_dir} --database {database.name}"
     command(f"init-coverage {place} --empty")
     command(f"refresh {place} --accept-new-columns --compare lte lte_innen")
-    history = database.table("coverage_history").read()
-    assert not history.where("lte_innen = '1' AND change_type = 'new'").isEmpty()
+    history = database.table("coverage_history").read().where("id = 'C'")
+    expected = [("202404", "initial", "", "2024-01-01"), ("202407", "new", "", "2024-01-01")]
+    assert_same_rows(history.select("change_from", "change_type", "lte_innen", "url"), expected)
 
 
 def test_queue_commands_share_their_tables(command, odd_dir, database):

@@ -1,7 +1,7 @@
 """Finding links in markup, resolving them, and the layout guard."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -70,7 +70,8 @@ def test_query_names_are_no_entities():
     assert decode_entities("?a=1&copy=2&amp;b=&#x41;&auml;&nope;") == "?a=1&copy=2&b=Aä&nope;"
 
 
-@settings(max_examples=6, deadline=None, database=None)
+# Every example is a Spark job, so shrinking a failure would take minutes.
+@settings(max_examples=12, deadline=None, database=None, phases=[Phase.generate])
 @given(
     st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=20),
     st.sampled_from([None, "k l"]),
