@@ -71,10 +71,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders on shared storage that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def partition_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
     """The `column=value/...` folders that a partitioned write left in `folder`."""
-    file_system, pattern = _locate(spark, folder + "/*=*" * depth)
-    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+    paths = list_paths(spark, folder + "/*=*" * depth)
     return ["/".join(path.split("/")[-depth:]) for path in paths]
 
 

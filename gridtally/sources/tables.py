@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.operators.diff import absent_by_key
 from gridtally.operators.shapes import align_by_name
-from gridtally.sources.scratch import make_folder, partition_folders, scratch_path
+from gridtally.sources.scratch import list_paths, make_folder, partition_folders, scratch_path
 
 # Spark stores an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -191,6 +191,14 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return {_partition_values(row.partition) for row in listed}
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced content, which may be removed while no job writes the table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        locations = [row.data_type for row in described if row.col_name == "Location"]
+        in_use = set("/".join([*locations, *self.read().inputFiles()]).split("/"))
+        folders = list_paths(self.spark, f"{self._versions()}/*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         self.create(rows.schema)
         return align_by_name(rows, self.spark.table(self.identifier).schema)
@@ -198,9 +206,11 @@ class Table:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
+    def _versions(self) -> str:
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{self.name}.versions"
+
     def _new_folder(self) -> str:
-        root = self.spark.catalog.getDatabase(_identifier(self.database)).locationUri
-        return f"{root}/{self.name}.versions/{uuid4().hex}"
+        return f"{self._versions()}/{uuid4().hex}"
 
     def _spec(self, values: Sequence[str]) -> str:
         pairs = (

@@ -29,7 +29,7 @@ def test_refresh_of_an_empty_coverage_table(command, odd_dir, database):
     command(f"init-coverage {place} --empty")
     command(f"refresh {place} --accept-new-columns --compare lte lte_innen")
     history = database.table("coverage_history").read().where("id = 'C'")
-    expected = [("202404", "initial", "", "2024-01-01"), ("202407", "new", "", "2024-01-01")]
+    expected = [(release, "new", "", "2024-01-01") for release in ("202404", "202407")]
     assert_same_rows(history.select("change_from", "change_type", "lte_innen", "url"), expected)
 
 

@@ -47,6 +47,13 @@ def test_partitions_with_awkward_values(spark, database):
     assert table.partitions() == {("007",), (AWKWARD[-1],)}
 
 
+def test_only_replaced_content_is_listed_as_unused(spark, database):
+    table = database.table("parts", ["id"])
+    writes = [table.replace_partitions(spark.range(n).selectExpr("0 a", "id")) for n in (1, 2, 1)]
+    (unused,) = table.unused_folders()
+    assert writes[0].inputFiles()[0].replace("///", "/").startswith(unused)
+
+
 def test_widening_and_stamping(spark, database):
     table, wider = database.table("wide", ["id"]), spark.range(1, 2).selectExpr("1 a", "2 b", "id")
     table.replace(spark.range(1).selectExpr("0 a", "id"))
