@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,8 @@ from gridtally.schemas import MEASURES
 from gridtally.session import build_session
 from gridtally.sources.datasets import read_dataset, watch_dataset
 from gridtally.sources.files import SharedFolder
+from gridtally.sources.jdbc import JdbcDatabase
+from gridtally.sources.landing import landed_archives
 from gridtally.sources.tables import Database
 from gridtally.sources.web import LiveWeb
 from gridtally.streaming import releases, uploads
@@ -77,8 +81,21 @@ def _sync_queue(spark: SparkSession, options: Namespace) -> None:
         runs = [options.run_at - timedelta(days=back) for back in range(options.missed_days + 1)]
         sync.catch_up_queue(*sources, *tables, runs)
     else:
-        rule = sync.BY_KEY if options.by_key else sync.PER_COLUMN
-        sync.sync_queue(*sources, *tables, options.run_at, rule)
+        sync.sync_queue(*sources, *tables, options.run_at, options.rule)
+
+
+def _sync_databases(spark: SparkSession, options: Namespace) -> None:
+    """Run the queue sync between the two relational databases that a TOML file describes."""
+    config = tomllib.loads(options.config.read_text())
+    source, target = (JdbcDatabase(spark, **config[side]) for side in ("source", "target"))
+    sync.sync_databases(
+        uploads={name: source.table(**table) for name, table in config["uploads"].items()},
+        snapshots=source.table(**config["snapshots"]),
+        queue=target.table(**config["queue"]),
+        quarantine=Database.open(spark, options.database).table("upload_queue_set_aside"),
+        run_at=options.run_at,
+        rule=options.rule,
+    )
 
 
 def _tidy_queue(spark: SparkSession, options: Namespace) -> None:
@@ -135,8 +152,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
     match options.job:
         case "queue":
-            snapshots = read_snapshots(spark, data)
-            job = uploads.feed_queue(watch_uploads(*SOURCES), snapshots, target, options.run_at)
+            arriving, snapshots = watch_uploads(*SOURCES), read_snapshots(spark, data)
+            job = uploads.feed_queue(arriving, snapshots, target, options.run_at, options.rule)
         case "hourly":
             job = uploads.count_hourly(watch_uploads("np", "mitt", "vn"), target)
         case "sessions":
@@ -147,14 +164,18 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             job = releases.watch_links(watch("portal_pages"), target)
         case "history":
             states = read_dataset(spark, data, "state_bridge")
-            job = releases.historize_arrivals(watch("release_archives"), states, target)
+            if options.zips:
+                arriving = landed_archives(spark.readStream, options.zips)
+            else:
+                arriving = watch("release_archives")
+            job = releases.historize_arrivals(arriving, states, target)
         case "losses":
             job = releases.alert_on_losses(watch("coverage_rows"), target)
     job.awaitTermination()
 
 
 def _parser() -> ArgumentParser:
-    session, data, job, portal, history = (ArgumentParser(add_help=False) for _ in range(5))
+    session, data, job, diff, portal, history = (ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     data.add_argument("--data", required=True, help="folder that holds <table>.parquet")
@@ -165,6 +186,14 @@ def _parser() -> ArgumentParser:
         default=datetime.now(),
         help="time of the run (default: now); repeat it to finish a run that stopped",
     )
+    diff.add_argument(
+        "--by-key",
+        dest="rule",
+        action="store_const",
+        const=sync.BY_KEY,
+        default=sync.PER_COLUMN,
+        help="queue an upload unless one entry has its project, version and time together",
+    )
     origin = portal.add_mutually_exclusive_group(required=True)
     origin.add_argument("--portal", nargs="+", metavar="URL", help="download pages to request")
     origin.add_argument("--data", help="folder of recorded portal_pages and release_archives")
@@ -185,9 +214,10 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--out", help="new folder for the result (default: print the first rows)")
 
-    syncing = command("sync-queue", _sync_queue, data, job)
-    syncing.add_argument("--by-key", action="store_true", help="compare whole keys, not columns")
+    syncing = command("sync-queue", _sync_queue, data, diff, job)
     syncing.add_argument("--missed-days", type=int, help="daily syncs by key to make up for")
+    between_databases = command("sync-databases", _sync_databases, diff, job)
+    between_databases.add_argument("--config", type=Path, required=True)
     command("tidy-queue", _tidy_queue, data, job)
 
     setup = command("init-coverage", _init_coverage, data, job)
@@ -196,9 +226,10 @@ def _parser() -> ArgumentParser:
     command("historize", _historize, history, job)
     command("refresh", _refresh, portal, history, job)
 
-    stream = command("stream", _stream, data, job)
+    stream = command("stream", _stream, data, diff, job)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
     stream.add_argument("--interval", help="such as '5 minutes' (default: stop when caught up)")
+    stream.add_argument("--zips", help="for history: follow the ZIP files in this folder")
     stream.add_argument("--buckets", type=int, default=StreamTarget.buckets)
     return parser

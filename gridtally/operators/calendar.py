@@ -18,8 +18,9 @@ from gridtally.schemas import RELEASE, STATE
 # There are no more yyyyMM months than this, so a calendar is always small enough to broadcast.
 MAX_RELEASES = 120_000
 
-# One state's rows of one release.
+# One state's rows of one release. Each is a partition, so their list is as small as the catalog's.
 Delivery = tuple[int, str]
+MAX_DELIVERIES = 120_000
 
 
 @dataclass(frozen=True)

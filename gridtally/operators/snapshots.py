@@ -26,6 +26,8 @@ NEW_CODE = "888888"
 
 LABELS = ("change_to", "actual", "stale_actual", "valid_from", "valid_to")
 
+_WORKING_COLUMNS = {"copies", "change_type", "changed", "before", "prev_release", "next_release"}
+
 
 @dataclass(frozen=True)
 class HistoryRule:
@@ -78,6 +80,11 @@ def cell_pairs(rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     return compared.where(F.col("changed").isNotNull())
 
 
+def old_and_new_level(measure: str) -> dict[str, Column]:
+    """A paired cell's two levels of `measure`."""
+    return {"old_level": F.col("before")[measure], "new_level": F.col(measure)}
+
+
 def change_type() -> Column:
     """Name what `with_predecessor` found: initial, new, changed or unchanged."""
     return (
@@ -97,6 +104,8 @@ def classify(
     from piling up in one task. With `clustered`, the comparison runs on even ranges of state and
     key, so that the result can be written by delivery without another shuffle.
     """
+    if taken := sorted(_WORKING_COLUMNS.intersection(rows.columns)):
+        raise ValueError(f"historisation needs the column names {', '.join(taken)} for itself")
     unkeyed = reduce(or_, (F.col(key).isNull() for key in rule.keys))
     alone = {f"_alone_{name}": F.when(unkeyed, F.col(name)) for name in (RELEASE, *rule.order)}
     keys = [STATE, *rule.keys, *alone]

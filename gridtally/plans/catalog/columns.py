@@ -11,6 +11,7 @@ from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import first_per_key
 from gridtally.schemas import MEASURES, UNCOPIED_COLUMNS
 
+# The columns of a state table that can be historised.
 HISTORY_COLUMNS = (
     "id",
     *MEASURES,

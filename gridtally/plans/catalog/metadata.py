@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.sources.tables import Table, run_stamp
 
+# The fields of a data catalog record.
 METADATA_DDL = (
     "schema_name string, tabellen_name string, beschreibung string, inhaltlicher_titel string, "
     "daten_owner string, daten_maintainer string, daten_kontakt string, lieferdatum date, "

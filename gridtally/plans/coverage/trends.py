@@ -11,8 +11,7 @@ from gridtally.functions.measures import is_served
 from gridtally.functions.releases import is_release, months_from
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.shapes import row_per_column
-from gridtally.operators.snapshots import cell_levels, cell_pairs
-from gridtally.plans.history.changes import old_and_new_level
+from gridtally.operators.snapshots import cell_levels, cell_pairs, old_and_new_level
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
 
 FORECAST_MEASURES = ("lte", "nr", "nr_sa")

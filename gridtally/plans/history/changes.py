@@ -11,18 +11,19 @@ from gridtally.functions.measures import names_where
 from gridtally.functions.timestamps import moment
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.shapes import row_per_column
-from gridtally.operators.snapshots import cell_levels, cell_pairs, classify, with_predecessor
+from gridtally.operators.snapshots import (
+    cell_levels,
+    cell_pairs,
+    classify,
+    old_and_new_level,
+    with_predecessor,
+)
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
 from gridtally.sources.scratch import pin
 
 _CHANGE_TYPES = ("initial", "new", "changed", "unchanged")
 
 
-def old_and_new_level(measure: str) -> dict[str, Column]:
-    """A paired cell's two levels of `measure`."""
-    return {"old_level": F.col("before")[measure], "new_level": F.col(measure)}
-
-
 def list_releases(rows: DataFrame, size: int = 2, step: int = 1) -> DataFrame:
     """The releases with their neighbours, validity and number of states.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import collect_bounded, local_frame
-from gridtally.operators.calendar import MAX_RELEASES, Calendar, Delivery, in_deliveries
+from gridtally.operators.calendar import MAX_DELIVERIES, Calendar, Delivery, in_deliveries
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
@@ -29,9 +29,6 @@ from gridtally.sources.tables import Database, Table
 
 logger = logging.getLogger(__name__)
 
-# Every delivery is a partition in the catalog, so their list is as small as the catalog's own.
-MAX_DELIVERIES = MAX_RELEASES
-
 _LEDGER_DDL = (
     "partitioned bigint, change_from string, row_count bigint, version bigint, "
     "prev_release string, prev_version bigint, rule string, next_release string"
@@ -122,8 +119,7 @@ def find_pending(
         )
 
     wanted = {delivery: basis(*delivery) for delivery in listed}
-    ledger = _by_delivery(store.ledger.read()) if store.ledger.exists() else {}
-    stored = {delivery: Basis(*row[len(DELIVERY) :]) for delivery, row in ledger.items()}
+    stored = _read_ledger(store)
     outdated = {delivery for delivery in wanted if wanted[delivery] != stored.get(delivery)}
     relabel = {
         delivery
@@ -171,6 +167,17 @@ def repair_history(
     return both.where(F.array(*old_names) != F.array(*old_names.values()))
 
 
+def _read_ledger(store: HistoryStore) -> dict[Delivery, Basis]:
+    """The ledger, less any delivery whose history has been dropped and must be made again."""
+    entries = _by_delivery(store.ledger.read()) if store.ledger.exists() else {}
+    present = store.history.partitions()
+    return {
+        (state, release): Basis(*(row[field] for field in Basis._fields))
+        for (state, release), row in entries.items()
+        if (release, str(state)) in present
+    }
+
+
 def _carry_out(
     work: PendingWork, rows: DataFrame, store: HistoryStore, run_at: datetime, rule: HistoryRule
 ) -> None:

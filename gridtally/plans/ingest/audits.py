@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.measures import levels
 from gridtally.functions.releases import is_release
 from gridtally.operators.bounded import collect_bounded
-from gridtally.operators.calendar import in_deliveries
-from gridtally.plans.history.job import MAX_DELIVERIES
+from gridtally.operators.calendar import MAX_DELIVERIES, in_deliveries
 from gridtally.plans.ingest.portal import listings, with_delivery
 from gridtally.schemas import DELIVERY, MEASURES, RELEASE, STATE
 from gridtally.sources.archives import judge_archives, read_records, records_of

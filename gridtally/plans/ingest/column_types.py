@@ -27,20 +27,15 @@ def infer_types(archives: DataFrame) -> DataFrame:
     Archives whose first member is not well-formed CSV give no rows.
     """
     blocks = read_blocks(archives).where(F.coalesce("member_no", F.lit(0)) == 0)
-    sound_fields = F.when(F.col("fault").isNull(), F.col("fields"))
-    values = (
+    fields = F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("fields")))
+    columns = (
         split_blocks(blocks)
-        .select("url", "is_record", F.posexplode_outer(sound_fields).alias("index", "field"))
+        .select("url", "header", "is_record", fields.alias("index", "field"))
         .withColumn("value", F.coalesce(field_value(F.col("field")), F.lit("")))
+        .groupBy("url", "index", F.get("header", "index").alias("column_name"))
+        .agg(F.bit_or(F.when(F.col("is_record"), _kind(F.col("value")))).alias("kinds"))
     )
-    is_record, kinds = F.col("is_record"), F.col("kinds")
-    columns = (
-        values.groupBy("url", "index", F.when(~is_record, F.col("value")).alias("name"))
-        .agg(F.bit_or(F.when(is_record, _kind(F.col("value")))).alias("kinds"))
-        .repartition("url")
-        .groupBy("url", "index")
-        .agg(F.max("name").alias("column_name"), F.max("kinds").alias("kinds"))
-    )
+    kinds = F.col("kinds")
     faulty = F.bool_or(F.col("index").isNull()).over(Window.partitionBy("url"))
     fitting = (F.when(kinds.bitwiseAND(~holds) == 0, name) for name, holds in _SQL_TYPES.items())
     return (

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.releases import stage_table_name
 from gridtally.operators.bounded import collect_bounded
+from gridtally.operators.calendar import MAX_DELIVERIES
 from gridtally.operators.shapes import sorted_list
-from gridtally.plans.history.job import MAX_DELIVERIES
 from gridtally.schemas import UNCOPIED_COLUMNS
 from gridtally.sources.archives import KNOWN_COLUMNS, judge_archives, read_records, records_of
 from gridtally.sources.scratch import pin, staging_area

@@ -27,6 +27,7 @@ EXCLUDED_PLAN_VERSIONS = ("531", "631", "931")
 
 UPLOAD_GROUP = ("source", "fid", "vs")
 
+# The report's columns, which are also the queue columns that a sync fills.
 REPORT_COLUMNS = (
     "fod_id",
     "vs",

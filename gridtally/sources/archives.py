@@ -44,7 +44,7 @@ def read_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         _fault_if((header == "") | csv_text.has_open_quote(header), Fault.HEADER),
         _fault_if(csv_text.has_open_quote(text), Fault.FIELDS),
     )
-    blocks = inflate(archives, block_bytes).hint("rebalance")
+    blocks = inflate(archives, block_bytes).hint("rebalance", "url", "member_no", "block_no")
     return blocks.withColumns(decoded).withColumns({"header": names, "fault": fault})
 
 

@@ -31,8 +31,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    It names its file system, so that a Python task cannot mistake it for a local path.
+    """
+    file_system, path = _locate(spark, f"{shared_root(spark)}/{purpose}-{uuid4().hex}")
+    return file_system.makeQualified(path).toString()
 
 
 def pin(frame: DataFrame) -> DataFrame:

@@ -88,7 +88,10 @@ class LiveWeb:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         spread = urls.select("url").repartition(self.connections, "url")
-        return expand_rows(spread, lambda url: [(url, *self.get(url))], _RESPONSE_DDL)
+        responses = expand_rows(spread, lambda url: [(url, *self.get(url))], _RESPONSE_DDL)
+        # Landed files can be read by every core, not only by the few tasks that fetched them.
+        cores = urls.sparkSession.sparkContext.defaultParallelism
+        return responses.repartition(cores, "url") if self.landing else responses
 
     def get(self, url: str) -> Response:
         """Request one address, trying again after a growing pause while the failure may pass."""

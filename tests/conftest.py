@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gridtally import cli
 from gridtally.schemas import SCHEMAS
 from gridtally.session import build_session
 from gridtally.sources.tables import Database
@@ -88,3 +89,10 @@ def result(request, query_results, data_dir):
 @pytest.fixture
 def database(spark):
     return Database.scratch(spark, "test")
+
+
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Run a command line inside the tests' own session."""
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    return lambda line: cli.main(line.split())

@@ -1,18 +1,11 @@
 """The command line, run inside the tests' own session."""
 
-import pytest
-
 from gridtally import cli
 from gridtally.plans.queue.sql import QUEUE_VIEW
+from tests.odd_tables import one_csv
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-@pytest.fixture
-def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    return lambda line: cli.main(line.split())
-
-
 def test_list_describes_every_query(command, capsys):
     command("list")
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -40,3 +33,13 @@ def test_queue_commands_share_their_tables(command, odd_dir, database):
     command(f"tidy-queue {place}")
     kept, removed = (database.table(n).read() for n in ("upload_queue", "upload_queue_removed"))
     assert kept.count() + removed.count() == entries > 0
+
+
+def test_history_stream_follows_a_folder_of_zip_files(command, odd_dir, database, tmp_path):
+    (tmp_path / "zips").mkdir()
+    (tmp_path / "zips" / "202407_1_Brisk.zip").write_bytes(one_csv("id,lte\nA,2"))
+    folders = f"--data {odd_dir} --zips {tmp_path}/zips --checkpoint {tmp_path}/progress"
+    for _ in range(2):
+        command(f"stream history --database {database.name} {folders}")
+    history = database.table("archive_history").read()
+    assert_same_rows(history.select("partitioned", "id", "lte", "copies"), [(5, "A", 2.0, 1)])

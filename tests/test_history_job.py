@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.current import upsert_load
-from gridtally.plans.history.job import HistoryStore, historize, list_deliveries, repair_history
+from gridtally.plans.history.job import (
+    HistoryStore,
+    find_pending,
+    historize,
+    list_deliveries,
+    repair_history,
+)
 from gridtally.plans.history.queries import (
     HISTORY_LABELS,
     HISTORY_ROW,
@@ -126,10 +132,16 @@ def test_keys_and_compared_columns_are_parameters(spark, store):
         [(1, 1, "202401", "x", 1, 5), (2, 1, "202404", "x", 1, 6), (3, 1, "202404", "x", 2, 5)],
         "serial long, partitioned long, change_from string, mast string, sector int, power int",
     )
-    historize(rows, store, RUN_AT, HistoryRule(("mast", "sector"), ("power",), ("serial",)))
+    rule = HistoryRule(keys=("mast", "sector"), compared=("power",), order=("serial",))
+    historize(rows, store, RUN_AT, rule)
     expected = [(1, "initial"), (2, "changed"), (3, "new")]
     assert_same_rows(store.history.read().select("serial", "change_type"), expected)
 
+    store.history.drop()
+    assert find_pending(rows, store, rule).compare == {(1, "202401"), (1, "202404")}
+    with pytest.raises(ValueError, match="names changed"):
+        historize(rows.withColumn("changed", F.lit(1)), store, RUN_AT, rule)
+
 
 def test_any_series_of_table_states_ends_like_a_backfill(spark, odd_dir, store, tmp_path_factory):
     everything, rng = read_rows(odd_dir, "coverage_rows"), random.Random(3)

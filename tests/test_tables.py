@@ -78,10 +78,11 @@ def test_state_tables_are_found_by_name_and_aligned(spark, database):
 
 
 def test_scratch_lives_in_the_configured_folder(spark):
-    assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert scratch_path(spark, "x").startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
     with staging_area(spark) as staging:
-        assert staging.write(spark.range(2)).count() == 2
-    assert not Path(staging.folder).exists()
+        folder = Path(staging.folder.removeprefix("file:"))
+        assert staging.write(spark.range(2)).count() == 2 and folder.exists()
+    assert not folder.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
