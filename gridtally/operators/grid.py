@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from gridtally.operators.components import label_members, smallest_connected
 from gridtally.sources.scratch import pin
 
-TILE_SIDE = 256
+# Distances take a pass for each tile edge on a route, so they use larger tiles than regions do.
+REGION_TILE = 64
+DISTANCE_TILE = 128
 
 # A square is the number north * 2^17 + east. Five-digit coordinates leave a gap between rows, so
 # a step never wraps, and numbers sort like the ids they come from.
@@ -53,7 +55,7 @@ def neighbours(square: Column) -> Column:
     return F.array(*(square + step for step in _STEPS))
 
 
-def regions(squares: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def regions(squares: DataFrame, tile_side: int = REGION_TILE) -> DataFrame:
     """Join distinct squares into regions: (square, smallest square of the region, its size)."""
     square, beside = F.col("square"), F.col("beside")
     tiled = squares.select("square", tile_of(square, tile_side).alias("tile"))
@@ -66,7 +68,7 @@ def regions(squares: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     return label_members(patches, contacts.select("a", "b"), "patch", "square").drop("patch")
 
 
-def distances(squares: DataFrame, origins: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def distances(squares: DataFrame, origins: DataFrame, tile_side: int = DISTANCE_TILE) -> DataFrame:
     """For distinct squares, the fewest `hops` through such squares to an origin, and the `origin`.
 
     Ties go to the smallest origin; both are null where none can be reached. A pass spreads the

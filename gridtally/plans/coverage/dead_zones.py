@@ -26,20 +26,20 @@ def newest_squares(rows: DataFrame) -> DataFrame:
     )
 
 
-def zones(rows: DataFrame, tile_side: int = grid.TILE_SIDE) -> DataFrame:
+def zones(rows: DataFrame) -> DataFrame:
     """Each dead square with its connected dead zone, named by the zone's smallest id."""
     dead = newest_squares(rows).where(~F.col("served"))
-    return grid.regions(dead, tile_side).select(
+    return grid.regions(dead).select(
         grid.square_id(F.col("square")).alias("id"),
         grid.square_id(F.col("smallest")).alias("zone_id"),
         F.col("size").alias("zone_cells"),
     )
 
 
-def distance_to_service(rows: DataFrame, tile_side: int = grid.TILE_SIDE) -> DataFrame:
+def distance_to_service(rows: DataFrame) -> DataFrame:
     """Each dead square with the number of grid steps to its nearest served square."""
     squares = pin(newest_squares(rows))
-    routes = grid.distances(squares.where(~F.col("served")), squares.where("served"), tile_side)
+    routes = grid.distances(squares.where(~F.col("served")), squares.where("served"))
     return routes.select(
         grid.square_id(F.col("square")).alias("id"),
         "hops",

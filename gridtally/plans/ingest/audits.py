@@ -11,7 +11,7 @@ from gridtally.operators.bounded import collect_bounded
 from gridtally.operators.calendar import MAX_DELIVERIES, in_deliveries
 from gridtally.plans.ingest.portal import listings, with_delivery
 from gridtally.schemas import DELIVERY, MEASURES, RELEASE, STATE
-from gridtally.sources.archives import judge_archives, read_records, records_of
+from gridtally.sources.archives import archive_verdicts, read_records, records_of
 from gridtally.sources.scratch import pin
 from gridtally.sources.web import HTTP_OK, recorded_web
 
@@ -68,7 +68,7 @@ def reconcile(archives: DataFrame, states: DataFrame, rows: DataFrame) -> DataFr
     published = with_delivery(archives.select("url"), states)
     relevant = pin(published.where(in_deliveries(_deliveries_in(rows))))
     records = pin(read_records(recorded_web(archives)(relevant)))
-    filled = judge_archives(records).where(F.col("records") > 0)
+    filled = archive_verdicts(records).where(F.col("records") > 0)
     compared = pin(relevant.join(filled, "url", "left_semi"))
 
     def side(frame: DataFrame, from_archive: bool) -> DataFrame:

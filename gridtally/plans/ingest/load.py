@@ -149,7 +149,7 @@ def _load(
         lines = archives.read_records(responses, accept_new_columns=accept_new_columns)
         records = staging.write(lines)
         verdict = F.coalesce("reason", "verdict", F.lit("missing")).alias("verdict")
-        judged = links.join(archives.judge_archives(records), "url", "left")
+        judged = links.join(archives.archive_verdicts(records), "url", "left")
         outcomes = pin(judged.select("url", *DELIVERY, verdict, "records"))
 
         rejected = outcomes.where(F.col("verdict") != "ok").drop("records")

@@ -78,7 +78,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's first fault, or its number of records. Faulty ones go to a quarantine."""
-    verdicts = pin(archives.judge_archives(archives.read_records(_archives(spark, data_dir))))
+    verdicts = pin(archives.archive_verdicts(archives.read_records(_archives(spark, data_dir))))
     quarantine = Database.scratch(spark, "ingest").table("faulty_archives")
     quarantine.append(verdicts.where(F.col("verdict") != "ok").drop("records"))
     return verdicts

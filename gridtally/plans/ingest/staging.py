@@ -14,7 +14,13 @@ from gridtally.operators.bounded import collect_bounded
 from gridtally.operators.calendar import MAX_DELIVERIES
 from gridtally.operators.shapes import sorted_list
 from gridtally.schemas import UNCOPIED_COLUMNS
-from gridtally.sources.archives import KNOWN_COLUMNS, judge_archives, read_records, records_of
+from gridtally.sources.archives import (
+    KNOWN_COLUMNS,
+    RECORD_PLACE,
+    archive_verdicts,
+    read_records,
+    records_of,
+)
 from gridtally.sources.scratch import pin, staging_area
 from gridtally.sources.tables import Database
 
@@ -48,16 +54,18 @@ def staged_releases(
     with staging_area(spark) as staging, ExitStack() as cleanup:
         named = archives.where(name.isNotNull())
         records = staging.write(read_records(named, ("id", *UNCOPIED_COLUMNS)))
-        sound = judge_archives(records).where(F.col("verdict") == "ok")
+        sound = archive_verdicts(records).where(F.col("verdict") == "ok")
         register = database.table(f"{prefix}_sources")
         register.replace(sound.select("url", name.alias("stage_table"), _catalog_name(name)))
         sources = register.read()
 
         folder = f"{staging.folder}/tables"
-        rows = records_of(records, sources.drop("stage_table")).select(
-            *KNOWN_COLUMNS, F.col("url").alias("source_url"), "catalog_name"
+        rows = (
+            records_of(records, sources.drop("stage_table"))
+            .repartitionByRange("catalog_name", "url", *RECORD_PLACE)
+            .select(*KNOWN_COLUMNS, F.col("url").alias("source_url"), "catalog_name")
         )
-        rows.hint("rebalance", "catalog_name").write.partitionBy("catalog_name").parquet(folder)
+        rows.write.partitionBy("catalog_name").parquet(folder)
 
         tables = pin(_describe_tables(sources, records))
         for entry in collect_bounded(tables, MAX_DELIVERIES, "staging tables"):

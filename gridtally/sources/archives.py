@@ -105,7 +105,7 @@ def read_records(
     )
 
 
-def judge_archives(records: DataFrame) -> DataFrame:
+def archive_verdicts(records: DataFrame) -> DataFrame:
     """Each archive's `verdict`, 'ok' or its first fault, and if ok its number of `records`."""
     fault = F.min("fault")
     named = F.get(F.lit([member.name.lower() for member in Fault]), fault - 1)

@@ -16,8 +16,8 @@ from gridtally.operators.shapes import row_per_column
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, historize, list_deliveries
 from gridtally.plans.ingest import portal
-from gridtally.schemas import CELL, DELIVERY, RELEASE
-from gridtally.sources.archives import RECORD_PLACE, judge_archives, read_records, records_of
+from gridtally.schemas import CELL, DELIVERY, RELEASE, STATE
+from gridtally.sources.archives import RECORD_PLACE, archive_verdicts, read_records, records_of
 from gridtally.sources.scratch import pin, staging_area
 from gridtally.streaming.sinks import StreamTarget
 
@@ -86,12 +86,13 @@ def historize_arrivals(
     def handle(batch: DataFrame, number: int) -> None:
         with staging_area(batch.sparkSession) as staging:
             lines = staging.write(read_records(batch))
-            judged = pin(judge_archives(lines).select("url", verdict.alias("verdict")))
+            judged = pin(archive_verdicts(lines).select("url", verdict.alias("verdict")))
             rejected.add(judged.where(F.col("verdict") != "ok"), number)
             sound = judged.where(F.col("verdict") == "ok").select("url")
             records = records_of(lines, portal.with_delivery(sound, states))
-            unkeyed.add(records.where(F.col("id").isNull()), number)
-            stored = landed.add(records.dropna(subset="id"), number)
+            unkeyed.add(records.where(F.col("id").isNull()).hint("rebalance"), number)
+            keyed = records.where(F.col("id").isNotNull())
+            stored = landed.add(keyed.repartitionByRange(RELEASE, STATE, *_BY_PLACE.order), number)
         deliveries.add(list_deliveries(stored, _BY_PLACE), number)
         totals = F.sum("row_count").alias("row_count"), F.bit_xor("version").alias("version")
         so_far = deliveries.through(number).groupBy(*DELIVERY).agg(*totals)

@@ -119,7 +119,7 @@ def test_records_do_not_depend_on_the_block_size(spark, odd_dir):
     def read(block_bytes):
         source = read_dataset(spark, odd_dir, "release_archives")
         records = archives.read_records(source, block_bytes=block_bytes).checkpoint()
-        verdicts = archives.judge_archives(records)
+        verdicts = archives.archive_verdicts(records)
         sound = archives.records_of(records, verdicts.where("verdict = 'ok'"))
         in_order = sound.orderBy("url", *archives.RECORD_PLACE).select("url", "id", "lte", "nr")
         return sorted(tuples(verdicts)), tuples(in_order)
@@ -153,7 +153,7 @@ def test_landed_files_are_read_in_place(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     records = archives.read_records(landing.landed_archives(spark.read, str(tmp_path)))
     first, second, _ = (f"file:{tmp_path}/{name}" for name in files)
-    assert_same_rows(archives.judge_archives(records), [(first, "ok", 2), (second, "zip", None)])
+    assert_same_rows(archives.archive_verdicts(records), [(first, "ok", 2), (second, "zip", None)])
 
 
 def test_a_failed_save_leaves_no_file(tmp_path):
