@@ -119,14 +119,15 @@ def find_pending(
         )
 
     wanted = {delivery: basis(*delivery) for delivery in listed}
-    stored = _read_ledger(store)
+    present = {(int(state), release) for release, state in store.history.partitions()}
+    stored = _read_ledger(store.ledger, present)
     outdated = {delivery for delivery in wanted if wanted[delivery] != stored.get(delivery)}
     relabel = {
         delivery
         for delivery in outdated & stored.keys()
         if wanted[delivery] == stored[delivery]._replace(next_release=wanted[delivery].next_release)
     }
-    return PendingWork(calendar, wanted, outdated - relabel, relabel, stored.keys() - wanted.keys())
+    return PendingWork(calendar, wanted, outdated - relabel, relabel, present - wanted.keys())
 
 
 def historize(
@@ -167,14 +168,12 @@ def repair_history(
     return both.where(F.array(*old_names) != F.array(*old_names.values()))
 
 
-def _read_ledger(store: HistoryStore) -> dict[Delivery, Basis]:
-    """The ledger, less any delivery whose history has been dropped and must be made again."""
-    entries = _by_delivery(store.ledger.read()) if store.ledger.exists() else {}
-    present = store.history.partitions()
+def _read_ledger(ledger: Table, present: set[Delivery]) -> dict[Delivery, Basis]:
+    """The ledger's entries for the deliveries whose history is `present`."""
+    entries = _by_delivery(ledger.read()) if ledger.exists() else {}
     return {
-        (state, release): Basis(*(row[field] for field in Basis._fields))
-        for (state, release), row in entries.items()
-        if (release, str(state)) in present
+        delivery: Basis(*(entries[delivery][field] for field in Basis._fields))
+        for delivery in entries.keys() & present
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,18 +111,16 @@ def alert_on_losses(
     corrected row disproves.
     """
     alerts = target.keyed_table("coverage_losses", _ALERT_DDL, CELL)
-    cells_seen = target.batch_log("coverage_losses_cells")
+    counting = partial(last_per_key, keys=[*CELL, RELEASE], order=["row_id"])
+    state = target.folded_state("coverage_losses_state", CELL, counting)
     last_seen = F.lag(F.struct(RELEASE, *measures)).over(Window.partitionBy(*CELL).orderBy(RELEASE))
 
-    def counting(frame: DataFrame) -> DataFrame:
-        return last_per_key(frame, [*CELL, RELEASE], ["row_id"])
-
     def both_values(measure: str) -> dict[str, Column]:
         before, now = F.col("before"), F.col(measure)
         return {"prev_release": before[RELEASE], "old_value": before[measure], "now": now}
 
     def handle(batch: DataFrame, number: int) -> None:
-        seen = cells_seen.add_and_recall(counting(batch), number, CELL)
+        seen = state.update(batch, number)
         paired = counting(seen).withColumn("before", last_seen)
         moves = row_per_column(paired, [*CELL, RELEASE], "measure", measures, both_values)
         alerts.upsert(moves.where(is_served("old_value") & ~is_served("now")).drop("now"), seen)

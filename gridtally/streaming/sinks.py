@@ -1,12 +1,12 @@
 """What the streaming jobs share: starting a query, and tables that a replayed batch cannot harm.
 
-Spark runs a batch again if it stopped before committing it. Both tables here give the same content
+Spark runs a batch again if it stopped before committing it. The tables here give the same content
 when a batch is applied twice. No job uses a watermark, because no row may be dropped as late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +28,16 @@ class StreamTarget:
     """Where a streaming job keeps its tables and its progress, and how it is triggered.
 
     Without an `interval` the job handles what has arrived and stops, to be started again by a
-    scheduler. `buckets` is the number of parts that keyed tables are rewritten in. Choose it for
-    the tables' final size, as it cannot change later.
+    scheduler. `buckets` is the number of parts that keyed tables are rewritten in, and
+    `state_span` the number of batches after which state is compacted. Neither may change later,
+    so choose `buckets` for the tables' final size.
     """
 
     database: Database
     checkpoint: str
     interval: str | None = None
     buckets: int = 8
+    state_span: int = 50
 
     def start(
         self,
@@ -61,6 +63,12 @@ class StreamTarget:
         """The log table `name`."""
         return BatchLog(self.database.table(name, ("batch", *partition_by)))
 
+    def folded_state(
+        self, name: str, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+    ) -> FoldedState:
+        """The state kept in the log table `name`."""
+        return FoldedState(self.batch_log(name), tuple(keys), fold, self.state_span)
+
     def keyed_table(
         self, name: str, columns: str, keys: Sequence[str], bucket: Column | None = None
     ) -> KeyedTable:
@@ -95,33 +103,58 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """What each batch contributed, one partition per batch.
-
-    Results that late rows can change in any way, such as exact distinct counts, are recomputed
-    from here for the keys that a batch touches. Unlike keyed state, a hot key's rows are never
-    gathered in one task.
-    """
+    """What each batch contributed, one partition per batch."""
 
     table: Table
 
-    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch: int, retiring: Iterable[int] = ()) -> DataFrame:
         """Store a batch's rows in place of an earlier attempt's, and return them as stored."""
         numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        return self.table.replace_partitions(numbered, clustered=True).drop("batch")
+        stored = self.table.replace_partitions(numbered, covering=zip(retiring), clustered=True)
+        return stored.drop("batch")
+
+    def through(self, last: int, first: int = 0) -> DataFrame:
+        """The rows of the batches from `first` to `last`."""
+        return self.table.read().where(F.col("batch").between(first, last)).drop("batch")
 
-    def through(self, batch: int) -> DataFrame:
-        """The rows of all batches up to `batch`."""
-        return self.table.read().where(F.col("batch") <= batch).drop("batch")
 
-    def add_and_recall(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
-        """Store a batch's aggregated rows, and return all rows logged so far for their keys.
+@dataclass(frozen=True)
+class FoldedState:
+    """Partial aggregates of all rows seen so far, kept in a batch log.
 
-        Keys are matched by hash, which may also bring all rows of some other key. The batch's range
-        of the first key is pushed to the scan, so files that lie outside it are skipped.
+    Results that late rows can change in any way, such as exact distinct counts, are recomputed
+    from here for the keys that a batch touches. Unlike in Spark's keyed state, a hot key's rows
+    are never gathered in one task.
+
+    `fold` aggregates rows into fewer rows with the same columns. Every `span`-th batch stores the
+    whole state folded anew, so that no more than `span` partitions are ever read.
+    """
+
+    log: BatchLog
+    keys: tuple[str, ...]
+    fold: Callable[[DataFrame], DataFrame]
+    span: int
+
+    def update(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Take in a batch, and return all partial aggregates of the keys that occur in it."""
+        first = batch - batch % self.span
+        if batch == first > 0:
+            added, earlier = pin(self.fold(rows)), batch - self.span
+            whole = self.fold(self.log.through(batch - 1, earlier).unionByName(added))
+            # A replay of this batch needs the span just folded, so the one before that retires.
+            self.log.add(whole, batch, retiring=range(earlier - self.span, earlier))
+        else:
+            added = self.log.add(self.fold(rows), batch)
+        return pin(self._with_keys_of(added, self.log.through(batch, first)))
+
+    def _with_keys_of(self, added: DataFrame, state: DataFrame) -> DataFrame:
+        """Keys are matched by hash, which may harmlessly bring all rows of some other key too.
+
+        The batch's range of the first key reaches the scan, so files outside it can be skipped.
         """
-        added = self.add(rows.withColumn("key_hash", F.xxhash64(*keys)), batch)
-        lead, kind = F.col(keys[0]), rows.schema[keys[0]].dataType
+        lead, kind = F.col(self.keys[0]), added.schema[self.keys[0]].dataType
         extremes = added.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
         in_range = lead.isNull() | lead.between(*(F.lit(text).cast(kind) for text in extremes))
-        nearby, touched = self.through(batch).where(in_range), added.select("key_hash").distinct()
-        return pin(join_lookup(nearby, touched, ["key_hash"], "left_semi").drop("key_hash"))
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        nearby, touched = state.where(in_range).select("*", key_hash), added.select(key_hash)
+        return join_lookup(nearby, touched.distinct(), ["key_hash"], "left_semi").drop("key_hash")

@@ -1,8 +1,9 @@
-"""Streaming jobs on uploads and case files. Each takes streams as `union_uploads` shapes them."""
+"""Streaming jobs on case files, and on upload streams in the shape that `union_uploads` gives."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,11 +42,14 @@ def feed_queue(
     again. The look-back month is counted from `run_at` throughout.
     """
     queue, quarantine = sync.queue_tables(target.database)
-    layers_seen = target.batch_log(f"{rule.job}_layers")
+
+    def per_layer(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*report.UPLOAD_GROUP, "layer").agg(F.max("time").alias("time"))
+
+    state = target.folded_state(f"{rule.job}_state", report.UPLOAD_GROUP, per_layer)
 
     def handle(batch: DataFrame, number: int) -> None:
-        layers = batch.groupBy(*report.UPLOAD_GROUP, "layer").agg(F.max("time").alias("time"))
-        summary = report.summarise(layers_seen.add_and_recall(layers, number, report.UPLOAD_GROUP))
+        summary = report.summarise(state.update(batch, number))
         sync.enqueue(report.describe(summary, snapshots), queue, quarantine, run_at, rule)
 
     return target.start(rule.job, report.reportable(uploads, run_at), handle)
@@ -56,13 +60,11 @@ def count_hourly(uploads: DataFrame, target: StreamTarget) -> StreamingQuery:
     keys, hour = ("hour_start", "source"), F.col("hour_start")
     by_month = F.year(hour) * 100 + F.month(hour)
     result = target.keyed_table("hourly_uploads", _HOURLY_DDL, keys, by_month)
-    features_seen = target.batch_log("hourly_uploads_features")
+    per_feature = partial(_fold_spans, by=[*keys, "feature_id", "fid"])
+    state = target.folded_state("hourly_uploads_state", keys, per_feature)
 
     def handle(batch: DataFrame, number: int) -> None:
-        features = batch.groupBy(*keys, "feature_id", "fid").agg(
-            F.count("*").alias("rows"), F.max("time").alias("last")
-        )
-        seen = features_seen.add_and_recall(features, number, keys)
+        seen = state.update(_as_spans(batch), number)
         hours = seen.groupBy(*keys).agg(
             F.sum("rows").alias("row_count"),
             F.count_distinct("feature_id").alias("features"),
@@ -84,14 +86,12 @@ def track_sessions(
     first. However many rows a plan has, only its slots are put in order.
     """
     result = target.keyed_table("upload_sessions", _SESSION_DDL, _PLAN)
-    slots_seen = target.batch_log("upload_sessions_slots")
-    slot = slot_start(F.col("time"), gap_minutes).alias("slot")
+    per_layer = partial(_fold_spans, by=[*_PLAN, "slot", "layer"])
+    state = target.folded_state("upload_sessions_state", _PLAN, per_layer)
 
     def handle(batch: DataFrame, number: int) -> None:
-        slots = batch.groupBy(*_PLAN, slot, "layer").agg(
-            F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("rows")
-        )
-        seen = slots_seen.add_and_recall(slots, number, _PLAN)
+        slotted = batch.withColumn("slot", slot_start(F.col("time"), gap_minutes))
+        seen = state.update(_as_spans(slotted), number)
         result.upsert(_join_slots(seen, gap_minutes), seen)
 
     return target.start("upload_sessions", uploads.dropna(subset=["fid", "time"]), handle)
@@ -110,17 +110,24 @@ def track_latest_snapshots(snapshots: DataFrame, target: StreamTarget) -> Stream
     return target.start("latest_snapshots", latest, handle, "update")
 
 
+def _as_spans(uploads: DataFrame) -> DataFrame:
+    """Each upload as a span of one row, from its `first` to its `last` time."""
+    return uploads.withColumns({"first": F.col("time"), "last": F.col("time"), "rows": F.lit(1)})
+
+
+def _fold_spans(spans: DataFrame, by: list[str]) -> DataFrame:
+    return spans.groupBy(*by).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
+    )
+
+
 def _join_slots(layers: DataFrame, gap_minutes: int) -> DataFrame:
     """Sessions from rows that are folded by plan, slot and layer."""
     in_order = Window.partitionBy(*_PLAN).orderBy("slot")
     pause = F.col("first") - F.lag("last").over(in_order)
     opens = F.coalesce(pause > F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
     start = F.max(F.when(opens, F.col("first"))).over(in_order).alias("session_start")
-    slots = (
-        layers.groupBy(*_PLAN, "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .select(*_PLAN, "slot", start)
-    )
+    slots = _fold_spans(layers, [*_PLAN, "slot"]).select(*_PLAN, "slot", start)
     return (
         join_null_safe(layers, slots, [*_PLAN, "slot"], "inner")
         .groupBy(*_PLAN, "session_start")

@@ -6,7 +6,9 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from gridtally.operators.bounded import local_frame
 from gridtally.plans.queue import sync
 from gridtally.plans.uploads.queries import RUN_AT
 from gridtally.plans.uploads.report import union_uploads
@@ -63,6 +65,18 @@ def feature(minutes, project="7", version=None, layer="a", number=1):
     return {"feature_id": number, "properties": properties, "timestamp": time}
 
 
+def test_state_is_compacted_and_survives_replays(spark, database, tmp_path):
+    def fold(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    state = StreamTarget(database, str(tmp_path), state_span=2).folded_state("state", ["key"], fold)
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        keys = ["every batch", "first and last" if batch in (0, 4) else None]
+        recalled = state.update(local_frame(spark, zip(keys, [1, 1]), "key string, n long"), batch)
+    assert_same_rows(recalled, [("every batch", 5), ("first and last", 2)])
+    assert state.log.table.partitions() == {("2",), ("3",), ("4",)}
+
+
 def test_hourly_counts_take_late_and_resent_rows(run, database):
     first = [feature(0), feature(60), feature(None)]
     run(uploads.count_hourly, "np_uploads", first, [feature(0), feature(59, None, number=2)])
