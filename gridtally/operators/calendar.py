@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.quoting import sql_text
 from gridtally.functions.releases import release_end, release_start
 from gridtally.operators.bounded import collect_bounded, local_frame
 from gridtally.schemas import RELEASE, STATE
@@ -77,12 +77,12 @@ def in_deliveries(deliveries: Iterable[Delivery]) -> Column:
     """A condition that selects `deliveries` and lets Spark prune all other partitions."""
     states_of = defaultdict(list)
     for state, release in sorted(deliveries):
-        states_of[release].append(state)
+        states_of[release].append(f"{state:d}")
     releases_of = defaultdict(list)
     for release, states in states_of.items():
-        releases_of[tuple(states)].append(release)
+        releases_of[tuple(states)].append(sql_text(release))
     blocks = (
-        F.col(RELEASE).isin(*releases) & F.col(STATE).isin(*states)
+        f"{RELEASE} IN ({', '.join(releases)}) AND {STATE} IN ({', '.join(states)})"
         for states, releases in releases_of.items()
     )
-    return reduce(or_, blocks, F.lit(False))
+    return F.expr(" OR ".join(blocks) or "false")

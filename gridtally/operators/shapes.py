@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.functions.quoting import sql_name
+
+_ROWS_PER_WRITER = 4_000_000
+_FEWEST_WRITERS = 8
+
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema`. Omitted ones become null; unknown ones are an error."""
@@ -15,9 +21,18 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     if unknown := sorted(given - set(schema.names)):
         raise ValueError(f"the target has no column {', '.join(unknown)}")
     omitted = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in given}
-    return rows.withColumns(omitted).selectExpr(
-        [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-    )
+    typed = ((sql_name(field.name), field.dataType.simpleString()) for field in schema)
+    return rows.withColumns(omitted).selectExpr([f"CAST({c} AS {kind}) {c}" for c, kind in typed])
+
+
+def in_even_ranges(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """Cut about `row_count` rows into even ranges of `columns`, ready for a partitioned write.
+
+    With the partition columns first, a task writes few files and a hot partition gets many tasks.
+    Even few rows keep several tasks, since their cost lies in opening one file per partition.
+    """
+    tasks = max(_FEWEST_WRITERS, math.ceil(row_count / _ROWS_PER_WRITER))
+    return rows.repartitionByRange(tasks, *columns)
 
 
 def row_per_column(

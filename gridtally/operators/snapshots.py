@@ -18,6 +18,7 @@ from gridtally.functions.measures import level, levels
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import last_per_key
+from gridtally.operators.shapes import in_even_ranges
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
 
 # Status codes in `change_to`: changed in the newest release, and without a predecessor.
@@ -96,13 +97,16 @@ def change_type() -> Column:
 
 
 def classify(
-    rows: DataFrame, calendar: Calendar, rule: HistoryRule = HistoryRule(), clustered: bool = False
+    rows: DataFrame,
+    calendar: Calendar,
+    rule: HistoryRule = HistoryRule(),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Keep the last row of each key and delivery, and add `copies` and `change_type`.
 
     A row with a null key matches nothing. It gets a key of its own, which also keeps such rows
-    from piling up in one task. With `clustered`, the comparison runs on even ranges of state and
-    key, so that the result can be written by delivery without another shuffle.
+    from piling up in one task. Given the `row_count`, the comparison runs on even ranges of state
+    and key, so that the result can be written by delivery without another shuffle.
     """
     if taken := sorted(_WORKING_COLUMNS.intersection(rows.columns)):
         raise ValueError(f"historisation needs the column names {', '.join(taken)} for itself")
@@ -111,7 +115,7 @@ def classify(
     keys = [STATE, *rule.keys, *alone]
     copies = F.count("*").alias("copies")
     kept = last_per_key(rows.withColumns(alone), [*keys, RELEASE], rule.order, copies)
-    arranged = kept.repartitionByRange(*keys) if clustered else kept
+    arranged = in_even_ranges(kept, keys, row_count) if row_count else kept
     compared = with_predecessor(arranged, calendar, rule.compared, keys)
     return compared.select(*rows.columns, "copies", change_type().alias("change_type"))
 

@@ -185,14 +185,7 @@ def _carry_out(
         logger.info("%s is up to date", history.identifier)
         return
 
-    predecessors = {(state, work.calendar.previous[release]) for state, release in work.compare}
-    needed = rows.where(in_deliveries(work.compare | (predecessors & work.ledger.keys())))
-    classified = classify(needed.drop(*LABELS), work.calendar, rule, clustered=True)
-    pending = classified.where(in_deliveries(work.compare))
-    if work.relabel:
-        stored = history.read().where(in_deliveries(work.relabel))
-        pending = pending.unionByName(stored, allowMissingColumns=True)
-    labelled = label(pending, work.calendar)
+    labelled = _pending_history(work, rows, history, rule)
     history.widen(labelled.schema)
     withdrawn = [(release, state) for state, release in work.remove]
     written = history.replace_partitions(labelled, covering=withdrawn, clustered=True)
@@ -211,6 +204,21 @@ def _carry_out(
     store.ledger.replace(local_frame(spark, entries, _LEDGER_DDL).hint("rebalance"))
 
 
+def _pending_history(
+    work: PendingWork, rows: DataFrame, history: Table, rule: HistoryRule
+) -> DataFrame:
+    """The new history rows of all deliveries to compare or relabel."""
+    predecessors = {(state, work.calendar.previous[release]) for state, release in work.compare}
+    needed = work.compare | (predecessors & work.ledger.keys())
+    row_count = sum(work.ledger[delivery].row_count for delivery in needed)
+    source = rows.where(in_deliveries(needed)).drop(*LABELS)
+    pending = classify(source, work.calendar, rule, row_count).where(in_deliveries(work.compare))
+    if work.relabel:
+        stored = history.read().where(in_deliveries(work.relabel))
+        pending = pending.unionByName(stored, allowMissingColumns=True)
+    return label(pending, work.calendar)
+
+
 def _log_counts(written: DataFrame, log: Table, run_at: datetime) -> Counter[Delivery]:
     """Log the written rows per delivery and change type, and return their total per delivery."""
     per_type = written.groupBy(*DELIVERY, "change_type").count()

@@ -18,6 +18,7 @@ from gridtally.functions.csv_text import field_value
 from gridtally.functions.releases import is_release
 from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import collect_bounded
+from gridtally.operators.shapes import in_even_ranges
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, PendingWork, historize, list_deliveries
 from gridtally.plans.ingest.portal import LayoutChangedError, LinkPattern, match_links, read_fetches
@@ -32,6 +33,7 @@ logger = logging.getLogger(__name__)
 MAX_NEW_COLUMNS = 1_000
 
 _COVERAGE_DDL = SCHEMAS["coverage_rows"] + ", actual boolean, source_url string"
+_LOAD_ORDER = (RELEASE, STATE, "url", *archives.RECORD_PLACE)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class IngestStore:
             raise ValueError(f"{self.checkpoint.identifier} is set up already")
         self.coverage.create(_COVERAGE_DDL)
         earlier = self.coverage.read() if rows is None else rows
-        self.put_deliveries(earlier.repartitionByRange(RELEASE, STATE, "row_id"))
+        self.put_deliveries(in_even_ranges(earlier, [RELEASE, STATE, "row_id"], earlier.count()))
         self.checkpoint.replace(checkpoint)
 
     def put_deliveries(self, rows: DataFrame) -> None:
@@ -159,8 +161,8 @@ def _load(
         loaded = outcomes.where(F.col("verdict") == "ok").drop("verdict")
         added = _new_columns(records, loaded) if accept_new_columns else []
         last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
-        rows = _as_rows(archives.records_of(records, loaded), added, last_row_id + 1, run_at)
-        store.put_deliveries(rows)
+        ranges = in_even_ranges(archives.records_of(records, loaded), _LOAD_ORDER, records.count())
+        store.put_deliveries(_as_rows(ranges, added, last_row_id + 1, run_at))
     return loaded
 
 
@@ -171,12 +173,9 @@ def _new_columns(records: DataFrame, loaded: DataFrame) -> list[str]:
     return sorted(name for (name,) in collect_bounded(names, MAX_NEW_COLUMNS, "new columns"))
 
 
-def _as_rows(records: DataFrame, added: list[str], first_id: int, run_at: datetime) -> DataFrame:
-    """Records as coverage rows, whose ids rise with archive, member and position.
-
-    The one sort also groups the rows by partition and cuts a large delivery over many tasks.
-    """
-    return records.orderBy(RELEASE, STATE, "url", *archives.RECORD_PLACE).select(
+def _as_rows(ranges: DataFrame, added: list[str], first_id: int, run_at: datetime) -> DataFrame:
+    """Ranges of records as coverage rows, whose ids rise with archive, member and position."""
+    return ranges.sortWithinPartitions(*_LOAD_ORDER).select(
         (F.monotonically_increasing_id() + first_id).alias("row_id"),
         "id",
         *MEASURES,

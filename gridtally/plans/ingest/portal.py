@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridtally.functions.markup import attribute_text, start_tags
 from gridtally.functions.releases import link_release, stage_table_name
@@ -129,14 +131,11 @@ def states_named_in(link: Column, checkpoint: DataFrame) -> Column:
     The ending includes the format, which keeps a state apart from one whose name it begins. A
     substring test cannot be an equi-join, so the few states become part of the expression.
     """
-    endings = checkpoint.select("kennung", "last_upload", F.concat("bundesland", "data_format"))
-    states = (
-        F.when(link.contains(F.lit(ending)), F.struct(F.lit(key), F.lit(last).cast("string")))
-        for key, last, ending in collect_bounded(endings, MAX_STATES, "states")
-        if ending is not None
-    )
-    state = "struct<kennung bigint, last_upload string>"
-    return F.array_compact(F.array(F.lit(None).cast(state), *(s.cast(state) for s in states)))
+    ending = F.concat("bundesland", "data_format").alias("ending")
+    states = checkpoint.select("kennung", "last_upload", ending)
+    listed = [row.asDict() for row in collect_bounded(states, MAX_STATES, "states")]
+    constant = F.from_json(F.lit(json.dumps(listed)), ArrayType(states.schema))
+    return F.filter(constant, lambda state: link.contains(state["ending"]))
 
 
 def match_links(fetches: DataFrame, checkpoint: DataFrame, prefix: str = "stage") -> DataFrame:

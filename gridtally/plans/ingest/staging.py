@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.releases import stage_table_name
 from gridtally.operators.bounded import collect_bounded
 from gridtally.operators.calendar import MAX_DELIVERIES
-from gridtally.operators.shapes import sorted_list
+from gridtally.operators.shapes import in_even_ranges, sorted_list
 from gridtally.schemas import UNCOPIED_COLUMNS
 from gridtally.sources.archives import (
     KNOWN_COLUMNS,
@@ -60,10 +60,10 @@ def staged_releases(
         sources = register.read()
 
         folder = f"{staging.folder}/tables"
-        rows = (
-            records_of(records, sources.drop("stage_table"))
-            .repartitionByRange("catalog_name", "url", *RECORD_PLACE)
-            .select(*KNOWN_COLUMNS, F.col("url").alias("source_url"), "catalog_name")
+        named_records = records_of(records, sources.drop("stage_table"))
+        order = ["catalog_name", "url", *RECORD_PLACE]
+        rows = in_even_ranges(named_records, order, records.count()).select(
+            *KNOWN_COLUMNS, F.col("url").alias("source_url"), "catalog_name"
         )
         rows.write.partitionBy("catalog_name").parquet(folder)
 

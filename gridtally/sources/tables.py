@@ -8,7 +8,6 @@ Each table is meant to have one writing job at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.functions.quoting import sql_name, sql_text
 from gridtally.operators.diff import absent_by_key
 from gridtally.operators.shapes import align_by_name
 from gridtally.sources.scratch import list_paths, make_folder, partition_folders, scratch_path
@@ -44,8 +44,8 @@ class Database:
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Database:
         """Use the database `name`, creating it at `location` if it is missing."""
-        place = f"LOCATION {_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
+        place = f"LOCATION {sql_text(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} {place}")
         return cls(spark, name)
 
     @classmethod
@@ -60,7 +60,7 @@ class Database:
     def find(self, like: str, unlike: str | None = None) -> list[Table]:
         """The tables whose name matches the pattern `like` and not `unlike`, in any case."""
         name = F.col("tableName")
-        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}")
+        listed = self.spark.sql(f"SHOW TABLES IN {sql_name(self.name)}")
         matching = listed.where(~F.col("isTemporary") & name.rlike(f"(?i){like}"))
         if unlike:
             matching = matching.where(~name.rlike(f"(?i){unlike}"))
@@ -89,7 +89,7 @@ class Table:
     @property
     def identifier(self) -> str:
         """The quoted name, for use in SQL."""
-        return f"{_identifier(self.database)}.{_identifier(self.name)}"
+        return f"{sql_name(self.database)}.{sql_name(self.name)}"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -100,13 +100,13 @@ class Table:
         if self.exists():
             return
         ddl = columns if isinstance(columns, str) else _ddl(columns)
-        keys = ", ".join(map(_identifier, self.partition_by))
+        keys = ", ".join(map(sql_name, self.partition_by))
         layout = f"PARTITIONED BY ({keys})" if keys else ""
         folder = location or self._new_folder()
         make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl}) USING parquet {layout} "
-            f"LOCATION {_text(folder)}"
+            f"LOCATION {sql_text(folder)}"
         )
 
     def widen(self, columns: StructType) -> None:
@@ -131,7 +131,7 @@ class Table:
 
     def stamp(self, comment: str) -> None:
         """Set the table's comment."""
-        self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {_text(comment)}")
+        self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {sql_text(comment)}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name; the columns they lack stay null."""
@@ -148,7 +148,7 @@ class Table:
             return
         folder = self._new_folder()
         self._aligned(rows).write.parquet(folder)
-        self._alter(f"SET LOCATION {_text(folder)}")
+        self._alter(f"SET LOCATION {sql_text(folder)}")
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows` in place of the stored rows with the same unique, non-null `keys`."""
@@ -171,7 +171,7 @@ class Table:
 
         stored = self.partitions()
         written = {
-            _partition_values(name): _text(f"{folder}/{name}")
+            _partition_values(name): sql_text(f"{folder}/{name}")
             for name in partition_folders(self.spark, folder, len(self.partition_by))
         }
         if added := sorted(written.keys() - stored):
@@ -214,7 +214,7 @@ class Table:
 
     def _spec(self, values: Sequence[str]) -> str:
         pairs = (
-            f"{_identifier(column)} = {_text(value or _EMPTY_PARTITION)}"
+            f"{sql_name(column)} = {sql_text(value or _EMPTY_PARTITION)}"
             for column, value in zip(self.partition_by, values)
         )
         return f"PARTITION ({', '.join(pairs)})"
@@ -229,13 +229,4 @@ def _partition_values(folder: str) -> tuple[str, ...]:
 
 
 def _ddl(schema: StructType) -> str:
-    return ", ".join(f"{_identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    """A SQL string literal. Dollar signs are escaped too, as Spark would expand `${...}`."""
-    return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
+    return ", ".join(f"{sql_name(f.name)} {f.dataType.simpleString()}" for f in schema)

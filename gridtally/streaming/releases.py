@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridtally.functions.measures import is_served
 from gridtally.functions.releases import is_release, link_release
 from gridtally.operators.keyed import last_per_key
-from gridtally.operators.shapes import row_per_column
+from gridtally.operators.shapes import in_even_ranges, row_per_column
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, historize, list_deliveries
 from gridtally.plans.ingest import portal
@@ -92,8 +92,8 @@ def historize_arrivals(
             sound = judged.where(F.col("verdict") == "ok").select("url")
             records = records_of(lines, portal.with_delivery(sound, states))
             unkeyed.add(records.where(F.col("id").isNull()).hint("rebalance"), number)
-            keyed = records.where(F.col("id").isNotNull())
-            stored = landed.add(keyed.repartitionByRange(RELEASE, STATE, *_BY_PLACE.order), number)
+            keyed, order = records.dropna(subset="id"), [RELEASE, STATE, *_BY_PLACE.order]
+            stored = landed.add(in_even_ranges(keyed, order, lines.count()), number)
         deliveries.add(list_deliveries(stored, _BY_PLACE), number)
         totals = F.sum("row_count").alias("row_count"), F.bit_xor("version").alias("version")
         so_far = deliveries.through(number).groupBy(*DELIVERY).agg(*totals)

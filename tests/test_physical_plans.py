@@ -53,7 +53,7 @@ def test_the_look_back_reaches_the_three_scans_that_it_applies_to(spark, small_d
 def test_history_folds_repeats_first_and_shuffles_twice(spark, small_dir, explain):
     rows = read_coverage(spark, small_dir)
     calendar = Calendar.of(rows)
-    plan = explain(label(classify(rows, calendar, clustered=True), calendar))
+    plan = explain(label(classify(rows, calendar, row_count=10**9), calendar))
     steps = re.findall(r"Window|Exchange (?:hash|range)|partial_count|FileScan", plan)
     assert steps == ["Window", "Exchange range", "Exchange hash", "partial_count", "FileScan"]
 
