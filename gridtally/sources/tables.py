@@ -117,7 +117,9 @@ class Table:
             self._alter(f"ADD COLUMNS ({_ddl(StructType(added))})")
 
     def drop(self) -> None:
-        """Take the table out of the catalog."""
+        """Take the table out of the catalog. Its files stay, so a managed table is refused."""
+        if self.exists() and self.spark.catalog.getTable(self.identifier).tableType == "MANAGED":
+            raise ValueError(f"{self.identifier} is a managed table, which no job here creates")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def read(self) -> DataFrame:

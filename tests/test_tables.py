@@ -54,6 +54,14 @@ def test_only_replaced_content_is_listed_as_unused(spark, database):
     assert writes[0].inputFiles()[0].replace("///", "/").startswith(unused)
 
 
+def test_a_foreign_managed_table_is_never_dropped(spark, database):
+    table = database.table("foreign")
+    spark.range(2).write.saveAsTable(table.identifier)
+    with pytest.raises(ValueError, match="managed table"):
+        table.drop()
+    assert table.read().count() == 2
+
+
 def test_widening_and_stamping(spark, database):
     table, wider = database.table("wide", ["id"]), spark.range(1, 2).selectExpr("1 a", "2 b", "id")
     table.replace(spark.range(1).selectExpr("0 a", "id"))
