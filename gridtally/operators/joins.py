@@ -29,17 +29,24 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    spread_by: Sequence[str] | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be hot, to a flat `lookup` with few rows per key.
 
     The lookup is stored and measured. It is broadcast if it fits `broadcast_bytes`; beyond that
     both sides are shuffled with their hot keys salted. `how` is an inner or a left join type.
     """
-    lookup = pin(lookup)
-    if _measured_bytes(lookup) <= broadcast_bytes:
+    lookup = _stored(lookup)
+    if _fits(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how)
+    return join_salted(rows, lookup, on, how, spread_by=spread_by)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Store and measure the smaller side of a join that has no hot key."""
+    lookup = _stored(lookup)
+    return F.broadcast(lookup) if _fits(lookup, None) else lookup
 
 
 def join_salted(
@@ -48,14 +55,16 @@ def join_salted(
     on: Sequence[str],
     how: str = "inner",
     *,
-    rows_per_salt: int = ROWS_PER_SALT,
+    spread_by: Sequence[str] | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its count needs.
 
     Only the lookup rows of hot keys are repeated. Keys beyond the `MAX_HOT_KEYS` heaviest join
-    unsalted, each being a negligible share. Salts are hashes of the row, so a retried task sends
-    every row to the same place.
+    unsalted, each being a negligible share. Salts are hashes of the columns `spread_by`, by default
+    of the whole row, so a retried task sends every row to the same place.
     """
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
     counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = pin(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
@@ -64,15 +73,28 @@ def join_salted(
         marked = join_null_safe(side, F.broadcast(hot), on, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    content = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
-    spread = salted(rows, F.pmod(content, salts))
+    spread_by = spread_by or [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _measured_bytes(frame: DataFrame) -> int:
+def _stored(frame: DataFrame) -> DataFrame:
+    """Pin `frame`, unless it only picks rows and columns of something pinned or held in memory."""
+    plan = frame._jdf.queryExecution().analyzed()
+    repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    at_hand = plan.nodeName() == "LocalRelation" or (
+        plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+    )
+    return frame if repeatable and at_hand else pin(frame)
+
+
+def _fits(frame: DataFrame, limit: int | None) -> bool:
     width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)).cast("bigint")
     for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    return frame.agg(F.sum(width)).first()[0] or 0
+        if kind.startswith(("string", "binary", "array", "struct", "map")):
+            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    size = frame.agg(F.sum(width)).first()[0] or 0
+    return size <= (BROADCAST_BYTES if limit is None else limit)

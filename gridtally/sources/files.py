@@ -12,6 +12,7 @@ from typing import IO
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 256 << 10
@@ -83,6 +84,13 @@ class SharedFolder:
             raise
         self._files.move(partial, name)
 
+    def mapped(self, name: str) -> pa.Buffer:
+        """A saved file's bytes: memory-mapped from a mounted folder, else fetched in one read."""
+        file_system, path = _resolve(self.path(name))
+        mounted = isinstance(file_system, fs.LocalFileSystem)
+        with pa.memory_map(path) if mounted else file_system.open_input_file(path) as file:
+            return file.read_buffer()
+
     def measure(self, name: str) -> tuple[int, str]:
         """A saved file's size and SHA-256 digest."""
         digest = hashlib.sha256()

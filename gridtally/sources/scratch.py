@@ -7,24 +7,33 @@ losing an executor never loses it.
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.session import settings_applied
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the folder for single-machine sessions that the application does not build itself."""
+    global _local_default
+    _local_default = folder
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a local session that names none gets a temporary one."""
+    """The shared folder. A session that names none uses its warehouse, which is shared too."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="gridtally-")
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        root = _local_default
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/gridtally-scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -45,6 +54,16 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free an action's shuffle files when it ends, not at some later garbage collection.
+
+    This suits frames that are built in the block and stored, so that nothing reads them again.
+    """
+    with settings_applied(spark, _RELEASE_SHUFFLES):
+        yield
+
+
 class Staging:
     """Intermediate Parquet tables, which unlike checkpoints can be read column by column."""
 
