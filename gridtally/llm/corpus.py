@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import broadcast_if_small
@@ -14,6 +14,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_SAMPLE_SALTS = 64
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the file or folder `<data_dir>/<name>.parquet`."""
@@ -41,6 +43,20 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 
+def sample_limits(drawn: DataFrame, key: str, size: int) -> DataFrame:
+    """Per `key`, the `last_draw` among its `size` smallest distinct values of the hash `draw`.
+
+    A key is ranked in salted parts first, so the final ranking sees a bounded number of rows.
+    """
+
+    def smallest(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy("draw"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= size)
+
+    parts = smallest(drawn.select(key, "draw").distinct(), key, F.col("draw") % _SAMPLE_SALTS)
+    return smallest(parts, key).groupBy(key).agg(F.max("draw").alias("last_draw"))
+
+
 def frequency_cutoff(counts: DataFrame, bound: int) -> int:
     """The smallest number, 1 at least, that no more than `bound` rows exceed in `count`.
 

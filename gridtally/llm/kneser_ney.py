@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import frequency_cutoff
 from gridtally.llm.texts import in_blocks, rows_of, run_offsets, word_hashes
-from gridtally.operators.joins import broadcast_if_small
+from gridtally.operators.joins import broadcast_if_small, join_null_safe
 from gridtally.sources.scratch import Staging, releasing_shuffles, staging_area
 
 ORDER = 3
@@ -33,7 +33,7 @@ _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44, 50)
 _MULTIPLIER = 0x2545F4914F6CDD1D
 _GRAMS = "language bigint, order int, gram bigint, context bigint, suffix bigint"
-_TERMS = "doc_id bigint, lang string, gram bigint, times bigint, log_prob double"
+_TERMS = "doc_id bigint, gram bigint, times bigint, log_prob double"
 
 
 @dataclass(frozen=True)
@@ -79,20 +79,19 @@ class KneserNey:
             for block in in_blocks(batches, _BLOCK_BYTES):
                 yield from _count_terms(block, order, weights, words).to_batches()
 
-        terms = _prepared(docs, "doc_id", "lang").mapInArrow(count_terms, _TERMS)
+        terms = _prepared(docs, "doc_id").mapInArrow(count_terms, _TERMS)
         # A document's own row matches nothing; its id only spreads such rows over the shards.
         own, gram = F.col("log_prob").isNotNull(), F.coalesce("gram", F.xxhash64("doc_id"))
         sharded = self.weights.where(~common).select("gram", "weight").hint("shuffle_hash")
         joined = terms.withColumn("gram", gram).join(sharded, "gram", "left")
-        totals = joined.groupBy("doc_id", "lang").agg(
-            F.sum(F.when(own, F.col("times"))).alias("n_tokens"),
-            F.sum(F.coalesce("log_prob", F.col("times") * F.col("weight"))).alias("log_prob"),
-        )
-        return totals.groupBy("doc_id").agg(
-            F.max("lang").alias("lang"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.exp(-F.sum("log_prob") / F.sum("n_tokens")).alias("perplexity"),
+        tokens = F.sum(F.when(own, F.col("times")))
+        log_prob = F.sum(F.coalesce("log_prob", F.col("times") * F.col("weight")))
+        # Strings would turn the hash aggregate into a sort, so languages are joined afterwards.
+        totals = joined.groupBy("doc_id").agg(
+            tokens.alias("n_tokens"), F.exp(-log_prob / tokens).alias("perplexity")
         )
+        languages = docs.groupBy("doc_id").agg(F.max("lang").alias("lang"))
+        return join_null_safe(languages, totals, ["doc_id"], "inner")
 
     def _filter(self) -> np.ndarray:
         bits = (f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
@@ -212,10 +211,10 @@ def _count_terms(
     here = places >= 0
     terms = times[here] * replicated.to_numpy()[places[here]]
     log_prob = np.bincount(owners[here], terms, len(block)).astype(float)
-    own = pa.table({"owner": documents, "lang": block["lang"], "times": tokens, "log_prob": log_prob})
+    own = pa.table({"owner": documents, "times": tokens, "log_prob": log_prob})
     others = pa.table({"owner": owners, "gram": keys, "times": times}).filter(~here)
     counted = others.group_by(["owner", "gram"], use_threads=False).aggregate([("times", "sum")])
     counted = counted.rename_columns({"times_sum": "times"})
     rows = pa.concat_tables([own, counted], promote_options="default")
     rows = rows.append_column("doc_id", pa.chunked_array([block["doc_id"]]).take(rows["owner"]))
-    return rows.select(["doc_id", "lang", "gram", "times", "log_prob"])
+    return rows.select(["doc_id", "gram", "times", "log_prob"])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.llm.corpus import sample_limits
 from gridtally.llm.kneser_ney import ORDER, KneserNey
 from gridtally.operators.joins import broadcast_if_small, join_lookup
 from gridtally.sources.scratch import pin, releasing_shuffles, scratch_path
@@ -32,8 +33,9 @@ class QualityRule:
 def classify_quality(
     docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
-    """Per `doc_id` of (`doc_id`, `text`, `lang`): `lang`, `n_tokens`, `perplexity`, `threshold`
-    and `kept`. `trusted_ids` lists the `doc_id` of documents known to be good.
+    """Judge the rows (`doc_id`, `text`, `lang`), given the `doc_id` of some known to be good.
+
+    Returns per document: `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept`.
 
     A document is kept if its perplexity is at most the threshold, ties included. A text that is
     null or has no word is rejected. Null is a language of its own. A language without trusted
@@ -43,8 +45,9 @@ def classify_quality(
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text", "lang")
     trusted = _split_trusted(docs, trusted_ids, rule.sample_documents)
-    texts = trusted.where("learned").groupBy("language", "draw").agg(F.min("doc_id").alias("doc_id"))
-    sample = docs.join(broadcast_if_small(texts.select("doc_id")), "doc_id", "left_semi")
+    texts = trusted.where("learned").groupBy("language", "draw")
+    learned_ids = texts.agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    sample = docs.join(broadcast_if_small(learned_ids), "doc_id", "left_semi")
     model = KneserNey.fit(sample, scratch_path(spark, "quality-model"), rule.order)
 
     with releasing_shuffles(spark):
@@ -60,7 +63,7 @@ def classify_quality(
     threshold = (rule.slack * F.coalesce(of_spared, of_all)).alias("threshold")
     judged = join_lookup(scores, scores.groupBy("language").agg(threshold), ["language"])
     kept = worded & (F.col("perplexity") <= F.col("threshold"))
-    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"))
+    return judged.drop("language", "spared").withColumn("kept", kept)
 
 
 def _split_trusted(docs: DataFrame, trusted_ids: DataFrame, sample_documents: int) -> DataFrame:
@@ -69,9 +72,6 @@ def _split_trusted(docs: DataFrame, trusted_ids: DataFrame, sample_documents: in
     drawn = drawn.toDF("doc_id", "language", "draw")
     trusted = pin(drawn.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"))
     eligible = F.col("draw") % _HELD_BACK_ONE_IN != 0
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = trusted.where(eligible).select("language", "draw").distinct().withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= sample_documents)
-    limits = chosen.groupBy("language").agg(F.max("draw").alias("last_draw"))
+    limits = sample_limits(trusted.where(eligible), "language", sample_documents)
     limited = join_lookup(trusted, limits, ["language"], "left")
     return limited.withColumn("learned", eligible & (F.col("draw") <= F.col("last_draw")))
