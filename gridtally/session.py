@@ -42,11 +42,15 @@ def build_session(
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold SQL settings for the actions of a block, whoever built the session."""
-    changed = {key: was for key, value in settings.items() if (was := spark.conf.get(key)) != value}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: was for key, was in before.items() if was != settings[key]}
     for key in changed:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key, was in changed.items():
-            spark.conf.set(key, was)
+            if was is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, was)
