@@ -113,9 +113,10 @@ class DedupIndex:
         writer.trigger(availableNow=True).start().awaitTermination()
 
     def _entries_hit(self) -> DataFrame:
-        state = self.spark.read.format("statestore").load(f"{self.folder}/state")
-        entries = state.select("key.*", "value.*").toDF("digest", "keeper", "size")
-        return entries.where(F.col("size") > 1)
+        with settings_applied(self.spark, STATE_ON_DISK):
+            state = self.spark.read.format("statestore").load(f"{self.folder}/state")
+            entries = state.select("key.*", "value.*").toDF("digest", "keeper", "size")
+            return pin(entries.where(F.col("size") > 1))
 
     def _checked(self, hits: DataFrame) -> DataFrame:
         """The `keeper` and group `size` of each hit, once its bytes have been compared."""
