@@ -8,11 +8,12 @@ field (null) be told from a quoted one (the empty text).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -22,10 +23,14 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """The comma-separated fields of a record, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def split_fields(record: Column, separator: str = ",") -> Column:
+    """The fields of a record, still quoted."""
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"{separator!r} cannot separate fields")
+    mark = rf"\x{{{ord(separator):x}}}"
+    field = rf'\G((?:[^"{mark}]++|"[^"]*+")*+){mark}'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, re.escape(separator)))
 
 
 def has_open_quote(text: Column) -> Column:
@@ -41,8 +46,8 @@ def field_value(field: Column) -> Column:
 
 def are_numbers(*fields: Column) -> Column:
     """Whether each of the fields is absent, unquoted empty, or a decimal number."""
-    listed = F.concat_ws(",", *fields, F.lit(""))
-    return listed.rlike(rf'\A(?:(?:{_DECIMAL}|"{_DECIMAL}")?,)*+\z')
+    listed = F.concat_ws("\n", *fields, F.lit(""))
+    return listed.rlike(rf'\A(?:(?:{_DECIMAL}|"{_DECIMAL}")?\n)*+\z')
 
 
 def field_number(field: Column) -> Column:

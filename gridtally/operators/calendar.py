@@ -73,6 +73,11 @@ class Calendar:
         return rows.withColumn(RELEASE, F.explode(self.codes()))
 
 
+def deliveries_in(rows: DataFrame) -> list[Delivery]:
+    """The deliveries that occur in `rows`."""
+    return collect_bounded(rows.select(STATE, RELEASE).distinct(), MAX_DELIVERIES, "deliveries")
+
+
 def in_deliveries(deliveries: Iterable[Delivery]) -> Column:
     """A condition that selects `deliveries` and lets Spark prune all other partitions."""
     states_of = defaultdict(list)

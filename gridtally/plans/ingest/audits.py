@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.measures import levels
 from gridtally.functions.releases import is_release
-from gridtally.operators.bounded import collect_bounded
-from gridtally.operators.calendar import MAX_DELIVERIES, in_deliveries
+from gridtally.operators.joins import join_lookup
 from gridtally.plans.ingest.portal import listings, with_delivery
 from gridtally.schemas import DELIVERY, MEASURES, RELEASE, STATE
 from gridtally.sources.archives import archive_verdicts, read_records, records_of
@@ -66,7 +65,7 @@ def reconcile(archives: DataFrame, states: DataFrame, rows: DataFrame) -> DataFr
     Archives of deliveries that were never loaded are ruled out by name and not even opened.
     """
     published = with_delivery(archives.select("url"), states)
-    relevant = pin(published.where(in_deliveries(_deliveries_in(rows))))
+    relevant = pin(_in_deliveries_of(published, rows))
     records = pin(read_records(recorded_web(archives)(relevant)))
     filled = archive_verdicts(records).where(F.col("records") > 0)
     compared = pin(relevant.join(filled, "url", "left_semi"))
@@ -79,7 +78,7 @@ def reconcile(archives: DataFrame, states: DataFrame, rows: DataFrame) -> DataFr
     difference = F.when(in_table == 0, "only_archive").when(in_archive == 0, "only_table")
     return (
         side(records_of(records, compared), True)
-        .union(side(rows.where(in_deliveries(_deliveries_in(compared))), False))
+        .union(side(_in_deliveries_of(rows, compared), False))
         .groupBy(*DELIVERY, "id", *MEASURES)
         .agg(
             F.count_if("from_archive").alias("archive_rows"),
@@ -97,5 +96,5 @@ def reconcile(archives: DataFrame, states: DataFrame, rows: DataFrame) -> DataFr
     )
 
 
-def _deliveries_in(frame: DataFrame) -> list:
-    return collect_bounded(frame.select(*DELIVERY).distinct(), MAX_DELIVERIES, "deliveries")
+def _in_deliveries_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_lookup(rows, others.select(*DELIVERY).distinct(), DELIVERY, "left_semi")

@@ -10,15 +10,19 @@ from gridtally.functions.releases import link_release
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.shapes import sorted_list
 from gridtally.schemas import RELEASE
-from gridtally.sources.archives import read_blocks, split_blocks
+from gridtally.sources.archives import decode_blocks, split_blocks
 from gridtally.sources.scratch import pin
+from gridtally.sources.zips import inflate
 
 # Each kind of value is one bit, so that a column's values fold into one number.
 _EMPTY, _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 # Database types in order of preference, each with the kinds of value it can hold.
 _SQL_TYPES = {"int8": _INTEGER, "float8": _EMPTY | _INTEGER | _DECIMAL, "bool": _BOOLEAN}
-_FALLBACK_TYPE = "varchar(100)"
+_TEXT_LIMIT = 100
+_TEXT_TYPE = f"varchar({_TEXT_LIMIT})"
+
+SPARK_TYPES = {"int8": "bigint", "float8": "double", "bool": "boolean", _TEXT_TYPE: "string"}
 
 
 def infer_types(archives: DataFrame) -> DataFrame:
@@ -26,18 +30,16 @@ def infer_types(archives: DataFrame) -> DataFrame:
 
     Archives whose first member is not well-formed CSV give no rows.
     """
-    blocks = read_blocks(archives).where(F.coalesce("member_no", F.lit(0)) == 0)
+    blocks = decode_blocks(inflate(archives)).where(F.coalesce("member_no", F.lit(0)) == 0)
     fields = F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("fields")))
     columns = (
         split_blocks(blocks)
         .select("url", "header", "is_record", fields.alias("index", "field"))
         .withColumn("value", F.coalesce(field_value(F.col("field")), F.lit("")))
         .groupBy("url", "index", F.get("header", "index").alias("column_name"))
-        .agg(F.bit_or(F.when(F.col("is_record"), _kind(F.col("value")))).alias("kinds"))
+        .agg(F.bit_or(F.when(F.col("is_record"), value_kind(F.col("value")))).alias("kinds"))
     )
-    kinds = F.col("kinds")
     faulty = F.bool_or(F.col("index").isNull()).over(Window.partitionBy("url"))
-    fitting = (F.when(kinds.bitwiseAND(~holds) == 0, name) for name, holds in _SQL_TYPES.items())
     return (
         columns.withColumn("faulty", faulty)
         .where(~F.col("faulty"))
@@ -45,7 +47,7 @@ def infer_types(archives: DataFrame) -> DataFrame:
             "url",
             (F.col("index") + 1).alias("pos"),
             "column_name",
-            F.coalesce(*fitting, F.lit(_FALLBACK_TYPE)).alias("sql_type"),
+            type_for(F.col("kinds")).alias("sql_type"),
         )
     )
 
@@ -86,7 +88,29 @@ def drift(columns: DataFrame) -> DataFrame:
     )
 
 
-def _kind(value: Column) -> Column:
+def type_for(kinds: Column) -> Column:
+    """The first database type that holds all these kinds of value; text if there are none."""
+    fitting = (F.when(kinds.bitwiseAND(~holds) == 0, name) for name, holds in _SQL_TYPES.items())
+    return F.coalesce(*fitting, F.lit(_TEXT_TYPE))
+
+
+def common_type(types: Column) -> Column:
+    """The type for a column whose archives suggest the array of distinct `types`."""
+    numbers = F.sort_array(types) == F.lit(["float8", "int8"])
+    return F.when(F.size(types) == 1, F.get(types, 0)).when(numbers, "float8").otherwise(_TEXT_TYPE)
+
+
+def fits(sql_type: Column, kinds: Column, longest: Column) -> Column:
+    """Whether a column of `sql_type` can store values of these kinds, empty ones as null."""
+    typed = (
+        F.when(sql_type == name, kinds.bitwiseAND(~(holds | _EMPTY)) == 0)
+        for name, holds in _SQL_TYPES.items()
+    )
+    return F.coalesce(*typed, longest <= _TEXT_LIMIT, F.lit(True))
+
+
+def value_kind(value: Column) -> Column:
+    """The bit that stands for the kind of a text value; a column's bits are folded by OR."""
     return (
         F.when(value == "", _EMPTY)
         .when(is_integer(value), _INTEGER)

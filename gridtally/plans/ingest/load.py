@@ -1,48 +1,60 @@
 """The ingest: load the portal's new releases into the coverage table and advance the checkpoint.
 
-The data is written first, then the log of loaded links, then the checkpoint. A delivery replaces
-its partition, so a run that stopped before the log can load again without doubling a row. A run
-that finds its own log entry only has the checkpoint left to write.
+The data is written first, then the log of loaded links, then the checkpoint. A delivery that gains
+records is rewritten from those and from the rows of its logged links. So no link loads twice, a
+delisted sheet keeps its rows, and a run that stopped before the log can load again without doubling
+a row. A run that finds its own log entry only has the checkpoint left to write.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.csv_text import field_value
-from gridtally.functions.releases import is_release
+from gridtally.functions.releases import file_name, is_release, link_release
 from gridtally.functions.timestamps import moment
-from gridtally.operators.bounded import collect_bounded
+from gridtally.operators.calendar import deliveries_in, in_deliveries
+from gridtally.operators.joins import join_lookup
+from gridtally.operators.keyed import first_per_key
 from gridtally.operators.shapes import in_even_ranges
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, PendingWork, historize, list_deliveries
-from gridtally.plans.ingest.portal import LayoutChangedError, LinkPattern, match_links, read_fetches
+from gridtally.plans.ingest.portal import (
+    LayoutChangedError,
+    LinkPattern,
+    join_states,
+    match_links,
+    read_fetches,
+)
 from gridtally.schemas import DELIVERY, MEASURES, RELEASE, SCHEMAS, STATE
 from gridtally.sources import archives
-from gridtally.sources.scratch import pin, staging_area
+from gridtally.sources.landing import landed_files, spread_by_url
+from gridtally.sources.scratch import Staging, pin, staging_area
 from gridtally.sources.tables import Database, Table
 from gridtally.sources.web import Web
+from gridtally.sources.zips import inflate
 
 logger = logging.getLogger(__name__)
 
-MAX_NEW_COLUMNS = 1_000
-
 _COVERAGE_DDL = SCHEMAS["coverage_rows"] + ", actual boolean, source_url string"
 _LOAD_ORDER = (RELEASE, STATE, "url", *archives.RECORD_PLACE)
 
 
 @dataclass(frozen=True)
 class IngestStore:
-    """The tables that the ingest reads and writes."""
+    """The tables that the ingest reads and writes. `baseline` is the checkpoint at the outset."""
 
     coverage: Table
     deliveries: Table
     checkpoint: Table
+    baseline: Table
     loaded_links: Table
     failed_pages: Table
     quarantine: Table
@@ -54,6 +66,7 @@ class IngestStore:
             coverage=database.table(name, partition_by=(RELEASE, STATE)),
             deliveries=database.table(f"{name}_deliveries"),
             checkpoint=database.table(f"{name}_bridge"),
+            baseline=database.table(f"{name}_bridge_baseline"),
             loaded_links=database.table(f"{name}_loaded_links", partition_by=("run",)),
             failed_pages=database.table(f"{name}_failed_pages"),
             quarantine=database.table(f"{name}_rejected_links"),
@@ -66,6 +79,7 @@ class IngestStore:
         self.coverage.create(_COVERAGE_DDL)
         earlier = self.coverage.read() if rows is None else rows
         self.put_deliveries(in_even_ranges(earlier, [RELEASE, STATE, "row_id"], earlier.count()))
+        self.baseline.replace(checkpoint)
         self.checkpoint.replace(checkpoint)
 
     def put_deliveries(self, rows: DataFrame) -> None:
@@ -83,21 +97,49 @@ def ingest(
     run_at: datetime,
     *,
     pattern: LinkPattern = LinkPattern(),
+    separators: Sequence[str] = (",",),
     accept_new_columns: bool = False,
+    require_links: bool = True,
 ) -> None:
     """Load what is new on the fetched `pages`, and set each state's checkpoint to its newest load.
 
-    `run_at` names the run: pass the same time again to finish a run that stopped. With
-    `accept_new_columns`, unknown columns widen the table instead of setting their archive aside.
+    A link is new for a state unless it was loaded before or names the release of the baseline.
+    `run_at` names the run: pass the same time again to finish a run that stopped. An archive is
+    read with the first of `separators` under which it is sound. With `accept_new_columns`, unknown
+    columns widen the table instead of setting their archive aside. With `require_links`, a portal
+    that lists nothing fails the run.
     """
-    run = f"{run_at:%Y%m%dT%H%M%S}"
-    if (run,) in store.loaded_links.partitions():
-        logger.info("run %s has loaded its data already", run)
-    else:
-        links = _new_links(pages, store, pattern)
-        loaded = _load(links, web, store, run_at, accept_new_columns)
-        store.loaded_links.replace_partitions(loaded.withColumn("run", F.lit(run)))
-    _advance_checkpoint(store.checkpoint, store.loaded_links.read().where(F.col("run") == run))
+
+    def listed() -> DataFrame:
+        return _listed_links(pages, store, pattern, require_links)
+
+    _run(listed, web, store, run_at, separators, accept_new_columns)
+
+
+def ingest_folder(
+    folder: str,
+    store: IngestStore,
+    run_at: datetime,
+    *,
+    separators: Sequence[str] = (",",),
+    accept_new_columns: bool = False,
+) -> None:
+    """Like `ingest`, for the files below `folder` whose relative path was not loaded before.
+
+    Files are read in place and may be of any size. Only their names tell state and release.
+    """
+    files, url = landed_files(store.coverage.spark, folder), F.col("url")
+
+    def listed() -> DataFrame:
+        named = join_states(files.select("url"), file_name(url), store.checkpoint.read(), "inner")
+        release, unnamed = link_release(url), F.col("kennung").isNull()
+        reason = F.when(unnamed, "state").when(~is_release(release), "release")
+        return files.join(named, "url", "left").select("url", "kennung", release, reason)
+
+    def read_in_place(urls: DataFrame) -> DataFrame:
+        return spread_by_url(files.join(urls, "url", "left_semi"))
+
+    _run(listed, read_in_place, store, run_at, separators, accept_new_columns)
 
 
 def historize_loaded(
@@ -115,10 +157,10 @@ def refresh(
     return historize_loaded(store, history, run_at)
 
 
-def load_status(store: IngestStore) -> DataFrame:
-    """Each state's checkpoint, the links and records ever loaded for it, and its stored rows."""
-    state = F.col(STATE).alias("kennung")
-    links = store.loaded_links.read().groupBy(state, "url")
+def load_status(store: IngestStore, run_at: datetime | None = None) -> DataFrame:
+    """Per state: checkpoint, links and records loaded ever or by one run, and stored rows."""
+    state, log = F.col(STATE).alias("kennung"), store.loaded_links.read()
+    links = (log.where(F.col("run") == _run_name(run_at)) if run_at else log).groupBy(state, "url")
     loaded = (
         links.agg(F.max_by("records", "run").alias("records"))
         .groupBy("kennung")
@@ -129,48 +171,102 @@ def load_status(store: IngestStore) -> DataFrame:
     return states.join(loaded, "kennung", "left").join(stored, "kennung", "left").fillna(0)
 
 
-def _new_links(pages: DataFrame, store: IngestStore, pattern: LinkPattern) -> DataFrame:
-    """The new links by state, with the `reason` if their name alone rules them out."""
+def _run_name(run_at: datetime) -> str:
+    return f"{run_at:%Y%m%dT%H%M%S}"
+
+
+def _run(
+    listed: Callable[[], DataFrame],
+    web: Web,
+    store: IngestStore,
+    run_at: datetime,
+    separators: Sequence[str],
+    accept_new_columns: bool,
+) -> None:
+    """Fetch and check what is `listed` and not yet loaded, and store the sound archives."""
+    run, log = _run_name(run_at), store.loaded_links
+    runs = log.partitions()
+    if (run,) in runs:
+        logger.info("run %s has loaded its data already", run)
+    else:
+        links = listed().toDF("url", *DELIVERY, "reason")
+        links = pin(links.join(log.read(), ["url", STATE], "left_anti") if runs else links)
+        responses = web(links.where(F.col("reason").isNull()).select("url").distinct())
+        with staging_area(links.sparkSession) as staging:
+            records, verdicts = _read(responses, staging, separators, accept_new_columns)
+            loaded = _sort_out(links, verdicts, store.quarantine, run_at)
+            added = _new_columns(records, loaded) if accept_new_columns else []
+            last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
+            count = loaded.agg(F.sum("records")).first()[0] or 0
+            sound = archives.records_of(records, loaded, "separator")
+            rows = _as_rows(in_even_ranges(sound, _LOAD_ORDER, count), added, last_row_id + 1, run_at)
+            if runs:
+                rows = rows.unionByName(_earlier_sheets(store, loaded), allowMissingColumns=True)
+            store.put_deliveries(rows)
+        log.replace_partitions(loaded.drop("separator").withColumn("run", F.lit(run)))
+    _advance_checkpoint(store.checkpoint, log.read())
+
+
+def _listed_links(
+    pages: DataFrame, store: IngestStore, pattern: LinkPattern, required: bool
+) -> DataFrame:
+    """The links by state and release, with the reason if their name alone rules them out."""
     fetches, ok = pin(read_fetches(pages, pattern)), F.col("verdict") == "ok"
     store.failed_pages.append_missing(fetches.where(~ok).drop("links", "offered"), ["fetch_id"])
-    if fetches.where(ok).isEmpty():
+    if required and fetches.where(ok).isEmpty():
         raise LayoutChangedError(f"no page lists a download; see {store.failed_pages.identifier}")
     reason = F.when(F.col("stage_table").isNull(), "file_name").when(
         ~is_release(F.col("release")), "release"
     )
-    new = match_links(fetches, store.checkpoint.read()).where("is_new")
-    return pin(new.select("link", "kennung", "release", reason).toDF("url", *DELIVERY, "reason"))
+    states = store.checkpoint.read()
+    if store.baseline.exists():
+        outset = store.baseline.read().select("kennung", "last_upload")
+        states = states.drop("last_upload").join(outset, "kennung", "left")
+    return match_links(fetches, states).where("is_new").select("link", "kennung", "release", reason)
+
+
+def _read(
+    responses: DataFrame, staging: Staging, separators: Sequence[str], accept_new_columns: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The lines under every separator, and per archive the verdict of its first sound reading."""
+    blocks, several = inflate(responses), len(set(separators)) > 1
+    blocks = staging.write(blocks) if several else blocks
 
+    def parsed(mark: str) -> DataFrame:
+        lines = archives.parse_blocks(blocks, separator=mark, accept_new_columns=accept_new_columns)
+        return lines.withColumn("separator", F.lit(mark))
 
-def _load(
-    links: DataFrame, web: Web, store: IngestStore, run_at: datetime, accept_new_columns: bool
+    records = staging.write(reduce(DataFrame.union, map(parsed, set(separators))))
+    verdicts = archives.archive_verdicts(records, "separator")
+    order = [F.col("verdict") != "ok", F.array_position(F.lit([*separators]), F.col("separator"))]
+    return records, first_per_key(verdicts, ["url"], order) if several else verdicts
+
+
+def _sort_out(
+    links: DataFrame, verdicts: DataFrame, quarantine: Table, run_at: datetime
 ) -> DataFrame:
-    """Fetch and check the archives, store the sound ones, and return their links."""
-    responses = web(links.where(F.col("reason").isNull()).select("url").distinct())
-    with staging_area(links.sparkSession) as staging:
-        lines = archives.read_records(responses, accept_new_columns=accept_new_columns)
-        records = staging.write(lines)
-        verdict = F.coalesce("reason", "verdict", F.lit("missing")).alias("verdict")
-        judged = links.join(archives.archive_verdicts(records), "url", "left")
-        outcomes = pin(judged.select("url", *DELIVERY, verdict, "records"))
-
-        rejected = outcomes.where(F.col("verdict") != "ok").drop("records")
-        stamped = rejected.withColumn("run_at", moment(run_at))
-        store.quarantine.append_missing(stamped, rejected.columns)
-
-        loaded = outcomes.where(F.col("verdict") == "ok").drop("verdict")
-        added = _new_columns(records, loaded) if accept_new_columns else []
-        last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
-        ranges = in_even_ranges(archives.records_of(records, loaded), _LOAD_ORDER, records.count())
-        store.put_deliveries(_as_rows(ranges, added, last_row_id + 1, run_at))
-    return loaded
+    """Set the faulty links aside and return the sound ones."""
+    verdict = F.coalesce("reason", "verdict", F.lit("missing")).alias("verdict")
+    judged = links.join(verdicts, "url", "left")
+    outcomes = pin(judged.select("url", *DELIVERY, verdict, "records", "separator"))
+    rejected = outcomes.where(F.col("verdict") != "ok").drop("records", "separator")
+    quarantine.append_missing(rejected.withColumn("run_at", moment(run_at)), rejected.columns)
+    return outcomes.where(F.col("verdict") == "ok").drop("verdict")
+
+
+def _earlier_sheets(store: IngestStore, loaded: DataFrame) -> DataFrame:
+    """The rows that finished runs loaded into the deliveries which now gain records."""
+    growing = in_deliveries(deliveries_in(loaded.where(F.col("records") > 0)))
+    logged = store.loaded_links.read().where(growing).selectExpr("url AS source_url", STATE)
+    rows = store.coverage.read().where(growing)
+    return join_lookup(rows, logged, logged.columns, "left_semi", spread_by=["row_id"])
 
 
 def _new_columns(records: DataFrame, loaded: DataFrame) -> list[str]:
-    headers = records.dropna(subset="header").join(loaded, "url", "left_semi")
+    headers = records.dropna(subset="header").join(loaded, ["url", "separator"], "left_semi")
     unknown = F.array_except("header", F.lit(list(archives.KNOWN_COLUMNS)))
     names = headers.select(F.explode(unknown)).distinct()
-    return sorted(name for (name,) in collect_bounded(names, MAX_NEW_COLUMNS, "new columns"))
+    return sorted(name for (name,) in names.collect())
 
 
 def _as_rows(ranges: DataFrame, added: list[str], first_id: int, run_at: datetime) -> DataFrame:
@@ -183,6 +279,7 @@ def _as_rows(ranges: DataFrame, added: list[str], first_id: int, run_at: datetim
         moment(run_at).alias("loaded_at"),
         F.lit(True).alias("actual"),
         F.col("url").alias("source_url"),
+        F.col("separator").alias("_separator"),
         *(field_value(F.col("raw_fields")[name]).alias(name) for name in added),
     )
 

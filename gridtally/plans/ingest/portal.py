@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gridtally.functions.markup import attribute_text, start_tags
 from gridtally.functions.releases import link_release, stage_table_name
 from gridtally.functions.urls import decode_entities, resolve_link
-from gridtally.operators.bounded import collect_bounded
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.ordered import with_previous
 from gridtally.sources.scratch import pin
 from gridtally.sources.web import HTTP_OK
 
-MAX_STATES = 1_000
-
 
 class LayoutChangedError(RuntimeError):
     """The portal answered, but without the download links that it should list."""
@@ -125,17 +121,24 @@ def listings(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("link", F.explode_outer("offered")).dropna(subset="link")
 
 
-def states_named_in(link: Column, checkpoint: DataFrame) -> Column:
-    """The (kennung, last_upload) of every state whose file name ending occurs in `link`.
+def join_states(rows: DataFrame, name: Column, checkpoint: DataFrame, how: str) -> DataFrame:
+    """Add `kennung` and `last_upload` of every state whose file name ending occurs in `name`.
 
-    The ending includes the format, which keeps a state apart from one whose name it begins. A
-    substring test cannot be an equi-join, so the few states become part of the expression.
+    The ending includes the format, which keeps a state apart from one whose name it begins. To
+    make this an equi-join, a row offers each part of its name that has the length and the last
+    character of some ending. A left join keeps a row for every such part.
     """
-    ending = F.concat("bundesland", "data_format").alias("ending")
-    states = checkpoint.select("kennung", "last_upload", ending)
-    listed = [row.asDict() for row in collect_bounded(states, MAX_STATES, "states")]
-    constant = F.from_json(F.lit(json.dumps(listed)), ArrayType(states.schema))
-    return F.filter(constant, lambda state: link.contains(state["ending"]))
+    states = pin(checkpoint.selectExpr("kennung", "last_upload", "bundesland || data_format ending"))
+    shapes = F.collect_set(F.length("ending")), F.collect_set(F.right("ending", F.lit(1)))
+    lengths, last_characters = states.agg(*shapes).first()
+    places = F.sequence(F.lit(0), F.length(name))
+    ends = F.filter(places, lambda at: (at == 0) | name.substr(at, F.lit(1)).isin(last_characters))
+
+    def parts_until(end: Column) -> Column:
+        return F.array(*(name.substr(end - size + 1, F.lit(size)) for size in lengths or [0]))
+
+    parts = F.explode_outer(F.array_distinct(F.flatten(F.transform(ends, parts_until))))
+    return join_lookup(rows.withColumn("ending", parts), states, ["ending"], how).drop("ending")
 
 
 def match_links(fetches: DataFrame, checkpoint: DataFrame, prefix: str = "stage") -> DataFrame:
@@ -147,7 +150,10 @@ def match_links(fetches: DataFrame, checkpoint: DataFrame, prefix: str = "stage"
     link, state = F.col("link"), F.col("state")
     loaded = F.coalesce(link.contains(state["last_upload"]), F.lit(False))
     links = listings(fetches).select("link").distinct()
-    return links.withColumn("state", F.explode_outer(states_named_in(link, checkpoint))).select(
+    found = F.when(F.col("kennung").isNotNull(), F.struct("kennung", "last_upload"))
+    offers = join_states(links, link, checkpoint, "left").groupBy("link")
+    named = offers.agg(F.collect_list(found).alias("states"))
+    return named.withColumn("state", F.explode_outer("states")).select(
         "link",
         "state.kennung",
         F.when(state.isNotNull(), ~loaded).alias("is_new"),
@@ -158,6 +164,6 @@ def match_links(fetches: DataFrame, checkpoint: DataFrame, prefix: str = "stage"
 
 def with_delivery(archives: DataFrame, states: DataFrame) -> DataFrame:
     """Each archive once per state that its `url` names, with that state and its release."""
-    url = F.col("url")
-    state = F.explode(states_named_in(url, states)["kennung"])
-    return archives.select("*", state.alias("partitioned"), link_release(url).alias("change_from"))
+    named = join_states(archives, F.col("url"), states, "inner")
+    state, release = F.col("kennung"), link_release(F.col("url"))
+    return named.select(*archives.columns, state.alias("partitioned"), release.alias("change_from"))

@@ -5,18 +5,22 @@ The recorded responses in `release_archives` answer for the web, and jobs work o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.measures import is_served
+from gridtally.functions.timestamps import moment
 from gridtally.plans.catalog.queries import RUN_AT
 from gridtally.plans.history.job import HistoryStore
 from gridtally.plans.history.queries import HISTORY_LABELS, read_coverage, validity_as_text
 from gridtally.plans.ingest import audits, column_types, load, portal
 from gridtally.plans.ingest.portal import LinkPattern
 from gridtally.plans.ingest.staging import staged_releases
+from gridtally.plans.ingest.typed_staging import typed_tables
 from gridtally.schemas import DELIVERY, MEASURES
 from gridtally.sources import archives, landing
 from gridtally.sources.datasets import read_dataset
@@ -103,6 +107,13 @@ def stage_release_tables(spark: SparkSession, data_dir: str, prefix: str = "stag
         )
 
 
+def stage_typed_tables(spark: SparkSession, data_dir: str, prefix: str = "stage") -> DataFrame:
+    """Stage the archives with their inferred column types, and profile each stored column."""
+    database = Database.scratch(spark, "ingest")
+    with typed_tables(_archives(spark, data_dir), database, prefix) as staged:
+        return staged.profile()
+
+
 def release_ingest(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Run the ingest from pages to checkpoint, and list the rows that it loaded."""
     store = working_copy(Database.scratch(spark, "ingest"), data_dir)
@@ -111,6 +122,38 @@ def release_ingest(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     return loaded.select(*DELIVERY, "source_url", "actual", "id", *MEASURES)
 
 
+def release_ingest_separators(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, separators: Sequence[str] = ",;"
+) -> DataFrame:
+    """Run the ingest with semicolon archives welcome too, and list the rows that it loaded."""
+    store = working_copy(Database.scratch(spark, "ingest"), data_dir)
+    load.ingest(*read_portal(spark, data_dir), store, run_at, separators=separators)
+    loaded = store.coverage.read().dropna(subset="source_url")
+    separator = F.col("_separator").alias("separator")
+    return loaded.select(*DELIVERY, "source_url", "actual", "id", *MEASURES, separator)
+
+
+def release_ingest_next_month(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = tuple(datetime(2024, month, 1) for month in (9, 10, 11)),
+) -> DataFrame:
+    """Run the ingest month after month on one store, and show each state after every run.
+
+    A run sees the pages fetched since the run before, and the last one also any later ones.
+    """
+    store = working_copy(Database.scratch(spark, "ingest"), data_dir)
+    (pages, web), reports = read_portal(spark, data_dir), []
+    missed = ((F.col("fetched_at") >= moment(time)).cast("int") for time in run_times[:-1])
+    seen_by = sum(missed, F.lit(1))
+    for run_no, run_at in enumerate(run_times, 1):
+        load.ingest(pages.where(seen_by == run_no), web, store, run_at, require_links=False)
+        reports.append(pin(load.load_status(store, run_at).withColumn("run_no", F.lit(run_no))))
+    return reduce(DataFrame.union, reports).select(
+        "run_no", "kennung", "links_loaded", "rows_loaded", "last_upload", "total_rows"
+    )
+
+
 def release_ingest_new_columns(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
 ) -> DataFrame:

@@ -56,7 +56,7 @@ def staged_releases(
         records = staging.write(read_records(named, ("id", *UNCOPIED_COLUMNS)))
         sound = archive_verdicts(records).where(F.col("verdict") == "ok")
         register = database.table(f"{prefix}_sources")
-        register.replace(sound.select("url", name.alias("stage_table"), _catalog_name(name)))
+        register.replace(sound.select("url", name.alias("stage_table"), catalog_name(name)))
         sources = register.read()
 
         folder = f"{staging.folder}/tables"
@@ -88,7 +88,7 @@ def _describe_tables(sources: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _catalog_name(name: Column) -> Column:
+def catalog_name(name: Column) -> Column:
     """The name itself if the catalog accepts it; else a plain form, kept unique by a digest."""
     plain = F.substring(F.regexp_replace(name, "[^a-z0-9_]", "_"), 1, 100)
     unique = F.concat_ws("_", plain, F.substring(F.sha2(name, 256), 1, 16))

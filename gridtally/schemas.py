@@ -74,6 +74,7 @@ SCHEMAS = {
     ),
     "pages": "page_id bigint, url string, html string",
     "release_archives": "url string, status int, fetched_at timestamp_ntz, content binary",
+    "landed_pieces": "piece_id bigint, path string, data binary",
     "coverage_rows": (
         f"row_id bigint, id string, {_MEASURES}, "
         "change_from string, partitioned bigint, loaded_at timestamp_ntz"

@@ -22,6 +22,7 @@ RESERVED_COLUMNS = (
     "loaded_at",
     "actual",
     "source_url",
+    "_separator",
     "change_to",
     "valid_from",
     "valid_to",
@@ -31,47 +32,54 @@ RESERVED_COLUMNS = (
 RECORD_PLACE = ("member_no", "block_no", "record_no")
 
 
-def read_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def decode_blocks(inflated: DataFrame, separator: str = ",") -> DataFrame:
     """The inflated blocks, spread evenly, with decoded `text` and the `header` as a name list."""
     text, header = F.col("text"), F.col("header")
     decoded = {name: F.try_validate_utf8(F.col(name).cast("string")) for name in ("text", "header")}
-    names = F.transform(
-        csv_text.split_fields(header), lambda name: F.ifnull(csv_text.field_value(name), F.lit(""))
-    )
+    fields = csv_text.split_fields(header, separator)
+    names = F.transform(fields, lambda name: F.ifnull(csv_text.field_value(name), F.lit("")))
     fault = F.least(
         "fault",
         _fault_if(text.isNull(), Fault.ENCODING),
         _fault_if((header == "") | csv_text.has_open_quote(header), Fault.HEADER),
         _fault_if(csv_text.has_open_quote(text), Fault.FIELDS),
     )
-    blocks = inflate(archives, block_bytes).hint("rebalance", "url", "member_no", "block_no")
+    blocks = inflated.hint("rebalance", "url", "member_no", "block_no")
     return blocks.withColumns(decoded).withColumns({"header": names, "fault": fault})
 
 
-def split_blocks(blocks: DataFrame) -> DataFrame:
+def split_blocks(blocks: DataFrame, separator: str = ",") -> DataFrame:
     """One row per line of each block, with its still quoted `fields`.
 
     Header lines and blocks without text keep a row, for which `is_record` is false.
     """
     lines = F.posexplode_outer(csv_text.split_records(F.col("text"))).alias("record_no", "line")
     is_record = F.col("line").isNotNull() & ((F.col("block_no") > 0) | (F.col("record_no") > 0))
+    fields = csv_text.split_fields(F.col("line"), separator)
     ragged = F.col("is_record") & (F.size("fields") != F.size("header"))
     return (
         blocks.select("*", lines)
-        .withColumns({"is_record": is_record, "fields": csv_text.split_fields(F.col("line"))})
+        .withColumns({"is_record": is_record, "fields": fields})
         .withColumn("fault", F.least("fault", _fault_if(ragged, Fault.FIELDS)))
         .drop("text", "line")
     )
 
 
 def read_records(
-    archives: DataFrame,
+    archives: DataFrame, texts: Sequence[str] = ("id",), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """`parse_blocks` for comma-separated archives with known columns."""
+    return parse_blocks(inflate(archives, block_bytes), texts)
+
+
+def parse_blocks(
+    inflated: DataFrame,
     texts: Sequence[str] = ("id",),
     *,
+    separator: str = ",",
     accept_new_columns: bool = False,
-    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """All lines of all archives, with the columns `texts`, the measures and any `fault`.
+    """All lines of all archives, with `texts` as text, the other measures, and any `fault`.
 
     Every data member is read by position under the first one's header, and omitted columns are
     null. `header` is filled on an archive's first row only. With `accept_new_columns`, unknown
@@ -82,7 +90,7 @@ def read_records(
     unknown = F.array_except(header, F.lit(list(KNOWN_COLUMNS)))
     refused = F.filter(unknown, _is_unfit_name) if accept_new_columns else unknown
     bad_header = (F.size(refused) > 0) | (F.size(F.array_distinct(header)) < F.size(header))
-    blocks = read_blocks(archives, block_bytes).withColumns(
+    blocks = decode_blocks(inflated, separator).withColumns(
         {
             "fault": F.least("fault", _fault_if(bad_header, Fault.HEADER)),
             "has_unknown": F.size(unknown) > 0,
@@ -93,32 +101,33 @@ def read_records(
     sound = F.col("is_record") & F.col("fault").isNull()
     bad_number = sound & ~csv_text.are_numbers(*(field[name] for name in MEASURES))
     by_name = F.when(sound & F.col("has_unknown"), F.map_from_arrays(header, "fields"))
-    return split_blocks(blocks).select(
+    numbers = [name for name in MEASURES if name not in texts]
+    return split_blocks(blocks, separator).select(
         "url",
         *RECORD_PLACE,
         "is_record",
         F.coalesce("fault", _fault_if(bad_number, Fault.NUMBER)).alias("fault"),
         F.when(F.greatest(*RECORD_PLACE) == 0, header).alias("header"),
         *(csv_text.field_value(field[name]).alias(name) for name in texts),
-        *(F.when(sound, csv_text.field_number(field[name])).alias(name) for name in MEASURES),
+        *(F.when(sound, csv_text.field_number(field[name])).alias(name) for name in numbers),
         *([by_name.alias("raw_fields")] if accept_new_columns else []),
     )
 
 
-def archive_verdicts(records: DataFrame) -> DataFrame:
+def archive_verdicts(records: DataFrame, *per: str) -> DataFrame:
     """Each archive's `verdict`, 'ok' or its first fault, and if ok its number of `records`."""
     fault = F.min("fault")
     named = F.get(F.lit([member.name.lower() for member in Fault]), fault - 1)
-    return records.groupBy("url").agg(
+    return records.groupBy("url", *per).agg(
         F.coalesce(named, F.lit("ok")).alias("verdict"),
         F.when(fault.isNull(), F.count_if("is_record")).alias("records"),
     )
 
 
-def records_of(records: DataFrame, archives: DataFrame) -> DataFrame:
+def records_of(records: DataFrame, archives: DataFrame, *per: str) -> DataFrame:
     """The data records of the chosen `archives`, with the columns of their rows there."""
     data = records.where("is_record").drop("is_record", "fault", "header")
-    return join_lookup(data, archives, ["url"])
+    return join_lookup(data, archives, ["url", *per], spread_by=RECORD_PLACE)
 
 
 def _fault_if(condition: Column, fault: Fault) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import io
 import re
-import shutil
 from dataclasses import dataclass
 from functools import cached_property
 from typing import IO
@@ -70,19 +69,22 @@ class SharedFolder:
         """Whether the file `name` has been saved."""
         return self._files.get_file_info(name).is_file
 
-    def save(self, name: str, source: IO[bytes]) -> None:
-        """Write the file `<subfolder>/<file>`, which gets its name only once it is complete."""
-        subfolder = name.rpartition("/")[0]
+    def save(self, name: str, source: IO[bytes]) -> str:
+        """Write `<subfolder>/<file>`, named only once it is complete, and return its SHA-256."""
+        subfolder, digest = name.rpartition("/")[0], hashlib.sha256()
         partial = f"{subfolder}/.{uuid4().hex}.partial"
         self._files.create_dir(subfolder)
         target = self._files.open_output_stream(partial, compression=None)
         try:
             with target:
-                shutil.copyfileobj(source, target, CHUNK_BYTES)
+                while chunk := source.read(CHUNK_BYTES):
+                    digest.update(chunk)
+                    target.write(chunk)
         except BaseException:
             self._files.delete_file(partial)
             raise
         self._files.move(partial, name)
+        return digest.hexdigest()
 
     def mapped(self, name: str) -> pa.Buffer:
         """A saved file's bytes: memory-mapped from a mounted folder, else fetched in one read."""

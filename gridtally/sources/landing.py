@@ -9,15 +9,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from typing import IO
+from urllib.parse import unquote, urlsplit
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gridtally.operators.bounded import local_frame
 from gridtally.operators.rowwise import expand_rows
 from gridtally.sources.files import SharedFolder, name_for
-from gridtally.sources.scratch import pin
+from gridtally.sources.scratch import list_paths, pin
 from gridtally.sources.web import HTTP_OK, Web, bodies, open_body
 from gridtally.sources.zips import UNREADABLE, member_role, verify_member
 
@@ -42,6 +44,22 @@ def landed_archives(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below `folder`, empty ones too, as responses whose `url` is the relative path."""
+    listing = spark.read.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup="true")
+    depth = urlsplit(list_paths(spark, folder)[0]).path.rstrip("/").count("/") + 1
+    rows = (
+        (unquote(urlsplit(uri).path.split("/", depth)[-1]), HTTP_OK, uri)
+        for uri in listing.inputFiles()
+    )
+    return local_frame(spark, rows, "url string, status int, path string")
+
+
+def spread_by_url(rows: DataFrame) -> DataFrame:
+    """Deal small rows that each stand for a whole file over all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "url")
+
+
 def download(urls: DataFrame, web: Web, folder: SharedFolder) -> DataFrame:
     """Save each distinct address that is not in `folder` yet, and return a manifest of all.
 
@@ -62,7 +80,7 @@ def download(urls: DataFrame, web: Web, folder: SharedFolder) -> DataFrame:
                 folder.save(name_for(url), body)
         return look_up(url, "failed")
 
-    before = pin(expand_rows(urls.select("url").distinct(), look_up, _DOWNLOAD_DDL))
+    before = pin(expand_rows(spread_by_url(urls.select("url").distinct()), look_up, _DOWNLOAD_DDL))
     responses = web(before.where(F.col("outcome") != "saved").select("url"))
     answered = pin(expand_rows(bodies(responses), save, _DOWNLOAD_DDL))
     return before.join(answered, "url", "left_anti").unionByName(answered)
@@ -102,7 +120,7 @@ def _save_members(url: str, archive: ZipFile, folder: SharedFolder) -> Iterator[
         if member_role(entry.filename) == "data":
             name = f"{name_for(url)}/{pos}-{re.sub('[^A-Za-z0-9._-]', '_', entry.filename)[-100:]}"
             with archive.open(entry) as stream:
-                folder.save(name, stream)
-            yield *listed, folder.measure(name)[1], folder.path(name)
+                digest = folder.save(name, stream)
+            yield *listed, digest, folder.path(name)
         elif not entry.filename.endswith("/"):
             yield *listed, None, None

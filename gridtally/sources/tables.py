@@ -68,13 +68,9 @@ class Database:
 
     def scan(self, like: str, unlike: str | None = None) -> DataFrame:
         """The tables that `find` gives, as one by column name, with `source_table` on each row."""
-        frames = [
-            table.read().withColumn("source_table", F.lit(table.name))
-            for table in self.find(like, unlike)
-        ]
-        if not frames:
+        if not (tables := self.find(like, unlike)):
             raise LookupError(f"no table in {self.name} matches {like!r}")
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        return scan_tables(tables)
 
 
 @dataclass(frozen=True)
@@ -225,6 +221,12 @@ class Table:
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
 
+def scan_tables(tables: Iterable[Table]) -> DataFrame:
+    """One or more tables as one by column name, with `source_table` on each row."""
+    frames = (table.read().withColumn("source_table", F.lit(table.name)) for table in tables)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def _partition_values(folder: str) -> tuple[str, ...]:
     values = (unquote(part.partition("=")[2]) for part in folder.split("/"))
     return tuple("" if value == _EMPTY_PARTITION else value for value in values)

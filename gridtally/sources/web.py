@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.timestamps import moment
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.rowwise import expand_rows
 from gridtally.sources.files import SharedFolder, StoredFile, name_for
 from gridtally.sources.scratch import pin
@@ -53,8 +53,18 @@ def open_body(content: bytes | None, path: str | None) -> IO[bytes] | None:
 
 
 def recorded_web(responses: DataFrame) -> Web:
-    """A web that answers from a table of earlier responses, one per url."""
-    return lambda urls: join_lookup(responses, urls.select("url"), ["url"], "left_semi")
+    """A web that answers from a table of earlier responses, one per url.
+
+    Responses are picked by two hashes of the address, which stay small enough to broadcast far
+    longer than the addresses do. Until then no body is shuffled.
+    """
+    hashes = {"_hash": F.xxhash64("url"), "_second_hash": F.xxhash64(F.lit(1), "url")}
+
+    def answer(urls: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(urls.withColumns(hashes).select(*hashes))
+        return responses.withColumns(hashes).join(wanted, [*hashes], "left_semi").drop(*hashes)
+
+    return answer
 
 
 class Response(NamedTuple):

@@ -2,7 +2,7 @@
 
 A deflate stream cannot be split, so one task inflates one archive. That task does nothing else:
 it cuts the text between records and hands the blocks to Spark, which spreads them over the
-cluster for parsing. Memory use does not depend on a member's size.
+cluster for parsing. Memory use follows the longest record, not a member's size.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import lzma
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from enum import IntEnum
 from functools import partial
 from typing import IO
@@ -25,8 +26,8 @@ from gridtally.sources.web import bodies, open_body
 
 BLOCK_BYTES = 256 << 10
 
-# Text that runs this long without ending a record is taken for an unclosed quote.
-MAX_RECORD_BYTES = 256 << 20
+# A record longer than this many blocks is held in memory only once it is known to end.
+_BLOCKS_HELD_ON_TRUST = 64
 
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported archives.
 UNREADABLE = (
@@ -102,25 +103,49 @@ def _data_blocks(archive: ZipFile, block_bytes: int) -> Iterator[tuple]:
         if member_role(entry.filename) != "data":
             verify_member(archive, entry)
             continue
-        with archive.open(entry) as stream:
-            for block_no, (text, whole) in enumerate(_cut_between_records(stream, block_bytes)):
-                if header is None:
-                    header = _FIRST_RECORD.match(text)[0]
-                yield member_no, block_no, header, text, None if whole else int(Fault.FIELDS)
+        blocks = _cut_between_records(partial(archive.open, entry), block_bytes)
+        for block_no, (text, whole) in enumerate(blocks):
+            if header is None:
+                header = _FIRST_RECORD.match(text)[0]
+            yield member_no, block_no, header, text, None if whole else int(Fault.FIELDS)
         member_no += 1
 
 
-def _cut_between_records(stream: IO[bytes], block_bytes: int) -> Iterator[tuple[bytes, bool]]:
+def _cut_between_records(
+    open_member: Callable[[], IO[bytes]], block_bytes: int
+) -> Iterator[tuple[bytes, bool]]:
     """At least one block, each with whether it really ends where a record does."""
-    held = stream.read(len(codecs.BOM_UTF8) + block_bytes).removeprefix(codecs.BOM_UTF8)
-    while more := stream.read(max(block_bytes, len(held) // 2)):
-        if end := _last_record_end(held):
-            yield held[:end], True
-        elif len(held) > MAX_RECORD_BYTES:
-            end = held.rfind(b"\n") + 1 or len(held)
-            yield held[:end], False
-        held = held[end:] + more
-    yield held, True
+    with open_member() as stream, ExitStack() as closing:
+        held = stream.read(len(codecs.BOM_UTF8) + block_bytes).removeprefix(codecs.BOM_UTF8)
+        scout, ends = None, None
+        while more := stream.read(max(block_bytes, len(held) // 2)):
+            if ends is False:
+                end = _last_character_start(held)
+            elif end := _last_record_end(held):
+                ends = None
+            elif ends is None and len(held) > _BLOCKS_HELD_ON_TRUST * block_bytes:
+                scout = scout or closing.enter_context(open_member())
+                scout.seek(stream.tell() - len(more) - len(held))
+                ends = _record_ends(scout)
+            if end:
+                yield held[:end], ends is not False
+            held = held[end:] + more
+        yield held, ends is not False
+
+
+def _record_ends(stream: IO[bytes]) -> bool:
+    """Whether the record that starts here ends outside quotes; nothing of it is kept."""
+    open_quote = b""
+    while chunk := stream.read(BLOCK_BYTES):
+        if _last_record_end(chunk := open_quote + chunk):
+            return True
+        open_quote = b'"' * (chunk.count(b'"') % 2)
+    return not open_quote
+
+
+def _last_character_start(text: bytes) -> int:
+    """A place to cut UTF-8 without making it look malformed."""
+    return max(len(text) - 4, len(text.rstrip(bytes(range(0x80, 0xC0)))) - 1, 0)
 
 
 def _last_record_end(text: bytes) -> int:

@@ -93,7 +93,8 @@ def test_scratch_lives_in_the_configured_folder(spark):
     assert not folder.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_cluster_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    monkeypatch.setattr("gridtally.sources.scratch._local_default", "/local/disk")
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://w"})
+    assert shared_root(session) == "hdfs://w/gridtally-scratch"
