@@ -45,10 +45,10 @@ def watch_links(
     download_list = target.database.table("download_list")
     download_list.create("link string")
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         changed = pin(batch)
         download_list.append_missing(changed.select("link"), ["link"])
-        sightings.upsert(changed, changed)
+        sightings.upsert(changed, number)
 
     first = F.min(F.struct("fetched_at", "fetch_id"))
     links = portal.listings(portal.read_fetches(pages, pattern)).groupBy("link")
@@ -80,17 +80,19 @@ def historize_arrivals(
     verdict = (
         F.when(F.col("verdict") != "ok", F.col("verdict"))
         .when(~is_release(link_release(url)), "release")
-        .when(F.size(portal.states_named_in(url, states)) == 0, "state")
+        .when(F.col(STATE).isNull(), "state")
         .otherwise("ok")
     )
 
     def handle(batch: DataFrame, number: int) -> None:
         with staging_area(batch.sparkSession) as staging:
             lines = staging.write(read_records(batch))
-            judged = pin(archive_verdicts(lines).select("url", verdict.alias("verdict")))
-            rejected.add(judged.where(F.col("verdict") != "ok"), number)
-            sound = judged.where(F.col("verdict") == "ok").select("url")
-            records = records_of(lines, portal.with_delivery(sound, states))
+            checked = pin(archive_verdicts(lines))
+            placed = checked.join(portal.with_delivery(checked.select("url"), states), "url", "left")
+            judged = pin(placed.select("url", *DELIVERY, verdict.alias("verdict")))
+            faulty = judged.where(F.col("verdict") != "ok").select("url", "verdict")
+            rejected.add(faulty.distinct(), number)
+            records = records_of(lines, judged.where(F.col("verdict") == "ok").drop("verdict"))
             unkeyed.add(records.where(F.col("id").isNull()).hint("rebalance"), number)
             keyed, order = records.dropna(subset="id"), [RELEASE, STATE, *_BY_PLACE.order]
             stored = landed.add(in_even_ranges(keyed, order, lines.count()), number)
@@ -123,7 +125,8 @@ def alert_on_losses(
         seen = state.update(batch, number)
         paired = counting(seen).withColumn("before", last_seen)
         moves = row_per_column(paired, [*CELL, RELEASE], "measure", measures, both_values)
-        alerts.upsert(moves.where(is_served("old_value") & ~is_served("now")).drop("now"), seen)
+        losses = moves.where(is_served("old_value") & ~is_served("now")).drop("now")
+        alerts.upsert(losses, number, touched=seen)
 
     keyed = rows.dropna(subset="id").select(*CELL, RELEASE, "row_id", *measures)
     return target.start("coverage_losses", keyed, handle)

@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridtally.operators.bounded import collect_bounded, local_frame
-from gridtally.operators.diff import absent_by_key
+from gridtally.functions.quoting import sql_name
+from gridtally.operators.bounded import local_frame
 from gridtally.operators.joins import join_lookup
 from gridtally.sources.scratch import pin
 from gridtally.sources.tables import Database, Table
 
-MAX_BUCKETS = 120_000
+# Up to this many touched keys are named in the state's scan, which then skips most of its pages.
+_KEYS_PUSHED_DOWN = 1_000
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,13 @@ class StreamTarget:
     """Where a streaming job keeps its tables and its progress, and how it is triggered.
 
     Without an `interval` the job handles what has arrived and stops, to be started again by a
-    scheduler. `buckets` is the number of parts that keyed tables are rewritten in, and
-    `state_span` the number of batches after which state is compacted. Neither may change later,
-    so choose `buckets` for the tables' final size.
+    scheduler. `state_span` is the number of batches after which state is compacted, and may not
+    change later.
     """
 
     database: Database
     checkpoint: str
     interval: str | None = None
-    buckets: int = 8
     state_span: int = 50
 
     def start(
@@ -69,36 +68,51 @@ class StreamTarget:
         """The state kept in the log table `name`."""
         return FoldedState(self.batch_log(name), tuple(keys), fold, self.state_span)
 
-    def keyed_table(
-        self, name: str, columns: str, keys: Sequence[str], bucket: Column | None = None
-    ) -> KeyedTable:
-        """The table `name`, created if missing, split by `bucket` or else by a hash of `keys`."""
-        # The count is part of the column's name, so a changed count fails instead of losing rows.
-        column = f"bucket_of_{self.buckets}" if bucket is None else "bucket"
-        hashed = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
-        table = self.database.table(name, [column])
-        table.create(StructType.fromDDL(columns).add(column, "long"))
-        return KeyedTable(table, tuple(keys), hashed if bucket is None else bucket)
+    def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+        """The view `name` and the table of changes behind it, both created if missing."""
+        changes = self.batch_log(f"{name}_changes")
+        changes.table.create(f"{columns}, gone boolean, batch bigint")
+        shown = ", ".join(map(sql_name, StructType.fromDDL(columns).names))
+        newest = f"rank() OVER (PARTITION BY {', '.join(map(sql_name, keys))} ORDER BY batch DESC)"
+        self.database.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.database.table(name).identifier} AS SELECT {shown} "
+            f"FROM (SELECT *, {newest} AS age FROM {changes.table.identifier}) "
+            "WHERE age = 1 AND NOT gone"
+        )
+        return KeyedTable(changes, tuple(keys))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which all rows of a key are replaced at once, rewriting only their bucket."""
+    """Rows by key, stored as each batch's changes; a reader takes a key's newest batch.
 
-    table: Table
+    A batch absorbs earlier ones only while they are at most twice its own size. So a small batch
+    leaves large files alone, and the number of stored batches stays logarithmic.
+    """
+
+    changes: BatchLog
     keys: tuple[str, ...]
-    bucket: Column
 
-    def upsert(self, rows: DataFrame, touched: DataFrame) -> None:
-        """Make `rows` the only rows of the keys that occur in `touched`."""
-        (column,) = self.table.partition_by
-        buckets = collect_bounded(touched.select(self.bucket).distinct(), MAX_BUCKETS, "buckets")
-        if not buckets:
+    def upsert(self, rows: DataFrame, batch: int, touched: DataFrame | None = None) -> None:
+        """Make `rows` the only rows of their keys, and leave the other `touched` keys none."""
+        added = pin(rows.withColumn("gone", F.lit(False)))
+        if touched is not None:
+            emptied = touched.select(*self.keys).subtract(added.select(*self.keys))
+            added = pin(added.unionByName(emptied.withColumn("gone", F.lit(True)), True))
+        if not (size := added.count()):
             return
-        stored = self.table.read().where(F.col(column).isin([row[0] for row in buckets]))
-        kept = absent_by_key(stored, touched, self.keys)
-        merged = kept.unionByName(rows.withColumn(column, self.bucket))
-        self.table.replace_partitions(merged, covering=buckets)
+        stored, absorbed = self.changes.table.read(), []
+        sizes = sorted(stored.groupBy("batch").count().collect())
+        # An earlier attempt at this batch may hold batches that it absorbed.
+        while sizes and (sizes[-1]["batch"] == batch or sizes[-1]["count"] <= 2 * size):
+            earlier, count = sizes.pop()
+            absorbed, size = [*absorbed, earlier], size + count
+        if absorbed:
+            merged = stored.where(F.col("batch").isin(absorbed)).unionByName(added, True)
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("batch")))
+            newest = merged.withColumn("age", age).where(F.col("age") == 1).drop("age")
+            added = newest if sizes else newest.where(~F.col("gone"))
+        self.changes.add(added, batch, retiring=absorbed)
 
 
 @dataclass(frozen=True)
@@ -139,22 +153,23 @@ class FoldedState:
         """Take in a batch, and return all partial aggregates of the keys that occur in it."""
         first = batch - batch % self.span
         if batch == first > 0:
-            added, earlier = pin(self.fold(rows)), batch - self.span
-            whole = self.fold(self.log.through(batch - 1, earlier).unionByName(added))
+            added, earlier = pin(self._folded(rows)), batch - self.span
+            whole = self._folded(self.log.through(batch - 1, earlier).unionByName(added))
             # A replay of this batch needs the span just folded, so the one before that retires.
             self.log.add(whole, batch, retiring=range(earlier - self.span, earlier))
         else:
-            added = self.log.add(self.fold(rows), batch)
+            added = self.log.add(self._folded(rows), batch)
         return pin(self._with_keys_of(added, self.log.through(batch, first)))
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """Files are sorted by a hash of the whole key, so each page holds a narrow range of it."""
+        hashed = self.fold(rows.drop("key_hash")).withColumn("key_hash", F.xxhash64(*self.keys))
+        return hashed.sortWithinPartitions("key_hash")
+
     def _with_keys_of(self, added: DataFrame, state: DataFrame) -> DataFrame:
-        """Keys are matched by hash, which may harmlessly bring all rows of some other key too.
-
-        The batch's range of the first key reaches the scan, so files outside it can be skipped.
-        """
-        lead, kind = F.col(self.keys[0]), added.schema[self.keys[0]].dataType
-        extremes = added.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
-        in_range = lead.isNull() | lead.between(*(F.lit(text).cast(kind) for text in extremes))
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        nearby, touched = state.where(in_range).select("*", key_hash), added.select(key_hash)
-        return join_lookup(nearby, touched.distinct(), ["key_hash"], "left_semi").drop("key_hash")
+        """Keys are matched by hash, which may harmlessly bring all rows of some other key too."""
+        touched = pin(added.select("key_hash").distinct())
+        hashes = [row.key_hash for row in touched.take(_KEYS_PUSHED_DOWN + 1)]
+        if len(hashes) <= _KEYS_PUSHED_DOWN:
+            return state.where(F.col("key_hash").isin(hashes)).drop("key_hash")
+        return join_lookup(state, touched, ["key_hash"], "left_semi").drop("key_hash")

@@ -42,6 +42,7 @@ def feed_queue(
     again. The look-back month is counted from `run_at` throughout.
     """
     queue, quarantine = sync.queue_tables(target.database)
+    details = pin(latest_snapshots(snapshots))
 
     def per_layer(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*report.UPLOAD_GROUP, "layer").agg(F.max("time").alias("time"))
@@ -50,16 +51,15 @@ def feed_queue(
 
     def handle(batch: DataFrame, number: int) -> None:
         summary = report.summarise(state.update(batch, number))
-        sync.enqueue(report.describe(summary, snapshots), queue, quarantine, run_at, rule)
+        sync.enqueue(report.describe(summary, details), queue, quarantine, run_at, rule)
 
     return target.start(rule.job, report.reportable(uploads, run_at), handle)
 
 
 def count_hourly(uploads: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the table `hourly_uploads`: rows, distinct features and projects per source and hour."""
-    keys, hour = ("hour_start", "source"), F.col("hour_start")
-    by_month = F.year(hour) * 100 + F.month(hour)
-    result = target.keyed_table("hourly_uploads", _HOURLY_DDL, keys, by_month)
+    keys = ("hour_start", "source")
+    result = target.keyed_table("hourly_uploads", _HOURLY_DDL, keys)
     per_feature = partial(_fold_spans, by=[*keys, "feature_id", "fid"])
     state = target.folded_state("hourly_uploads_state", keys, per_feature)
 
@@ -71,7 +71,7 @@ def count_hourly(uploads: DataFrame, target: StreamTarget) -> StreamingQuery:
             F.count_distinct("fid").alias("projects"),
             F.max("last").alias("last_upload"),
         )
-        result.upsert(hours, seen)
+        result.upsert(hours, number)
 
     timed = uploads.dropna(subset="time").withColumn("hour_start", slot_start(F.col("time"), 60))
     return target.start("hourly_uploads", timed, handle)
@@ -92,7 +92,7 @@ def track_sessions(
     def handle(batch: DataFrame, number: int) -> None:
         slotted = batch.withColumn("slot", slot_start(F.col("time"), gap_minutes))
         seen = state.update(_as_spans(slotted), number)
-        result.upsert(_join_slots(seen, gap_minutes), seen)
+        result.upsert(_join_slots(seen, gap_minutes), number)
 
     return target.start("upload_sessions", uploads.dropna(subset=["fid", "time"]), handle)
 
@@ -101,13 +101,8 @@ def track_latest_snapshots(snapshots: DataFrame, target: StreamTarget) -> Stream
     """Keep the table `latest_snapshots`: each project's latest snapshot and how many it has."""
     columns = SCHEMAS["project_snapshots"] + ", snapshots bigint"
     result = target.keyed_table("latest_snapshots", columns, ["fod_id"])
-
-    def handle(batch: DataFrame, _: int) -> None:
-        changed = pin(batch)
-        result.upsert(changed, changed)
-
     latest = latest_snapshots(snapshots, F.count("*").alias("snapshots"))
-    return target.start("latest_snapshots", latest, handle, "update")
+    return target.start("latest_snapshots", latest, result.upsert, "update")
 
 
 def _as_spans(uploads: DataFrame) -> DataFrame:

@@ -77,11 +77,24 @@ def test_state_is_compacted_and_survives_replays(spark, database, tmp_path):
     assert state.log.table.partitions() == {("2",), ("3",), ("4",)}
 
 
+def test_small_batches_leave_large_files_alone_and_survive_replays(spark, database, tmp_path):
+    keyed = StreamTarget(database, str(tmp_path)).keyed_table("keyed", "id long, n int", ["id"])
+    keyed.upsert(spark.range(100).selectExpr("id", "0 AS n"), 0)
+    large = set(keyed.changes.table.read().inputFiles())
+    for batch in (1, 2, 2, 3):
+        touched = spark.range(batch, batch + 2)
+        keyed.upsert(spark.range(batch, batch + 1).selectExpr("id", "1 AS n"), batch, touched)
+    assert large < set(keyed.changes.table.read().inputFiles())
+    assert keyed.changes.table.partitions() == {("0",), ("3",)}
+    expected = [(key, int(key in (1, 2, 3))) for key in range(100) if key != 4]
+    assert_same_rows(database.table("keyed").read(), expected)
+
+
 def test_hourly_counts_take_late_and_resent_rows(run, database):
     first = [feature(0), feature(60), feature(None)]
     run(uploads.count_hourly, "np_uploads", first, [feature(0), feature(59, None, number=2)])
     expected = [("np", at(0), 3, 2, 1, at(59)), ("np", at(60), 1, 1, 1, at(60))]
-    assert_same_rows(database.table("hourly_uploads").read().drop("bucket"), expected)
+    assert_same_rows(database.table("hourly_uploads").read(), expected)
 
 
 def test_a_late_row_joins_two_sessions(run, database):
@@ -92,7 +105,7 @@ def test_a_late_row_joins_two_sessions(run, database):
         ("7", None, at(90.1), at(90.1), 1, 1),
         ("8", None, at(5), at(5), 1, 1),
     ]
-    assert_same_rows(database.table("upload_sessions").read().drop("bucket_of_8"), expected)
+    assert_same_rows(database.table("upload_sessions").read(), expected)
 
 
 def test_a_late_snapshot_never_replaces_a_higher_one(run, database):
@@ -130,7 +143,7 @@ def test_each_link_is_announced_once(run, database):
 
     run(releases.watch_links, "portal_pages", [fetch(1, 9, "a", "a")], [fetch(2, 0, "a", "b")])
     a, b = f"{PORTAL}/a", f"{PORTAL}/b"
-    sightings = database.table("link_sightings").read().drop("bucket_of_8")
+    sightings = database.table("link_sightings").read()
     assert_same_rows(sightings, [(a, at(0), at(9), 2, 2), (b, at(0), at(0), 2, 1)])
     assert_same_rows(database.table("download_list").read(), zip([a, b]))
 
@@ -143,7 +156,7 @@ def test_a_correction_withdraws_an_alert(run, database):
     first += [row(3, "B", "202401", 1.5), row(9, "B", "202407", None)]
     second = [row(5, "A", "202407", 1.0), row(6, "B", "202404", 0.6), row(7, "B", "202407", 3.0)]
     run(releases.alert_on_losses, "coverage_rows", first, second)
-    alerts = database.table("coverage_losses").read().drop("bucket_of_8")
+    alerts = database.table("coverage_losses").read()
     assert_same_rows(alerts, [(1, "B", "202407", "lte", "202404", 0.6)])
 
 
