@@ -1,7 +1,7 @@
 """Reproducible k-means for integer vectors.
 
 MLlib's result depends on how its input is partitioned, and it may leave clusters empty. Here the
-start is drawn by hash and all sums are integers, so the same rows always give the same clusters.
+start is chosen greedily and all sums are integers, so equal rows give equal clusters.
 Each step is one aggregation over the distinct vectors, weighted by how often they occur.
 """
 
@@ -13,33 +13,33 @@ from pyspark.sql import functions as F
 
 from gridtally.sources.scratch import pin
 
-SEED_SAMPLE = 256
-SEED_TRIALS = 40
-MAX_STEPS = 50
+# How many points compete for each seed. Each is judged by its distance to all points.
+SEED_RIVALS = 32
 
 
-def k_means(rows: DataFrame, vector: str, k: int, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
     """Add `cluster_id` and the squared `distance` of `vector` to its cluster's mean.
 
     There are `k` non-empty clusters, or one per distinct vector if those are fewer.
     """
     rows = pin(rows)
     points = pin(rows.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight")))
-    sample, weights = _weighted_sample(points, seed_sample)
-    if not len(sample):
+    heaviest = points.orderBy(F.desc("weight"), "point").first()
+    if heaviest is None:
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
-    # Seeds are distinct points, so the first step leaves no cluster empty.
-    centres = _seeds(sample, weights, min(k, len(sample)))
-    means = _cluster_means(points, centres)
-    for _ in range(MAX_STEPS):
-        moved = _cluster_means(points, means)
-        if len(moved) < len(means) or np.array_equal(moved, means):
+    k, centres = min(k, points.count()), np.array([heaviest.point], float)
+    # Every step lowers the sum of distances, so the loop ends. An emptied cluster is seeded anew.
+    while True:
+        while len(centres) < k:
+            centres = np.vstack([centres, _next_seed(points, centres)])
+        means = _cluster_means(points, centres)
+        if np.array_equal(means, centres):
             break
-        centres, means = means, moved
+        centres = means
 
     assigned = rows.withColumn("cluster_id", _nearest(vector, centres))
-    return assigned.withColumn("distance", _distances(vector, means)[F.col("cluster_id")])
+    return assigned.withColumn("distance", _distances(vector, centres)[F.col("cluster_id")])
 
 
 def _distances(vector: str, centres: np.ndarray) -> Column:
@@ -63,27 +63,12 @@ def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.array([values for _, values in sorted(clusters)])
 
 
-def _weighted_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007), with weights that stand for the rest."""
-    uniform = (F.pmod(F.xxhash64("point"), F.lit(1 << 32)) + 1) / (1 << 32)
-    ranked = points.withColumn("priority", F.col("weight") / uniform)
-    drawn = ranked.orderBy(F.desc("priority"), "point").take(size + 1)
-    floor = drawn.pop().priority if len(drawn) > size else 0
-    weights = np.array([max(row.weight, floor) for row in drawn])
-    return np.array([row.point for row in drawn], float), weights
-
-
-def _seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The `k` sample points that serve the sample best, by greedy swaps from random starts."""
-    cost = weights * ((sample[:, None] - sample[None]) ** 2).sum(axis=2)
-    random = np.random.default_rng(0)
-
-    def improve(chosen: np.ndarray) -> np.ndarray:
-        for slot in [*range(k)] * 3:
-            by_others = cost[np.delete(chosen, slot)].min(axis=0, initial=np.inf)
-            chosen[slot] = np.minimum(cost, by_others).sum(axis=1).argmin()
-        return chosen
-
-    trials = (improve(random.permutation(len(sample))[:k]) for _ in range(SEED_TRIALS))
-    best = sample[min(trials, key=lambda chosen: cost[chosen].min(axis=0).sum())]
-    return best[np.argsort(best.sum(axis=1), kind="stable")]
+def _next_seed(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Of the points that `centres` serve worst, the one that lowers the sum of distances most."""
+    weight, gap = F.col("weight"), F.col("gap")
+    apart = points.withColumn("gap", F.array_min(_distances("point", centres)))
+    worst = apart.orderBy((weight * gap).desc(), "point").take(SEED_RIVALS)
+    rivals = np.array([row.point for row in worst if row.gap > 0], float)
+    tried = apart.select("*", F.posexplode(_distances("point", rivals)).alias("rival", "distance"))
+    total = F.sum(weight * F.least(gap, "distance").cast("decimal(20,6)"))
+    return rivals[min(tried.groupBy("rival").agg(total).collect(), key=lambda row: row[::-1]).rival]

@@ -111,7 +111,7 @@ def test_clusters_are_tight_and_their_distances_true(result, data_dir, medium_di
 
 def test_clusters_do_not_depend_on_partitioning(spark):
     rows = spark.range(400).selectExpr("id", "array(int(id % 7), int(id % 11)) AS v")
-    first, second = (k_means(rows.repartition(n), "v", 3, seed_sample=10) for n in (1, 5))
+    first, second = (k_means(rows.repartition(n), "v", 3) for n in (1, 5))
     assert_same_rows(first.drop("v"), second.drop("v"))
 
 
