@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators.bounded import local_frame
 from gridtally.operators.snapshots import HistoryRule
+from gridtally.plans.coverage.map_layers import publish_layers
 from gridtally.plans.history.job import HistoryStore
 from gridtally.plans.history.queries import read_coverage
+from gridtally.plans.history.state_tables import historize_tables
 from gridtally.plans.ingest import load
 from gridtally.plans.ingest.queries import read_portal
 from gridtally.plans.queue import sync, upkeep
@@ -118,12 +120,16 @@ def _init_coverage(spark: SparkSession, options: Namespace) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the portal's new releases into the coverage table."""
     store = load.IngestStore.within(Database.open(spark, options.database))
+    reading = {"separators": options.separators, "accept_new_columns": options.accept_new_columns}
+    if options.folder:
+        load.ingest_folder(options.folder, store, options.run_at, **reading)
+        return
     if options.portal:
         web = LiveWeb(landing=options.landing)
         pages = web.pages(local_frame(spark, zip(options.portal), "url string"), options.run_at)
     else:
         pages, web = read_portal(spark, options.data)
-    load.ingest(pages, web, store, options.run_at, accept_new_columns=options.accept_new_columns)
+    load.ingest(pages, web, store, options.run_at, **reading)
 
 
 def _historize(spark: SparkSession, options: Namespace) -> None:
@@ -133,6 +139,19 @@ def _historize(spark: SparkSession, options: Namespace) -> None:
     load.historize_loaded(*stores, options.run_at, HistoryRule(compared=tuple(options.compare)))
 
 
+def _historize_tables(spark: SparkSession, options: Namespace) -> None:
+    """Fill in the history of every state table that a name pattern finds."""
+    database = Database.open(spark, options.database)
+    rule = HistoryRule(compared=tuple(options.compare))
+    historize_tables(database, options.run_at, options.like, options.unlike, rule)
+
+
+def _publish_maps(spark: SparkSession, options: Namespace) -> None:
+    """Replace the map layers by the coverage table's newest release."""
+    database = Database.open(spark, options.database)
+    publish_layers(load.IngestStore.within(database).coverage.read(), database)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """The monthly job: ingest, then historise."""
     _ingest(spark, options)
@@ -142,7 +161,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that land in the input tables' folders."""
     database, data = Database.open(spark, options.database), options.data
-    target = StreamTarget(database, options.checkpoint, options.interval, options.buckets)
+    target = StreamTarget(database, options.checkpoint, options.interval)
 
     def watch(name: str) -> DataFrame:
         return watch_dataset(spark, f"{data}/{name}.parquet", name)
@@ -197,6 +216,8 @@ def _parser() -> ArgumentParser:
     origin = portal.add_mutually_exclusive_group(required=True)
     origin.add_argument("--portal", nargs="+", metavar="URL", help="download pages to request")
     origin.add_argument("--data", help="folder of recorded portal_pages and release_archives")
+    origin.add_argument("--folder", help="shared folder of landed ZIP files to load instead")
+    portal.add_argument("--separators", default=",", help="CSV separators to try, such as ',;'")
     portal.add_argument("--landing", type=SharedFolder, help="shared folder to download into")
     portal.add_argument("--accept-new-columns", action="store_true", help="widen the table")
     history.add_argument("--compare", nargs="+", default=MEASURES, metavar="COLUMN")
@@ -225,11 +246,14 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, portal, job)
     command("historize", _historize, history, job)
     command("refresh", _refresh, portal, history, job)
+    in_place = command("historize-tables", _historize_tables, history, job)
+    in_place.add_argument("--like", default="coverage_", help="pattern that a name must match")
+    in_place.add_argument("--unlike", default="bridge", help="pattern that it must not match")
+    command("publish-maps", _publish_maps, job)
 
     stream = command("stream", _stream, data, diff, job)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
     stream.add_argument("--interval", help="such as '5 minutes' (default: stop when caught up)")
     stream.add_argument("--zips", help="for history: follow the ZIP files in this folder")
-    stream.add_argument("--buckets", type=int, default=StreamTarget.buckets)
     return parser

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.components import label_members, smallest_connected
+from gridtally.operators.joins import broadcast_if_small
 from gridtally.sources.scratch import pin
 
 # Distances take a pass for each tile edge on a route, so they use larger tiles than regions do.
 REGION_TILE = 64
 DISTANCE_TILE = 128
+_PASSES_PER_FOLD = 8
 
 # A square is the number north * 2^17 + east. Five-digit coordinates leave a gap between rows, so
 # a step never wraps, and numbers sort like the ids they come from.
@@ -41,12 +43,12 @@ def square_number(cell_id: Column) -> Column:
 
 def square_id(square: Column) -> Column:
     """The id of a square."""
-    return F.when(square.isNotNull(), F.format_string("100mN%05dE%05d", *_coordinates(square)))
+    return F.when(square.isNotNull(), F.format_string("100mN%05dE%05d", *coordinates(square)))
 
 
 def tile_of(square: Column, side: int) -> Column:
     """The south-west corner of the `side` by `side` tile that holds a square."""
-    north, east = _coordinates(square)
+    north, east = coordinates(square)
     return square - F.pmod(north, side) * _NORTHWARD - east % side
 
 
@@ -73,43 +75,45 @@ def distances(squares: DataFrame, origins: DataFrame, tile_side: int = DISTANCE_
 
     Ties go to the smallest origin; both are null where none can be reached. A pass spreads the
     routes on offer through their tiles, then offers them across the tile edges. Only tiles with a
-    better offer take part in the next pass, and the passes end when there is none.
+    better offer take part in the next pass, and the passes end when there is none. Squares
+    of other tiles are filtered out where they are stored, so a pass shuffles only its own.
     """
     square, route = F.col("square"), F.col("route")
     tile = tile_of(square, tile_side).alias("tile")
     unreached = squares.select("square", F.lit(_NO_ROUTE).alias("route"))
-    rim = _across_tile_edges(unreached, tile_side).select("square", "route")
     offers = pin(
         squares.select("square", F.explode(neighbours(square)).alias("origin"))
         .join(origins.select(square.alias("origin")), "origin")
         .select("square", (F.col("origin") + _HOP).alias("route"))
     )
-    found = [unreached]
+
+    def shortest(routes: DataFrame) -> DataFrame:
+        return routes.groupBy("square").agg(F.min("route").alias("route"))
+
+    found = []
     while not offers.isEmpty():
         offered = offers.select("*", tile)
-        active = unreached.select("*", tile).join(offered.select("tile"), "tile", "left_semi")
-        tiles = active.unionByName(offered).groupBy("tile")
-        found.append(pin(tiles.applyInArrow(_spread_routes, "square bigint, route bigint")))
-
-        leaving = _across_tile_edges(found[-1], tile_side)
-        arriving = leaving.select(F.col("beside").alias("square"), (route + _HOP).alias("offer"))
-        compared = pin(
-            rim.union(leaving.select("square", "route"))
-            .unionByName(arriving, allowMissingColumns=True)
-            .groupBy("square")
-            .agg(F.min("route").alias("route"), F.min("offer").alias("offer"))
-            .dropna(subset="route")
-        )
-        rim = compared.select("square", "route")
-        offers = compared.where(F.col("offer") < route).selectExpr("square", "offer AS route")
-
-    best = reduce(DataFrame.union, found).groupBy("square").agg(F.min("route").alias("route"))
+        active = broadcast_if_small(offered.select("tile").distinct())
+        tiles = unreached.select("*", tile).join(active, "tile", "left_semi").unionByName(offered)
+        spread = tiles.groupBy("tile").applyInArrow(_spread_routes, "square bigint, route bigint")
+        if len(found) == _PASSES_PER_FOLD:
+            found = [pin(shortest(reduce(DataFrame.union, found)))]
+        found.append(pin(spread))
+
+        leaving = _across_tile_edges(found[-1], tile_side).groupBy(F.col("beside").alias("square"))
+        arriving = broadcast_if_small(leaving.agg((F.min("route") + _HOP).alias("offer")))
+        known = reduce(DataFrame.union, found, unreached).join(arriving, "square")
+        compared = known.groupBy("square", "offer").agg(F.min("route").alias("route"))
+        offers = pin(compared.where(F.col("offer") < route).selectExpr("square", "offer AS route"))
+
+    best = shortest(reduce(DataFrame.union, found, unreached))
     real = F.when(route < _NO_ROUTE, route)
     hops = F.shiftright(real, _SQUARE_BITS).cast("int")
     return best.select("square", hops.alias("hops"), (real % _HOP).alias("origin"))
 
 
-def _coordinates(square: Column) -> tuple[Column, Column]:
+def coordinates(square: Column) -> tuple[Column, Column]:
+    """How many steps north and east a square lies."""
     return F.shiftright(square, _EAST_BITS), square.bitwiseAND(_NORTHWARD - 1)
 
 

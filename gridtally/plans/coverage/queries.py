@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.plans.coverage import dead_zones, deliveries, overlap, trends
+from gridtally.plans.coverage import dead_zones, deliveries, map_layers, overlap, trends
 from gridtally.plans.history.queries import read_coverage
 from gridtally.plans.uploads.queries import read_snapshots
 from gridtally.sources.datasets import read_dataset
@@ -94,3 +96,9 @@ def funding_versus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funded projects per cell without mobile broadband, by state."""
     rows, states = read_coverage(spark, data_dir), read_dataset(spark, data_dir, "state_bridge")
     return dead_zones.against_funding(rows, read_snapshots(spark, data_dir), states)
+
+
+def coverage_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the newest coverage as outlined squares of 100 m, 1 km and 10 km, and list them."""
+    rows, database = read_coverage(spark, data_dir), Database.scratch(spark, "maps")
+    return reduce(DataFrame.union, (t.read() for t in map_layers.publish_layers(rows, database)))

@@ -87,8 +87,14 @@ class PendingWork:
 def list_deliveries(
     rows: DataFrame, rule: HistoryRule = HistoryRule(), *aggregates: Column
 ) -> DataFrame:
-    """One row per delivery, with its `row_count` and a `version` that changes with its rows."""
-    version = F.bit_xor(F.xxhash64(*rule.order)).alias("version")
+    """One row per delivery, with its `row_count` and a `version` that changes with any value.
+
+    Values are hashed with their column's name, so that it shows when one trades places with a
+    null. A column that is null throughout leaves the version as it is.
+    """
+    names = sorted(name for name, kind in rows.dtypes if "map<" not in kind)
+    parts = (part for name in names for part in (F.when(rows[name].isNotNull(), name), rows[name]))
+    version = F.bit_xor(F.xxhash64(*parts)).alias("version")
     return rows.groupBy(*DELIVERY).agg(F.count("*").alias("row_count"), version, *aggregates)
 
 
@@ -101,7 +107,7 @@ def find_pending(
     """Compare the deliveries in `rows` with the stored ledger.
 
     `deliveries` is the loader's own record of what `list_deliveries` would give. With it `rows` is
-    not read here at all; without it, one narrow scan makes the list.
+    not read here at all; without it, one scan makes the list.
     """
     listed = _by_delivery(list_deliveries(rows, rule) if deliveries is None else deliveries)
     versions = {delivery: row.version for delivery, row in listed.items()}
@@ -238,7 +244,7 @@ def _superseded(rows: DataFrame, history: DataFrame, rule: HistoryRule) -> DataF
     winner = {name: f"_kept_{name}" for name in rule.order}
     repeated = history.where(F.col("copies") > 1).select(*key, *winner).withColumnsRenamed(winner)
     lost = F.struct(*winner) != F.struct(*winner.values())
-    return join_lookup(rows, repeated, key).where(lost).select(*rows.columns)
+    return join_lookup(rows, repeated, key, spread_by=rule.order).where(lost).select(*rows.columns)
 
 
 def _by_delivery(frame: DataFrame) -> dict:
