@@ -66,7 +66,9 @@ def with_component_id(rows: DataFrame, links: DataFrame, identity: str) -> DataF
     labels = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     labelled = join_lookup(rows, labels, ["node"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("component").agg(F.min(identity).alias("first"), F.count("*").alias("n"))
+    groups = labelled.groupBy("component").agg(
+        F.min(identity).alias("first"), F.count("*").alias("n")
+    )
     named = join_lookup(labelled, groups.where(F.col("n") > 1).drop("n"), ["component"], "left")
     return named.select(*rows.columns, F.coalesce("first", identity).alias("component_id"))
 

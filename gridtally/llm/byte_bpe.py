@@ -95,7 +95,9 @@ class BytePairCodec:
             pieces, ranks = old["pieces"], old["ranks"]
             merged = F.array(F.concat(pieces[left], pieces[left + 1]))
             return state(
-                F.concat(F.slice(pieces, 1, left), merged, F.slice(pieces, left + 3, F.size(pieces))),
+                F.concat(
+                    F.slice(pieces, 1, left), merged, F.slice(pieces, left + 3, F.size(pieces))
+                ),
                 lambda new, index: F.when(index < left - 1, ranks[index])
                 .when(index > left, ranks[index + 1])
                 .otherwise(pair_rank(new, index)),

@@ -40,7 +40,9 @@ class EliasFano:
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The values at these positions."""
-        return (self._select(positions, ones=True) - positions) << self._width | self._low(positions)
+        return (
+            self._select(positions, ones=True) - positions
+        ) << self._width | self._low(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per target, the first position whose value is not smaller, and whether it is equal."""

@@ -93,7 +93,9 @@ def embedding_groups(
         & F.forall("embedding", lambda x: F.abs(x) < math.inf)
         & F.exists("embedding", lambda x: x != 0)
     )
-    rows = embeddings.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("embedding"))
+    rows = embeddings.select(
+        "vec_id", "label", F.when(usable, F.col("embedding")).alias("embedding")
+    )
     distinct = pin(
         rows.dropna(subset="embedding")
         .groupBy("label", "embedding")

@@ -126,7 +126,9 @@ class DedupIndex:
         with staging_area(self.spark) as staging:
             contents = staging.write(fetched.withColumn("content", normalised("text")).drop("text"))
             keepers = contents.where(F.col("keeper") == _precedence())
-            compared = _join_texts(contents, keepers.select("digest", F.col("content").alias("own")))
+            compared = _join_texts(
+                contents, keepers.select("digest", F.col("content").alias("own"))
+            )
             differing = compared.where(F.col("content") != F.col("own"))
             collided = pin(differing.select("digest").distinct())
             if not collided.isEmpty():

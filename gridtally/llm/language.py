@@ -103,7 +103,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.identify().alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows whose text scores at least `min_score`, with a null `lang` set to the prediction.
 
     All other values and columns stay as they are. A model without languages has no ground to
@@ -169,7 +171,9 @@ class Segments:
         grid[np.arange(SEGMENT_BYTES, dtype=np.int16) < left.astype(np.int16)[:, None]] = data
         self.steps = np.ascontiguousarray(grid.T)
 
-    def count_phrases(self, source: np.ndarray, symbol: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def count_phrases(
+        self, source: np.ndarray, symbol: np.ndarray, target: np.ndarray
+    ) -> np.ndarray:
         """Per text, the number of longest matches that it takes; an unknown byte is one phrase."""
         alphabet = np.union1d(symbol, [_PADDING])
         width = len(alphabet) + 1

@@ -70,7 +70,9 @@ class TrieModel:
         spark = docs.sparkSession
         with releasing_shuffles(spark):
             counted = _texts(docs).mapInArrow(_count_words, "word bigint, count bigint")
-            counted.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
+            counted.groupBy("word").agg(
+                F.sum("count").alias("count")
+            ).write.parquet(f"{folder}/words")
             words = spark.read.parquet(f"{folder}/words")
             cutoff = frequency_cutoff(words, min(vocabulary_words, VOCABULARY_WORDS))
             model = cls._of_words(words, folder, cutoff, shard_tokens)
@@ -112,7 +114,9 @@ class TrieModel:
         rows = _texts(docs, F.coalesce("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
         asked = parcels.delivered(rows.mapInArrow(self._ask, parcels.PARCELS), whole=False)
         answers = asked.mapInArrow(lambda batches: self._answer(batches, sums), parcels.PARCELS)
-        totals = parcels.delivered(answers).mapInArrow(_add_up, ", ".join(f"{c} long" for c in _SUMS))
+        totals = parcels.delivered(answers).mapInArrow(
+            _add_up, ", ".join(f"{c} long" for c in _SUMS)
+        )
         normaliser = F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
         return totals.select(
             F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
@@ -252,7 +256,9 @@ def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Batches) -> Batches:
     for block in in_blocks(batches, 32 << 20):
-        yield pa.record_batch(list(np.unique(_tokens(block)[0], return_counts=True)), ["word", "count"])
+        yield pa.record_batch(
+            list(np.unique(_tokens(block)[0], return_counts=True)), ["word", "count"]
+        )
 
 
 def _in_units(logarithms: np.ndarray) -> np.ndarray:

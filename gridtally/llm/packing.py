@@ -133,7 +133,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))
+    return sequences.select(
+        "sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths")
+    )
 
 
 class _Encoder:

@@ -16,7 +16,9 @@ FLOW_TAGS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
     "legend li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Page furniture, by its element and by the words that its class, id or role commonly holds.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template "

@@ -55,7 +55,9 @@ def _portions(parcels: Iterable[tuple], columns: int) -> Iterator[np.ndarray]:
 
     held, count = [], 0
     for _, size, data in parcels:
-        held.append(np.frombuffer(pa.decompress(data, size, "zstd"), np.uint8).reshape(columns, 8, -1))
+        held.append(
+            np.frombuffer(pa.decompress(data, size, "zstd"), np.uint8).reshape(columns, 8, -1)
+        )
         count += held[-1].shape[2]
         if count >= RECORDS_AT_ONCE:
             yield joined(held)

@@ -105,7 +105,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -44,7 +44,9 @@ def test_groups_equal_brute_force_with_a_crowded_bucket(spark, monkeypatch, broa
         if labels[a] == labels[b] and cosines[a, b] >= 0.98
     ]
     links = Counter(end for pair in pairs for end in pair)
-    expected = [(i, links[i], first, i == first) for i, first in smallest_reachable(ids, pairs).items()]
+    expected = [
+        (i, links[i], first, i == first) for i, first in smallest_reachable(ids, pairs).items()
+    ]
     table = local_frame(spark, zip(ids, vectors.tolist(), labels), COLUMNS)
     assert_same_rows(embedding_groups(table, tile_rows=16), expected)
 

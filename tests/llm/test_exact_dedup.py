@@ -41,7 +41,9 @@ def test_state_outlives_a_run_and_a_later_longer_copy_takes_over(spark, tmp_path
 
     land(source, "second", [50, 51, None], ["T w o w o r d s", "x", "ba"])
     land(source, "third", [60, 60], ["repeated row"] * 2)
-    after = DedupIndex(spark, str(source), f"{tmp_path}/index").update(files_per_batch=1).decisions()
+    after = DedupIndex(
+        spark, str(source), f"{tmp_path}/index"
+    ).update(files_per_batch=1).decisions()
     assert_same_rows(after.select(DECISION), by_sql(source / "*").select(DECISION))
     assert (4, 50, 4, False) in tuples(after.select(DECISION))
     assert "RocksDB" in (tmp_path / "index/state/offsets/1").read_text()

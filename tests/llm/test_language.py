@@ -74,10 +74,14 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_filtering_fills_in_the_language_and_keeps_other_columns(spark, model):
-    docs = documents(spark, [prose("ури", 50, 90), prose("kor", 50, 91), "42", None], [None, "x"] * 2)
+    docs = documents(
+        spark, [prose("ури", 50, 90), prose("kor", 50, 91), "42", None], [None, "x"] * 2
+    )
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "lang", "score")) == [(0, "ури", "score"), (1, "x", "score")]
+    assert tuples(
+        kept.select("doc_id", "lang", "score")
+    ) == [(0, "ури", "score"), (1, "x", "score")]
 
 
 def test_nothing_to_learn_from(spark):

@@ -50,7 +50,9 @@ class PlainModel:
         seen = (self.counts[token] for token in tokens(text))
         shares = ((count * (1 - DISCOUNT) + even) / (self.rare + 1) for count in seen if count < 2)
         grams = Counter(self.trigrams(text)).items()
-        return sum(n * math.log10(self.probability(g)) for g, n in grams) + sum(map(math.log10, shares))
+        return sum(
+            n * math.log10(self.probability(g)) for g, n in grams
+        ) + sum(map(math.log10, shares))
 
     def base(self, text):
         seen = [self.counts[token] for token in tokens(text)]
@@ -77,7 +79,9 @@ def test_a_trie_is_compact_and_its_probabilities_add_up():
     content = Trie.encode(keys, counts, unigrams)
     assert content.size < 6 * len(keys)
     for context in [(1, 1), (7, 2), (0, 3), (0, 0)]:
-        log_prob = Trie(content).log_probabilities(trigram_keys(*context, np.arange(5000)), unigrams)
+        log_prob = Trie(content).log_probabilities(
+            trigram_keys(*context, np.arange(5000)), unigrams
+        )
         assert (10**log_prob).sum() == pytest.approx(1, abs=0.03)
 
 
@@ -108,7 +112,9 @@ def test_small_shards_and_a_small_vocabulary_lose_no_count(spark, tmp_path):
         assert row[1:4] == pytest.approx(plain.base(text), rel=1e-9)
     assert rows[3].score == pytest.approx(plain.score(SCORED[3]), rel=0.1)
 
-    twice = sorted(model.score(documents(spark, SCORED[3:4] * 3, ids=[7, 7, None])).collect(), key=str)
+    twice = sorted(
+        model.score(documents(spark, SCORED[3:4] * 3, ids=[7, 7, None])).collect(), key=str
+    )
     assert twice == [(7, *(2 * value for value in rows[3][1:])), (None, *rows[3][1:])]
 
 

@@ -67,7 +67,9 @@ def test_text_details(html, text):
     assert extract(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>&;/='\" \nx", "<p>", "</p>", "<a href>", "<br>", "<!--", "<td>"])))
+@given(
+    st.lists(st.sampled_from([*"<>&;/='\" \nx", "<p>", "</p>", "<a href>", "<br>", "<!--", "<td>"]))
+)
 def test_any_input_gives_tidy_blocks(parts):
     blocks = extract("".join(parts)).split("\n\n")
     assert all(block == " ".join(block.split()) for block in blocks)

@@ -27,7 +27,9 @@ class TextbookModel:
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2])
             estimates = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
-            self.discounts[order] = [0] + [d if 0 < d < k else k / 2 for k, d in enumerate(estimates, 1)]
+            self.discounts[order] = [0] + [
+                d if 0 < d < k else k / 2 for k, d in enumerate(estimates, 1)
+            ]
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -54,7 +56,9 @@ def test_joined_perplexities_equal_the_textbook_recursion(spark, tmp_path):
     model = KneserNey.fit(documents(spark, training, langs), str(tmp_path / "model"))
     textbook = {lang: TextbookModel(training[first::3]) for first, lang in enumerate(langs[:3])}
     outcomes = [*textbook["kor"].following[()], "unknown"]
-    assert sum(textbook["kor"].probability(("start", "start", w)) for w in outcomes) == pytest.approx(1)
+    assert sum(
+        textbook["kor"].probability(("start", "start", w)) for w in outcomes
+    ) == pytest.approx(1)
 
     texts = [*training[:3], *(prose("kor", 80, seed) for seed in range(50, 56)), *ODD_TEXTS]
     spoken = (langs * 2)[: len(texts)]
@@ -82,7 +86,9 @@ def test_odd_rows(spark):
     untrusted = [prose("vel", 50, 1), "no language", *[prose("kor", 9000, 99)] * 3]
     langs = ["kor"] * 35 + ["vel", None, "kor", "kor", "kor"]
     docs = documents(spark, good + junk + untrusted, langs, [*range(38), 37, None])
-    kept = dict(classify_quality(docs, docs.where("doc_id < 30")).select("doc_id", "kept").collect())
+    kept = dict(
+        classify_quality(docs, docs.where("doc_id < 30")).select("doc_id", "kept").collect()
+    )
     assert kept == {number: number not in range(30, 35) for number in [*range(38), None]}
 
 

@@ -17,7 +17,9 @@ from tests.support import read_rows
 
 def random_loads(seed):
     chance = random.Random(seed)
-    return SlotLoads("doc_id", [1] * 2048, [int(chance.paretovariate(3) * 1000) for _ in range(2048)])
+    return SlotLoads(
+        "doc_id", [1] * 2048, [int(chance.paretovariate(3) * 1000) for _ in range(2048)]
+    )
 
 
 def spread(slot_map, loads):
@@ -36,7 +38,9 @@ def test_sample_documents_fill_24_even_shards(spark, medium_dir):
     result = document_shards(spark, medium_dir)
     rows, totals = result.collect(), Counter()
     texts = {row["doc_id"]: row["text"].encode() for row in read_rows(medium_dir, "documents")}
-    assert sorted(row[:3] for row in rows) == [(i, len(t) + 8, zlib.crc32(t)) for i, t in texts.items()]
+    assert sorted(row[:3] for row in rows) == [
+        (i, len(t) + 8, zlib.crc32(t)) for i, t in texts.items()
+    ]
     for row in rows:
         totals[row.shard] += row.size
     assert sorted(totals) == list(range(24))

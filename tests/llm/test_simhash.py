@@ -34,7 +34,9 @@ def test_the_code_is_perfect():
     assert np.bincount((nearby != golay.NO_KEY).sum(axis=1)).tolist() == [0, 277, 0, 0, 0, 0, 1771]
 
 
-@pytest.mark.parametrize("base", [0, -1, *signed(random.Random(n).getrandbits(64) for n in range(6))])
+@pytest.mark.parametrize(
+    "base", [0, -1, *signed(random.Random(n).getrandbits(64) for n in range(6))]
+)
 def test_every_error_of_up_to_three_bits_leaves_a_shared_key(base):
     places = (bits for weight in range(4) for bits in combinations(range(64), weight))
     others = signed(sum(1 << bit for bit in bits) for bits in places) ^ base
@@ -61,8 +63,12 @@ def test_groups_equal_brute_force_with_chains_and_a_crowded_bucket(spark, distan
 
 
 def test_the_sample_documents_equal_brute_force(spark, small_dir):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(small_dir, "documents")}
-    expected = [(i, f"{prints[i]:016x}", first, i == first) for i, first in plain_groups(prints).items()]
+    prints = {
+        row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(small_dir, "documents")
+    }
+    expected = [
+        (i, f"{prints[i]:016x}", first, i == first) for i, first in plain_groups(prints).items()
+    ]
     assert_same_rows(simhash_near_duplicates(spark, small_dir), expected)
 
 
