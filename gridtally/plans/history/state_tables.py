@@ -60,7 +60,9 @@ def historize_tables(
         if outdated:
             affected = F.col("source_table").isin([table.name for table in outdated])
             _record(database, rows.where(affected), history.where(affected), run_at, rule)
-            names = local_frame(spark, ((t.database, t.name) for t in outdated), "s string, t string")
+            names = local_frame(
+                spark, ((t.database, t.name) for t in outdated), "s string, t string"
+            )
             register_tables(names, database.table(METADATA), run_at, description)
         for table in outdated:
             _write_back(table, history.where(F.col("source_table") == table.name))

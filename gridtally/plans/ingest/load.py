@@ -199,7 +199,9 @@ def _run(
             last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
             count = loaded.agg(F.sum("records")).first()[0] or 0
             sound = archives.records_of(records, loaded, "separator")
-            rows = _as_rows(in_even_ranges(sound, _LOAD_ORDER, count), added, last_row_id + 1, run_at)
+            rows = _as_rows(
+                in_even_ranges(sound, _LOAD_ORDER, count), added, last_row_id + 1, run_at
+            )
             if runs:
                 rows = rows.unionByName(_earlier_sheets(store, loaded), allowMissingColumns=True)
             store.put_deliveries(rows)

@@ -128,7 +128,9 @@ def join_states(rows: DataFrame, name: Column, checkpoint: DataFrame, how: str)
     make this an equi-join, a row offers each part of its name that has the length and the last
     character of some ending. A left join keeps a row for every such part.
     """
-    states = pin(checkpoint.selectExpr("kennung", "last_upload", "bundesland || data_format ending"))
+    states = pin(
+        checkpoint.selectExpr("kennung", "last_upload", "bundesland || data_format ending")
+    )
     shapes = F.collect_set(F.length("ending")), F.collect_set(F.right("ending", F.lit(1)))
     lengths, last_characters = states.agg(*shapes).first()
     places = F.sequence(F.lit(0), F.length(name))

@@ -88,7 +88,9 @@ def historize_arrivals(
         with staging_area(batch.sparkSession) as staging:
             lines = staging.write(read_records(batch))
             checked = pin(archive_verdicts(lines))
-            placed = checked.join(portal.with_delivery(checked.select("url"), states), "url", "left")
+            placed = checked.join(
+                portal.with_delivery(checked.select("url"), states), "url", "left"
+            )
             judged = pin(placed.select("url", *DELIVERY, verdict.alias("verdict")))
             faulty = judged.where(F.col("verdict") != "ok").select("url", "verdict")
             rejected.add(faulty.distinct(), number)

@@ -57,7 +57,9 @@ def test_the_calendar_at_another_size_and_step(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-@pytest.mark.parametrize(("valid", "known", "row_ids"), [(5, 5, [3]), (5, 7, [4, 8]), (9, 3, [1, 2])])
+@pytest.mark.parametrize(
+    ("valid", "known", "row_ids"), [(5, 5, [3]), (5, 7, [4, 8]), (9, 3, [1, 2])]
+)
 def test_coverage_as_of_other_dates(spark, monkeypatch, broadcast_bytes, valid, known, row_ids):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
