@@ -6,7 +6,12 @@ from gridtally.cli import named_queries
 from gridtally.plans.ingest.portal import LayoutChangedError
 from tests.support import case
 
-NEED_A_PORTAL = ("release_ingest", "release_ingest_new_columns", "monthly_refresh")
+NEED_A_PORTAL = (
+    "release_ingest",
+    "release_ingest_new_columns",
+    "release_ingest_separators",
+    "monthly_refresh",
+)
 OTHERS = [query for name, query in named_queries().items() if name not in NEED_A_PORTAL]
 
 
