@@ -9,7 +9,8 @@ from html import unescape
 
 # Elements that start a line and, when they hold further blocks, lay the page out.
 LAYOUT_TAGS = frozenset(
-    "article aside body center dialog div fieldset footer form header main menu nav section td".split()
+    "article aside body center dialog div fieldset footer form header main menu nav "
+    "section td".split()
 )
 # Elements that only start a line.
 FLOW_TAGS = frozenset(
@@ -25,11 +26,11 @@ FURNITURE_TAGS = frozenset(
     "video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer disqus foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _BLOCK_TAGS = LAYOUT_TAGS | FLOW_TAGS

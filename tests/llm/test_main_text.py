@@ -24,11 +24,13 @@ LAYOUTS = {
     f"<section id=comments><article><p>{RANT}</article></section></main><footer>{ASIDE}</footer>",
     "named": f"<div class='cookie-bar'>{ASIDE}</div><div id=content>{STORY}</div>"
     f"<div class='userComments'><p>{RANT}</div><div class=sidebar>{RANT}</div>",
-    "unnamed": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div><p>{ASIDE}<p>{ASIDE}</div>",
+    "unnamed": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div>"
+    f"<div><p>{ASIDE}<p>{ASIDE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table>",
     "paragraphs as divs": f"<div>{ASIDE}</div><div>{STORY.replace('p>', 'div>')}</div>{ASIDE}",
     "line breaks": f"<div>{MENU}</div><div>{'<br> <BR/>'.join(BLOCKS)}</div><div><p>{ASIDE}</div>",
-    "wrapped in a form": f"<form><div class='with-sidebar'>{STORY}<aside>{ASIDE}</aside></div></form>",
+    "wrapped in a form": f"<form><div class='with-sidebar'>{STORY}"
+    f"<aside>{ASIDE}</aside></div></form>",
     "interrupted": STORY.replace("<p>Short", f"<div class=ad><p>{ASIDE}</div>{MENU}<p>Short"),
     "headline apart": f"<div><h1>{BLOCKS[0]}</h1></div><div>{STORY.split('</h1>')[1]}</div>",
     "teasers": f"<div>{STORY}</div><article><p>{ASIDE}</article><p hidden>{RANT}",

@@ -21,7 +21,8 @@ def plain_fingerprint(text):
 
 
 def plain_groups(prints, distance=3):
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     return smallest_reachable(prints, close)
 
 
