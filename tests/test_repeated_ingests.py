@@ -4,12 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from gridtally.plans.ingest import load, portal
+from gridtally.plans.ingest import load, portal, queries
 from gridtally.plans.ingest.typed_staging import typed_tables
+from gridtally.schemas import MEASURES
 from gridtally.sources import archives
 from gridtally.sources.web import recorded_web
+from tests import plain_ingest as plain
 from tests.odd_tables import PORTAL, listing, one_csv, zipped
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, on_result_of, read_rows, tuples
 from tests.test_ingest_job import EARLIER_ROWS, RUN_AT, STATES, no_web, pages, responses
 
 
@@ -24,6 +26,31 @@ def offer(spark, bodies):
     return pages(spark, (200, listing(*bodies))), recorded_web(responses(spark, bodies))
 
 
+@on_result_of(queries.release_ingest_next_month)
+def test_three_monthly_runs_end_like_one(result, data_dir):
+    loads, reports = plain.loads(data_dir), sorted(result.collect())
+    rows = plain.table_after(read_rows(data_dir, "coverage_rows"), loads)
+    for state in read_rows(data_dir, "state_bridge"):
+        key = state["kennung"]
+        own = [(release, len(records)) for kennung, release, _, records in loads if kennung == key]
+        runs = [report for report in reports if report.kennung == key]
+        assert [run.run_no for run in runs] == [1, 2, 3]
+        assert sum(run.links_loaded for run in runs) == len(own)
+        assert sum(run.rows_loaded for run in runs) == sum(count for _, count in own)
+        assert runs[-1].last_upload == max(dict(own), default=state["last_upload"])
+        assert runs[-1].total_rows == sum(row["partitioned"] == key for row in rows)
+
+
+@on_result_of(queries.release_ingest_separators)
+def test_a_further_separator_leaves_comma_archives_as_they_are(result, data_dir):
+    expected = [
+        (state, release, link, True, *(record[name] for name in ("id", *MEASURES)), ",")
+        for state, release, link, records in plain.loads(data_dir)
+        for record in records
+    ]
+    assert_same_rows(result.where("separator = ','"), expected)
+
+
 def test_late_sheets_join_delisted_ones_and_nothing_loads_twice(spark, store):
     first = {"202401_1_Brisk.zip": one_csv("id\nA"), "202407_1_Brisk.zip": one_csv("id\nB")}
     second = {"202401_2_Brisk.zip": one_csv("id\nC"), "202407_1_Brisk.zip": one_csv("id\nagain")}
