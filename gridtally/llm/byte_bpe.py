@@ -4,7 +4,8 @@ The merges are a fold of higher-order functions over a word's bytes, with the ra
 Words that recur are folded once for the whole table, and the others once per document, in place.
 So no text or token is ever shuffled. Python only splits texts into words and copies known ids.
 
-Inside the fold a byte is the Latin-1 character of its value, since literal maps need string keys.
+Spark interprets higher-order functions and copies a fold's state at each step, so that state is one
+array of integers: per piece, the rank of merging it with the next, and below that its own id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +37,9 @@ SHARED_WORD_BYTES = 32
 # The fold copies its arrays at each merge, so longer words take a heap, which gives the same ids.
 FOLDED_WORD_BYTES = 256
 
-_RANK_BUCKETS = 1 << 13
+_RANK_BUCKETS = 12_289
+_ID_BITS = 24
+_NO_MERGE = (1 << _ID_BITS) - 1
 _BLOCK_BYTES = 12 << 20
 _SPLIT = "doc_id bigint, known array<array<int>>, gaps array<int>, words array<binary>"
 
@@ -76,44 +80,21 @@ class BytePairCodec:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty word, given as binary."""
-        rank = self._rank_lookup()
-
-        def pair_rank(pieces: Column, index: Column) -> Column:
-            return rank(F.concat(pieces[index], F.get(pieces, index + 1)))
-
-        def state(pieces: Column, rank_at: Callable[[Column, Column], Column]) -> Column:
-            """The pieces, and for each the rank of merging it with the next."""
-            return _let(
-                pieces,
-                lambda held: F.struct(
-                    held.alias("pieces"),
-                    F.transform(held, lambda _, index: rank_at(held, index)).alias("ranks"),
-                ),
-            )
-
-        def merge_at(old: Column, left: Column) -> Column:
-            pieces, ranks = old["pieces"], old["ranks"]
-            merged = F.array(F.concat(pieces[left], pieces[left + 1]))
-            return state(
-                F.concat(
-                    F.slice(pieces, 1, left), merged, F.slice(pieces, left + 3, F.size(pieces))
-                ),
-                lambda new, index: F.when(index < left - 1, ranks[index])
-                .when(index > left, ranks[index + 1])
-                .otherwise(pair_rank(new, index)),
-            )
-
-        def merge_best(old: Column, _: Column) -> Column:
-            best = (F.array_position(old["ranks"], F.array_min(old["ranks"])) - 1).cast("int")
-            return _let(best, lambda left: F.when(left >= 0, merge_at(old, left)).otherwise(old))
-
-        def fold(symbols: Column) -> Column:
-            start = F.when(rank(symbols).isNull(), F.split(symbols, "")).otherwise(F.array(symbols))
-            merges = F.array_repeat(F.lit(0), F.length(symbols) - 1)
-            merged = F.aggregate(merges, state(start, pair_rank), merge_best)
-            return F.transform(merged["pieces"], lambda piece: rank(piece))
-
-        return _let(F.decode(word, "ISO-8859-1"), fold)
+        # A byte becomes the Latin-1 character of its value, since only text can be split.
+        symbols = F.decode(word, "ISO-8859-1")
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+        start = F.transform(F.split(symbols, ""), lambda symbol: byte_ids[F.ascii(symbol)])
+        # Binding the ranks to a variable keeps a single copy of the literal in the plan.
+        folded = _let(self._rank_maps(), lambda maps: _fold(start, maps))
+        only_whole = {
+            token.decode("latin-1"): [self.ranks[token]]
+            for token, parts in self._parts.items()
+            if len(parts) > 2
+        }
+        if not only_whole:
+            return folded
+        whole = F.try_element_at(_literal(only_whole, "map<string,array<int>>"), symbols)
+        return F.coalesce(whole, folded)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An id beyond the vocabulary is an error."""
@@ -127,14 +108,22 @@ class BytePairCodec:
         numbers = range(max(self.ranks.values()) + 1)
         return _concatenate(ids, [number.to_bytes(4, "little") for number in numbers])
 
-    def _rank_lookup(self) -> Callable[[Column], Column]:
-        """Spark searches a map from its start, so the literal is cut into many small maps."""
+    @cached_property
+    def _parts(self) -> dict[bytes, list[int]]:
+        """The ids that each token is last merged from; more than two if no merge leads to it.
+
+        Merges inside a token run in the same order in any word, so no other pair ever makes it.
+        """
+        return {token: _merge_parts(token, self.ranks) for token in self.ranks}
+
+    def _rank_maps(self) -> Column:
+        """Ranks by pair of ids. Spark searches a map from its start, so it is cut into many."""
         buckets = [{} for _ in range(_RANK_BUCKETS)]
-        for piece, rank in self.ranks.items():
-            symbols = piece.decode("latin-1")
-            buckets[zlib.crc32(symbols.encode()) % _RANK_BUCKETS][symbols] = rank
-        maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-        return lambda piece: F.try_element_at(maps[F.crc32(piece) % _RANK_BUCKETS], piece)
+        for token, parts in self._parts.items():
+            if len(parts) == 2:
+                pair = parts[0] << _ID_BITS | parts[1]
+                buckets[pair % _RANK_BUCKETS][pair] = self.ranks[token]
+        return _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
     def _encode_recurring(self, texts: DataFrame, bound: int) -> pa.Table:
         spark = texts.sparkSession
@@ -151,8 +140,11 @@ class BytePairCodec:
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one word in O(n log n)."""
-    if word in ranks:
-        return [ranks[word]]
+    return [ranks[word]] if word in ranks else _merge_parts(word, ranks)
+
+
+def _merge_parts(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids after all merges but one that would make the whole word a single token."""
     size = len(word)
     # Where the piece that starts at a byte ends, and where the one that ends at a byte starts.
     ends, starts, queue = list(range(1, size + 2)), list(range(-1, size)), []
@@ -160,7 +152,7 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     def offer(start: int) -> None:
         if start >= 0 and ends[start] < size:
             end = ends[ends[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
+            if end - start < size and (rank := ranks.get(word[start:end])) is not None:
                 heapq.heappush(queue, (rank, start, ends[start], end))
 
     for start in range(size):
@@ -174,15 +166,62 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
+def _fold(byte_ids: Column, maps: Column) -> Column:
+    """Apply the lowest-ranked merge, the leftmost of equal ones, until none is left."""
+
+    def paired(high: Column, low: Column) -> Column:
+        return F.shiftleft(high, _ID_BITS).bitwiseOR(low)
+
+    def id_of(piece: Column) -> Column:
+        return piece.bitwiseAND(_NO_MERGE)
+
+    def piece(own: Column, following: Column) -> Column:
+        pair = paired(own, following)
+        rank = F.try_element_at(maps[pair % _RANK_BUCKETS], pair)
+        return paired(F.coalesce(rank, F.lit(_NO_MERGE)), own)
+
+    def merge_at(pieces: Column, left: Column) -> Column:
+        merged = F.shiftright(pieces[left], _ID_BITS)
+        return F.transform(
+            _borders(pieces),
+            lambda _, at: F.when(at > left, pieces[at + 1])
+            .when(at + 1 < left, pieces[at])
+            .when(at < left, piece(id_of(pieces[at]), merged))
+            .otherwise(piece(merged, id_of(F.get(pieces, at + 2)))),
+        )
+
+    def merge_best(pieces: Column, _: Column) -> Column:
+        best = F.array_min(pieces)
+        place = F.array_position(pieces, best).cast("int") - 1
+        done = best >= _NO_MERGE << _ID_BITS
+        return F.when(done, pieces).otherwise(_let(place, lambda left: merge_at(pieces, left)))
+
+    def merge_all(ids: Column) -> Column:
+        start = F.transform(ids, lambda own, at: piece(own, F.get(ids, at + 1)))
+        return F.aggregate(_borders(ids), start, merge_best)
+
+    return F.transform(_let(byte_ids, merge_all), lambda last: id_of(last).cast("int"))
+
+
+def _borders(values: Column) -> Column:
+    """An array with one element for each place between two of `values`."""
+    return F.array_repeat(F.lit(0), F.size(values) - 1)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)` with the value computed once: the finish of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
+
+
+def _literal(values: list | dict, kind: str) -> Column:
+    """A large constant. As one text it reaches Spark in a single call and is parsed once."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
 
 
 def _concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    listed = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
+    listed = [base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in one pass. The casts keep the bytes as they are.
-    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    table = _literal(listed, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda number: table[number]), "").cast("binary")
 
 

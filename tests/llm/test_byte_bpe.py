@@ -1,4 +1,6 @@
+import random
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, shared_words
     assert encoded.withColumn("decoded", codec.decode("ids")).collect() == expected
 
 
+def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark):
+    words = [bytes(letters) for size in range(2, 8) for letters in product(b"abc", repeat=size)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *random.Random(1).sample(words[:117], 70)]
+    codec = BytePairCodec({token: rank for rank, token in enumerate([*tokens, b"xyz"])})
+    texts, by_library = [*map(bytes.decode, words), "xyz", "axyz"], library_encoder(codec)
+    assert codec.encode(documents(spark, texts)).collect() == [*enumerate(map(by_library, texts))]
+
+
 def test_digests_of_the_sample_documents(spark, small_dir):
     def digests(text):
         ids = np.array(encode(text), "<u4")
