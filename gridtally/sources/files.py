@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import io
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import IO
@@ -71,6 +73,12 @@ class SharedFolder:
 
     def save(self, name: str, source: IO[bytes]) -> str:
         """Write `<subfolder>/<file>`, named only once it is complete, and return its SHA-256."""
+        with self.saving(name, source) as digest:
+            return digest
+
+    @contextmanager
+    def saving(self, name: str, source: IO[bytes]) -> Iterator[str]:
+        """Like `save`, but the file is named when the block ends, or given up if that fails."""
         subfolder, digest = name.rpartition("/")[0], hashlib.sha256()
         partial = f"{subfolder}/.{uuid4().hex}.partial"
         self._files.create_dir(subfolder)
@@ -80,11 +88,11 @@ class SharedFolder:
                 while chunk := source.read(CHUNK_BYTES):
                     digest.update(chunk)
                     target.write(chunk)
+            yield digest.hexdigest()
         except BaseException:
             self._files.delete_file(partial)
             raise
         self._files.move(partial, name)
-        return digest.hexdigest()
 
     def mapped(self, name: str) -> pa.Buffer:
         """A saved file's bytes: memory-mapped from a mounted folder, else fetched in one read."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from typing import IO
 from urllib.parse import unquote, urlsplit
 from zipfile import ZipFile
@@ -95,32 +97,54 @@ def unpack(archives: DataFrame, folder: SharedFolder) -> DataFrame:
 
     def unpack_one(url: str, content: bytes | None, path: str | None) -> Iterator[tuple]:
         if body := open_body(content, path):
-            with body:
-                if archive := _open_intact(body):
-                    yield from _save_members(url, archive, folder)
-                else:
-                    yield url, None, None, None, "unreadable", None, None
+            try:
+                with body, ExitStack() as unpublished:
+                    members = list(_save_members(url, body, folder, unpublished))
+            except _DamagedArchive:
+                members = [(url, None, None, None, "unreadable", None, None)]
+            yield from members
 
     return pin(expand_rows(bodies(archives), unpack_one, _MEMBER_DDL))
 
 
-def _open_intact(body: IO[bytes]) -> ZipFile | None:
+class _DamagedArchive(Exception):
+    """Reading an archive failed, as opposed to writing its members."""
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
     try:
-        archive = ZipFile(body)
-        for entry in archive.infolist():
-            verify_member(archive, entry)
-    except UNREADABLE:
-        return None
-    return archive
+        yield
+    except UNREADABLE as error:
+        raise _DamagedArchive from error
+
 
+@dataclass(frozen=True)
+class _Member:
+    stream: IO[bytes]
 
-def _save_members(url: str, archive: ZipFile, folder: SharedFolder) -> Iterator[tuple]:
+    def read(self, size: int) -> bytes:
+        with _reading():
+            return self.stream.read(size)
+
+
+def _save_members(
+    url: str, body: IO[bytes], folder: SharedFolder, unpublished: ExitStack
+) -> Iterator[tuple]:
+    """Inflate each member once. The files get their names when `unpublished` is closed."""
+    with _reading():
+        archive = ZipFile(body)
     for pos, entry in enumerate(archive.infolist()):
         listed = url, pos, entry.filename, entry.file_size, member_role(entry.filename)
         if member_role(entry.filename) == "data":
             name = f"{name_for(url)}/{pos}-{re.sub('[^A-Za-z0-9._-]', '_', entry.filename)[-100:]}"
-            with archive.open(entry) as stream:
-                digest = folder.save(name, stream)
+            with _reading():
+                stream = archive.open(entry)
+            with stream:
+                digest = unpublished.enter_context(folder.saving(name, _Member(stream)))
             yield *listed, digest, folder.path(name)
-        elif not entry.filename.endswith("/"):
-            yield *listed, None, None
+        else:
+            with _reading():
+                verify_member(archive, entry)
+            if not entry.filename.endswith("/"):
+                yield *listed, None, None
