@@ -1,4 +1,4 @@
-"""History views and repairs on one small table, with every expected row worked out by hand."""
+"""Views and repairs on small tables, with every expected row worked out by hand."""
 
 from datetime import date, datetime
 
@@ -9,6 +9,7 @@ from gridtally.plans.coverage.map_layers import publish_layers
 from gridtally.plans.history import changes, current
 from gridtally.plans.history.job import HistoryStore, historize
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
+from gridtally.plans.queue.sync import as_report
 from gridtally.sources.tables import Table, scan_tables
 from tests.support import Stopped, assert_same_rows, frame, stop_before, tuples
 from tests.test_history_job import RUN_AT, stored_files
@@ -88,6 +89,26 @@ def test_versions(spark):
     assert_same_rows(versions.select(versions.columns[:7]), expected)
 
 
+def test_the_queue_view_judges_each_tag_on_its_own_column(spark):
+    names = ("fod_id", "vdsl", "fttc", "ftth", "fttb", "call", "lyrcount", "uploaded")
+    stored = [
+        (999_999, "Vectoring", "vdsl", None, None, "NULL", None, None),
+        (1_000_000, None, "fttc/b", None, "FttB", None, 0, "None"),
+        (None, "None", None, None, "FTTH/B", "null", 3, ""),
+        (5, "VDSL2", None, "FTTH/B", None, "None", 1, "x"),
+        (1_000_001, None, None, "None", None, "1. Aufruf", 1, "x"),
+    ]
+    expected = [
+        (999_999, "VDSL", None, "FTTH/B", None, "0.unbekannt", 1, "unbekannt"),
+        (1_000_000, None, "FTTC", "FTTH", "FTTB", "0.unbekannt", 0, "None"),
+        (None, None, None, None, None, "null", 3, ""),
+        (5, "VDSL", None, "FTTH", None, "None", 1, "x"),
+        (1_000_001, None, None, None, None, "1. Aufruf", 1, "x"),
+    ]
+    queue = frame(spark, "upload_queue", (dict(zip(names, row)) for row in stored))
+    assert_same_rows(as_report(queue).select(*names), expected)
+
+
 def test_a_value_corrected_in_place_is_historised_again(spark, database):
     store, corrected = HistoryStore.within(database), [(1, 1, "A", JAN, 3.0, 2), *ROWS[1:]]
     historize(coverage(spark), store, RUN_AT)
