@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.bounded import local_frame
+from gridtally.operators.joins import MAX_HOT_KEYS
 from gridtally.sources.scratch import pin
 
+HOT_KEY_ROWS = 50_000
+
+_SAMPLED_PER_HOT_KEY = 50
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -40,6 +44,23 @@ def last_per_key(
     return grouped.agg(last.alias("_last"), *aggregates).select("*", "_last.*").drop("_last")
 
 
+def fold_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Apply `last_per_key` to the keys with about `HOT_KEY_ROWS` rows or more, and add `copies`.
+
+    All other rows are not shuffled and count as one copy, so the caller must still resolve repeats.
+    The sample that finds the hot keys thus decides where a repeat is dropped, never whether.
+    """
+    key_hash = F.xxhash64(*keys)
+    drawn = rows.select(key_hash.alias("hash")).sample(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 0)
+    frequent = drawn.groupBy("hash").count().where(F.col("count") >= _SAMPLED_PER_HOT_KEY)
+    hot = [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    single = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    if not hot:
+        return single
+    folded = last_per_key(rows.where(key_hash.isin(hot)), keys, order, F.count("*").alias("copies"))
+    return single.where(~key_hash.isin(hot)).unionByName(folded)
+
+
 def number_rows(rows: DataFrame, column: str, first: int) -> tuple[DataFrame, int]:
     """Number `rows` from `first` without gaps, in their order, and also return their count.
 

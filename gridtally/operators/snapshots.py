@@ -1,7 +1,7 @@
 """Comparing full snapshots of keyed rows from one release to the next.
 
-Repeats of a key are always folded first, by an aggregation that starts before the shuffle. A key
-then has at most one row per release, so the windows here stay short however often it was sent.
+The rows are shuffled and sorted once; that order serves both to resolve repeats and to find each
+row's predecessor. A hot key is folded beforehand, so the windows stay short however often it came.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.measures import level, levels
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.joins import join_lookup
-from gridtally.operators.keyed import last_per_key
+from gridtally.operators.keyed import fold_hot_keys, last_per_key
 from gridtally.operators.shapes import in_even_ranges
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
 
@@ -43,8 +43,12 @@ def cell_levels(
     rows: DataFrame, measures: Sequence[str] = MEASURES, *aggregates: Column
 ) -> DataFrame:
     """One row per cell and release: the `row_id` and levels of the row that was loaded last."""
-    narrow = rows.dropna(subset="id").select(*CELL, RELEASE, "row_id", *levels(measures))
-    return last_per_key(narrow, [*CELL, RELEASE], ["row_id"], *aggregates)
+    return last_per_key(_as_levels(rows, measures), [*CELL, RELEASE], ["row_id"], *aggregates)
+
+
+def cell_series(rows: DataFrame) -> DataFrame:
+    """The rows of `cell_levels`, arranged so that windows over a cell's releases move nothing."""
+    return _last_per_release(_as_levels(rows, MEASURES), CELL, ["row_id"]).drop("copies")
 
 
 def newest_deliveries(rows: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def with_predecessor(
 
 def cell_pairs(rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The cells that are in two consecutive releases, with their levels in both."""
-    compared = with_predecessor(cell_levels(rows), calendar or Calendar.of(rows))
+    compared = with_predecessor(cell_series(rows), calendar or Calendar.of(rows))
     return compared.where(F.col("changed").isNotNull())
 
 
@@ -113,10 +117,8 @@ def classify(
     unkeyed = reduce(or_, (F.col(key).isNull() for key in rule.keys))
     alone = {f"_alone_{name}": F.when(unkeyed, F.col(name)) for name in (RELEASE, *rule.order)}
     keys = [STATE, *rule.keys, *alone]
-    copies = F.count("*").alias("copies")
-    kept = last_per_key(rows.withColumns(alone), [*keys, RELEASE], rule.order, copies)
-    arranged = in_even_ranges(kept, keys, row_count) if row_count else kept
-    compared = with_predecessor(arranged, calendar, rule.compared, keys)
+    kept = _last_per_release(rows.withColumns(alone), keys, rule.order, row_count)
+    compared = with_predecessor(kept, calendar, rule.compared, keys)
     return compared.select(*rows.columns, "copies", change_type().alias("change_type"))
 
 
@@ -138,3 +140,19 @@ def label(classified: DataFrame, calendar: Calendar) -> DataFrame:
     bare = classified.drop(*LABELS)
     dated = calendar.attach(bare, "prev_release", "next_release", "valid_from", "valid_to")
     return dated.withColumns(flags).select(*bare.columns, *LABELS)
+
+
+def _as_levels(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset="id").select(*CELL, RELEASE, "row_id", *levels(measures))
+
+
+def _last_per_release(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """Each key's last row per release with its `copies`, clustered by key and sorted by release."""
+    folded = fold_hot_keys(rows, [*keys, RELEASE], order)
+    arranged = in_even_ranges(folded, keys, row_count) if row_count else folded.repartition(*keys)
+    repeats = Window.partitionBy(*keys, RELEASE).orderBy(*order)
+    so_far = repeats.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = {"_next": F.lead("copies").over(repeats), "copies": F.sum("copies").over(so_far)}
+    return arranged.withColumns(marks).where(F.col("_next").isNull()).drop("_next")

@@ -12,8 +12,8 @@ from gridtally.functions.timestamps import moment
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.shapes import row_per_column
 from gridtally.operators.snapshots import (
-    cell_levels,
     cell_pairs,
+    cell_series,
     classify,
     old_and_new_level,
     with_predecessor,
@@ -155,7 +155,7 @@ def fold_versions(rows: DataFrame) -> DataFrame:
     ended_by = F.when(next_changed, "changed").when(
         next_changed.isNull() & F.col("next_release").isNotNull(), "vanished"
     )
-    compared = calendar.attach(with_predecessor(cell_levels(rows), calendar), "pos", "next_release")
+    compared = calendar.attach(with_predecessor(cell_series(rows), calendar), "pos", "next_release")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.last(F.when(starts_run, F.struct(RELEASE, "pos")), ignorenulls=True).over(so_far)
     runs = compared.withColumns(

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.cli import named_queries
+from gridtally.operators import keyed
 from gridtally.operators.calendar import Calendar, in_deliveries
-from gridtally.operators.snapshots import classify, label
+from gridtally.operators.snapshots import cell_pairs, classify, label
 from gridtally.plans.history.queries import read_coverage
 from gridtally.sources.archives import read_records
 from gridtally.sources.datasets import read_dataset
+from tests.support import assert_same_rows
 
 # The JVM interprets methods above this size instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -50,12 +53,27 @@ def test_the_look_back_reaches_the_three_scans_that_it_applies_to(spark, small_d
     assert "feature_id" not in plan
 
 
-def test_history_folds_repeats_first_and_shuffles_twice(spark, small_dir, explain):
+def test_releases_are_compared_with_one_shuffle_and_one_sort(spark, small_dir, explain):
     rows = read_coverage(spark, small_dir)
     calendar = Calendar.of(rows)
-    plan = explain(label(classify(rows, calendar, row_count=10**9), calendar))
-    steps = re.findall(r"Window|Exchange (?:hash|range)|partial_count|FileScan", plan)
-    assert steps == ["Window", "Exchange range", "Exchange hash", "partial_count", "FileScan"]
+    history = label(classify(rows, calendar, row_count=10**9), calendar)
+    for compared in (history, classify(rows, calendar), cell_pairs(rows, calendar)):
+        steps = re.findall(r"\b(?:Window|Sort|Exchange|FileScan)\b", explain(compared))
+        assert steps == ["Window", "Window", "Sort", "Exchange", "FileScan"]
+
+
+def test_a_hot_cell_is_folded_before_the_shuffle(spark, small_dir, explain, monkeypatch):
+    hot = {"partitioned": 1, "id": "hot", "change_from": "202401"}
+    third = F.col("row_id") % 3 == 0
+    rows = read_coverage(spark, small_dir).withColumns(
+        {name: F.when(third, value).otherwise(F.col(name)) for name, value in hot.items()}
+    )
+    calendar = Calendar.of(rows)
+    unfolded = classify(rows, calendar)
+    monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 100)
+    folded = classify(rows, calendar)
+    assert re.search(r"(?s)Window.*Exchange.*Union.*partial_count", explain(folded))
+    assert_same_rows(folded, unfolded)
 
 
 def test_selecting_deliveries_prunes_partitions(spark, odd_dir, database):
