@@ -106,7 +106,8 @@ def pack_documents(
     """
     texts = docs.select("doc_id", valid_text())
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id"), F.lit(size // pool_bytes + 1))
+    # The ids take part so that texts with a null or a shared `doc_id` do not crowd one pool.
+    pool = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(size // pool_bytes + 1))
 
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     top_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())

@@ -86,6 +86,13 @@ def test_the_layout_of_the_sample_documents(spark, small_dir):
     assert 2048 * len(sequences) - sequences.total() < 2048
 
 
+def test_texts_without_ids_are_spread_over_the_pools(spark):
+    texts = [prose("kor", 20, seed) for seed in range(400)]
+    docs = documents(spark, texts, ids=[None] * len(texts))
+    pieces = pack_documents(docs, BYTE_LEVEL, 1, pool_bytes=5000).collect()
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(texts) / 4
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, ["same"] * 3, ids=[5, 5, None])
     pieces = pack_documents(docs, BYTE_LEVEL, 1).select("doc_id", "offset", "length").collect()
