@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from gridtally.functions.urls import decode_entities, resolve_link
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.ordered import with_previous
 from gridtally.sources.scratch import pin
-from gridtally.sources.web import HTTP_OK
+from gridtally.sources.web import HTTP_OK, LiveWeb
 
 
 class LayoutChangedError(RuntimeError):
@@ -121,6 +122,18 @@ def listings(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("link", F.explode_outer("offered")).dropna(subset="link")
 
 
+def fetch_with_archives(urls: DataFrame, web: LiveWeb, fetched_at: datetime) -> DataFrame:
+    """Request the pages at `urls` and then each archive that they link, every address once.
+
+    Returns `url`, `status`, `error` and the body: `html` for a page, and for an archive `content`,
+    or `path` if `web` has a landing folder.
+    """
+    pages = web.pages(urls, fetched_at)
+    links = listings(read_fetches(pages)).select(F.col("link").alias("url"))
+    archives = pin(web(links.subtract(pages.select("url"))).drop("charset"))
+    return pages.select("url", "status", "html", "error").unionByName(archives, True)
+
+
 def join_states(rows: DataFrame, name: Column, checkpoint: DataFrame, how: str) -> DataFrame:
     """Add `kennung` and `last_upload` of every state whose file name ending occurs in `name`.
 
