@@ -85,6 +85,8 @@ def historize_arrivals(
     )
 
     def handle(batch: DataFrame, number: int) -> None:
+        for log in (landed, rejected, unkeyed):
+            log.compact(number, target.state_span)
         with staging_area(batch.sparkSession) as staging:
             lines = staging.write(read_records(batch))
             checked = pin(archive_verdicts(lines))
@@ -98,10 +100,13 @@ def historize_arrivals(
             unkeyed.add(records.where(F.col("id").isNull()).hint("rebalance"), number)
             keyed, order = records.dropna(subset="id"), [RELEASE, STATE, *_BY_PLACE.order]
             stored = landed.add(in_even_ranges(keyed, order, lines.count()), number)
-        deliveries.add(list_deliveries(stored, _BY_PLACE), number)
+        arrived = list_deliveries(stored, _BY_PLACE)
+        if number:
+            arrived = arrived.unionByName(deliveries.through(number - 1, number - 1))
         totals = F.sum("row_count").alias("row_count"), F.bit_xor("version").alias("version")
-        so_far = deliveries.through(number).groupBy(*DELIVERY).agg(*totals)
-        historize(landed.through(number), store, clock(), _BY_PLACE, so_far)
+        # Each batch stores running totals, and its replay needs only those of the batch before.
+        so_far = deliveries.add(arrived.groupBy(*DELIVERY).agg(*totals), number, [number - 2])
+        historize(landed.whole(), store, clock(), _BY_PLACE, so_far)
 
     return target.start("archive_history", archives, handle)
 

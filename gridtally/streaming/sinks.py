@@ -29,8 +29,8 @@ class StreamTarget:
     """Where a streaming job keeps its tables and its progress, and how it is triggered.
 
     Without an `interval` the job handles what has arrived and stops, to be started again by a
-    scheduler. `state_span` is the number of batches after which state is compacted, and may not
-    change later.
+    scheduler. `state_span` is the number of batches after which state and logs are compacted, and
+    may not change later.
     """
 
     database: Database
@@ -127,6 +127,29 @@ class BatchLog:
         stored = self.table.replace_partitions(numbered, covering=zip(retiring), clustered=True)
         return stored.drop("batch")
 
+    def compact(self, batch: int, span: int) -> None:
+        """Merge the `span` batches before every `span`-th one, `span` such merges likewise, and on.
+
+        The number of partitions stays logarithmic. A merge is stored under the number `-batch`, so
+        a replay can tell that only the removal of its sources is left to do. Such a log is read
+        with `whole`.
+        """
+        reach = 1
+        while batch and span > 1 and batch % (reach * span) == 0:
+            reach *= span
+        if reach == 1:
+            return
+        stored = {partition: int(partition[0]) for partition in self.table.partitions()}
+        recent = {p: n for p, n in stored.items() if batch - reach <= max(n, -n - 1) < batch}
+        if sources := {partition: n for partition, n in recent.items() if n != -batch}:
+            unmerged = [] if -batch in recent.values() else sorted({*sources.values()})
+            rows = self.table.read().where(F.col("batch").isin(unmerged))
+            self.table.replace_partitions(rows.withColumn("batch", F.lit(-batch)), covering=sources)
+
+    def whole(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.table.read().drop("batch")
+
     def through(self, last: int, first: int = 0) -> DataFrame:
         """The rows of the batches from `first` to `last`."""
         return self.table.read().where(F.col("batch").between(first, last)).drop("batch")

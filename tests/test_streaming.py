@@ -15,6 +15,7 @@ from gridtally.plans.uploads.report import union_uploads
 from gridtally.sources.archives import read_records
 from gridtally.sources.datasets import watch_dataset
 from gridtally.sources.landing import landed_archives
+from gridtally.sources.tables import Table
 from gridtally.streaming import releases, uploads
 from gridtally.streaming.sinks import StreamTarget
 from tests.odd_tables import PORTAL, listing, one_csv
@@ -90,6 +91,25 @@ def test_small_batches_leave_large_files_alone_and_survive_replays(spark, databa
     assert_same_rows(database.table("keyed").read(), expected)
 
 
+def test_a_log_is_compacted_across_a_stop_within_a_merge(spark, database, tmp_path, monkeypatch):
+    log, alter = StreamTarget(database, str(tmp_path)).batch_log("log", "odd"), Table._alter
+
+    def stop_at_drop(table, change):
+        if change.startswith("DROP"):
+            raise Stopped
+        alter(table, change)
+
+    for batch in range(5):
+        if batch == 4:
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(Table, "_alter", stop_at_drop)
+                log.compact(batch, span=2)
+        log.compact(batch, span=2)
+        log.add(local_frame(spark, [(batch, batch % 2)], "n int, odd int"), batch)
+    assert_same_rows(log.whole().select("n"), zip(range(5)))
+    assert log.table.partitions() == {("-4", "0"), ("-4", "1"), ("4", "0")}
+
+
 def test_hourly_counts_take_late_and_resent_rows(run, database):
     first = [feature(0), feature(60), feature(None)]
     run(uploads.count_hourly, "np_uploads", first, [feature(0), feature(59, None, number=2)])
