@@ -37,6 +37,7 @@ POOL_BYTES = 8 << 20
 
 _BLOCK_BYTES = 20 << 20
 _CHUNKS_PER_CALL = 256
+_REPEATS_PER_RUN = 4096
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, cost double, ids binary"
@@ -102,12 +103,11 @@ def pack_documents(
 
     A null or empty text is its end id alone, and a long one is cut into as many pieces as it needs.
     The names of special tokens are ordinary text. Repeated rows and null ids are packed like any
-    other, further columns are ignored, and an empty table gives no pieces.
+    other, and spread over the pools however many they are. Further columns are ignored, and an
+    empty table gives no pieces.
     """
     texts = docs.select("doc_id", valid_text())
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    # The ids take part so that texts with a null or a shared `doc_id` do not crowd one pool.
-    pool = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(size // pool_bytes + 1))
+    size, crowded = _measure(docs, pool_bytes)
 
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     top_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
@@ -125,6 +125,10 @@ def pack_documents(
         return _pack_pool(key[0].as_py(), rows, id_type, packer)
 
     tokenized = texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
+    if crowded:
+        tokenized = _number_repeats(tokenized)
+    # All columns take part so that rows with a null or a shared `doc_id` do not crowd one pool.
+    pool = F.pmod(F.xxhash64(*tokenized.columns), F.lit(size // pool_bytes + 1))
     return tokenized.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECES)
 
 
@@ -139,6 +143,27 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _measure(docs: DataFrame, pool_bytes: int) -> tuple[int, bool]:
+    """The bytes of all texts, and whether several rows of one `doc_id` would overfill a pool."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)
+    crowded = (F.count("*") > 1) & (size > pool_bytes)
+    per_id = docs.groupBy("doc_id").agg(size.alias("size"), crowded.alias("crowded"))
+    total, any_crowded = per_id.agg(F.sum("size"), F.bool_or("crowded")).first()
+    return total or 0, bool(any_crowded)
+
+
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by `repeat`. They are counted, then made anew in runs by many tasks."""
+    first, last = F.col("first"), F.col("count") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_RUN)))
+    runs = rows.groupBy(rows.columns).count().withColumn("first", firsts)
+    numbers = F.explode(F.sequence(first, F.least(first + _REPEATS_PER_RUN - 1, last)))
+    # A run is one small row until it is unfolded, so its partitions must not be merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.repartition(tasks, *rows.columns, "first")
+    return spread.select(*rows.columns, numbers.alias("repeat"))
+
+
 class _Encoder:
     """A `tokenizers` definition. A plain byte-level one sees each distinct chunk only once."""
 

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gridtally.llm import packing
 from gridtally.llm.packing import Packer, assemble_sequences, pack_documents
 from gridtally.llm.queries import packing_layout, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -93,6 +94,16 @@ def test_texts_without_ids_are_spread_over_the_pools(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(texts) / 4
 
 
+def test_one_row_repeated_throughout_is_spread_over_the_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_REPEATS_PER_RUN", 64)
+    ids = [5] * 400 + [6, None]
+    docs = documents(spark, [prose("kor", 20, 1)] * len(ids), ids=ids)
+    pieces = pack_documents(docs, BYTE_LEVEL, 1, pool_bytes=5000).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(ids)
+    assert sum(piece.length for piece in pieces) == len(ids) * pieces[0].doc_tokens
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(ids) / 4
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, ["same"] * 3, ids=[5, 5, None])
     pieces = pack_documents(docs, BYTE_LEVEL, 1).select("doc_id", "offset", "length").collect()
