@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridtally.operators.joins import join_null_safe
+from gridtally.operators.joins import join_lookup, join_null_safe
+from gridtally.sources.scratch import pin
 
 
 def absent_by_key(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,6 +21,22 @@ def absent_per_column(source: DataFrame, target: DataFrame, columns: Sequence[st
 
     This is stricter than `absent_by_key`: one known value is enough to leave a row out.
     """
-    for column in columns:
-        source = absent_by_key(source, target, [column])
-    return source
+    flags = {column: f"_known_{column}" for column in columns}
+    any_known = F.array_contains(F.array(*flags.values()), True)
+    return mark_known(source, target, flags).where(~any_known).select(*source.columns)
+
+
+def mark_known(source: DataFrame, target: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+    """Add a flag per column: whether the row's value occurs anywhere in that column of `target`.
+
+    The target is read once for all columns. A single column may have few values, so its known
+    ones are broadcast while they fit, and beyond that its hot values are salted.
+    """
+    per_column = target.groupingSets([[column] for column in flags], *flags)
+    known = pin(per_column.agg(*((F.grouping(c) == 0).alias(flag) for c, flag in flags.items())))
+    for column, flag in flags.items():
+        # Inside a struct, null equals null.
+        value = F.struct(column).alias("_value")
+        values = known.where(F.col(flag)).select(value, flag)
+        source = join_lookup(source.select("*", value), values, ["_value"], "left").drop("_value")
+    return source.fillna(False, list(flags.values()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.operators.bloom import build_filter, probe_filter
 from gridtally.plans.queue import reports, sync, upkeep
@@ -28,8 +29,9 @@ def queue_sync(
 ) -> DataFrame:
     """Queue the uploads whose project, version and time are each unknown; list the new entries."""
     queue, quarantine = _working_copy(spark, data_dir)
-    added = sync.sync_queue(*_read_sources(spark, data_dir), queue, quarantine, run_at, rule)
-    return queue.read().join(added, "gid", "left_semi").select("gid", *REPORT_COLUMNS)
+    last_gid = sync.last_gid(queue.read())
+    sync.sync_queue(*_read_sources(spark, data_dir), queue, quarantine, run_at, rule)
+    return queue.read().where(F.col("gid") > last_gid).select("gid", *REPORT_COLUMNS)
 
 
 def queue_sync_by_key(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.projects import without_null_token
 from gridtally.functions.timestamps import moment, parse_uploaded, seconds_between
+from gridtally.operators.diff import mark_known
 from gridtally.operators.joins import join_null_safe
 from gridtally.operators.shapes import row_per_column
 from gridtally.plans.queue.sync import ENTRY_KEY
@@ -33,15 +34,12 @@ def preview_sync(upload_report: DataFrame, queue: DataFrame) -> DataFrame:
     uploads = upload_report.groupBy(*ENTRY_KEY).agg(F.count("*").alias("report_rows"))
     entries = pin(queue.groupBy(*ENTRY_KEY).agg(F.count("*").alias("queue_rows")))
     compared = join_null_safe(uploads, entries, ENTRY_KEY, "left").fillna({"queue_rows": 0})
-    for column, flag in _KNOWN_FLAGS.items():
-        values = entries.select(column).distinct().withColumn(flag, F.lit(True))
-        compared = join_null_safe(compared, values, [column], "left").fillna({flag: False})
     verdict = (
         F.when(F.col("queue_rows") > 0, "queued")
         .when(F.greatest(*_KNOWN_FLAGS.values()), "missed")
         .otherwise("new")
     )
-    return compared.withColumn("verdict", verdict)
+    return mark_known(compared, entries, _KNOWN_FLAGS).withColumn("verdict", verdict)
 
 
 def backlog(queue: DataFrame, run_at: datetime) -> DataFrame:

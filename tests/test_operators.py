@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators import grid
+from gridtally.operators import grid, joins
 from gridtally.operators.bounded import collect_bounded, local_frame
 from gridtally.operators.components import label_members
 from gridtally.operators.diff import absent_by_key, absent_per_column
@@ -35,6 +35,18 @@ def test_the_two_diffs(spark):
     assert_same_rows(absent_by_key(source, target, ["k", "v"]), by_key)
 
 
+def test_the_diff_per_column_salts_hot_values_and_nulls(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = list(enumerate(["known", "unknown", None] * 40))
+    source = local_frame(spark, rows, "k int, v string")
+    target = local_frame(spark, [(1, "known"), (None, None)], source.schema)
+    absent = absent_per_column(source, target, ["k", "v"])
+    absent.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_same_rows(absent, rows[4::3])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_joins_equal_a_plain_join(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
