@@ -7,10 +7,29 @@ import re
 from html.entities import html5
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
 
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
+_PLAIN_ADDRESS = r"\Ahttps?://[A-Za-z0-9.:-]+/"
+
+
+def decode_all(values: pa.Array) -> pa.Array:
+    """`decode_entities` of each value. Only those with an ampersand are handled one by one."""
+    encoded = pc.match_substring(values, "&").fill_null(False)
+    decoded = map(decode_entities, values.filter(encoded).to_pylist())
+    return pc.replace_with_mask(values, encoded, pa.array(decoded, values.type))
+
+
+def resolve_all(bases: pa.Array, hrefs: pa.Array) -> pa.Array:
+    """`resolve_link` of each pair. Absolute addresses without dot segments are passed through."""
+    absolute = pc.match_substring_regex(hrefs, _PLAIN_ADDRESS)
+    unresolved = pc.or_(pc.invert(absolute), pc.match_substring(hrefs, "/.")).fill_null(False)
+    links = map(resolve_link, *(side.filter(unresolved).to_pylist() for side in (bases, hrefs)))
+    return pc.replace_with_mask(hrefs, unresolved, pa.array(links, hrefs.type))
 
 
 def decode_entities(value: str) -> str:

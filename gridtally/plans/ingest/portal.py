@@ -6,13 +6,15 @@ import re
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.markup import attribute_text, start_tags
 from gridtally.functions.releases import link_release, stage_table_name
-from gridtally.functions.urls import decode_entities, resolve_link
+from gridtally.functions.urls import decode_all, decode_entities, resolve_all
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.ordered import with_previous
 from gridtally.sources.scratch import pin
@@ -32,34 +34,26 @@ class LinkPattern:
     attribute: str = "href"
 
 
-def page_links(html: Column, base: Column, pattern: LinkPattern = LinkPattern()) -> Column:
-    """A page's links in document order, as (href, link): decoded, and resolved against `base`.
+def page_hrefs(html: Column, pattern: LinkPattern = LinkPattern()) -> Column:
+    """A page's link targets in document order, decoded but otherwise as written.
 
-    Spark scans the markup. Only the attribute values of likely links go to Python.
+    Spark scans the markup. Only the attribute values of likely links leave the JVM.
     """
-    classes = None if pattern.css_class is None else pattern.css_class.split()
+    decode = F.arrow_udf(lambda tags: _decoded_hrefs(tags, pattern), "array<string>")
+    return decode(_likely_links(html, pattern))
 
-    def attributes(tag: Column) -> Column:
-        css_class = F.lit("") if classes is None else attribute_text(tag, "class")
-        return F.array(css_class, attribute_text(tag, pattern.attribute))
 
-    def finish(page: str | None, candidates: list[list[str | None]] | None) -> list[tuple]:
-        hrefs = (
-            href and decode_entities(href)
-            for css_class, href in candidates or ()
-            if classes is None or decode_entities(css_class or "").split() == classes
-        )
-        return [(href, resolve_link(page, href)) for href in hrefs]
+def page_links(html: Column, base: Column, pattern: LinkPattern = LinkPattern()) -> Column:
+    """Each of `page_hrefs` as (href, link), where the link is resolved against `base`."""
 
     @F.arrow_udf("array<struct<href string, link string>>")
-    def finish_all(pages: pa.Array, candidates: pa.Array) -> pa.Array:
-        link = pa.struct([("href", pa.string()), ("link", pa.string())])
-        return pa.array(map(finish, pages.to_pylist(), candidates.to_pylist()), pa.list_(link))
+    def resolve(bases: pa.Array, tags: pa.Array) -> pa.Array:
+        hrefs = _decoded_hrefs(tags, pattern)
+        links = resolve_all(bases.take(hrefs.value_parent_indices()), hrefs.values)
+        pairs = pa.StructArray.from_arrays([hrefs.values, links], ["href", "link"])
+        return pa.ListArray.from_arrays(hrefs.offsets, pairs)
 
-    tags = start_tags(html, pattern.tag)
-    if classes:
-        tags = F.filter(tags, lambda tag: tag.rlike(f"{re.escape(classes[-1])}|&#"))
-    return finish_all(base, F.transform(tags, attributes))
+    return resolve(base, _likely_links(html, pattern))
 
 
 def download_links(pattern: LinkPattern = LinkPattern()) -> Column:
@@ -182,3 +176,29 @@ def with_delivery(archives: DataFrame, states: DataFrame) -> DataFrame:
     named = join_states(archives, F.col("url"), states, "inner")
     state, release = F.col("kennung"), link_release(F.col("url"))
     return named.select(*archives.columns, state.alias("partitioned"), release.alias("change_from"))
+
+
+def _likely_links(html: Column, pattern: LinkPattern) -> Column:
+    """The still encoded `css_class` and `href` of each tag that could fit the pattern."""
+
+    def attributes(tag: Column) -> Column:
+        css_class = F.lit("") if pattern.css_class is None else attribute_text(tag, "class")
+        href = attribute_text(tag, pattern.attribute)
+        return F.struct(css_class.alias("css_class"), href.alias("href"))
+
+    tags = start_tags(html, pattern.tag)
+    if classes := (pattern.css_class or "").split():
+        tags = F.filter(tags, lambda tag: tag.rlike(f"{re.escape(classes[-1])}|&#"))
+    return F.transform(tags, attributes)
+
+
+def _decoded_hrefs(likely: pa.Array, pattern: LinkPattern) -> pa.ListArray:
+    """Per page, the targets of those `_likely_links` whose class list is the pattern's."""
+    tags, pages = likely.flatten(), likely.value_parent_indices()
+    if pattern.css_class is not None:
+        written, wanted = tags.field("css_class").fill_null(""), pattern.css_class.split()
+        fitting = [c for c in written.unique().to_pylist() if decode_entities(c).split() == wanted]
+        fits = pc.is_in(written, pa.array(fitting, written.type))
+        tags, pages = tags.filter(fits), pages.filter(fits)
+    offsets = np.searchsorted(pages.to_numpy(), np.arange(len(likely) + 1))
+    return pa.ListArray.from_arrays(offsets, decode_all(tags.field("href")))

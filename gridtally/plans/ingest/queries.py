@@ -41,8 +41,8 @@ def extract_download_links(
 
 def extract_page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets of all anchors on arbitrary web pages, in document order."""
-    anchors = portal.page_links(F.col("html"), F.col("url"), LinkPattern(css_class=None))
-    numbered = F.posexplode(anchors["href"]).alias("pos", "href")
+    anchors = portal.page_hrefs(F.col("html"), LinkPattern(css_class=None))
+    numbered = F.posexplode(anchors).alias("pos", "href")
     return read_dataset(spark, data_dir, "pages").select("page_id", numbered)
 
 

@@ -1,11 +1,12 @@
 """Finding links in markup, resolving them, and the layout guard."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridtally.functions.urls import decode_entities, resolve_link
+from gridtally.functions.urls import decode_all, decode_entities, resolve_all, resolve_link
 from gridtally.operators.bounded import local_frame
 from gridtally.plans.ingest import queries
 from gridtally.plans.ingest.portal import LayoutChangedError, LinkPattern, page_links
@@ -28,6 +29,7 @@ FRAGMENTS = [
     "</a>",
     "it's 1 < 2 \" ",
 ]
+ADDRESS_PARTS = "https://a.example/ http://b:80 // / . .. x ä [ ? # &amp; &".split()
 
 # Examples from RFC 3986, section 5.4.
 RFC_BASE = "http://a/b/c/d;p?q"
@@ -70,6 +72,14 @@ def test_query_names_are_no_entities():
     assert decode_entities("?a=1&copy=2&amp;b=&#x41;&auml;&nope;") == "?a=1&copy=2&b=Aä&nope;"
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(ADDRESS_PARTS), max_size=6).map("".join)))
+def test_whole_arrays_are_treated_like_their_single_values(hrefs):
+    values, bases = pa.array(hrefs, pa.string()), pa.array([RFC_BASE] * len(hrefs), pa.string())
+    assert decode_all(values).to_pylist() == [href and decode_entities(href) for href in hrefs]
+    assert resolve_all(bases, values).to_pylist() == [resolve_link(RFC_BASE, h) for h in hrefs]
+
+
 # Every example is a Spark job, so shrinking a failure would take minutes.
 @settings(max_examples=12, deadline=None, database=None, phases=[Phase.generate])
 @given(
