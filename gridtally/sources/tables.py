@@ -167,16 +167,17 @@ class Table:
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
         arranged.write.partitionBy(*self.partition_by).parquet(folder)
 
-        stored = self.partitions()
         written = {
             _partition_values(name): sql_text(f"{folder}/{name}")
             for name in partition_folders(self.spark, folder, len(self.partition_by))
         }
+        covered = {tuple(map(str, values)) for values in covering}
+        leading = {partition[0] for partition in written.keys() | covered}
+        stored = {partition for value in leading for partition in self._listed(value)}
         if added := sorted(written.keys() - stored):
             self._alter("ADD " + " ".join(f"{self._spec(p)} LOCATION {written[p]}" for p in added))
         for partition in sorted(written.keys() & stored):
             self._alter(f"{self._spec(partition)} SET LOCATION {written[partition]}")
-        covered = {tuple(map(str, values)) for values in covering}
         if emptied := sorted((covered & stored) - written.keys()):
             self._alter("DROP " + ", ".join(map(self._spec, emptied)))
         as_written = self.spark.read.schema(rows.schema).parquet(folder)
@@ -184,10 +185,7 @@ class Table:
 
     def partitions(self) -> set[tuple[str, ...]]:
         """The values of the stored partitions, as text."""
-        if not self.exists():
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return {_partition_values(row.partition) for row in listed}
+        return self._listed() if self.exists() else set()
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced content, which may be removed while no job writes the table."""
@@ -197,6 +195,12 @@ class Table:
         folders = list_paths(self.spark, f"{self._versions()}/*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
 
+    def _listed(self, *leading: str) -> set[tuple[str, ...]]:
+        """The stored partitions that start with the values `leading`."""
+        spec = self._spec(leading) if leading else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier} {spec}").collect()
+        return {_partition_values(row.partition) for row in listed}
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         self.create(rows.schema)
         return align_by_name(rows, self.spark.table(self.identifier).schema)
