@@ -40,23 +40,31 @@ _ALERT_DDL = (
 def watch_links(
     pages: DataFrame, target: StreamTarget, pattern: portal.LinkPattern = portal.LinkPattern()
 ) -> StreamingQuery:
-    """Keep the table `link_sightings`, and append each link once to the table `download_list`."""
+    """Keep the table `link_sightings`, and append each link once to the table `download_list`.
+
+    The stream's own state tells which links are new, so the list is not searched for them. It is
+    partitioned by the `batch` that announced a link, until older batches are merged.
+    """
     sightings = target.keyed_table("link_sightings", _LINK_DDL, ["link"])
-    download_list = target.database.table("download_list")
-    download_list.create("link string")
+    download_list = target.batch_log("download_list")
+    download_list.table.create("link string, batch bigint")
 
     def handle(batch: DataFrame, number: int) -> None:
         changed = pin(batch)
-        download_list.append_missing(changed.select("link"), ["link"])
-        sightings.upsert(changed, number)
+        download_list.compact(number, target.state_span)
+        download_list.add(changed.where("is_new").select("link").hint("rebalance"), number)
+        sightings.upsert(changed.drop("is_new"), number)
 
     first = F.min(F.struct("fetched_at", "fetch_id"))
-    links = portal.listings(portal.read_fetches(pages, pattern)).groupBy("link")
-    summary = links.agg(
+    links = portal.listings(portal.read_fetches(pages, pattern))
+    # In a stream this is the batch's own time, which Spark logs and gives to a replay again.
+    stamped = links.withColumn("batch_time", F.current_timestamp())
+    summary = stamped.groupBy("link").agg(
         first["fetched_at"].alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
         first["fetch_id"].alias("first_fetch_id"),
         F.count("*").alias("fetches"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
     return target.start("link_sightings", summary, handle, "update")
 
@@ -100,9 +108,9 @@ def historize_arrivals(
             unkeyed.add(records.where(F.col("id").isNull()).hint("rebalance"), number)
             keyed, order = records.dropna(subset="id"), [RELEASE, STATE, *_BY_PLACE.order]
             stored = landed.add(in_even_ranges(keyed, order, lines.count()), number)
-        arrived = list_deliveries(stored, _BY_PLACE)
+        arrived = list_deliveries(stored)
         if number:
-            arrived = arrived.unionByName(deliveries.through(number - 1, number - 1))
+            arrived = arrived.unionByName(deliveries.of_batch(number - 1))
         totals = F.sum("row_count").alias("row_count"), F.bit_xor("version").alias("version")
         # Each batch stores running totals, and its replay needs only those of the batch before.
         so_far = deliveries.add(arrived.groupBy(*DELIVERY).agg(*totals), number, [number - 2])

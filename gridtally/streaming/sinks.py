@@ -127,12 +127,14 @@ class BatchLog:
         stored = self.table.replace_partitions(numbered, covering=zip(retiring), clustered=True)
         return stored.drop("batch")
 
-    def compact(self, batch: int, span: int) -> None:
+    def compact(
+        self, batch: int, span: int, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Merge the `span` batches before every `span`-th one, `span` such merges likewise, and on.
 
         The number of partitions stays logarithmic. A merge is stored under the number `-batch`, so
         a replay can tell that only the removal of its sources is left to do. Such a log is read
-        with `whole`.
+        with `whole`. The merged rows pass through `fold`, if that is given.
         """
         reach = 1
         while batch and span > 1 and batch % (reach * span) == 0:
@@ -143,16 +145,17 @@ class BatchLog:
         recent = {p: n for p, n in stored.items() if batch - reach <= max(n, -n - 1) < batch}
         if sources := {partition: n for partition, n in recent.items() if n != -batch}:
             unmerged = [] if -batch in recent.values() else sorted({*sources.values()})
-            rows = self.table.read().where(F.col("batch").isin(unmerged))
-            self.table.replace_partitions(rows.withColumn("batch", F.lit(-batch)), covering=sources)
+            rows = self.table.read().where(F.col("batch").isin(unmerged)).drop("batch")
+            merged = (fold(rows) if fold else rows).withColumn("batch", F.lit(-batch))
+            self.table.replace_partitions(merged, covering=sources, clustered=fold is not None)
 
     def whole(self) -> DataFrame:
         """The rows of all batches."""
         return self.table.read().drop("batch")
 
-    def through(self, last: int, first: int = 0) -> DataFrame:
-        """The rows of the batches from `first` to `last`."""
-        return self.table.read().where(F.col("batch").between(first, last)).drop("batch")
+    def of_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.table.read().where(F.col("batch") == batch).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -163,8 +166,8 @@ class FoldedState:
     from here for the keys that a batch touches. Unlike in Spark's keyed state, a hot key's rows
     are never gathered in one task.
 
-    `fold` aggregates rows into fewer rows with the same columns. Every `span`-th batch stores the
-    whole state folded anew, so that no more than `span` partitions are ever read.
+    `fold` aggregates rows into fewer rows with the same columns. Batches are folded together in
+    tiers of `span`, so a row is rewritten once per tier and few partitions are ever read.
     """
 
     log: BatchLog
@@ -174,15 +177,9 @@ class FoldedState:
 
     def update(self, rows: DataFrame, batch: int) -> DataFrame:
         """Take in a batch, and return all partial aggregates of the keys that occur in it."""
-        first = batch - batch % self.span
-        if batch == first > 0:
-            added, earlier = pin(self._folded(rows)), batch - self.span
-            whole = self._folded(self.log.through(batch - 1, earlier).unionByName(added))
-            # A replay of this batch needs the span just folded, so the one before that retires.
-            self.log.add(whole, batch, retiring=range(earlier - self.span, earlier))
-        else:
-            added = self.log.add(self._folded(rows), batch)
-        return pin(self._with_keys_of(added, self.log.through(batch, first)))
+        self.log.compact(batch, self.span, self._folded)
+        added = self.log.add(self._folded(rows), batch)
+        return pin(self._with_keys_of(added, self.log.whole()))
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         """Files are sorted by a hash of the whole key, so each page holds a narrow range of it."""

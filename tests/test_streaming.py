@@ -74,8 +74,23 @@ def test_state_is_compacted_and_survives_replays(spark, database, tmp_path):
     for batch in (0, 1, 2, 2, 3, 4, 4):
         keys = ["every batch", "first and last" if batch in (0, 4) else None]
         recalled = state.update(local_frame(spark, zip(keys, [1, 1]), "key string, n long"), batch)
-    assert_same_rows(recalled, [("every batch", 5), ("first and last", 2)])
-    assert state.log.table.partitions() == {("2",), ("3",), ("4",)}
+    assert_same_rows(fold(recalled), [("every batch", 5), ("first and last", 2)])
+    assert state.log.table.partitions() == {("-4",), ("4",)}
+    assert state.log.of_batch(-4).count() == 3
+
+
+def test_old_state_stays_in_place_and_sorted_by_key(spark, database, tmp_path):
+    target = StreamTarget(database, str(tmp_path), state_span=2)
+    state = target.folded_state("state", ["id"], lambda rows: rows.distinct())
+    for batch in range(7):
+        state.update(spark.range(3 if batch else 500), batch)
+        if batch == 4:
+            merged = set(state.log.of_batch(-4).inputFiles())
+    files = set(state.log.whole().inputFiles())
+    assert merged and merged < files
+    for file in files:
+        hashes = pq.ParquetFile(file.removeprefix("file://")).read()["key_hash"].to_pylist()
+        assert hashes == sorted(hashes)
 
 
 def test_small_batches_leave_large_files_alone_and_survive_replays(spark, database, tmp_path):
@@ -165,7 +180,7 @@ def test_each_link_is_announced_once(run, database):
     a, b = f"{PORTAL}/a", f"{PORTAL}/b"
     sightings = database.table("link_sightings").read()
     assert_same_rows(sightings, [(a, at(0), at(9), 2, 2), (b, at(0), at(0), 2, 1)])
-    assert_same_rows(database.table("download_list").read(), zip([a, b]))
+    assert_same_rows(database.table("download_list").read(), [(a, 0), (b, 1)])
 
 
 def test_a_correction_withdraws_an_alert(run, database):
