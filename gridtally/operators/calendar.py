@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from gridtally.functions.quoting import sql_text
 from gridtally.functions.releases import release_end, release_start
 from gridtally.operators.bounded import collect_bounded, local_frame
-from gridtally.schemas import RELEASE, STATE
+from gridtally.operators.joins import join_lookup
+from gridtally.schemas import DELIVERY, RELEASE, STATE
+from gridtally.sources.scratch import pin
 
 # There are no more yyyyMM months than this, so a calendar is always small enough to broadcast.
 MAX_RELEASES = 120_000
 
-# One state's rows of one release. Each is a partition, so their list is as small as the catalog's.
+# One state's rows of one release.
 Delivery = tuple[int, str]
-MAX_DELIVERIES = 120_000
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,11 @@ class Calendar:
         return rows.withColumn(RELEASE, F.explode(self.codes()))
 
 
-def deliveries_in(rows: DataFrame) -> list[Delivery]:
-    """The deliveries that occur in `rows`."""
-    return collect_bounded(rows.select(STATE, RELEASE).distinct(), MAX_DELIVERIES, "deliveries")
+def of_deliveries(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` of the deliveries that occur in `others`. Other releases are not even read."""
+    wanted = pin(others.select(*DELIVERY).distinct())
+    of_releases = rows.where(F.col(RELEASE).isin(*Calendar.of(wanted).releases))
+    return join_lookup(of_releases, wanted, DELIVERY, "left_semi")
 
 
 def in_deliveries(deliveries: Iterable[Delivery]) -> Column:

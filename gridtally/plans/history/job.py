@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.timestamps import moment
-from gridtally.operators.bounded import collect_bounded, local_frame
-from gridtally.operators.calendar import MAX_DELIVERIES, Calendar, Delivery, in_deliveries
+from gridtally.operators.bounded import local_frame
+from gridtally.operators.calendar import Calendar, Delivery, in_deliveries, of_deliveries
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
@@ -29,6 +30,11 @@ from gridtally.sources.tables import Database, Table
 
 logger = logging.getLogger(__name__)
 
+# How many deliveries one scan filter names and one write replaces. More take further passes.
+DELIVERIES_PER_PASS = 10_000
+
+# What a delivery's change types depend on. Its labels also depend on the next release.
+_BASIS = ("row_count", "version", "prev_release", "prev_version", "rule")
 _LEDGER_DDL = (
     "partitioned bigint, change_from string, row_count bigint, version bigint, "
     "prev_release string, prev_version bigint, rule string, next_release string"
@@ -59,34 +65,32 @@ class HistoryStore:
         )
 
 
-class Basis(NamedTuple):
-    """Everything that one delivery's history depends on."""
-
-    row_count: int
-    version: int
-    prev_release: str | None
-    prev_version: int | None
-    rule: str
-    next_release: str | None
-
-
 @dataclass(frozen=True)
 class PendingWork:
-    """The deliveries to compare afresh, to relabel from their stored change type, and to remove."""
+    """The ledger as it should be, with the `action` that each delivery needs, if any.
+
+    A delivery is to 'compare' afresh, to 'relabel' from its stored change types, or to 'remove'.
+    """
 
     calendar: Calendar
-    ledger: dict[Delivery, Basis]
-    compare: set[Delivery]
-    relabel: set[Delivery]
-    remove: set[Delivery]
+    ledger: DataFrame
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """The ledger's entries that need an action."""
+        return self.ledger.where(F.col("action").isNotNull())
 
     def __bool__(self) -> bool:
-        return bool(self.compare or self.relabel or self.remove)
+        return not self.deliveries.isEmpty()
 
+    def passes(self) -> Iterator[Sequence[Row]]:
+        """Those entries in portions of bounded size. There is always a first one, if empty."""
+        portions = batched(self.deliveries.toLocalIterator(), DELIVERIES_PER_PASS)
+        yield next(portions, ())
+        yield from portions
 
-def list_deliveries(
-    rows: DataFrame, rule: HistoryRule = HistoryRule(), *aggregates: Column
-) -> DataFrame:
+
+def list_deliveries(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per delivery, with its `row_count` and a `version` that changes with any value.
 
     Values are hashed with their column's name, so that it shows when one trades places with a
@@ -109,31 +113,28 @@ def find_pending(
     `deliveries` is the loader's own record of what `list_deliveries` would give. With it `rows` is
     not read here at all; without it, one scan makes the list.
     """
-    listed = _by_delivery(list_deliveries(rows, rule) if deliveries is None else deliveries)
-    versions = {delivery: row.version for delivery, row in listed.items()}
-    calendar = Calendar(rows.sparkSession, tuple(sorted({release for _, release in listed})))
-
-    def basis(state: int, release: str) -> Basis:
-        before = calendar.previous[release]
-        return Basis(
-            row_count=listed[state, release].row_count,
-            version=versions[state, release],
-            prev_release=before,
-            prev_version=versions.get((state, before)),
-            rule=";".join(map(",".join, (rule.keys, rule.compared, rule.order))),
-            next_release=calendar.following[release],
-        )
-
-    wanted = {delivery: basis(*delivery) for delivery in listed}
-    present = {(int(state), release) for release, state in store.history.partitions()}
-    stored = _read_ledger(store.ledger, present)
-    outdated = {delivery for delivery in wanted if wanted[delivery] != stored.get(delivery)}
-    relabel = {
-        delivery
-        for delivery in outdated & stored.keys()
-        if wanted[delivery] == stored[delivery]._replace(next_release=wanted[delivery].next_release)
-    }
-    return PendingWork(calendar, wanted, outdated - relabel, relabel, present - wanted.keys())
+    listed = pin(list_deliveries(rows) if deliveries is None else deliveries)
+    calendar = Calendar.of(listed)
+
+    def of_predecessor(column: str) -> Column:
+        in_order = Window.partitionBy(STATE).orderBy(RELEASE)
+        adjacent = F.lag(RELEASE).over(in_order) == F.col("prev_release")
+        return F.when(adjacent, F.lag(column).over(in_order))
+
+    wanted = calendar.attach(listed, "prev_release", "next_release").withColumns(
+        {
+            "prev_version": of_predecessor("version"),
+            "prev_row_count": of_predecessor("row_count"),
+            "rule": F.lit(";".join(map(",".join, (rule.keys, rule.compared, rule.order)))),
+        }
+    )
+    action = (
+        F.when(F.col("row_count").isNull(), "remove")
+        .when(~F.struct(*_BASIS).eqNullSafe(F.col("old_basis")), "compare")
+        .when(~F.col("next_release").eqNullSafe(F.col("old_next_release")), "relabel")
+    )
+    both = wanted.join(_stored_deliveries(store), list(DELIVERY), "full")
+    return PendingWork(calendar, pin(both.select(*wanted.columns, action.alias("action"))))
 
 
 def historize(
@@ -165,70 +166,88 @@ def repair_history(
     `old_type` and `old_change_to` hold the earlier labels, and are null on added rows.
     """
     work = find_pending(rows, store, rule, deliveries)
-    rewritten, identity = in_deliveries(work.compare | work.relabel), [*DELIVERY, *rule.order]
+    identity = [*DELIVERY, *rule.order]
     old_names = {"change_type": "old_type", "change_to": "old_change_to"}
-    before = pin(store.history.read().where(rewritten).select(*identity, *old_names))
+    before = pin(of_deliveries(store.history.read(), work.deliveries).select(*identity, *old_names))
     _carry_out(work, rows, store, run_at, rule)
-    after = store.history.read().where(rewritten)
+    after = of_deliveries(store.history.read(), work.deliveries)
     both = after.join(before.withColumnsRenamed(old_names), identity, "left")
     return both.where(F.array(*old_names) != F.array(*old_names.values()))
 
 
-def _read_ledger(ledger: Table, present: set[Delivery]) -> dict[Delivery, Basis]:
-    """The ledger's entries for the deliveries whose history is `present`."""
-    entries = _by_delivery(ledger.read()) if ledger.exists() else {}
-    return {
-        delivery: Basis(*(entries[delivery][field] for field in Basis._fields))
-        for delivery in entries.keys() & present
-    }
+def _stored_deliveries(store: HistoryStore) -> DataFrame:
+    """The deliveries whose history is present, with what the ledger says of them, if anything."""
+    spark, ledger = store.history.spark, store.ledger
+    partitions = ((int(state), release) for release, state in store.history.partitions())
+    present = local_frame(spark, partitions, f"{STATE} bigint, {RELEASE} string")
+    entries = ledger.read() if ledger.exists() else local_frame(spark, [], _LEDGER_DDL)
+    old = F.struct(*_BASIS).alias("old_basis"), F.col("next_release").alias("old_next_release")
+    return present.join(entries.select(*DELIVERY, *old), list(DELIVERY), "left")
 
 
 def _carry_out(
     work: PendingWork, rows: DataFrame, store: HistoryStore, run_at: datetime, rule: HistoryRule
 ) -> None:
     spark, history = rows.sparkSession, store.history
-    if not work and history.exists():
+    if history.exists() and not work:
         logger.info("%s is up to date", history.identifier)
         return
 
-    labelled = _pending_history(work, rows, history, rule)
+    for entries in work.passes():
+        _rewrite(entries, work.calendar, rows, store, run_at, rule)
+
+    name = local_frame(spark, [(history.database, history.name)], "schema string, name string")
+    register_tables(name, store.metadata, run_at, store.description)
+    history.stamp(store.description.stamp(run_at))
+    delivered = work.ledger.dropna(subset="row_count")
+    store.ledger.replace(delivered.select(*DELIVERY, *_BASIS, "next_release"))
+
+
+def _rewrite(
+    entries: Sequence[Row],
+    calendar: Calendar,
+    rows: DataFrame,
+    store: HistoryStore,
+    run_at: datetime,
+    rule: HistoryRule,
+) -> None:
+    """Take the actions of some ledger entries in one write, and set superseded rows aside."""
+    compare, relabel, remove = (
+        {(entry[STATE], entry[RELEASE]): entry for entry in entries if entry.action == action}
+        for action in ("compare", "relabel", "remove")
+    )
+    history, classified = store.history, _compared(compare, calendar, rows, rule)
+    if relabel:
+        stored = history.read().where(in_deliveries(relabel))
+        classified = classified.unionByName(stored, allowMissingColumns=True)
+    labelled = label(classified, calendar)
     history.widen(labelled.schema)
-    withdrawn = [(release, state) for state, release in work.remove]
+    withdrawn = [(release, state) for state, release in remove]
     written = history.replace_partitions(labelled, covering=withdrawn, clustered=True)
 
     kept = _log_counts(written, store.counts, run_at)
-    if shrunk := {d for d in work.compare if kept[d] < work.ledger[d].row_count}:
+    if shrunk := [d for d, entry in compare.items() if kept[d] < entry.row_count]:
         affected = in_deliveries(shrunk)
         superseded = _superseded(rows.where(affected), written.where(affected), rule)
         store.superseded.widen(superseded.schema)
         store.superseded.append_missing(superseded, [*DELIVERY, *rule.order])
 
-    name = local_frame(spark, [(history.database, history.name)], "schema string, name string")
-    register_tables(name, store.metadata, run_at, store.description)
-    history.stamp(store.description.stamp(run_at))
-    entries = ((*delivery, *basis) for delivery, basis in work.ledger.items())
-    store.ledger.replace(local_frame(spark, entries, _LEDGER_DDL).hint("rebalance"))
 
-
-def _pending_history(
-    work: PendingWork, rows: DataFrame, history: Table, rule: HistoryRule
+def _compared(
+    entries: dict[Delivery, Row], calendar: Calendar, rows: DataFrame, rule: HistoryRule
 ) -> DataFrame:
-    """The new history rows of all deliveries to compare or relabel."""
-    predecessors = {(state, work.calendar.previous[release]) for state, release in work.compare}
-    needed = work.compare | (predecessors & work.ledger.keys())
-    row_count = sum(work.ledger[delivery].row_count for delivery in needed)
+    """The classified rows of some deliveries. Only they and their predecessors are read."""
+    needed = {delivery: entry.row_count for delivery, entry in entries.items()}
+    for entry in entries.values():
+        if entry.prev_row_count:
+            needed[entry[STATE], entry.prev_release] = entry.prev_row_count
     source = rows.where(in_deliveries(needed)).drop(*LABELS)
-    pending = classify(source, work.calendar, rule, row_count).where(in_deliveries(work.compare))
-    if work.relabel:
-        stored = history.read().where(in_deliveries(work.relabel))
-        pending = pending.unionByName(stored, allowMissingColumns=True)
-    return label(pending, work.calendar)
+    return classify(source, calendar, rule, sum(needed.values())).where(in_deliveries(entries))
 
 
 def _log_counts(written: DataFrame, log: Table, run_at: datetime) -> Counter[Delivery]:
-    """Log the written rows per delivery and change type, and return their total per delivery."""
-    per_type = written.groupBy(*DELIVERY, "change_type").count()
-    counts = sorted(collect_bounded(per_type, 4 * MAX_DELIVERIES, "change counts"))
+    """Log one pass's rows per delivery and change type, and return their total per delivery."""
+    counts = sorted(written.groupBy(*DELIVERY, "change_type").count().collect())
     totals = Counter()
     for state, release, kind, count in counts:
         logger.info("state %s, release %s: %d %s", state, release, count, kind)
@@ -245,8 +264,3 @@ def _superseded(rows: DataFrame, history: DataFrame, rule: HistoryRule) -> DataF
     repeated = history.where(F.col("copies") > 1).select(*key, *winner).withColumnsRenamed(winner)
     lost = F.struct(*winner) != F.struct(*winner.values())
     return join_lookup(rows, repeated, key, spread_by=rule.order).where(lost).select(*rows.columns)
-
-
-def _by_delivery(frame: DataFrame) -> dict:
-    rows = collect_bounded(frame, MAX_DELIVERIES, "deliveries")
-    return {(row[STATE], row[RELEASE]): row for row in rows}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.csv_text import field_value
 from gridtally.functions.releases import file_name, is_release, link_release
 from gridtally.functions.timestamps import moment
-from gridtally.operators.calendar import deliveries_in, in_deliveries
+from gridtally.operators.calendar import of_deliveries
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import first_per_key
 from gridtally.operators.shapes import in_even_ranges
@@ -86,7 +86,7 @@ class IngestStore:
         """Let `rows`, arranged by release and state, replace the deliveries they belong to."""
         self.coverage.widen(rows.schema)
         written = self.coverage.replace_partitions(rows, clustered=True)
-        listed = list_deliveries(written, HistoryRule(), F.max("row_id").alias("last_row_id"))
+        listed = list_deliveries(written, F.max("row_id").alias("last_row_id"))
         self.deliveries.merge(pin(listed), DELIVERY)
 
 
@@ -258,9 +258,9 @@ def _sort_out(
 
 def _earlier_sheets(store: IngestStore, loaded: DataFrame) -> DataFrame:
     """The rows that finished runs loaded into the deliveries which now gain records."""
-    growing = in_deliveries(deliveries_in(loaded.where(F.col("records") > 0)))
-    logged = store.loaded_links.read().where(growing).selectExpr("url AS source_url", STATE)
-    rows = store.coverage.read().where(growing)
+    growing = loaded.where(F.col("records") > 0)
+    logged = store.loaded_links.read().selectExpr("url AS source_url", STATE)
+    rows = of_deliveries(store.coverage.read(), growing)
     return join_lookup(rows, logged, logged.columns, "left_semi", spread_by=["row_id"])
 
 

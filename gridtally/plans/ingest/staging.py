@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.releases import stage_table_name
-from gridtally.operators.bounded import collect_bounded
-from gridtally.operators.calendar import MAX_DELIVERIES
 from gridtally.operators.shapes import in_even_ranges, sorted_list
 from gridtally.schemas import UNCOPIED_COLUMNS
 from gridtally.sources.archives import (
@@ -68,7 +66,7 @@ def staged_releases(
         rows.write.partitionBy("catalog_name").parquet(folder)
 
         tables = pin(_describe_tables(sources, records))
-        for entry in collect_bounded(tables, MAX_DELIVERIES, "staging tables"):
+        for entry in tables.toLocalIterator():
             delivered = {*entry.column_names.split(","), "source_url"}
             columns = ", ".join(f"{c} {kind}" for c, kind in rows.dtypes if c in delivered)
             table = database.table(entry.catalog_name)

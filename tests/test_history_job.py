@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators.snapshots import HistoryRule
+from gridtally.plans.history import job
 from gridtally.plans.history.current import upsert_load
 from gridtally.plans.history.job import (
     HistoryStore,
@@ -67,6 +68,10 @@ def stored_files(database):
     return set(Path(location.removeprefix("file:")).rglob("*"))
 
 
+def actions(work):
+    return {(row.partitioned, row.change_from): row.action for row in work.deliveries.collect()}
+
+
 @pytest.fixture
 def store(database):
     return HistoryStore.within(database)
@@ -106,13 +111,24 @@ def test_a_new_release_touches_only_itself_and_the_one_before(spark, database, s
         historize(recent, store, later, deliveries=list_deliveries(rows))
     work = historize(recent, store, later, deliveries=list_deliveries(rows))
 
-    assert (work.compare, work.relabel) == ({(10, "202404"), (11, "202404")}, {(10, "202401")})
+    compared = dict.fromkeys([(10, "202404"), (11, "202404")], "compare")
+    assert actions(work) == {**compared, (10, "202401"): "relabel"}
     assert store.history.read().where("change_from = '202310'").inputFiles() == oldest_files
     assert_same_rows(store.history.read().select(*SHOWN), EXAMPLE)
     assert store.metadata.read().count() == 2
     assert store.counts.read().count() == store.counts.read().distinct().count()
 
 
+def test_more_deliveries_than_one_pass_takes(spark, store, monkeypatch):
+    historize(coverage(spark, [*EXAMPLE[:2], (12, "A", "202310", 1.0)]), store, RUN_AT)
+    monkeypatch.setattr(job, "DELIVERIES_PER_PASS", 2)
+    work = historize(coverage(spark, EXAMPLE), store, RUN_AT)
+    assert [len(entries) for entries in work.passes()] == [2, 2, 2]
+    assert actions(work)[12, "202310"] == "remove"
+    assert_same_rows(store.history.read().select(*SHOWN), EXAMPLE)
+    assert not find_pending(coverage(spark, EXAMPLE), store)
+
+
 def test_a_late_release_relabels_its_neighbours(spark, store):
     rows = coverage(spark, EXAMPLE)
     historize(rows.where("change_from <> '202401'"), store, RUN_AT)
@@ -138,7 +154,8 @@ def test_keys_and_compared_columns_are_parameters(spark, store):
     assert_same_rows(store.history.read().select("serial", "change_type"), expected)
 
     store.history.drop()
-    assert find_pending(rows, store, rule).compare == {(1, "202401"), (1, "202404")}
+    pending = actions(find_pending(rows, store, rule))
+    assert pending == {(1, "202401"): "compare", (1, "202404"): "compare"}
     with pytest.raises(ValueError, match="names changed"):
         historize(rows.withColumn("changed", F.lit(1)), store, RUN_AT, rule)
 

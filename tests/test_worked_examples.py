@@ -12,7 +12,7 @@ from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from gridtally.plans.queue.sync import as_report
 from gridtally.sources.tables import Table, scan_tables
 from tests.support import Stopped, assert_same_rows, frame, stop_before, tuples
-from tests.test_history_job import RUN_AT, stored_files
+from tests.test_history_job import RUN_AT, actions, stored_files
 
 JAN, APR, JUL = "202401", "202404", "202407"
 # Row id, state, id, release, lte and the month of loading.
@@ -112,7 +112,8 @@ def test_the_queue_view_judges_each_tag_on_its_own_column(spark):
 def test_a_value_corrected_in_place_is_historised_again(spark, database):
     store, corrected = HistoryStore.within(database), [(1, 1, "A", JAN, 3.0, 2), *ROWS[1:]]
     historize(coverage(spark), store, RUN_AT)
-    assert historize(coverage(spark, corrected), store, RUN_AT).compare == {(1, JAN), (1, APR)}
+    work = historize(coverage(spark, corrected), store, RUN_AT)
+    assert actions(work) == {(1, JAN): "compare", (1, APR): "compare"}
     stored = store.history.read().where("row_id IN (1, 4)").select("lte", "change_type")
     assert_same_rows(stored, [(3.0, "initial"), (1.4, "changed")])
     assert not historize(coverage(spark, corrected), store, RUN_AT)
