@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators.joins import join_lookup, join_null_safe
+from gridtally.operators.joins import fits_broadcast, join_lookup, join_null_safe
 from gridtally.sources.scratch import pin
 
 
@@ -34,9 +34,13 @@ def mark_known(source: DataFrame, target: DataFrame, flags: Mapping[str, str]) -
     """
     per_column = target.groupingSets([[column] for column in flags], *flags)
     known = pin(per_column.agg(*((F.grouping(c) == 0).alias(flag) for c, flag in flags.items())))
+    all_fit = fits_broadcast(known)
     for column, flag in flags.items():
         # Inside a struct, null equals null.
         value = F.struct(column).alias("_value")
-        values = known.where(F.col(flag)).select(value, flag)
-        source = join_lookup(source.select("*", value), values, ["_value"], "left").drop("_value")
+        rows, values = source.select("*", value), known.where(F.col(flag)).select(value, flag)
+        if all_fit:
+            source = rows.join(F.broadcast(values), "_value", "left").drop("_value")
+        else:
+            source = join_lookup(rows, values, ["_value"], "left").drop("_value")
     return source.fillna(False, list(flags.values()))

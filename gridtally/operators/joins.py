@@ -38,7 +38,7 @@ def join_lookup(
     both sides are shuffled with their hot keys salted. `how` is an inner or a left join type.
     """
     lookup = _stored(lookup)
-    if _fits(lookup, broadcast_bytes):
+    if fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how, spread_by=spread_by)
 
@@ -46,7 +46,7 @@ def join_lookup(
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Store and measure the smaller side of a join that has no hot key."""
     lookup = _stored(lookup)
-    return F.broadcast(lookup) if _fits(lookup, None) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def join_salted(
@@ -79,6 +79,16 @@ def join_salted(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
+    """Measure whether a stored frame takes at most `limit` bytes, by default `BROADCAST_BYTES`."""
+    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)).cast("bigint")
+    for name, kind in frame.dtypes:
+        if kind.startswith(("string", "binary", "array", "struct", "map")):
+            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    size = frame.agg(F.sum(width)).first()[0] or 0
+    return size <= (BROADCAST_BYTES if limit is None else limit)
+
+
 def _stored(frame: DataFrame) -> DataFrame:
     """Pin `frame`, unless it only picks rows and columns of something pinned or held in memory."""
     plan = frame._jdf.queryExecution().analyzed()
@@ -89,12 +99,3 @@ def _stored(frame: DataFrame) -> DataFrame:
         plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
     )
     return frame if repeatable and at_hand else pin(frame)
-
-
-def _fits(frame: DataFrame, limit: int | None) -> bool:
-    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)).cast("bigint")
-    for name, kind in frame.dtypes:
-        if kind.startswith(("string", "binary", "array", "struct", "map")):
-            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    size = frame.agg(F.sum(width)).first()[0] or 0
-    return size <= (BROADCAST_BYTES if limit is None else limit)

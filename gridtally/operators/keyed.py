@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.operators.bounded import local_frame
 from gridtally.operators.joins import MAX_HOT_KEYS
 from gridtally.sources.scratch import pin
 
@@ -71,8 +70,8 @@ def number_rows(rows: DataFrame, column: str, first: int) -> tuple[DataFrame, in
     tagged = pin(rows.withColumns(tags))
     parts = sorted(tagged.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in parts), initial=first))
-    shifts = [(part, start - lowest) for (part, lowest, _), start in zip(parts, starts)]
-    shift = local_frame(rows.sparkSession, shifts, "_part int, _shift bigint")
-    number = (F.col("_serial") + F.col("_shift")).alias(column)
-    numbered = tagged.join(F.broadcast(shift), "_part").select(number, *rows.columns)
+    shifts = {part: start - lowest for (part, lowest, _), start in zip(parts, starts)}
+    listed = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    number = F.col("_serial") + F.expr(f"array({listed})")[F.col("_part")]
+    numbered = tagged.select(number.alias(column), *rows.columns)
     return numbered, starts[-1] - first
