@@ -2,7 +2,8 @@
 
 Nothing is pruned, so the model grows with the corpus. It is cut by context into files of bounded
 size in a shared folder. Scoring sends each token to the task that has its context's file mapped
-into memory; no machine ever holds the model.
+into memory; no machine ever holds the model. A word too common for one trie is split over several.
+Its bigrams are counted over the whole corpus and kept in follower files, which all of these use.
 
 The commonest words have ids of their own. All others share the id `RARE` in the tries, and their
 own counts lie in sharded lexicon files: P(word | context) = P(rare | context) P(word | rare).
@@ -12,8 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,18 @@ from pyspark.sql import functions as F
 
 from gridtally.llm import parcels
 from gridtally.llm.corpus import frequency_cutoff
-from gridtally.llm.ngram_trie import DISCOUNT, WORD_BITS, Trie, as_file, split_keys, trigram_keys
+from gridtally.llm.ngram_trie import (
+    DISCOUNT,
+    WORD_BITS,
+    Followers,
+    Trie,
+    as_file,
+    split_keys,
+    trigram_keys,
+)
 from gridtally.llm.texts import in_blocks, run_offsets, word_hashes
 from gridtally.sources.files import SharedFolder
-from gridtally.sources.scratch import releasing_shuffles
+from gridtally.sources.scratch import Staging, releasing_shuffles, staging_area
 
 RARE, START = 0, 1
 VOCABULARY_WORDS = (1 << WORD_BITS) - 2
@@ -39,6 +49,7 @@ Batches = Iterator[pa.RecordBatch]
 _LOG_UNIT = 2.0**-32
 _NULL_ID = -(2**63)
 _SUMS = ("doc_id", "n_tokens", "n_known", "log_counts", "log_prob")
+_FILES = "name string, bytes bigint"
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,8 @@ class TrieModel:
     rare_tokens: int
     rare_types: int
     shard_tokens: int
+    # Per split word: how many words follow it, and the sum of their continuation counts.
+    split_words: dict[int, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def train(
@@ -68,7 +81,7 @@ class TrieModel:
         At most `vocabulary_words` words are broadcast, and a trie covers about `shard_tokens`.
         """
         spark = docs.sparkSession
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), staging_area(spark) as staging:
             counted = _texts(docs).mapInArrow(_count_words, "word bigint, count bigint")
             counted.groupBy("word").agg(
                 F.sum("count").alias("count")
@@ -80,13 +93,16 @@ class TrieModel:
             rare = words.where(F.col("count") <= cutoff)
             rare = rare.withColumn("shard", -1 - F.pmod("word", F.lit(model._lexicons)))
             lexicons = rare.groupBy("shard").applyInArrow(
-                lambda rows: model._write_lexicon(rows), "shard bigint, bytes bigint"
+                lambda rows: model._write_lexicon(rows), _FILES
             )
             # Trigrams are summed by their hash first, so a hot context arrives free of repeats.
             partial = _texts(docs).mapInArrow(model._count_trigrams, parcels.PARCELS)
             summed = parcels.delivered(partial).mapInArrow(model._sum_trigrams, parcels.PARCELS)
-            tries = parcels.delivered(summed).mapInArrow(model._write_tries, lexicons.schema)
-            tries.union(lexicons).agg(
+            summed = staging.write(summed)
+            followers = model._store_bigrams(summed.where("target < 0"), staging)
+            model = model._with_split_words(spark)
+            trigrams = parcels.delivered(summed.where("target >= 0"))
+            trigrams.mapInArrow(model._write_tries, _FILES).union(lexicons).union(followers).agg(
                 F.lit(cutoff).alias("cutoff"),
                 F.lit(shard_tokens).alias("shard_tokens"),
                 F.count("*").alias("files"),
@@ -99,7 +115,8 @@ class TrieModel:
         """The model that `train` stored in `folder`."""
         summary = spark.read.parquet(f"{folder}/summary").first()
         words = spark.read.parquet(f"{folder}/words")
-        return cls._of_words(words, folder, summary.cutoff, summary.shard_tokens)
+        model = cls._of_words(words, folder, summary.cutoff, summary.shard_tokens)
+        return model._with_split_words(spark)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `n_known` (those seen in training), `base_score` and `score`.
@@ -136,6 +153,22 @@ class TrieModel:
         rare = tokens - int(counts.sum()), types - len(counts)
         return cls(SharedFolder(folder), vocabulary, tokens, types, *rare, shard_tokens)
 
+    def _store_bigrams(self, partial: DataFrame, staging: Staging) -> DataFrame:
+        """Sum and store the continuation counts of the split words, and list the files written."""
+        summed = parcels.delivered(partial).mapInArrow(_sum_bigrams, "last long, word long, n long")
+        bigrams, path = staging.write(summed), self.folder.path("split_words")
+        totals = F.count("*").alias("followers"), F.sum("n").alias("total")
+        bigrams.groupBy("last").agg(*totals).write.parquet(path)
+        sized = bigrams.join(F.broadcast(partial.sparkSession.read.parquet(path)), "last")
+        part = F.col("word") % (F.floor(F.col("followers") / self.shard_tokens) + 1)
+        parts = sized.select("last", part.alias("part"), "word", "n").groupBy("last", "part")
+        return staging.write(parts.applyInArrow(lambda rows: self._write_followers(rows), _FILES))
+
+    def _with_split_words(self, spark: SparkSession) -> TrieModel:
+        """Read the totals of the split words, of which there are fewer than tries."""
+        rows = spark.read.parquet(self.folder.path("split_words")).collect()
+        return replace(self, split_words={row.last: (row.followers, row.total) for row in rows})
+
     @property
     def _lexicons(self) -> int:
         return self.rare_types // self.shard_tokens + 1
@@ -156,12 +189,29 @@ class TrieModel:
     def _shards(self, keys: np.ndarray) -> np.ndarray:
         """The trie of each trigram: words in the order of their ids fill one after the other.
 
-        A last word too common for one trie is dealt over several by the word before it. Each of
-        these smooths with the bigrams of its own share, which is as large as a whole trie.
+        A last word too common for one trie is dealt over several by the word before it.
         """
         before, last, _ = split_keys(keys)
         return self._first_shards[last] + before % (self._counts[last] // self.shard_tokens + 1)
 
+    def _spread(self, keys: np.ndarray) -> np.ndarray:
+        return (pd.util.hash_array(keys) % (self.tokens // self.shard_tokens + 1)).view(np.int64)
+
+    def _split_bigrams(self, lasts: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
+        """The whole corpus's estimates for the bigrams of split words, as in `SplitBigrams`."""
+        for start, end in pairwise(run_offsets(lasts).tolist()):
+            if (last := int(lasts[start])) not in self.split_words:
+                continue
+            followers, total = self.split_words[last]
+            word, counts = words[start:end], np.zeros(end - start, np.int64)
+            parts = word % (followers // self.shard_tokens + 1)
+            for part in np.unique(parts):
+                if self.folder.holds(name := _followers_name(last, part)):
+                    asked = parts == part
+                    counts[asked] = Followers(self.folder.mapped(name)).counts(word[asked])
+            own, backoff = np.maximum(counts - DISCOUNT, 0) / total, DISCOUNT * followers / total
+            yield slice(start, end), own + backoff * self._unigrams[word], backoff
+
     def _trigrams(self, batches: Batches) -> Iterator[tuple]:
         """Per block: the block, its tokens per row, and each token's hash and trigram."""
         index = pd.Index(self.vocabulary.value[0])
@@ -178,26 +228,36 @@ class TrieModel:
     def _count_trigrams(self, batches: Batches) -> Batches:
         for *_, keys in self._trigrams(batches):
             keys, counts = np.unique(keys, return_counts=True)
-            spread = pd.util.hash_array(keys) % (self.tokens // self.shard_tokens + 1)
-            yield parcels.wrap(spread.view(np.int64), keys, counts)
+            yield parcels.wrap(self._spread(keys), keys, counts)
 
     def _sum_trigrams(self, batches: Batches) -> Batches:
+        """Trigram counts for their tries, and split words' continuation counts for targets < 0."""
         for _, portions in parcels.unwrap(batches, 2):
             keys, counts = _sum_by_first(portions)
             yield parcels.wrap(self._shards(keys), keys, counts)
+            _, last, word = split_keys(keys)
+            split = self._counts[last] >= self.shard_tokens
+            bigrams, counts = np.unique(last[split] << WORD_BITS | word[split], return_counts=True)
+            yield parcels.wrap(-1 - self._spread(bigrams), bigrams, counts)
 
     def _write_tries(self, batches: Batches) -> Batches:
         for shard, portions in parcels.unwrap(batches, 2):
-            yield self._save(shard, Trie.encode(*_sum_by_first(portions), self._unigrams))
+            content = Trie.encode(*_sum_by_first(portions), self._unigrams, self._split_bigrams)
+            yield self._save(_file_name(shard), content)
+
+    def _write_followers(self, bigrams: pa.Table) -> pa.Table:
+        last, part, words, counts = (c.to_numpy() for c in bigrams.sort_by("word").columns)
+        content = Followers.encode(words, counts)
+        return pa.table(self._save(_followers_name(last[0], part[0]), content))
 
     def _write_lexicon(self, words: pa.Table) -> pa.Table:
         (entries,) = words.select(["word", "count"]).sort_by("word").combine_chunks().to_batches()
-        return pa.table(self._save(words["shard"][0].as_py(), as_file(entries)))
+        return pa.table(self._save(_file_name(words["shard"][0].as_py()), as_file(entries)))
 
-    def _save(self, shard: int, content: pa.Buffer) -> pa.RecordBatch:
+    def _save(self, name: str, content: pa.Buffer) -> pa.RecordBatch:
         """Publish a file in one step; a retried task writes the same bytes again."""
-        self.folder.save(_file_name(shard), pa.BufferReader(content))
-        return pa.record_batch({"shard": [shard], "bytes": [content.size]})
+        self.folder.save(name, pa.BufferReader(content))
+        return pa.record_batch({"name": [name], "bytes": [content.size]})
 
     def _ask(self, batches: Batches) -> Batches:
         for block, tokens, hashes, keys in self._trigrams(batches):
@@ -222,11 +282,13 @@ class TrieModel:
 
     def _look_up_trigrams(self, content: pa.Buffer | None, keys: np.ndarray) -> tuple:
         """Per trigram: one token, its word's count unless rare, and its log probability."""
-        word = split_keys(keys)[2]
+        _, last, word = split_keys(keys)
         if content is None:
             log_prob = np.log10(self._unigrams[word])
+            for places, probabilities, _ in self._split_bigrams(last, word):
+                log_prob[places] = np.log10(probabilities)
         else:
-            log_prob = Trie(content).log_probabilities(keys, self._unigrams)
+            log_prob = Trie(content).log_probabilities(keys, self._unigrams, self._split_bigrams)
         return np.ones(len(keys), bool), np.where(word == RARE, 0, self._counts[word]), log_prob
 
     def _look_up_rare(self, content: pa.Buffer | None, hashes: np.ndarray) -> tuple:
@@ -246,6 +308,10 @@ def _file_name(shard: int) -> str:
     return f"tries/{shard}.arrow" if shard >= 0 else f"lexicons/{-1 - shard}.arrow"
 
 
+def _followers_name(last: int, part: int) -> str:
+    return f"followers/{last}-{part}.arrow"
+
+
 def _texts(docs: DataFrame, *carried) -> DataFrame:
     return docs.select(*carried, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
@@ -276,6 +342,12 @@ def _sum_by_first(portions: Iterable[np.ndarray]) -> np.ndarray:
     return totals[0]
 
 
+def _sum_bigrams(batches: Batches) -> Batches:
+    for _, portions in parcels.unwrap(batches, 2):
+        bigrams, counts = _sum_by_first(portions)
+        yield pa.record_batch([*np.divmod(bigrams, 1 << WORD_BITS), counts], ["last", "word", "n"])
+
+
 def _add_up(batches: Batches) -> Batches:
     for _, portions in parcels.unwrap(batches, len(_SUMS)):
         yield pa.record_batch(list(_sum_by_first(portions)), list(_SUMS))

@@ -10,7 +10,7 @@ everything about them:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -27,6 +27,10 @@ DISCOUNT = 0.9
 _WORD_MASK = (1 << WORD_BITS) - 1
 _CODES = 256
 
+# Takes the last and next words of bigrams, sorted by the former. For each last word that is split
+# over several tries it gives the places of its bigrams, their probabilities and its backoff.
+SplitBigrams = Callable[[np.ndarray, np.ndarray], Iterable[tuple[slice, np.ndarray, float]]]
+
 
 def trigram_keys(before: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Three word ids as one integer that sorts in the order of the trie."""
@@ -82,19 +86,43 @@ class Level:
         return np.where(nodes == ABSENT, otherwise, self._values[self._codes[nodes]])
 
 
+class Followers:
+    """Words that follow one word, each with the number of distinct words seen before the two."""
+
+    def __init__(self, content: pa.Buffer) -> None:
+        *words, self._counts = _read_arrays(content)
+        self._words = EliasFano(words)
+
+    @staticmethod
+    def encode(words: np.ndarray, counts: np.ndarray) -> pa.Buffer:
+        """Code sorted, distinct words with their exact counts."""
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        return _write_arrays([*EliasFano.encode(words), narrow])
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """The count of each word, 0 if it never follows."""
+        position, equal = self._words.successor(words)
+        return np.where(equal, self._counts.take(position, mode="clip"), 0)
+
+
 class Trie:
     """A view of the bytes that `encode` returns; nothing is unpacked or copied."""
 
     def __init__(self, content: pa.Buffer) -> None:
-        arrays = [column.values.to_numpy() for column in pa.ipc.open_file(content).get_batch(0)]
-        levels = map(Level, batched(arrays, Level.ARRAYS))
+        levels = map(Level, batched(_read_arrays(content), Level.ARRAYS))
         self._lasts, self._bigrams, self._pairs, self._trigrams = levels
 
     @staticmethod
-    def encode(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> pa.Buffer:
+    def encode(
+        keys: np.ndarray,
+        counts: np.ndarray,
+        unigrams: np.ndarray,
+        split: SplitBigrams = lambda last, word: (),
+    ) -> pa.Buffer:
         """Smooth sorted, distinct trigrams by interpolated Kneser-Ney and code them.
 
-        `unigrams` holds the probability of every word id.
+        `unigrams` holds the probability of every word id. `keys` must have all trigrams of each
+        last word that `split` does not answer for.
         """
         before, last, word = split_keys(keys)
         bigrams, bigram_of, predecessors = np.unique(
@@ -103,6 +131,9 @@ class Trie:
         by_last, by_pair = run_offsets(bigrams >> WORD_BITS), run_offsets(keys >> WORD_BITS)
         following = bigrams & _WORD_MASK
         shorter, last_backoff = _interpolate(predecessors, by_last, unigrams[following])
+        context = rows_of(by_last)
+        for places, probabilities, backoff in split(bigrams >> WORD_BITS, following):
+            shorter[places], last_backoff[context[places.start]] = probabilities, backoff
         longer, pair_backoff = _interpolate(counts, by_pair, shorter[bigram_of])
         pairs = by_pair[:-1]
         levels = (
@@ -112,19 +143,28 @@ class Trie:
             (by_pair, word, longer),
         )
         coded = (Level.encode(pointers, words, np.log10(p)) for pointers, words, p in levels)
-        lists = [pa.LargeListArray.from_arrays([0, len(a)], a) for level in coded for a in level]
-        return as_file(pa.record_batch(lists, [str(number) for number in range(len(lists))]))
+        return _write_arrays([array for level in coded for array in level])
 
-    def log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's word after its context; fastest if sorted."""
+    def log_probabilities(
+        self, keys: np.ndarray, unigrams: np.ndarray, split: SplitBigrams = lambda last, word: ()
+    ) -> np.ndarray:
+        """The log10 probability of each trigram's word after its context; `keys` are sorted."""
         before, last, word = split_keys(keys)
         short = self._lasts.find(np.zeros_like(last), last)
-        asked, asker = np.unique(short << WORD_BITS | word, return_inverse=True)
-        bigram = self._bigrams.find(asked >> WORD_BITS, asked & _WORD_MASK)[asker]
-        score = self._bigrams.value(bigram, self._lasts.value(short, 0) + np.log10(unigrams[word]))
         long = self._pairs.find(short, before)
         trigram = self._trigrams.find(long, word)
-        return self._trigrams.value(trigram, self._pairs.value(long, 0) + score)
+        score = self._trigrams.value(trigram, self._pairs.value(long, 0))
+
+        unseen = np.flatnonzero(trigram == ABSENT)
+        asked, asker = np.unique(last[unseen] << WORD_BITS | word[unseen], return_inverse=True)
+        last, word = asked >> WORD_BITS, asked & _WORD_MASK
+        short = self._lasts.find(np.zeros_like(last), last)
+        bigram = self._bigrams.find(short, word)
+        lower = self._bigrams.value(bigram, self._lasts.value(short, 0) + np.log10(unigrams[word]))
+        for places, probabilities, _ in split(last, word):
+            lower[places] = np.log10(probabilities)
+        score[unseen] += lower[asker]
+        return score
 
 
 def as_file(batch: pa.RecordBatch) -> pa.Buffer:
@@ -135,6 +175,15 @@ def as_file(batch: pa.RecordBatch) -> pa.Buffer:
     return sink.getvalue()
 
 
+def _write_arrays(arrays: Sequence[np.ndarray]) -> pa.Buffer:
+    lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+    return as_file(pa.record_batch(lists, [str(number) for number in range(len(lists))]))
+
+
+def _read_arrays(content: pa.Buffer) -> list[np.ndarray]:
+    return [column.values.to_numpy() for column in pa.ipc.open_file(content).get_batch(0)]
+
+
 def _interpolate(
     counts: np.ndarray, contexts: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -118,6 +118,16 @@ def test_small_shards_and_a_small_vocabulary_lose_no_count(spark, tmp_path):
     assert twice == [(7, *(2 * value for value in rows[3][1:])), (None, *rows[3][1:])]
 
 
+@pytest.mark.parametrize("shard_tokens", [10, 100])
+def test_split_words_are_smoothed_with_the_whole_corpus(spark, tmp_path, shard_tokens):
+    TrieModel.train(documents(spark, TRAINING), str(tmp_path), shard_tokens=shard_tokens)
+    texts = [*SCORED, *(prose("kor", 4, seed) for seed in range(100, 300))]
+    rows = sorted(TrieModel.load(spark, str(tmp_path)).score(documents(spark, texts)).collect())
+    plain = PlainModel(TRAINING)
+    for row, text in zip(rows, texts, strict=True):
+        assert row.score == pytest.approx(plain.score(text), abs=0.005 * row.n_tokens)
+
+
 def test_the_model_beats_the_base_on_held_out_documents(spark, medium_dir):
     rows = language_model_scores(spark, medium_dir).where("held_out").collect()
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
