@@ -5,23 +5,22 @@ size in a shared folder. Scoring sends each token to the task that has its conte
 into memory; no machine ever holds the model. A word too common for one trie is split over several.
 Its bigrams are counted over the whole corpus and kept in follower files, which all of these use.
 
-The commonest words have ids of their own. All others share the id `RARE` in the tries, and their
-own counts lie in sharded lexicon files: P(word | context) = P(rare | context) P(word | rare).
+Every word seen more than once has an id of its own, whatever the size of the corpus. Words seen
+once share the id `RARE`, from which the model learns where unseen words occur:
+P(word | context) = P(rare | context) P(word | rare).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import parcels
@@ -31,25 +30,31 @@ from gridtally.llm.ngram_trie import (
     WORD_BITS,
     Followers,
     Trie,
-    as_file,
+    distinct_keys,
     split_keys,
     trigram_keys,
 )
-from gridtally.llm.texts import in_blocks, run_offsets, word_hashes
+from gridtally.llm.texts import run_offsets
+from gridtally.llm.vocabulary import (
+    FILES,
+    RARE,
+    START,
+    UNSEEN,
+    Batches,
+    Vocabulary,
+    count_words,
+    publish,
+)
 from gridtally.sources.files import SharedFolder
-from gridtally.sources.scratch import Staging, releasing_shuffles, staging_area
+from gridtally.sources.scratch import Staging, releasing_shuffles, scratch_path, staging_area
 
-RARE, START = 0, 1
-VOCABULARY_WORDS = (1 << WORD_BITS) - 2
+VOCABULARY_WORDS = (1 << 20) - 2
 SHARD_TOKENS = 1_500_000
 
-Batches = Iterator[pa.RecordBatch]
-
 # Logarithms are summed as whole multiples of this, so no order of addition changes a score.
 _LOG_UNIT = 2.0**-32
 _NULL_ID = -(2**63)
 _SUMS = ("doc_id", "n_tokens", "n_known", "log_counts", "log_prob")
-_FILES = "name string, bytes bigint"
 
 
 @dataclass(frozen=True)
@@ -59,11 +64,7 @@ class TrieModel:
     """
 
     folder: SharedFolder
-    vocabulary: Broadcast
-    tokens: int
-    types: int
-    rare_tokens: int
-    rare_types: int
+    vocabulary: Vocabulary
     shard_tokens: int
     # Per split word: how many words follow it, and the sum of their continuation counts.
     split_words: dict[int, tuple[int, int]] = field(default_factory=dict)
@@ -79,30 +80,25 @@ class TrieModel:
         """Learn from the whole `text` of every row, null as empty, and store the model in `folder`.
 
         At most `vocabulary_words` words are broadcast, and a trie covers about `shard_tokens`.
+        Neither changes a score by more than the rounding of the tries' eight-bit values.
         """
         spark = docs.sparkSession
         with releasing_shuffles(spark), staging_area(spark) as staging:
-            counted = _texts(docs).mapInArrow(_count_words, "word bigint, count bigint")
-            counted.groupBy("word").agg(
-                F.sum("count").alias("count")
-            ).write.parquet(f"{folder}/words")
-            words = spark.read.parquet(f"{folder}/words")
-            cutoff = frequency_cutoff(words, min(vocabulary_words, VOCABULARY_WORDS))
-            model = cls._of_words(words, folder, cutoff, shard_tokens)
-
-            rare = words.where(F.col("count") <= cutoff)
-            rare = rare.withColumn("shard", -1 - F.pmod("word", F.lit(model._lexicons)))
-            lexicons = rare.groupBy("shard").applyInArrow(
-                lambda rows: model._write_lexicon(rows), _FILES
-            )
+            texts = _texts(docs, F.lit(0))
+            cutoff = frequency_cutoff(count_words(texts, folder), vocabulary_words)
+            vocabulary = Vocabulary.read(spark, folder, cutoff, shard_tokens)
+            lexicons = vocabulary.store_lexicons(spark, staging)
+            model = cls(SharedFolder(folder), vocabulary, shard_tokens)
+
             # Trigrams are summed by their hash first, so a hot context arrives free of repeats.
-            partial = _texts(docs).mapInArrow(model._count_trigrams, parcels.PARCELS)
-            summed = parcels.delivered(partial).mapInArrow(model._sum_trigrams, parcels.PARCELS)
-            summed = staging.write(summed)
+            with staging_area(spark) as blocks:
+                partial = vocabulary.map_ids(texts, model._count_trigrams, blocks)
+                summed = parcels.delivered(partial).mapInArrow(model._sum_trigrams, parcels.PARCELS)
+                summed = staging.write(summed)
             followers = model._store_bigrams(summed.where("target < 0"), staging)
             model = model._with_split_words(spark)
             trigrams = parcels.delivered(summed.where("target >= 0"))
-            trigrams.mapInArrow(model._write_tries, _FILES).union(lexicons).union(followers).agg(
+            trigrams.mapInArrow(model._write_tries, FILES).union(lexicons).union(followers).agg(
                 F.lit(cutoff).alias("cutoff"),
                 F.lit(shard_tokens).alias("shard_tokens"),
                 F.count("*").alias("files"),
@@ -114,9 +110,18 @@ class TrieModel:
     def load(cls, spark: SparkSession, folder: str) -> TrieModel:
         """The model that `train` stored in `folder`."""
         summary = spark.read.parquet(f"{folder}/summary").first()
-        words = spark.read.parquet(f"{folder}/words")
-        model = cls._of_words(words, folder, summary.cutoff, summary.shard_tokens)
-        return model._with_split_words(spark)
+        vocabulary = Vocabulary.read(spark, folder, summary.cutoff, summary.shard_tokens)
+        return cls(SharedFolder(folder), vocabulary, summary.shard_tokens)._with_split_words(spark)
+
+    @property
+    def tokens(self) -> int:
+        """The number of training tokens."""
+        return self.vocabulary.tokens
+
+    @property
+    def types(self) -> int:
+        """The number of distinct training tokens."""
+        return self.vocabulary.types
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `n_known` (those seen in training), `base_score` and `score`.
@@ -125,15 +130,18 @@ class TrieModel:
         add-one unigram model of the same corpus, to hold it against. A null or empty text is its
         end mark alone. Rows that share an id, null included, count as parts of one document. Other
         columns are ignored, and an empty table gives an empty result. A model of no text knows only
-        the unknown word and scores everything 0.
+        the unknown word and scores everything 0. The scores are computed now and stored.
         """
-        sums = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = _texts(docs, F.coalesce("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
-        asked = parcels.delivered(rows.mapInArrow(self._ask, parcels.PARCELS), whole=False)
-        answers = asked.mapInArrow(lambda batches: self._answer(batches, sums), parcels.PARCELS)
-        totals = parcels.delivered(answers).mapInArrow(
-            _add_up, ", ".join(f"{c} long" for c in _SUMS)
-        )
+        spark = docs.sparkSession
+        sums = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = _texts(docs, F.coalesce("doc_id", F.lit(_NULL_ID)))
+        with releasing_shuffles(spark), staging_area(spark) as blocks:
+            asked = parcels.delivered(self.vocabulary.map_ids(rows, self._ask, blocks), whole=False)
+            answers = asked.mapInArrow(lambda batches: self._answer(batches, sums), parcels.PARCELS)
+            totals = parcels.delivered(answers).mapInArrow(
+                _add_up, ", ".join(f"{c} long" for c in _SUMS)
+            )
+            totals = Staging(scratch_path(spark, "scores")).write(totals)
         normaliser = F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
         return totals.select(
             F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
@@ -143,16 +151,6 @@ class TrieModel:
             (F.col("log_prob") * _LOG_UNIT).alias("score"),
         )
 
-    @classmethod
-    def _of_words(cls, words: DataFrame, folder: str, cutoff: int, shard_tokens: int) -> TrieModel:
-        tokens, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        common = words.where(F.col("count") > cutoff).toArrow()
-        common = common.sort_by([("count", "descending"), ("word", "ascending")])
-        hashes, counts = (column.to_numpy() for column in common.columns)
-        vocabulary = words.sparkSession.sparkContext.broadcast((hashes, counts))
-        rare = tokens - int(counts.sum()), types - len(counts)
-        return cls(SharedFolder(folder), vocabulary, tokens, types, *rare, shard_tokens)
-
     def _store_bigrams(self, partial: DataFrame, staging: Staging) -> DataFrame:
         """Sum and store the continuation counts of the split words, and list the files written."""
         summed = parcels.delivered(partial).mapInArrow(_sum_bigrams, "last long, word long, n long")
@@ -162,37 +160,21 @@ class TrieModel:
         sized = bigrams.join(F.broadcast(partial.sparkSession.read.parquet(path)), "last")
         part = F.col("word") % (F.floor(F.col("followers") / self.shard_tokens) + 1)
         parts = sized.select("last", part.alias("part"), "word", "n").groupBy("last", "part")
-        return staging.write(parts.applyInArrow(lambda rows: self._write_followers(rows), _FILES))
+        return staging.write(parts.applyInArrow(lambda rows: self._write_followers(rows), FILES))
 
     def _with_split_words(self, spark: SparkSession) -> TrieModel:
         """Read the totals of the split words, of which there are fewer than tries."""
         rows = spark.read.parquet(self.folder.path("split_words")).collect()
         return replace(self, split_words={row.last: (row.followers, row.total) for row in rows})
 
-    @property
-    def _lexicons(self) -> int:
-        return self.rare_types // self.shard_tokens + 1
-
-    @cached_property
-    def _counts(self) -> np.ndarray:
-        return np.append([self.rare_tokens, 0], self.vocabulary.value[1])
-
-    @cached_property
-    def _unigrams(self) -> np.ndarray:
-        """The probability of each id; unseen words get one count, as rare ones."""
-        return np.append(self.rare_tokens + 1, self._counts[1:]) / (self.tokens + 1)
-
-    @cached_property
-    def _first_shards(self) -> np.ndarray:
-        return (self._counts.cumsum() - self._counts) // self.shard_tokens
-
     def _shards(self, keys: np.ndarray) -> np.ndarray:
         """The trie of each trigram: words in the order of their ids fill one after the other.
 
         A last word too common for one trie is dealt over several by the word before it.
         """
         before, last, _ = split_keys(keys)
-        return self._first_shards[last] + before % (self._counts[last] // self.shard_tokens + 1)
+        earlier, count = self.vocabulary.spans(last)
+        return earlier // self.shard_tokens + before % (count // self.shard_tokens + 1)
 
     def _spread(self, keys: np.ndarray) -> np.ndarray:
         return (pd.util.hash_array(keys) % (self.tokens // self.shard_tokens + 1)).view(np.int64)
@@ -210,121 +192,91 @@ class TrieModel:
                     asked = parts == part
                     counts[asked] = Followers(self.folder.mapped(name)).counts(word[asked])
             own, backoff = np.maximum(counts - DISCOUNT, 0) / total, DISCOUNT * followers / total
-            yield slice(start, end), own + backoff * self._unigrams[word], backoff
-
-    def _trigrams(self, batches: Batches) -> Iterator[tuple]:
-        """Per block: the block, its tokens per row, and each token's hash and trigram."""
-        index = pd.Index(self.vocabulary.value[0])
-        for block in in_blocks(batches):
-            hashes, offsets = _tokens(block)
-            found = index.get_indexer(hashes)
-            word = np.where(found < 0, RARE, found + START + 1)
-            last = np.roll(word, 1)
-            last[offsets[:-1]] = START
-            before = np.roll(last, 1)
-            before[offsets[:-1]] = START
-            yield block, np.diff(offsets), hashes, trigram_keys(before, last, word)
-
-    def _count_trigrams(self, batches: Batches) -> Batches:
-        for *_, keys in self._trigrams(batches):
-            keys, counts = np.unique(keys, return_counts=True)
-            yield parcels.wrap(self._spread(keys), keys, counts)
+            yield slice(start, end), own + backoff * self.vocabulary[word], backoff
+
+    def _count_trigrams(self, _: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        keys = _trigrams(np.where(ids == UNSEEN, RARE, ids), rows)
+        keys, place = distinct_keys(keys["context"], keys["word"])
+        mixed = pd.util.hash_array(keys["context"]).view(np.int64) ^ keys["word"]
+        return parcels.wrap(self._spread(mixed), keys["context"], keys["word"], np.bincount(place))
 
     def _sum_trigrams(self, batches: Batches) -> Batches:
         """Trigram counts for their tries, and split words' continuation counts for targets < 0."""
-        for _, portions in parcels.unwrap(batches, 2):
-            keys, counts = _sum_by_first(portions)
-            yield parcels.wrap(self._shards(keys), keys, counts)
+        for _, portions in parcels.unwrap(batches, 3):
+            keys, counts = _sum_by_key(portions)
+            yield parcels.wrap(self._shards(keys), keys["context"], keys["word"], counts)
             _, last, word = split_keys(keys)
-            split = self._counts[last] >= self.shard_tokens
+            split = self.vocabulary.counts(last) >= self.shard_tokens
             bigrams, counts = np.unique(last[split] << WORD_BITS | word[split], return_counts=True)
             yield parcels.wrap(-1 - self._spread(bigrams), bigrams, counts)
 
     def _write_tries(self, batches: Batches) -> Batches:
-        for shard, portions in parcels.unwrap(batches, 2):
-            content = Trie.encode(*_sum_by_first(portions), self._unigrams, self._split_bigrams)
-            yield self._save(_file_name(shard), content)
+        for shard, portions in parcels.unwrap(batches, 3):
+            content = Trie.encode(*_sum_by_key(portions), self.vocabulary, self._split_bigrams)
+            yield publish(self.folder, _trie_name(shard), content)
 
     def _write_followers(self, bigrams: pa.Table) -> pa.Table:
         last, part, words, counts = (c.to_numpy() for c in bigrams.sort_by("word").columns)
         content = Followers.encode(words, counts)
-        return pa.table(self._save(_followers_name(last[0], part[0]), content))
-
-    def _write_lexicon(self, words: pa.Table) -> pa.Table:
-        (entries,) = words.select(["word", "count"]).sort_by("word").combine_chunks().to_batches()
-        return pa.table(self._save(_file_name(words["shard"][0].as_py()), as_file(entries)))
-
-    def _save(self, name: str, content: pa.Buffer) -> pa.RecordBatch:
-        """Publish a file in one step; a retried task writes the same bytes again."""
-        self.folder.save(name, pa.BufferReader(content))
-        return pa.record_batch({"name": [name], "bytes": [content.size]})
+        return pa.table(publish(self.folder, _followers_name(last[0], part[0]), content))
 
-    def _ask(self, batches: Batches) -> Batches:
-        for block, tokens, hashes, keys in self._trigrams(batches):
-            doc_ids = np.repeat(block["doc_id"].to_numpy(), tokens)
-            yield parcels.wrap(self._shards(keys), doc_ids, keys)
-            rare = split_keys(keys)[2] == RARE
-            yield parcels.wrap(-1 - hashes[rare] % self._lexicons, doc_ids[rare], hashes[rare])
+    def _ask(self, doc_ids: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        keys, askers = _trigrams(ids, rows), np.repeat(doc_ids, np.diff(rows))
+        return parcels.wrap(self._shards(keys), askers, keys["context"], keys["word"])
 
     def _answer(self, batches: Batches, sums: int) -> Batches:
-        for shard, portions in parcels.unwrap(batches, 2):
-            name = _file_name(shard)
+        for shard, portions in parcels.unwrap(batches, 3):
+            name = _trie_name(shard)
             content = self.folder.mapped(name) if self.folder.holds(name) else None
-            look_up: Callable = self._look_up_rare if shard < 0 else self._look_up_trigrams
-            for doc_ids, keys in portions:
-                distinct, asker = np.unique(keys, return_inverse=True)
-                tokens, counts, log_prob = look_up(content, distinct)
-                terms = tokens, counts > 0, _in_units(np.log10(counts + 1)), _in_units(log_prob)
+            for doc_ids, context, word in portions:
+                terms = self._terms(content, context, word)
                 starts = run_offsets(doc_ids)[:-1]
-                totals = (np.add.reduceat(term[asker], starts, dtype=np.int64) for term in terms)
+                totals = (np.add.reduceat(term, starts, dtype=np.int64) for term in terms)
                 spread = pd.util.hash_array(doc_ids[starts]) % sums
                 yield parcels.wrap(spread.view(np.int64), doc_ids[starts], *totals)
 
-    def _look_up_trigrams(self, content: pa.Buffer | None, keys: np.ndarray) -> tuple:
-        """Per trigram: one token, its word's count unless rare, and its log probability."""
-        _, last, word = split_keys(keys)
-        if content is None:
-            log_prob = np.log10(self._unigrams[word])
-            for places, probabilities, _ in self._split_bigrams(last, word):
-                log_prob[places] = np.log10(probabilities)
-        else:
-            log_prob = Trie(content).log_probabilities(keys, self._unigrams, self._split_bigrams)
-        return np.ones(len(keys), bool), np.where(word == RARE, 0, self._counts[word]), log_prob
-
-    def _look_up_rare(self, content: pa.Buffer | None, hashes: np.ndarray) -> tuple:
-        """Per rare word: no further token, its count, and its log probability among rare words."""
-        counts = np.zeros_like(hashes)
+    def _terms(self, content: pa.Buffer | None, context: np.ndarray, word: np.ndarray) -> tuple:
+        """What each token adds to the `_SUMS` of its document."""
+        rare = (word == RARE) | (word == UNSEEN)
+        counts = np.where(word == RARE, 1, self.vocabulary.counts(word))
+        keys, asker = distinct_keys(context, np.where(rare, RARE, word))
+        log_prob = _in_units(self._log_probabilities(content, keys))[asker]
+        singletons = self.vocabulary.singletons
+        even_share = (DISCOUNT * singletons + 1) / (singletons + 1)
+        share = (counts[rare] * (1 - DISCOUNT) + even_share) / (singletons + 1)
+        log_prob[rare] += _in_units(np.log10(share))
+        return np.ones(len(word), bool), counts > 0, _in_units(np.log10(counts + 1)), log_prob
+
+    def _log_probabilities(self, content: pa.Buffer | None, keys: np.ndarray) -> np.ndarray:
         if content is not None:
-            words, seen = (column.to_numpy() for column in pa.ipc.open_file(content).get_batch(0))
-            place = np.minimum(words.searchsorted(hashes), len(words) - 1)
-            counts = np.where(words[place] == hashes, seen[place], 0)
-        even_share = (DISCOUNT * self.rare_types + 1) / (self.rare_types + 1)
-        share = (np.maximum(counts - DISCOUNT, 0) + even_share) / (self.rare_tokens + 1)
-        return np.zeros(len(hashes), bool), counts, np.log10(share)
+            return Trie(content).log_probabilities(keys, self.vocabulary, self._split_bigrams)
+        _, last, word = split_keys(keys)
+        probabilities = self.vocabulary[word]
+        for places, bigram, _ in self._split_bigrams(last, word):
+            probabilities[places] = bigram
+        return np.log10(probabilities)
 
 
-def _file_name(shard: int) -> str:
-    """Tries are numbered from 0 upwards and lexicons from -1 downwards."""
-    return f"tries/{shard}.arrow" if shard >= 0 else f"lexicons/{-1 - shard}.arrow"
+def _trie_name(shard: int) -> str:
+    return f"tries/{shard}.arrow"
 
 
 def _followers_name(last: int, part: int) -> str:
     return f"followers/{last}-{part}.arrow"
 
 
-def _texts(docs: DataFrame, *carried) -> DataFrame:
-    return docs.select(*carried, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+def _texts(docs: DataFrame, doc_id: Column) -> DataFrame:
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(doc_id.cast("bigint").alias("doc_id"), text.alias("text"))
 
 
-def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(text.as_py().lower() for text in block["text"])
-
-
-def _count_words(batches: Batches) -> Batches:
-    for block in in_blocks(batches, 32 << 20):
-        yield pa.record_batch(
-            list(np.unique(_tokens(block)[0], return_counts=True)), ["word", "count"]
-        )
+def _trigrams(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The trigram that each of the ragged `ids` ends; in a context, an unseen word is rare."""
+    last = np.roll(np.where(ids == UNSEEN, RARE, ids), 1)
+    last[offsets[:-1]] = START
+    before = np.roll(last, 1)
+    before[offsets[:-1]] = START
+    return trigram_keys(before, last, ids)
 
 
 def _in_units(logarithms: np.ndarray) -> np.ndarray:
@@ -342,6 +294,13 @@ def _sum_by_first(portions: Iterable[np.ndarray]) -> np.ndarray:
     return totals[0]
 
 
+def _sum_by_key(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct trigrams of columns (context, word, count), with their total counts."""
+    context, word, counts = np.hstack([*portions])
+    keys, place = distinct_keys(context, word)
+    return keys, np.bincount(place, counts).astype(np.int64)
+
+
 def _sum_bigrams(batches: Batches) -> Batches:
     for _, portions in parcels.unwrap(batches, 2):
         bigrams, counts = _sum_by_first(portions)

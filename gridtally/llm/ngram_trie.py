@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +20,43 @@ import pyarrow as pa
 from gridtally.llm.elias_fano import EliasFano
 from gridtally.llm.texts import offsets_of, rows_of, run_offsets
 
-WORD_BITS = 20
+WORD_BITS = 32
+# Two ids must fit into a signed 64-bit integer.
+WORD_IDS = 1 << WORD_BITS - 1
 ABSENT = -1
 # Taken off every count and left to the shorter context.
 DISCOUNT = 0.9
 
 _WORD_MASK = (1 << WORD_BITS) - 1
 _CODES = 256
+_KEY = np.dtype([("context", np.int64), ("word", np.int64)])
 
 # Takes the last and next words of bigrams, sorted by the former. For each last word that is split
 # over several tries it gives the places of its bigrams, their probabilities and its backoff.
 SplitBigrams = Callable[[np.ndarray, np.ndarray], Iterable[tuple[slice, np.ndarray, float]]]
 
 
+class Unigrams(Protocol):
+    """The probability of every word id."""
+
+    def __getitem__(self, ids: np.ndarray, /) -> np.ndarray: ...
+
+
 def trigram_keys(before: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Three word ids as one integer that sorts in the order of the trie."""
-    return (last << WORD_BITS | before) << WORD_BITS | word
+    """Three word ids as a record of `context` and `word`, which sorts in the order of the trie."""
+    return _keys(last << WORD_BITS | before, word)
 
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids that `trigram_keys` was given."""
-    return keys >> WORD_BITS & _WORD_MASK, keys >> 2 * WORD_BITS, keys & _WORD_MASK
+    return keys["context"] & _WORD_MASK, keys["context"] >> WORD_BITS, keys["word"]
+
+
+def distinct_keys(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct keys that have these fields, and the place of each given one."""
+    contexts, rank = np.unique(context, return_inverse=True)
+    pairs, place = np.unique(rank << WORD_BITS | word, return_inverse=True)
+    return _keys(contexts[pairs >> WORD_BITS], pairs & _WORD_MASK), place
 
 
 class Level:
@@ -116,19 +133,18 @@ class Trie:
     def encode(
         keys: np.ndarray,
         counts: np.ndarray,
-        unigrams: np.ndarray,
+        unigrams: Unigrams,
         split: SplitBigrams = lambda last, word: (),
     ) -> pa.Buffer:
         """Smooth sorted, distinct trigrams by interpolated Kneser-Ney and code them.
 
-        `unigrams` holds the probability of every word id. `keys` must have all trigrams of each
-        last word that `split` does not answer for.
+        `keys` must have all trigrams of each last word that `split` does not answer for.
         """
         before, last, word = split_keys(keys)
         bigrams, bigram_of, predecessors = np.unique(
             last << WORD_BITS | word, return_inverse=True, return_counts=True
         )
-        by_last, by_pair = run_offsets(bigrams >> WORD_BITS), run_offsets(keys >> WORD_BITS)
+        by_last, by_pair = run_offsets(bigrams >> WORD_BITS), run_offsets(keys["context"])
         following = bigrams & _WORD_MASK
         shorter, last_backoff = _interpolate(predecessors, by_last, unigrams[following])
         context = rows_of(by_last)
@@ -146,7 +162,7 @@ class Trie:
         return _write_arrays([array for level in coded for array in level])
 
     def log_probabilities(
-        self, keys: np.ndarray, unigrams: np.ndarray, split: SplitBigrams = lambda last, word: ()
+        self, keys: np.ndarray, unigrams: Unigrams, split: SplitBigrams = lambda last, word: ()
     ) -> np.ndarray:
         """The log10 probability of each trigram's word after its context; `keys` are sorted."""
         before, last, word = split_keys(keys)
@@ -175,6 +191,12 @@ def as_file(batch: pa.RecordBatch) -> pa.Buffer:
     return sink.getvalue()
 
 
+def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    keys = np.empty(len(word), _KEY)
+    keys["context"], keys["word"] = context, word
+    return keys
+
+
 def _write_arrays(arrays: Sequence[np.ndarray]) -> pa.Buffer:
     lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
     return as_file(pa.record_batch(lists, [str(number) for number in range(len(lists))]))

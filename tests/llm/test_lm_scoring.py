@@ -128,6 +128,32 @@ def test_split_words_are_smoothed_with_the_whole_corpus(spark, tmp_path, shard_t
         assert row.score == pytest.approx(plain.score(text), abs=0.005 * row.n_tokens)
 
 
+@pytest.mark.parametrize("broadcast, shard_tokens", [(20, 10_000), (0, 100)])
+def test_words_beyond_the_broadcast_keep_their_ngrams(spark, tmp_path, broadcast, shard_tokens):
+    passage = " ".join(f"w{number}" for number in range(60))
+    training, texts = [*TRAINING, passage, passage], [passage, *SCORED]
+    TrieModel.train(documents(spark, training), str(tmp_path), broadcast, shard_tokens)
+    rows = sorted(TrieModel.load(spark, str(tmp_path)).score(documents(spark, texts)).collect())
+    plain = PlainModel(training)
+    for row, text in zip(rows, texts, strict=True):
+        assert row[1:4] == pytest.approx(plain.base(text), rel=1e-9)
+        assert row.score == pytest.approx(plain.score(text), abs=0.01 * row.n_tokens)
+
+
+def test_a_trie_tells_the_widest_ids_apart():
+    class Even:
+        def __getitem__(self, ids):
+            return np.full(len(ids), 1 / 8)
+
+    def scores(ids):
+        drawn = ids[np.random.default_rng(0).integers(8, size=(3, 400))]
+        keys, counts = np.unique(trigram_keys(*drawn[:, :200]), return_counts=True)
+        trie = Trie(Trie.encode(keys, counts, Even()))
+        return trie.log_probabilities(np.unique(trigram_keys(*drawn)), Even()).tolist()
+
+    assert scores(np.arange(1, 9) * 2**28 - 1) == scores(np.arange(8))
+
+
 def test_the_model_beats_the_base_on_held_out_documents(spark, medium_dir):
     rows = language_model_scores(spark, medium_dir).where("held_out").collect()
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
