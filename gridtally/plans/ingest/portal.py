@@ -18,7 +18,7 @@ from gridtally.functions.urls import decode_all, decode_entities, resolve_all
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.ordered import with_previous
 from gridtally.sources.scratch import pin
-from gridtally.sources.web import HTTP_OK, LiveWeb
+from gridtally.sources.web import HTTP_OK, LiveWeb, Web
 
 
 class LayoutChangedError(RuntimeError):
@@ -116,15 +116,17 @@ def listings(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("link", F.explode_outer("offered")).dropna(subset="link")
 
 
-def fetch_with_archives(urls: DataFrame, web: LiveWeb, fetched_at: datetime) -> DataFrame:
+def fetch_with_archives(
+    urls: DataFrame, web: LiveWeb, fetched_at: datetime, archive_web: Web | None = None
+) -> DataFrame:
     """Request the pages at `urls` and then each archive that they link, every address once.
 
     Returns `url`, `status`, `error` and the body: `html` for a page, and for an archive `content`,
-    or `path` if `web` has a landing folder.
+    or `path` if `web` has a landing folder. An `archive_web` answers for the archives instead.
     """
     pages = web.pages(urls, fetched_at)
     links = listings(read_fetches(pages)).select(F.col("link").alias("url"))
-    archives = pin(web(links.subtract(pages.select("url"))).drop("charset"))
+    archives = pin((archive_web or web)(links.subtract(pages.select("url"))).drop("charset"))
     return pages.select("url", "status", "html", "error").unionByName(archives, True)
 
 
