@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.shapes import in_even_groups
 from gridtally.sources.scratch import pin
 
 BROADCAST_BYTES = 32 << 20
@@ -14,6 +15,7 @@ ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
+_SAMPLED_PER_SALT = 200
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -23,6 +25,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def join_evenly(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, row_count: int
+) -> DataFrame:
+    """Join two tables of up to `row_count` rows and without a hot key, in tasks of bounded size."""
+    left, right = (in_even_groups(side, on, row_count) for side in (left, right))
+    return left.join(right, list(on), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -63,9 +73,14 @@ def join_salted(
     Only the lookup rows of hot keys are repeated. Keys beyond the `MAX_HOT_KEYS` heaviest join
     unsalted, each being a negligible share. Salts are hashes of the columns `spread_by`, by default
     of the whole row, so a retried task sends every row to the same place.
+
+    Keys are counted in a sample, since a task that counted them all would have to hold them all.
+    The sample decides only where a row is joined.
     """
     rows_per_salt = rows_per_salt or ROWS_PER_SALT
-    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    per_salt = min(rows_per_salt, _SAMPLED_PER_SALT)
+    drawn = rows.select(*on).sample(per_salt / rows_per_salt, 0)
+    counts = drawn.groupBy(*on).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
     hot = pin(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 

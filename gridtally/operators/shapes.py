@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from gridtally.functions.quoting import sql_name
 
-_ROWS_PER_WRITER = 4_000_000
-_FEWEST_WRITERS = 8
+# A row that takes five bytes in a file takes some hundred in a sort or a hash table. Spark sizes
+# tasks by compressed bytes, so the tasks that hold their rows are sized by row count instead.
+ROWS_PER_TASK = 500_000
+
+_FEWEST_TASKS = 8
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -31,8 +34,15 @@ def in_even_ranges(rows: DataFrame, columns: Sequence[str], row_count: int) -> D
     With the partition columns first, a task writes few files and a hot partition gets many tasks.
     Even few rows keep several tasks, since their cost lies in opening one file per partition.
     """
-    tasks = max(_FEWEST_WRITERS, math.ceil(row_count / _ROWS_PER_WRITER))
-    return rows.repartitionByRange(tasks, *columns)
+    return rows.repartitionByRange(_tasks_for(row_count), *columns)
+
+
+def in_even_groups(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """Deal about `row_count` rows by the hash of `columns` into tasks of bounded size.
+
+    Grouping by those columns then moves nothing, nor does a join with rows dealt by the same count.
+    """
+    return rows.repartition(_tasks_for(row_count), *columns)
 
 
 def row_per_column(
@@ -53,3 +63,7 @@ def row_per_column(
 def sorted_list(value: Column | str, separator: str) -> Column:
     """Aggregate: a group's distinct non-null values in code point order, joined."""
     return F.array_join(F.sort_array(F.collect_set(value)), separator)
+
+
+def _tasks_for(row_count: int) -> int:
+    return max(_FEWEST_TASKS, math.ceil(row_count / ROWS_PER_TASK))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import local_frame
 from gridtally.operators.calendar import Calendar, Delivery, in_deliveries, of_deliveries
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import join_evenly, join_lookup
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
 from gridtally.schemas import DELIVERY, RELEASE, STATE
@@ -168,10 +168,11 @@ def repair_history(
     work = find_pending(rows, store, rule, deliveries)
     identity = [*DELIVERY, *rule.order]
     old_names = {"change_type": "old_type", "change_to": "old_change_to"}
-    before = pin(of_deliveries(store.history.read(), work.deliveries).select(*identity, *old_names))
+    stored = of_deliveries(store.history.read(), work.deliveries).select(*identity, *old_names)
+    before, stored_count = pin(stored.withColumnsRenamed(old_names)), stored.count()
     _carry_out(work, rows, store, run_at, rule)
     after = of_deliveries(store.history.read(), work.deliveries)
-    both = after.join(before.withColumnsRenamed(old_names), identity, "left")
+    both = join_evenly(after, before, identity, "left", max(stored_count, after.count()))
     return both.where(F.array(*old_names) != F.array(*old_names.values()))
 
 
