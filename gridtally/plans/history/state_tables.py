@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import local_frame
 from gridtally.operators.calendar import Calendar
+from gridtally.operators.joins import join_evenly
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
 from gridtally.schemas import DELIVERY, RELEASE
@@ -82,7 +83,8 @@ def _record(
     identity = ["source_table", *DELIVERY, *rule.order]
     superseded = database.table(SUPERSEDED)
     superseded.widen(rows.schema)
-    superseded.append_missing(rows.join(history, identity, "left_anti"), identity)
+    lost = join_evenly(rows, history.select(*identity), identity, "left_anti", rows.count())
+    superseded.append_missing(lost, identity)
     per_type = history.groupBy("source_table", RELEASE, "change_type")
     counts = per_type.agg(F.count("*").alias("row_count")).withColumn("run_at", moment(run_at))
     database.table(COUNTS).append_missing(counts, counts.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import joins, shapes
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
+from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from tests.support import assert_same_rows, frame, tuples
 
 RUN_AT = datetime(2024, 8, 1)
@@ -66,3 +67,18 @@ def test_a_salted_join_counts_only_a_sample_and_joins_all_rows(spark, capsys, mo
     joined.explain()
     assert "Sample" in capsys.readouterr().out
     assert_same_rows(joined, rows.join(lookup, "key"))
+
+
+def test_state_tables_are_historised_in_bounded_tasks(spark, database, small_tasks, monkeypatch):
+    table, sizes = database.table("coverage_1"), []
+    table.replace(coverage(spark, delivery("202401"), delivery("202401", load=1)))
+    append_missing = type(table).append_missing
+
+    def measured(self, rows, keys):
+        sizes.append(largest_task(rows))
+        append_missing(self, rows, keys)
+
+    monkeypatch.setattr(type(table), "append_missing", measured)
+    historize_tables(database, RUN_AT)
+    assert table.read().count() == database.table(SUPERSEDED).read().count() == CELLS
+    assert max(sizes) <= MOST_ROWS
