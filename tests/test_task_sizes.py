@@ -10,6 +10,7 @@ from gridtally.operators import joins, shapes
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
+from gridtally.plans.ingest.load import IngestStore, historize_loaded
 from tests.support import assert_same_rows, frame, tuples
 
 RUN_AT = datetime(2024, 8, 1)
@@ -82,3 +83,11 @@ def test_state_tables_are_historised_in_bounded_tasks(spark, database, small_tas
     historize_tables(database, RUN_AT)
     assert table.read().count() == database.table(SUPERSEDED).read().count() == CELLS
     assert max(sizes) <= MOST_ROWS
+
+
+def test_loaded_rows_are_historised_in_bounded_tasks(spark, database, small_tasks):
+    store, history = IngestStore.within(database), HistoryStore.within(database)
+    store.initialise(frame(spark, "state_bridge", []), coverage(spark, delivery("202401")))
+    historize_loaded(store, history, RUN_AT)
+    assert history.history.read().count() == CELLS
+    assert largest_file(history.history) <= MOST_ROWS
