@@ -91,3 +91,12 @@ def test_loaded_rows_are_historised_in_bounded_tasks(spark, database, small_task
     historize_loaded(store, history, RUN_AT)
     assert history.history.read().count() == CELLS
     assert largest_file(history.history) <= MOST_ROWS
+
+
+def test_a_new_release_is_historised_in_bounded_tasks(spark, database, small_tasks):
+    rows = coverage(spark, delivery("202401", cells=5), delivery("202404"))
+    store = HistoryStore.within(database)
+    historize(rows.where("change_from = '202401'"), store, RUN_AT)
+    historize(rows, store, RUN_AT)
+    assert store.history.read().where("actual").count() == CELLS
+    assert largest_file(store.history) <= MOST_ROWS
