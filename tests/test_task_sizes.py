@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators import joins, shapes
-from gridtally.operators.snapshots import HistoryRule
+from gridtally.operators.calendar import Calendar
+from gridtally.operators.snapshots import HistoryRule, classify
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from gridtally.plans.ingest.load import IngestStore, historize_loaded
@@ -100,3 +101,10 @@ def test_a_new_release_is_historised_in_bounded_tasks(spark, database, small_tas
     historize(rows, store, RUN_AT)
     assert store.history.read().where("actual").count() == CELLS
     assert largest_file(store.history) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("row_count", [30_000_000, 200_000_000])
+def test_a_backfill_sorts_half_a_million_rows_per_task(spark, capsys, row_count):
+    rows = coverage(spark, delivery("202401"))
+    [(_, tasks)] = shuffles(classify(rows, Calendar.of(rows), row_count=row_count), capsys)
+    assert row_count / tasks <= 500_000
