@@ -108,3 +108,11 @@ def test_a_backfill_sorts_half_a_million_rows_per_task(spark, capsys, row_count)
     rows = coverage(spark, delivery("202401"))
     [(_, tasks)] = shuffles(classify(rows, Calendar.of(rows), row_count=row_count), capsys)
     assert row_count / tasks <= 500_000
+
+
+def test_an_even_join_keeps_unmatched_rows_in_bounded_tasks(spark, small_tasks):
+    now = spark.range(CELLS).select(F.nullif("id", F.lit(0)).alias("row_id"))
+    before = spark.range(0, 2 * CELLS, 2).selectExpr("id AS row_id", "'new' AS old_type")
+    joined = joins.join_evenly(now, before, ["row_id"], "left", CELLS)
+    assert_same_rows(joined, now.join(before, "row_id", "left"))
+    assert largest_task(joined) <= MOST_ROWS
