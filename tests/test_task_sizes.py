@@ -116,3 +116,12 @@ def test_an_even_join_keeps_unmatched_rows_in_bounded_tasks(spark, small_tasks):
     joined = joins.join_evenly(now, before, ["row_id"], "left", CELLS)
     assert_same_rows(joined, now.join(before, "row_id", "left"))
     assert largest_task(joined) <= MOST_ROWS
+
+
+def test_a_late_release_is_fitted_in_by_bounded_tasks(spark, database, small_tasks):
+    rows = coverage(spark, delivery("202401"), delivery("202404", cells=5))
+    store = HistoryStore.within(database)
+    historize(rows.where("change_from = '202404'"), store, RUN_AT)
+    repaired = repair_history(rows, store, RUN_AT)
+    assert repaired.count() == CELLS + 5
+    assert max(largest_task(repaired), largest_file(store.history)) <= MOST_ROWS
