@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import MAX_HOT_KEYS
+from gridtally.operators.shapes import in_even_groups
 from gridtally.sources.scratch import pin
 
 HOT_KEY_ROWS = 50_000
@@ -60,6 +61,18 @@ def fold_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return single.where(~key_hash.isin(hot)).unionByName(folded)
 
 
+def drop_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """`last_per_key` in tasks of bounded size, for rows whose keys seldom repeat.
+
+    Folding those before the shuffle saves nothing and holds a whole file split in memory, so only
+    hot keys are. Rows that agree in `together`, some of the keys, end up in the same task.
+    """
+    folded = fold_hot_keys(rows, keys, order).drop("copies")
+    return last_per_key(in_even_groups(folded, together, rows.count()), keys, order)
+
+
 def number_rows(rows: DataFrame, column: str, first: int) -> tuple[DataFrame, int]:
     """Number `rows` from `first` without gaps, in their order, and also return their count.
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.measures import is_served
 from gridtally.functions.releases import is_release, link_release
-from gridtally.operators.keyed import last_per_key
+from gridtally.operators.keyed import drop_repeats, last_per_key
 from gridtally.operators.shapes import in_even_ranges, row_per_column
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, historize, list_deliveries
@@ -128,20 +128,24 @@ def alert_on_losses(
     corrected row disproves.
     """
     alerts = target.keyed_table("coverage_losses", _ALERT_DDL, CELL)
-    counting = partial(last_per_key, keys=[*CELL, RELEASE], order=["row_id"])
-    state = target.folded_state("coverage_losses_state", CELL, counting)
+    key, order = [*CELL, RELEASE], ["row_id"]
+    fold = partial(drop_repeats, keys=key, order=order, together=CELL)
+    state = target.folded_state("coverage_losses_state", CELL, fold)
     last_seen = F.lag(F.struct(RELEASE, *measures)).over(Window.partitionBy(*CELL).orderBy(RELEASE))
+    lost = is_served("old_value") & ~is_served("now")
+    # One row of every cell is kept, so that a cell without losses still counts as touched.
+    opening = F.col("prev_release").isNull() & (F.col("measure") == measures[0])
 
     def both_values(measure: str) -> dict[str, Column]:
         before, now = F.col("before"), F.col(measure)
         return {"prev_release": before[RELEASE], "old_value": before[measure], "now": now}
 
     def handle(batch: DataFrame, number: int) -> None:
-        seen = state.update(batch, number)
-        paired = counting(seen).withColumn("before", last_seen)
-        moves = row_per_column(paired, [*CELL, RELEASE], "measure", measures, both_values)
-        losses = moves.where(is_served("old_value") & ~is_served("now")).drop("now")
-        alerts.upsert(losses, number, touched=seen)
+        seen = state.update_by_key(batch, number)
+        paired = last_per_key(seen, key, order).withColumn("before", last_seen)
+        moves = row_per_column(paired, key, "measure", measures, both_values)
+        found = pin(moves.where(lost | opening))
+        alerts.upsert(found.where(lost).drop("now"), number, touched=found)
 
     keyed = rows.dropna(subset="id").select(*CELL, RELEASE, "row_id", *measures)
     return target.start("coverage_losses", keyed, handle)

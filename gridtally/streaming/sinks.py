@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from gridtally.functions.quoting import sql_name
 from gridtally.operators.bounded import local_frame
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import fits_broadcast, join_lookup
+from gridtally.operators.shapes import in_even_groups
 from gridtally.sources.scratch import pin
 from gridtally.sources.tables import Database, Table
 
@@ -177,18 +178,37 @@ class FoldedState:
 
     def update(self, rows: DataFrame, batch: int) -> DataFrame:
         """Take in a batch, and return all partial aggregates of the keys that occur in it."""
+        touched = self._take_in(rows, batch)
+        return pin(self._with_keys_of(touched, self.log.whole()))
+
+    def update_by_key(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like `update`, where `fold` leaves every key few rows. The result is to be read once.
+
+        It is shuffled a single time and not stored, and grouping it by key moves nothing more. If
+        the batch's keys are too many to broadcast, they are picked out after that shuffle.
+        """
+        touched = self._take_in(rows, batch)
+        state = self.log.table.read()
+        if fits_broadcast(touched):
+            state = self._with_keys_of(touched, state)
+        marked = state.withColumn("_touched", F.col("batch") == batch).drop("batch", "key_hash")
+        grouped = in_even_groups(marked, self.keys, state.count())
+        in_batch = F.bool_or("_touched").over(Window.partitionBy(*self.keys))
+        return grouped.withColumn("_touched", in_batch).where("_touched").drop("_touched")
+
+    def _take_in(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return the distinct hashes of its keys."""
         self.log.compact(batch, self.span, self._folded)
         added = self.log.add(self._folded(rows), batch)
-        return pin(self._with_keys_of(added, self.log.whole()))
+        return pin(added.select("key_hash").distinct())
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         """Files are sorted by a hash of the whole key, so each page holds a narrow range of it."""
         hashed = self.fold(rows.drop("key_hash")).withColumn("key_hash", F.xxhash64(*self.keys))
         return hashed.sortWithinPartitions("key_hash")
 
-    def _with_keys_of(self, added: DataFrame, state: DataFrame) -> DataFrame:
+    def _with_keys_of(self, touched: DataFrame, state: DataFrame) -> DataFrame:
         """Keys are matched by hash, which may harmlessly bring all rows of some other key too."""
-        touched = pin(added.select("key_hash").distinct())
         hashes = [row.key_hash for row in touched.take(_KEYS_PUSHED_DOWN + 1)]
         if len(hashes) <= _KEYS_PUSHED_DOWN:
             return state.where(F.col("key_hash").isin(hashes)).drop("key_hash")

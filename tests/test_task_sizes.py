@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,10 @@ from gridtally.operators.snapshots import HistoryRule, classify
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from gridtally.plans.ingest.load import IngestStore, historize_loaded
-from tests.support import assert_same_rows, frame, tuples
+from gridtally.sources.datasets import watch_dataset
+from gridtally.streaming import sinks
+from gridtally.streaming.releases import alert_on_losses
+from tests.support import arrow_table, assert_same_rows, frame, tuples
 
 RUN_AT = datetime(2024, 8, 1)
 CELLS, ROWS_PER_TASK = 600, 25
@@ -125,3 +129,30 @@ def test_a_late_release_is_fitted_in_by_bounded_tasks(spark, database, small_tas
     repaired = repair_history(rows, store, RUN_AT)
     assert repaired.count() == CELLS + 5
     assert max(largest_task(repaired), largest_file(store.history)) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_touched_state_is_shuffled_once(spark, database, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(sinks, "_KEYS_PUSHED_DOWN", 0)
+    target = sinks.StreamTarget(database, "unused")
+    state = target.folded_state("state", ["key"], lambda rows: rows.distinct())
+    rows = spark.range(6).select(F.nullif(F.col("id") % 4, F.lit(0)).alias("key"), "id")
+    state.update_by_key(rows.where("id < 4"), 0)
+    touched = state.update_by_key(rows.where("id >= 4"), 1)
+    assert [columns for columns, _ in shuffles(touched.groupBy("key").count(), capsys)] == ["key"]
+    assert_same_rows(touched, [(None, 0), (None, 4), (1, 1), (1, 5)])
+
+
+def test_a_batch_too_large_to_broadcast_withdraws_alerts(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    target, folder = sinks.StreamTarget(database, str(tmp_path / "progress")), tmp_path / "rows"
+    folder.mkdir()
+    losing = delivery("202401", cells=3, lte=2.0) + delivery("202404", cells=3)
+    for number, rows in enumerate([losing, delivery("202404", load=1, cells=2, lte=1.0)]):
+        pq.write_table(arrow_table("coverage_rows", rows), folder / f"{number}.parquet")
+        arriving = watch_dataset(spark, str(folder), "coverage_rows")
+        alert_on_losses(arriving, target).awaitTermination()
+    assert tuples(database.table("coverage_losses").read()) == [
+        (1, "c2", "202404", "lte", "202401", 2.0)
+    ]
