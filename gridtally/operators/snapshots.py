@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.measures import level, levels
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.joins import join_lookup
-from gridtally.operators.keyed import fold_hot_keys, last_per_key
+from gridtally.operators.keyed import drop_repeats, fold_hot_keys
 from gridtally.operators.shapes import in_even_ranges
 from gridtally.schemas import CELL, DELIVERY, MEASURES, RELEASE, STATE
 
@@ -40,10 +40,13 @@ class HistoryRule:
 
 
 def cell_levels(
-    rows: DataFrame, measures: Sequence[str] = MEASURES, *aggregates: Column
+    rows: DataFrame, measures: Sequence[str] = MEASURES, *, together: Sequence[str] = CELL
 ) -> DataFrame:
-    """One row per cell and release: the `row_id` and levels of the row that was loaded last."""
-    return last_per_key(_as_levels(rows, measures), [*CELL, RELEASE], ["row_id"], *aggregates)
+    """One row per cell and release: the `row_id` and levels of the row that was loaded last.
+
+    Grouping the result by the columns `together` moves nothing and keeps tasks of bounded size.
+    """
+    return drop_repeats(_as_levels(rows, measures), [*CELL, RELEASE], ["row_id"], together)
 
 
 def cell_series(rows: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators import joins, shapes
+from gridtally.operators import joins, keyed, shapes
 from gridtally.operators.calendar import Calendar
-from gridtally.operators.snapshots import HistoryRule, classify
+from gridtally.operators.snapshots import HistoryRule, cell_levels, classify
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from gridtally.plans.ingest.load import IngestStore, historize_loaded
+from gridtally.plans.models.rollout import path_clusters
 from gridtally.sources.datasets import watch_dataset
 from gridtally.streaming import sinks
 from gridtally.streaming.releases import alert_on_losses
@@ -156,3 +157,18 @@ def test_a_batch_too_large_to_broadcast_withdraws_alerts(spark, database, tmp_pa
     assert tuples(database.table("coverage_losses").read()) == [
         (1, "c2", "202404", "lte", "202401", 2.0)
     ]
+
+
+def test_rollout_paths_are_built_in_bounded_tasks(spark, small_tasks):
+    rows = coverage(spark, delivery("202401"), delivery("202404", cells=100, nr=2.0))
+    clusters = path_clusters(rows)
+    assert_same_rows(clusters.groupBy("path_sum").count(), [(0, CELLS - 100), (2, 100)])
+    assert largest_task(clusters) <= MOST_ROWS
+
+
+def test_the_levels_of_a_hot_cell_are_folded_before_the_shuffle(spark, capsys, monkeypatch):
+    monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 100)
+    hot = [{**row, "id": "hot", "nr": float(n)} for n, row in enumerate(delivery("202401"))]
+    levels = cell_levels(coverage(spark, hot, delivery("202404", cells=1)), ["nr"])
+    assert shuffles(levels, capsys)[-1][0] == "partitioned, id, change_from"
+    assert_same_rows(levels.select("id", "nr"), [("hot", CELLS - 1.0), ("c0", 0.0)])
