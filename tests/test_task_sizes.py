@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import joins, keyed, shapes
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.snapshots import HistoryRule, cell_levels, classify
+from gridtally.plans.coverage.trends import cohorts
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
 from gridtally.plans.ingest.load import IngestStore, historize_loaded
@@ -172,3 +173,9 @@ def test_the_levels_of_a_hot_cell_are_folded_before_the_shuffle(spark, capsys, m
     levels = cell_levels(coverage(spark, hot, delivery("202404", cells=1)), ["nr"])
     assert shuffles(levels, capsys)[-1][0] == "partitioned, id, change_from"
     assert_same_rows(levels.select("id", "nr"), [("hot", CELLS - 1.0), ("c0", 0.0)])
+
+
+def test_cohorts_shuffle_the_cells_once_into_bounded_tasks(spark, capsys, small_tasks):
+    found = cohorts(coverage(spark, delivery("202401", lte=1.0), delivery("202404", nr=1.0)))
+    assert shuffles(found, capsys)[1:] == [("partitioned, id", 2 * CELLS // ROWS_PER_TASK)]
+    assert tuples(found) == [(1, "202401", "202404", CELLS, 3)]
