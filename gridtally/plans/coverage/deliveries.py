@@ -117,7 +117,7 @@ def border_conflicts(rows: DataFrame) -> DataFrame:
     """The ids that several states report in one release with different levels."""
     disputed = names_where({name: F.min(name) != F.max(name) for name in MEASURES})
     return (
-        cell_levels(rows)
+        cell_levels(rows, together=["id", RELEASE])
         .groupBy("id", RELEASE)
         .agg(
             F.count("*").alias("states"),

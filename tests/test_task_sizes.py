@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import joins, keyed, shapes
 from gridtally.operators.calendar import Calendar
 from gridtally.operators.snapshots import HistoryRule, cell_levels, classify
+from gridtally.plans.coverage.deliveries import border_conflicts
 from gridtally.plans.coverage.trends import cohorts
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.plans.history.state_tables import SUPERSEDED, historize_tables
@@ -179,3 +180,9 @@ def test_cohorts_shuffle_the_cells_once_into_bounded_tasks(spark, capsys, small_
     found = cohorts(coverage(spark, delivery("202401", lte=1.0), delivery("202404", nr=1.0)))
     assert shuffles(found, capsys)[1:] == [("partitioned, id", 2 * CELLS // ROWS_PER_TASK)]
     assert tuples(found) == [(1, "202401", "202404", CELLS, 3)]
+
+
+def test_border_conflicts_shuffle_the_cells_once_into_bounded_tasks(spark, capsys, small_tasks):
+    found = border_conflicts(coverage(spark, delivery("202401"), delivery("202401", 2, nr=1.0)))
+    assert shuffles(found, capsys) == [("id, change_from", 2 * CELLS // ROWS_PER_TASK)]
+    assert_same_rows(found, [(f"c{n}", "202401", 2, 1, 2, "nr") for n in range(CELLS)])
