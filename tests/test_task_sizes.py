@@ -186,3 +186,10 @@ def test_border_conflicts_shuffle_the_cells_once_into_bounded_tasks(spark, capsy
     found = border_conflicts(coverage(spark, delivery("202401"), delivery("202401", 2, nr=1.0)))
     assert shuffles(found, capsys) == [("id, change_from", 2 * CELLS // ROWS_PER_TASK)]
     assert_same_rows(found, [(f"c{n}", "202401", 2, 1, 2, "nr") for n in range(CELLS)])
+
+
+def test_the_coverage_table_is_written_in_bounded_tasks(spark, database, small_tasks):
+    store = IngestStore.within(database)
+    store.initialise(frame(spark, "state_bridge", []), coverage(spark, delivery("202401")))
+    assert store.coverage.read().count() == CELLS
+    assert largest_file(store.coverage) <= MOST_ROWS
