@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import frequency_cutoff
-from gridtally.llm.texts import in_blocks, rows_of, run_offsets, word_hashes
+from gridtally.llm.texts import in_blocks, releasing_memory, rows_of, run_offsets, word_hashes
 from gridtally.operators.joins import broadcast_if_small, join_null_safe
 from gridtally.sources.scratch import Staging, releasing_shuffles, staging_area
 
@@ -53,7 +53,8 @@ class KneserNey:
         """Estimate the models from the rows (`text`, `lang`) and store them at `path`."""
         spark = docs.sparkSession
         with releasing_shuffles(spark), staging_area(spark) as staging:
-            grams = _prepared(docs).mapInArrow(lambda rows: _list_grams(rows, order), _GRAMS)
+            list_grams = releasing_memory(lambda rows: _list_grams(rows, order))
+            grams = _prepared(docs).mapInArrow(list_grams, _GRAMS)
             counts = staging.write(grams.groupBy(grams.columns).count())
             _estimate(counts, order, staging).write.parquet(path)
         return cls(spark.read.parquet(path), order)
@@ -73,6 +74,7 @@ class KneserNey:
         shared = docs.sparkSession.sparkContext.broadcast((replicated, self._filter()))
         order = self.order
 
+        @releasing_memory
         def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table, words = shared.value
             weights = pd.Series(table["weight"].to_numpy(), table["gram"].to_numpy())

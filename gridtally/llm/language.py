@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import valid_text
-from gridtally.llm.texts import block_slices, flat_bytes, offsets_of, rows_of
+from gridtally.llm.texts import block_slices, flat_bytes, offsets_of, release_memory, rows_of
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.01
@@ -28,6 +28,7 @@ REFERENCE_BYTES = 1 << 16
 MODEL_BYTES = 1 << 22
 SEGMENT_BYTES = 256
 
+_BLOCK_BYTES = 2 << 20
 _LETTER = r"\p{L}"
 _SPACE, _PADDING = 0x20, 0x00
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -88,8 +89,10 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def cross_parse(texts: pa.Array) -> pa.Array:
-            blocks = [_judge(texts[rows], automata.value) for rows in block_slices(texts)]
-            return pa.concat_arrays(blocks)
+            blocks = block_slices(texts, _BLOCK_BYTES)
+            found = pa.concat_arrays([_judge(texts[rows], automata.value) for rows in blocks])
+            release_memory()
+            return found
 
         # Marked so that a filter on the result is not pushed below it, which would parse twice.
         return cross_parse.asNondeterministic()(valid_text(text))

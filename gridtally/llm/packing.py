@@ -14,7 +14,7 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +26,12 @@ from tokenizers import Tokenizer
 from gridtally.llm.corpus import valid_text
 from gridtally.llm.texts import (
     binary_rows,
+    block_slices,
     flat_bytes,
     in_blocks,
     offsets_of,
+    release_memory,
+    releasing_memory,
     spaced_chunks,
     substitute,
 )
@@ -36,6 +39,7 @@ from gridtally.llm.texts import (
 POOL_BYTES = 8 << 20
 
 _BLOCK_BYTES = 20 << 20
+_PART_BYTES = 1 << 20
 _CHUNKS_PER_CALL = 256
 _REPEATS_PER_RUN = 4096
 _PIECES = (
@@ -114,6 +118,7 @@ def pack_documents(
     # Ids cross the network in the narrowest type that holds them.
     id_type = np.min_scalar_type(top_id)
 
+    @releasing_memory
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value, id_type)
         for block in in_blocks(batches, _BLOCK_BYTES):
@@ -122,7 +127,9 @@ def pack_documents(
             yield pa.record_batch([block["doc_id"], binary_rows(*ended)], ["doc_id", "ids"])
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        return _pack_pool(key[0].as_py(), rows, id_type, packer)
+        pieces = _pack_pool(key[0].as_py(), rows, id_type, packer)
+        release_memory()
+        return pieces
 
     tokenized = texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
     if crowded:
@@ -190,11 +197,20 @@ class _Encoder:
         if not self.by_chunk:
             ids = [np.array(self._ids(text.as_py()), self.id_type) for text in texts]
             return np.concatenate(ids), offsets_of(np.array([len(row) for row in ids]))
-        chunks, offsets = spaced_chunks(texts)
-        calls = batched(chunks.dictionary.to_numpy(False), _CHUNKS_PER_CALL)
+        # Cutting takes many times the texts' size, so it is done in parts that share a dictionary.
+        parts, cuts = zip(*(spaced_chunks(texts[at]) for at in block_slices(texts, _PART_BYTES)))
+        parts = pa.chunked_array(parts).unify_dictionaries().chunks
+        release_memory()
+        table = self._ids_of_each(parts[0].dictionary)
+        ids, offsets = zip(*(substitute(part.indices, at, table) for part, at in zip(parts, cuts)))
+        return np.concatenate(ids), offsets_of(np.concatenate([*map(np.diff, offsets)]))
+
+    def _ids_of_each(self, chunks: pa.Array) -> pa.Array:
+        starts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        calls = (tuple(chunks.slice(start, _CHUNKS_PER_CALL).to_numpy(False)) for start in starts)
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), self.id_type)
-        bounds = offsets_of(self.token_bytes[ids]).searchsorted(flat_bytes(chunks.dictionary)[1])
-        return substitute(chunks.indices, offsets, pa.LargeListArray.from_arrays(bounds, ids))
+        bounds = offsets_of(self.token_bytes[ids]).searchsorted(flat_bytes(chunks)[1])
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
     def _ids(self, text: str | tuple[str, ...]) -> list[int]:
         split = isinstance(text, tuple)

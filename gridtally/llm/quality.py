@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import sample_limits
 from gridtally.llm.kneser_ney import ORDER, KneserNey
+from gridtally.llm.texts import SMALL_BATCHES
 from gridtally.operators.joins import broadcast_if_small, join_lookup
+from gridtally.session import settings_applied
 from gridtally.sources.scratch import pin, releasing_shuffles, scratch_path
 
 _HELD_BACK_ONE_IN = 3
@@ -50,7 +52,7 @@ def classify_quality(
     sample = docs.join(broadcast_if_small(learned_ids), "doc_id", "left_semi")
     model = KneserNey.fit(sample, scratch_path(spark, "quality-model"), rule.order)
 
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), settings_applied(spark, SMALL_BATCHES):
         spared = trusted.groupBy("doc_id").agg((~F.bool_or("learned")).alias("spared"))
         scores = model.perplexities(docs).join(spared, "doc_id", "left")
         scores = pin(scores.withColumn("language", F.xxhash64("lang")))

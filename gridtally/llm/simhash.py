@@ -18,6 +18,8 @@ from xxhash import xxh64_intdigest
 
 from gridtally.llm import golay
 from gridtally.llm.buckets import TILE_ROWS, Pairs, link_within_buckets, with_component_id
+from gridtally.llm.texts import SMALL_BATCHES
+from gridtally.session import settings_applied
 from gridtally.sources.scratch import pin
 
 SHINGLE_WORDS = 3
@@ -72,7 +74,9 @@ def simhash_groups(
     empty result.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    return fingerprint_groups(pin(prints), max_distance)
+    with settings_applied(docs.sparkSession, SMALL_BATCHES):
+        prints = pin(prints)
+    return fingerprint_groups(prints, max_distance)
 
 
 def fingerprint_groups(
