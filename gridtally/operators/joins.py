@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators.shapes import in_even_groups
+from gridtally.operators.shapes import fits_one_task, in_even_groups
 from gridtally.sources.scratch import pin
 
 BROADCAST_BYTES = 32 << 20
@@ -45,12 +45,13 @@ def join_lookup(
     """Join `rows`, in which one key may be hot, to a flat `lookup` with few rows per key.
 
     The lookup is stored and measured. It is broadcast if it fits `broadcast_bytes`; beyond that
-    both sides are shuffled with their hot keys salted. `how` is an inner or a left join type.
+    both sides are shuffled into tasks of bounded size, with their hot keys salted. `how` is an
+    inner or a left join type.
     """
     lookup = _stored(lookup)
     if fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how, spread_by=spread_by)
+    return join_salted(rows, lookup, on, how, spread_by=spread_by, lookup_count=lookup.count())
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ def join_salted(
     *,
     spread_by: Sequence[str] | None = None,
     rows_per_salt: int | None = None,
+    lookup_count: int | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its count needs.
 
@@ -75,11 +77,16 @@ def join_salted(
     of the whole row, so a retried task sends every row to the same place.
 
     Keys are counted in a sample, since a task that counted them all would have to hold them all.
-    The sample decides only where a row is joined.
+    The sample decides only where a row is joined. Given the `lookup_count`, tasks are sized by the
+    row count of the larger side; otherwise Spark sizes them by bytes, which suits long rows.
     """
     rows_per_salt = rows_per_salt or ROWS_PER_SALT
     per_salt = min(rows_per_salt, _SAMPLED_PER_SALT)
     drawn = rows.select(*on).sample(per_salt / rows_per_salt, 0)
+    row_count = 0
+    if lookup_count is not None:
+        drawn = pin(drawn)
+        row_count = max(lookup_count, drawn.count() * rows_per_salt // per_salt)
     counts = drawn.groupBy(*on).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
     hot = pin(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
@@ -91,7 +98,9 @@ def join_salted(
     spread_by = spread_by or [name for name, kind in rows.dtypes if "map<" not in kind]
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    if fits_one_task(row_count):
+        return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join_evenly(spread, repeated, [*on, "_salt"], how, row_count).drop("_salt")
 
 
 def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:

@@ -45,6 +45,11 @@ def in_even_groups(rows: DataFrame, columns: Sequence[str], row_count: int) -> D
     return rows.repartition(_tasks_for(row_count), *columns)
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether a task may hold so many rows, so that it does not matter how they are dealt."""
+    return row_count <= ROWS_PER_TASK
+
+
 def row_per_column(
     rows: DataFrame,
     keep: Sequence[str],

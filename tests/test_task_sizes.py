@@ -193,3 +193,15 @@ def test_the_coverage_table_is_written_in_bounded_tasks(spark, database, small_t
     store.initialise(frame(spark, "state_bridge", []), coverage(spark, delivery("202401")))
     assert store.coverage.read().count() == CELLS
     assert largest_file(store.coverage) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_joined_in_bounded_tasks(
+    spark, small_tasks, monkeypatch, how
+):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 400)
+    rows = spark.range(CELLS).select(F.nullif("id", F.lit(0)).alias("key"), "id").coalesce(1)
+    lookup = spark.range(0, CELLS, 3).selectExpr("id AS key", "-id AS found")
+    joined = joins.join_lookup(rows, lookup, ["key"], how, broadcast_bytes=0)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert largest_task(joined) <= MOST_ROWS
