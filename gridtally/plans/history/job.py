@@ -22,6 +22,7 @@ from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import local_frame
 from gridtally.operators.calendar import Calendar, Delivery, in_deliveries, of_deliveries
 from gridtally.operators.joins import join_evenly, join_lookup
+from gridtally.operators.shapes import in_even_ranges
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
 from gridtally.schemas import DELIVERY, RELEASE, STATE
@@ -219,7 +220,7 @@ def _rewrite(
     )
     history, classified = store.history, _compared(compare, calendar, rows, rule)
     if relabel:
-        stored = history.read().where(in_deliveries(relabel))
+        stored = _to_relabel(relabel, history, rule)
         classified = classified.unionByName(stored, allowMissingColumns=True)
     labelled = label(classified, calendar)
     history.widen(labelled.schema)
@@ -246,6 +247,13 @@ def _compared(
     return classify(source, calendar, rule, sum(needed.values())).where(in_deliveries(entries))
 
 
+def _to_relabel(entries: dict[Delivery, Row], history: Table, rule: HistoryRule) -> DataFrame:
+    """The stored rows of some deliveries, in even ranges because the write sorts a task's rows."""
+    stored = history.read().where(in_deliveries(entries))
+    row_count = sum(entry.row_count for entry in entries.values())
+    return in_even_ranges(stored, [RELEASE, STATE, *rule.order], row_count)
+
+
 def _log_counts(written: DataFrame, log: Table, run_at: datetime) -> Counter[Delivery]:
     """Log one pass's rows per delivery and change type, and return their total per delivery."""
     counts = sorted(written.groupBy(*DELIVERY, "change_type").count().collect())

@@ -205,3 +205,13 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_bounded_tasks(
     joined = joins.join_lookup(rows, lookup, ["key"], how, broadcast_bytes=0)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert largest_task(joined) <= MOST_ROWS
+
+
+def test_the_release_before_a_new_one_is_relabelled_in_bounded_tasks(spark, database, monkeypatch):
+    rows = coverage(spark, delivery("202401"), delivery("202404", cells=5))
+    store = HistoryStore.within(database)
+    historize(rows.where("change_from = '202401'"), store, RUN_AT)
+    monkeypatch.setattr(shapes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    historize(rows, store, RUN_AT)
+    assert store.history.read().where("NOT actual AND change_to = '202401'").count() == CELLS
+    assert largest_file(store.history) <= MOST_ROWS
