@@ -215,3 +215,19 @@ def test_the_release_before_a_new_one_is_relabelled_in_bounded_tasks(spark, data
     historize(rows, store, RUN_AT)
     assert store.history.read().where("NOT actual AND change_to = '202401'").count() == CELLS
     assert largest_file(store.history) <= MOST_ROWS
+
+
+def test_many_superseded_rows_are_found_in_bounded_tasks(spark, database, small_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    store, sizes = HistoryStore.within(database), []
+    append_missing = type(store.superseded).append_missing
+
+    def measured(self, rows, keys):
+        sizes.append(largest_task(rows))
+        append_missing(self, rows, keys)
+
+    monkeypatch.setattr(type(store.superseded), "append_missing", measured)
+    first = delivery("202401")
+    historize(coverage(spark, first, delivery("202401", load=1)), store, RUN_AT)
+    assert_same_rows(store.superseded.read().select("row_id"), [(row["row_id"],) for row in first])
+    assert max(sizes) <= MOST_ROWS
