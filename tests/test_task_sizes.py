@@ -231,3 +231,14 @@ def test_many_superseded_rows_are_found_in_bounded_tasks(spark, database, small_
     historize(coverage(spark, first, delivery("202401", load=1)), store, RUN_AT)
     assert_same_rows(store.superseded.read().select("row_id"), [(row["row_id"],) for row in first])
     assert max(sizes) <= MOST_ROWS
+
+
+def test_a_withdrawal_reopens_the_release_before_in_bounded_tasks(spark, database, monkeypatch):
+    rows = coverage(spark, delivery("202401"), delivery("202404", cells=5))
+    store = HistoryStore.within(database)
+    historize(rows, store, RUN_AT)
+    monkeypatch.setattr(shapes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    historize(rows.where("change_from = '202401'"), store, RUN_AT)
+    labels = store.history.read().groupBy("change_from", "change_to", "actual").count()
+    assert tuples(labels) == [("202401", "999999", True, CELLS)]
+    assert largest_file(store.history) <= MOST_ROWS
