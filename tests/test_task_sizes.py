@@ -242,3 +242,13 @@ def test_a_withdrawal_reopens_the_release_before_in_bounded_tasks(spark, databas
     labels = store.history.read().groupBy("change_from", "change_to", "actual").count()
     assert tuples(labels) == [("202401", "999999", True, CELLS)]
     assert largest_file(store.history) <= MOST_ROWS
+
+
+def test_a_late_release_closes_the_one_before_in_bounded_tasks(spark, database, monkeypatch):
+    later = (delivery(release, cells=5) for release in ("202404", "202407"))
+    rows, store = coverage(spark, delivery("202401"), *later), HistoryStore.within(database)
+    historize(rows.where("change_from <> '202404'"), store, RUN_AT)
+    monkeypatch.setattr(shapes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    assert repair_history(rows, store, RUN_AT).count() == 10
+    assert store.history.read().where("valid_to = DATE '2024-03-31'").count() == CELLS
+    assert largest_file(store.history) <= MOST_ROWS
