@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.quoting import sql_name
+from gridtally.session import settings_applied
 
 # A row that takes five bytes in a file takes some hundred in a sort or a hash table. Spark sizes
 # tasks by compressed bytes, so the tasks that hold their rows are sized by row count instead.
 ROWS_PER_TASK = 500_000
 
 _FEWEST_TASKS = 8
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -45,6 +48,19 @@ def in_even_groups(rows: DataFrame, columns: Sequence[str], row_count: int) -> D
     return rows.repartition(_tasks_for(row_count), *columns)
 
 
+def reading_evenly(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Let the actions of a block read tables of up to `row_count` rows in splits of bounded size.
+
+    A task that feeds a shuffle of over 200 tasks buffers all it reads, and a split of the usual
+    size may hold tens of millions of rows. Splits stay at least a row group and, in a large file,
+    Spark's cost of opening one.
+    """
+    if fits_one_task(row_count):
+        return nullcontext()
+    usual = int(spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return settings_applied(spark, {_SPLITS_SETTING: str(max(usual, _tasks_for(row_count)))})
+
+
 def fits_one_task(row_count: int) -> bool:
     """Whether a task may hold so many rows, so that it does not matter how they are dealt."""
     return row_count <= ROWS_PER_TASK

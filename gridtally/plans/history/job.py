@@ -22,7 +22,7 @@ from gridtally.functions.timestamps import moment
 from gridtally.operators.bounded import local_frame
 from gridtally.operators.calendar import Calendar, Delivery, in_deliveries, of_deliveries
 from gridtally.operators.joins import join_evenly, join_lookup
-from gridtally.operators.shapes import in_even_ranges
+from gridtally.operators.shapes import in_even_ranges, reading_evenly
 from gridtally.operators.snapshots import LABELS, HistoryRule, classify, label
 from gridtally.plans.catalog.metadata import Description, register_tables
 from gridtally.schemas import DELIVERY, RELEASE, STATE
@@ -81,6 +81,10 @@ class PendingWork:
         """The ledger's entries that need an action."""
         return self.ledger.where(F.col("action").isNotNull())
 
+    def table_rows(self) -> int:
+        """The number of rows in all deliveries, pending or not."""
+        return self.ledger.agg(F.sum("row_count")).first()[0] or 0
+
     def __bool__(self) -> bool:
         return not self.deliveries.isEmpty()
 
@@ -195,8 +199,10 @@ def _carry_out(
         logger.info("%s is up to date", history.identifier)
         return
 
-    for entries in work.passes():
-        _rewrite(entries, work.calendar, rows, store, run_at, rule)
+    # The pending rows may lie together in a few files, so the whole table sizes the splits.
+    with reading_evenly(spark, work.table_rows()):
+        for entries in work.passes():
+            _rewrite(entries, work.calendar, rows, store, run_at, rule)
 
     name = local_frame(spark, [(history.database, history.name)], "schema string, name string")
     register_tables(name, store.metadata, run_at, store.description)
