@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators.joins import fits_broadcast, join_lookup, join_null_safe
+from gridtally.operators.joins import fits_broadcast, join_evenly, join_lookup, join_null_safe
 from gridtally.sources.scratch import pin
 
 
@@ -16,6 +16,15 @@ def absent_by_key(source: DataFrame, target: DataFrame, columns: Sequence[str])
     return join_null_safe(source, target.select(*columns).distinct(), columns, "left_anti")
 
 
+def absent_evenly(
+    source: DataFrame, target: DataFrame, columns: Sequence[str], row_count: int
+) -> DataFrame:
+    """`absent_by_key` for two tables of up to `row_count` rows, in tasks of bounded size."""
+    key = F.struct(*columns).alias("_key")
+    absent = join_evenly(source.select("*", key), target.select(key), ["_key"], "anti", row_count)
+    return absent.drop("_key")
+
+
 def absent_per_column(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The source rows of which each value is absent from its own target column.
 

@@ -28,9 +28,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def join_evenly(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, row_count: int
 ) -> DataFrame:
-    """Join two tables of up to `row_count` rows and without a hot key, in tasks of bounded size."""
+    """Join two tables of up to `row_count` rows and without a hot key, in tasks of bounded size.
+
+    Going by the compressed size of its files, Spark might broadcast a side with millions of rows.
+    """
     left, right = (in_even_groups(side, on, row_count) for side in (left, right))
-    return left.join(right, list(on), how)
+    return left.join(right if fits_one_task(row_count) else right.hint("merge"), list(on), how)
 
 
 def join_lookup(

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.quoting import sql_name, sql_text
-from gridtally.operators.diff import absent_by_key
-from gridtally.operators.shapes import align_by_name
+from gridtally.operators.diff import absent_by_key, absent_evenly
+from gridtally.operators.shapes import align_by_name, fits_one_task, reading_evenly
 from gridtally.sources.scratch import list_paths, make_folder, partition_folders, scratch_path
 
 # Spark stores an empty partition value under this name and reads it back as null.
@@ -137,7 +137,16 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose `keys` are not stored yet, so that a rerun adds nothing twice."""
-        self.append(absent_by_key(rows, self.read(), keys) if self.exists() else rows)
+        if not self.exists():
+            self.append(rows)
+            return
+        stored = self.read()
+        if fits_one_task(stored_count := stored.count()):
+            self.append(absent_by_key(rows, stored, keys))
+            return
+        row_count = max(stored_count, rows.count())
+        with reading_evenly(self.spark, row_count):
+            self.append(absent_evenly(rows, stored, keys, row_count))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. An unpartitioned table changes in a single step."""

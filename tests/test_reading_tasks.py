@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gridtally.operators import shapes
 from gridtally.plans.history.job import HistoryStore, historize
 from gridtally.session import settings_applied
-from tests.support import arrow_table
-from tests.test_task_sizes import CELLS, MOST_ROWS, ROWS_PER_TASK, RUN_AT, delivery
+from tests.support import arrow_table, assert_same_rows
+from tests.test_task_sizes import CELLS, MOST_ROWS, ROWS_PER_TASK, RUN_AT, delivery, largest_task
 
 SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -47,3 +47,21 @@ def test_a_backfill_reads_its_rows_in_bounded_tasks(spark, database, from_file):
 def test_a_session_that_asks_for_more_splits_keeps_them(spark):
     with settings_applied(spark, {SPLITS: "5000"}), shapes.reading_evenly(spark, CELLS):
         assert spark.conf.get(SPLITS) == "5000"
+
+
+def test_a_large_quarantine_is_checked_in_bounded_tasks(spark, database, monkeypatch, capsys):
+    rows = spark.range(2 * CELLS).selectExpr("nullif(id, 0) AS key", "nullif(id % 3, 0) AS part")
+    table, appended = database.table("quarantine"), []
+    table.replace(rows.where("key IS NULL OR key % 2 = 0"))
+    append = type(table).append
+
+    def measured(self, missing):
+        missing.explain()
+        appended.append(largest_task(missing))
+        append(self, missing)
+
+    monkeypatch.setattr(type(table), "append", measured)
+    table.append_missing(rows, rows.columns)
+    assert_same_rows(table.read(), rows)
+    assert "Broadcast" not in capsys.readouterr().out
+    assert max(appended) <= MOST_ROWS
