@@ -165,20 +165,25 @@ def repair_history(
     run_at: datetime,
     rule: HistoryRule = HistoryRule(),
     deliveries: DataFrame | None = None,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Run `historize` on an existing history and return the rows that it added or relabelled.
 
-    `old_type` and `old_change_to` hold the earlier labels, and are null on added rows.
+    `old_type` and `old_change_to` hold the earlier labels, and are null on added rows. The result
+    is computed at once, so naming only the `columns` that are needed saves work.
     """
     work = find_pending(rows, store, rule, deliveries)
     identity = [*DELIVERY, *rule.order]
     old_names = {"change_type": "old_type", "change_to": "old_change_to"}
     stored = of_deliveries(store.history.read(), work.deliveries).select(*identity, *old_names)
-    before, stored_count = pin(stored.withColumnsRenamed(old_names)), stored.count()
-    _carry_out(work, rows, store, run_at, rule)
-    after = of_deliveries(store.history.read(), work.deliveries)
-    both = join_evenly(after, before, identity, "left", max(stored_count, after.count()))
-    return both.where(F.array(*old_names) != F.array(*old_names.values()))
+    stored_count = stored.count()
+    with reading_evenly(rows.sparkSession, max(stored_count, work.table_rows())):
+        before = pin(stored.withColumnsRenamed(old_names))
+        _carry_out(work, rows, store, run_at, rule)
+        after = of_deliveries(store.history.read(), work.deliveries)
+        both = join_evenly(after, before, identity, "left", max(stored_count, after.count()))
+        relabelled = both.where(F.array(*old_names) != F.array(*old_names.values()))
+        return pin(relabelled.select(*columns))
 
 
 def _stored_deliveries(store: HistoryStore) -> DataFrame:

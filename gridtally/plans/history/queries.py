@@ -46,7 +46,7 @@ def historize_added_measure(
     store = HistoryStore.within(Database.scratch(spark, "history"))
     narrower = HistoryRule(compared=tuple(name for name in MEASURES if name != measure))
     historize(rows, store, run_at - timedelta(days=1), narrower)
-    return repair_history(rows, store, run_at).select(*HISTORY_ROW, "old_change_to", "change_to")
+    return repair_history(rows, store, run_at, columns=(*HISTORY_ROW, "old_change_to", "change_to"))
 
 
 def release_calendar(spark: SparkSession, data_dir: str, size: int = 2, step: int = 1) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators import shapes
-from gridtally.plans.history.job import HistoryStore, historize
+from gridtally.plans.history import job
+from gridtally.plans.history.job import HistoryStore, historize, repair_history
 from gridtally.session import settings_applied
 from tests.support import arrow_table, assert_same_rows
 from tests.test_task_sizes import CELLS, MOST_ROWS, ROWS_PER_TASK, RUN_AT, delivery, largest_task
@@ -65,3 +66,19 @@ def test_a_large_quarantine_is_checked_in_bounded_tasks(spark, database, monkeyp
     assert_same_rows(table.read(), rows)
     assert "Broadcast" not in capsys.readouterr().out
     assert max(appended) <= MOST_ROWS
+
+
+def test_a_repair_reads_old_and_new_labels_in_bounded_tasks(database, from_file, monkeypatch):
+    rows = from_file(delivery("202401", cells=5) + delivery("202404")).drop("read_by")
+    store, join_evenly, sizes = HistoryStore.within(database), job.join_evenly, []
+    historize(rows.where("change_from = '202404'"), store, RUN_AT)
+
+    def measured(after, before, *how):
+        sizes.extend(map(largest_task, (after, before)))
+        return join_evenly(after, before, *how)
+
+    monkeypatch.setattr(job, "join_evenly", measured)
+    kinds = repair_history(rows, store, RUN_AT).groupBy("old_type", "change_type").count()
+    expected = [(None, "initial", 5), ("initial", "unchanged", 5), ("initial", "new", CELLS - 5)]
+    assert_same_rows(kinds, expected)
+    assert max(sizes) <= MOST_ROWS
