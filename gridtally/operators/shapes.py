@@ -20,6 +20,9 @@ ROWS_PER_TASK = 500_000
 _FEWEST_TASKS = 8
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+# The default of `spark.shuffle.sort.bypassMergeThreshold`.
+_WIDEST_UNBUFFERED = 200
+
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema`. Omitted ones become null; unknown ones are an error."""
@@ -48,6 +51,16 @@ def in_even_groups(rows: DataFrame, columns: Sequence[str], row_count: int) -> D
     return rows.repartition(_tasks_for(row_count), *columns)
 
 
+def spread_unbuffered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rebalance by `columns` rows of which one task may make any number, as from a large archive.
+
+    The shuffle is kept narrow enough for tasks to write their rows straight to disk. Adaptive
+    execution still splits the parts that turn out large.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", min(usual, _WIDEST_UNBUFFERED), *columns)
+
+
 def reading_evenly(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
     """Let the actions of a block read tables of up to `row_count` rows in splits of bounded size.
 

@@ -23,7 +23,7 @@ from gridtally.functions.timestamps import moment
 from gridtally.operators.calendar import of_deliveries
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.keyed import first_per_key
-from gridtally.operators.shapes import in_even_ranges
+from gridtally.operators.shapes import in_even_ranges, reading_evenly
 from gridtally.operators.snapshots import HistoryRule
 from gridtally.plans.history.job import HistoryStore, PendingWork, historize, list_deliveries
 from gridtally.plans.ingest.portal import (
@@ -78,7 +78,9 @@ class IngestStore:
             raise ValueError(f"{self.checkpoint.identifier} is set up already")
         self.coverage.create(_COVERAGE_DDL)
         earlier = self.coverage.read() if rows is None else rows
-        self.put_deliveries(in_even_ranges(earlier, [RELEASE, STATE, "row_id"], earlier.count()))
+        row_count = earlier.count()
+        with reading_evenly(earlier.sparkSession, row_count):
+            self.put_deliveries(in_even_ranges(earlier, [RELEASE, STATE, "row_id"], row_count))
         self.baseline.replace(checkpoint)
         self.checkpoint.replace(checkpoint)
 
@@ -196,7 +198,8 @@ def _run(
             records, verdicts = _read(responses, staging, separators, accept_new_columns)
             loaded = _sort_out(links, verdicts, store.quarantine, run_at)
             added = _new_columns(records, loaded) if accept_new_columns else []
-            last_row_id = store.deliveries.read().agg(F.max("last_row_id")).first()[0] or 0
+            totals = store.deliveries.read().agg(F.max("last_row_id"), F.sum("row_count")).first()
+            last_row_id, stored_count = (total or 0 for total in totals)
             count = loaded.agg(F.sum("records")).first()[0] or 0
             sound = archives.records_of(records, loaded, "separator")
             rows = _as_rows(
@@ -204,7 +207,9 @@ def _run(
             )
             if runs:
                 rows = rows.unionByName(_earlier_sheets(store, loaded), allowMissingColumns=True)
-            store.put_deliveries(rows)
+            read_count = max(records.count(), stored_count if runs else 0)
+            with reading_evenly(rows.sparkSession, read_count):
+                store.put_deliveries(rows)
         log.replace_partitions(loaded.drop("separator").withColumn("run", F.lit(run)))
     _advance_checkpoint(store.checkpoint, log.read())
 

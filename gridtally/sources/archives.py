@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import csv_text
 from gridtally.operators.joins import join_lookup
+from gridtally.operators.shapes import spread_unbuffered
 from gridtally.schemas import MEASURES, UNCOPIED_COLUMNS
 from gridtally.sources.zips import BLOCK_BYTES, Fault, inflate
 
@@ -44,7 +45,7 @@ def decode_blocks(inflated: DataFrame, separator: str = ",") -> DataFrame:
         _fault_if((header == "") | csv_text.has_open_quote(header), Fault.HEADER),
         _fault_if(csv_text.has_open_quote(text), Fault.FIELDS),
     )
-    blocks = inflated.hint("rebalance", "url", "member_no", "block_no")
+    blocks = spread_unbuffered(inflated, ["url", "member_no", "block_no"])
     return blocks.withColumns(decoded).withColumns({"header": names, "fault": fault})
 
 

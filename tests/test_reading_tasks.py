@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 from gridtally.operators import shapes
 from gridtally.plans.history import job
 from gridtally.plans.history.job import HistoryStore, historize, repair_history
+from gridtally.plans.ingest.load import IngestStore
 from gridtally.session import settings_applied
-from tests.support import arrow_table, assert_same_rows
-from tests.test_task_sizes import CELLS, MOST_ROWS, ROWS_PER_TASK, RUN_AT, delivery, largest_task
+from gridtally.sources.archives import decode_blocks
+from tests.support import arrow_table, assert_same_rows, frame
+from tests.test_task_sizes import (
+    CELLS,
+    MOST_ROWS,
+    ROWS_PER_TASK,
+    RUN_AT,
+    delivery,
+    largest_task,
+    shuffles,
+)
 
 SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -82,3 +92,20 @@ def test_a_repair_reads_old_and_new_labels_in_bounded_tasks(database, from_file,
     expected = [(None, "initial", 5), ("initial", "unchanged", 5), ("initial", "new", CELLS - 5)]
     assert_same_rows(kinds, expected)
     assert max(sizes) <= MOST_ROWS
+
+
+def test_earlier_rows_are_copied_in_bounded_tasks(spark, database, from_file):
+    store = IngestStore.within(database)
+    store.initialise(frame(spark, "state_bridge", []), from_file(delivery("202401")))
+    assert store.coverage.read().count() == CELLS
+    assert largest_read(store.coverage.read()) <= MOST_ROWS
+
+
+def test_inflated_blocks_feed_a_shuffle_that_needs_no_buffer(spark, capsys):
+    # Made-up blocks of one archive.
+    rows = [("a.zip", 0, number, b"id", b"c%d" % number, None) for number in range(3)]
+    ddl = "url string, member_no int, block_no int, header binary, text binary, fault int"
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "600"}):
+        blocks = decode_blocks(spark.createDataFrame(rows, ddl))
+        assert shuffles(blocks, capsys) == [("url, member_no, block_no", 200)]
+        assert_same_rows(blocks.select("text"), [("c0",), ("c1",), ("c2",)])
